@@ -1,0 +1,123 @@
+"""The array arithmetic that tasks run on their batches when they apply or grow trees.
+
+A *histogram* is three arrays: sorted keys ``leaf * width + code``, and each key's sums ``g`` and ``h``.
+For boosting these are the residual and its variance; for a forest, the weight of frauds and of all rows.
+With either meaning a set of rows scores ``g^2 / (h + l2)``, and a split gains what it adds to that score.
+"""
+
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+from cardwarden.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+Histogram = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+BINS = 256
+
+
+class Tree(NamedTuple):
+    """Nodes as parallel arrays, parents before children. A leaf has ``left`` 0 and a test that no row passes.
+
+    A row goes to node ``left + 1`` if ``low < value <= high`` holds in its ``column``, else to ``left``.
+    """
+
+    left: np.ndarray
+    column: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    value: np.ndarray
+
+
+def walk(tree: Tree, values: np.ndarray) -> np.ndarray:
+    """The leaf that each row reaches. ``values`` has one line per column."""
+    count = values.shape[1]
+    if len(tree.left) <= 256:
+        # For a small tree, comparing whole columns once per node is several times faster than gathering.
+        nodes = np.zeros(count, np.uint8)
+        for node, (left, column, low, high) in enumerate(zip(*(part.tolist() for part in tree[:4]))):
+            if left:
+                passes = (values[column] > low) & (values[column] <= high)
+                nodes += (nodes == node).view(np.uint8) * (passes.view(np.uint8) + (left - node))
+        return nodes.astype(np.intp)
+    nodes, rows = np.zeros(count, np.intp), np.arange(count)
+    while len(rows):
+        at = nodes[rows]
+        value = values[tree.column[at], rows]
+        nodes[rows] = at = tree.left[at] + ((value > tree.low[at]) & (value <= tree.high[at]))
+        rows = rows[tree.left[at] > 0]
+    return nodes
+
+
+def uniform(keys: np.ndarray, salt: int) -> np.ndarray:
+    """A repeatable draw from [0, 1) for each key, by the SplitMix64 finaliser."""
+    bits = keys.astype(np.uint64) + np.uint64((salt + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+    return (bits >> 11) / 2.0**53
+
+
+def sum_by_key(keys: np.ndarray, g: np.ndarray, h: np.ndarray) -> Histogram:
+    """Add up entries, all of which have a positive ``h``: by counting if keys are dense, else by sorting."""
+    if keys.max(initial=0) < 8 * len(keys):
+        h_sums = np.bincount(keys, h)
+        present = np.flatnonzero(h_sums > 0)
+        return present, np.bincount(keys, g)[present], h_sums[present]
+    present, places = np.unique(keys, return_inverse=True)
+    return present, np.bincount(places, g), np.bincount(places, h)
+
+
+def concatenate(histograms: Iterable[Histogram]) -> Histogram:
+    return tuple(map(np.concatenate, zip(*histograms)))
+
+
+def merge(histograms: Iterable[Histogram], flush_above: float = np.inf) -> Iterator[Histogram]:
+    """Add histograms together as they come, handing the sum on whenever it has grown too large to keep."""
+    pending, pending_size, merged_size = [], 0, 0
+    for histogram in histograms:
+        pending.append(histogram)
+        pending_size += len(histogram[0])
+        if pending_size > 2 * merged_size + (1 << 20):
+            pending = [sum_by_key(*concatenate(pending))]
+            pending_size = merged_size = len(pending[0][0])
+            if merged_size > flush_above:
+                yield pending.pop()
+                pending_size = merged_size = 0
+    if pending:
+        yield pending[0] if len(pending) == 1 else sum_by_key(*concatenate(pending))
+
+
+def best_splits(
+    histogram: Histogram, width: int, numeric_columns: int, l2: float, least_h: float
+) -> dict[str, np.ndarray]:
+    """Each leaf's sums and its best split, the least code on a tie. Without a valid split the gain is 0.
+
+    Numeric column ``c`` has the codes from ``c * BINS``, and a split there passes its bin and all above.
+    Later codes are indicators, and the last code holds the leaf's totals.
+    """
+    keys, g, h = histogram
+    leaves, codes = np.divmod(keys, width)
+    ends = np.flatnonzero(codes == width - 1)
+    sizes = np.diff(ends, prepend=-1)
+    g_all, h_all = np.repeat(g[ends], sizes), np.repeat(h[ends], sizes)
+
+    bins = np.flatnonzero(codes < numeric_columns * BINS)
+    past_column = np.searchsorted(keys[bins], keys[bins] - codes[bins] % BINS + BINS)
+    g_right, h_right = g.copy(), h.copy()
+    for right in (g_right, h_right):
+        before = np.concatenate([[0], np.cumsum(right[bins])])
+        right[bins] = before[past_column] - before[:-1]
+
+    g_left, h_left = g_all - g_right, h_all - h_right
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gains = g_left**2 / (h_left + l2) + g_right**2 / (h_right + l2) - g_all**2 / (h_all + l2)
+    gains[np.minimum(h_left, h_right) < least_h] = 0
+
+    starts = ends + 1 - sizes
+    maxima = np.flatnonzero(gains == np.repeat(np.maximum.reduceat(gains, starts), sizes))
+    best = maxima[np.searchsorted(maxima, starts)]
+    found = dict(leaf=leaves, code=codes, gain=gains, g=g_all, h=h_all, g_right=g_right, h_right=h_right)
+    return {name: column[best] for name, column in found.items()}

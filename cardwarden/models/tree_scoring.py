@@ -1,0 +1,135 @@
+"""Scoring with trees that are stored as one row per node.
+
+Every tree starts at node 1. From node n a row goes to 2n + 1 if its numeric ``feature`` exceeds
+``threshold`` or its text ``feature`` equals ``match_value``, and otherwise to 2n. It stops where the
+feature is null or that child is absent, and takes that node's ``value``.
+
+Trees are walked in an Arrow UDF, without a shuffle. As nested CASE expressions, a forest would outgrow
+the size of method that the JVM compiles.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
+
+from cardwarden.models.features import Scaler
+from cardwarden.models.kernels import Tree, walk
+from cardwarden.models.signature import Signature
+from cardwarden.operators.joins import join_lookup
+from cardwarden.runtime import materialize, ship_with_tasks
+from cardwarden.schema import KEY
+
+ship_with_tasks(__name__)
+
+# At 40 bytes a node, the most that is sent to every task is 160 MB.
+MAX_SHIPPED_NODES = 4_000_000
+
+_NODE_COLUMNS = ("tree_no", "node_no", "feature", "threshold", "match_value", "value")
+
+
+def with_tree_sums(
+    df: DataFrame,
+    nodes: DataFrame,
+    signature: Signature,
+    scaler: Scaler,
+    stages: Sequence[int] | None = None,
+    max_shipped_nodes: int = MAX_SHIPPED_NODES,
+) -> DataFrame:
+    """Add ``trees``, their number, and ``sums``: for each of ``stages``, the sum over that many first trees.
+
+    Without ``stages`` there is one sum, over all trees. A model too large to send to the tasks is walked
+    by joins instead.
+    """
+    numbers = {name: F.expr(scaler.model_input_sql(name)) for name in signature.numeric}
+    texts = {name: F.col(name).cast("string") for name in signature.categorical}
+    nodes = nodes.select(*_NODE_COLUMNS)
+    table = nodes.limit(max_shipped_nodes + 1).toArrow()
+    if len(table) > max_shipped_nodes:
+        return _sum_by_joins(df, nodes, numbers, texts, stages)
+
+    trees, tested_values = _compile(table, list(numbers), list(texts))
+    stops = list(stages or [len(trees)])
+    numeric_columns = len(numbers)
+
+    def sum_trees(*columns: pa.Array) -> pa.Array:
+        codes = (pc.index_in(text, known) for text, known in zip(columns[numeric_columns:], tested_values))
+        values = np.array([column.to_numpy(False) for column in (*columns[:numeric_columns], *codes)], np.float64)
+        running, sums = np.zeros(values.shape[1]), np.zeros((len(stops), values.shape[1]))
+        for count, tree in enumerate(trees[: max(stops)], 1):
+            running += tree.value[walk(tree, values)]
+            if count in stops:
+                sums[stops.index(count)] = running
+        return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(stops), np.int32), sums.T.ravel())
+
+    sums = F.arrow_udf(sum_trees, ArrayType(DoubleType()))(*numbers.values(), *texts.values())
+    return df.withColumns({"trees": F.lit(len(trees)), "sums": sums})
+
+
+def _compile(table: pa.Table, numeric: list[str], categorical: list[str]) -> tuple[list[Tree], list[pa.Array]]:
+    """The trees as arrays, and per text column the values they test, whose positions serve as codes."""
+    stored = defaultdict(dict)
+    for tree_no, node_no, *node in zip(*table.to_pydict().values()):
+        stored[tree_no][node_no] = node
+    codes = {name: {} for name in categorical}
+
+    def test(feature: str | None, threshold: float | None, match_value: str | None) -> tuple[int, float, float]:
+        if feature in numeric and threshold is not None:
+            return numeric.index(feature), threshold, math.inf
+        if feature in codes and match_value is not None:
+            code = codes[feature].setdefault(match_value, len(codes[feature]))
+            return len(numeric) + categorical.index(feature), code - 1.0, float(code)
+        return 0, math.inf, math.inf
+
+    def flatten(nodes: Mapping[int, list]) -> Tree:
+        queue, rows = [(1, None)], []
+        for number, parent_value in queue:
+            # An absent child is a leaf with its parent's value.
+            feature, threshold, match_value, value = nodes.get(number, (None, None, None, parent_value))
+            rows.append((0 if feature is None else len(queue), *test(feature, threshold, match_value), value))
+            if feature is not None:
+                queue += [(2 * number, value), (2 * number + 1, value)]
+        return Tree(*map(np.array, zip(*rows)))
+
+    trees = [flatten(nodes) for _, nodes in sorted(stored.items()) if 1 in nodes]
+    return trees, [pa.array(list(known), pa.string()) for known in codes.values()]
+
+
+def _sum_by_joins(
+    df: DataFrame,
+    nodes: DataFrame,
+    numbers: Mapping[str, Column],
+    texts: Mapping[str, Column],
+    stages: Sequence[int] | None,
+) -> DataFrame:
+    """Move every row down all trees at once, with one join per level."""
+    tree_numbers = sorted(row.tree_no for row in nodes.where("node_no = 1").select("tree_no").collect())
+    passes = F.lit(False)
+    for name in (*numbers, *texts):
+        holds = F.col(name) > F.col("threshold") if name in numbers else F.col(name) == F.col("match_value")
+        passes |= (F.col("feature") == name) & holds
+    child = F.try_add(F.try_multiply("node_no", F.lit(2)), F.when(passes, 1).otherwise(0))
+
+    inputs = [value.alias(name) for name, value in {**numbers, **texts}.items()]
+    walkers = df.select(KEY, *inputs, F.explode(F.lit(tree_numbers).cast("array<int>")).alias("tree_no"))
+    walkers = walkers.withColumns({"node_no": F.lit(1).cast("bigint"), "reached": F.lit(0.0)})
+    stops = walkers.limit(0)
+    while not walkers.isEmpty():
+        moved = join_lookup(walkers, nodes, ["tree_no", "node_no"], KEY).withColumns(
+            {"node_no": F.when(F.isnotnull("feature"), child), "reached": F.coalesce("value", "reached")}
+        )
+        moved = materialize(moved.select(*walkers.columns))
+        stops, walkers = stops.union(moved.where("node_no IS NULL")), moved.where("node_no IS NOT NULL")
+
+    sums = [
+        F.sum(F.when(F.col("tree_no").isin(tree_numbers[:count]), F.col("reached")))
+        for count in stages or [len(tree_numbers)]
+    ]
+    totals = stops.groupBy(KEY).agg(F.array(*sums).alias("sums"))
+    return df.join(totals, KEY, "left").select(*df.columns, F.lit(len(tree_numbers)).alias("trees"), "sums")
