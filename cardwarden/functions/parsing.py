@@ -45,7 +45,7 @@ def to_fraud_flag(column: str, missing: bool | None = None) -> Column:
     text = f"trim(CAST({quoted(column)} AS string))"
     flag = F.expr(rf"""
         CASE WHEN {text} RLIKE r'^{MANTISSA}(?:{EXPONENT})?\z' THEN {text} RLIKE r'^[-+.0]*+[1-9]'
-             WHEN {text} RLIKE r'^(?i:true|false)\z' THEN lower({text}) = 'true'
+             WHEN {text} RLIKE r'^(?i:true|false)\z' THEN try_cast({text} AS boolean)
         END""")
     return flag if missing is None else F.coalesce(flag, F.lit(missing))
 

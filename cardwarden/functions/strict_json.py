@@ -9,10 +9,11 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"(?>[^"\\]*)(?:\\.[^"\\]*)*+"'
+_FILLER = r'(?>[^"0-9-]*)'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # \G continues where the last match ended, so digits inside strings are always stepped over.
-_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?=\s*+[,\]}}])'
+_NEXT_NUMBER = rf'\G({_FILLER}(?:{_STRING}{_FILLER})*+)({_NUMBER})(?=\s*+[,\]}}])'
 
 
 def parse_document(text: Column, data_type: str) -> Column:
@@ -27,7 +28,7 @@ def parse_document(text: Column, data_type: str) -> Column:
 
 def is_complete(parsed: Column, text: Column) -> Column:
     """Whether ``parse_document`` read all of ``text`` without an error."""
-    return parsed["corrupt"].isNull() & parsed["end"].eqNullSafe(F.xxhash64(text))
+    return parsed["end"].isNotNull() & parsed["corrupt"].isNull() & (parsed["end"] == F.xxhash64(text))
 
 
 def opens_with(text: Column, character: str) -> Column:

@@ -88,8 +88,9 @@ def grow_forest(
 ) -> NodeForest:
     """Grow all trees together, one level per pass, by Gini gain on bootstrap samples.
 
-    Each leaf draws about the square root of the features. If none of them splits it, it draws four times
-    as many in the next pass, so growth doesn't stop just because a draw held only absent indicators.
+    Each leaf draws about the square root of the indicators and, separately, of the numbers: in one draw
+    with thousands of indicators, a tree of limited depth would hardly ever see the amount. If nothing
+    drawn splits a leaf, it draws four times as many features in the next pass.
     """
     data = BinnedRows.prepare(train, signature, _ROWS_PER_TASK)
     first_codes, least_weight = data.first_codes(), max(1.0, least_leaf_share * data.rows)
@@ -143,7 +144,9 @@ def _sampled_histogram(
 
             features = codes.copy()
             features[:numeric_columns] //= BINS
-            drawn = (uniform(offsets + features, salt) < shares[slot]) & (codes != width - 2)
+            draws = uniform(offsets + features, salt)
+            drawn = (draws < shares[slot]) & (codes != width - 2)
+            drawn[:numeric_columns] |= draws[:numeric_columns] * math.sqrt(numeric_columns) < 1
             drawn[-1] = True
             chosen = np.broadcast_to(rows, codes.shape)[drawn]
             histograms.append(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import money_total
 from cardwarden.functions.times import HOUR, period_of
-from cardwarden.operators.joins import join_lookup
+from cardwarden.operators.joins import fits_broadcast, join_lookup, join_measured
 from cardwarden.operators.payments import flagged_payments
 from cardwarden.runtime import materialize
 from cardwarden.schema import CARD, KEY, VERDICT
@@ -52,25 +52,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbourhood with the least hash, under a new hash each step. The graph shrinks by a constant share
     per step whatever its shape, so a chain of n nodes takes O(log n) steps.
     """
-    edges = _tidy(edges)
-    merges = []
-    while not edges.isEmpty():
+    edges, merges = _tidy(edges), []
+    while edge_count := edges.count():
         priority = F.struct(F.xxhash64(F.lit(len(merges)), "neighbour"), "neighbour")
         neighbourhoods = edges.selectExpr(
             "stack(4, node, node, node, neighbour, neighbour, node, neighbour, neighbour) AS (node, neighbour)"
         )
         merge = materialize(neighbourhoods.groupBy("node").agg(F.min_by("neighbour", priority).alias("component")))
-        merges.append(merge)
+        small = fits_broadcast(merge, 2 * edge_count)
+        merges.append((merge, small))
         for _ in range(2):
             # Relabel one end and swap the ends.
-            edges = join_lookup(edges, merge, ["node"], "neighbour")
-            edges = edges.select(F.col("neighbour").alias("node"), F.col("component").alias("neighbour"))
+            edges = join_measured(edges, merge, small, ["node"], "neighbour")
+            edges = edges.selectExpr("neighbour AS node", "component AS neighbour")
         edges = _tidy(edges)
 
-    components = merges.pop() if merges else edges.toDF("node", "component")
-    for merge in reversed(merges):
-        joined = join_lookup(merge, components.toDF("component", "root"), ["component"], "node")
-        components = joined.select("node", F.coalesce("root", "component").alias("component"))
+    # Follow the merges back from the smallest graph to the first.
+    components, small = merges.pop() if merges else (edges.toDF("node", "component"), True)
+    for merge, merge_is_small in reversed(merges):
+        joined = join_measured(merge, components.toDF("component", "root"), small, ["component"], "node")
+        components, small = joined.selectExpr("node", "coalesce(root, component) AS component"), merge_is_small
+        components = components if small else materialize(components)
     return components
 
 

@@ -12,16 +12,21 @@ from cardwarden.runtime import materialize
 _FIXED_FIELD_BYTES = 16
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether the measured size of ``df`` is within the session's broadcast threshold."""
+def fits_broadcast(df: DataFrame, rows: int, text_bytes: int = 0) -> bool:
+    """Whether that many ``rows`` of ``df`` are within the session's broadcast threshold."""
     setting = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
     limit = int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
-    if limit < 0:
+    return rows * len(df.columns) * _FIXED_FIELD_BYTES + text_bytes <= limit
+
+
+def is_small(df: DataFrame) -> bool:
+    """Measure a stored DataFrame, and tell whether it may be broadcast."""
+    if not fits_broadcast(df, 0):
         return False
     texts = [F.octet_length(f.name) for f in df.schema if isinstance(f.dataType, (StringType, BinaryType))]
     rows, *text_bytes = df.agg(F.count("*"), *map(F.sum, texts)).collect()[0]
-    return rows * _FIXED_FIELD_BYTES * len(df.columns) + sum(filter(None, text_bytes)) <= limit
+    return fits_broadcast(df, rows, sum(filter(None, text_bytes)))
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -38,15 +43,16 @@ def join_lookup(
     are dealt out by ``spread_by``, which should differ from row to row.
     """
     lookup = materialize(lookup)
-    if is_small(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, keys, spread_by, how)
+    return join_measured(rows, lookup, is_small(lookup), keys, spread_by, how)
 
 
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str
+def join_measured(
+    rows: DataFrame, lookup: DataFrame, small: bool, keys: Sequence[str], spread_by: Column | str, how: str = "left"
 ) -> DataFrame:
-    """Split only the keys that would overfill a partition, so the rest of ``lookup`` is not replicated."""
+    """``join_lookup`` for a lookup that is already stored and known to be ``small`` or not."""
+    if small:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    # Only the keys that would overfill a partition are split, so the rest of the lookup is not replicated.
     salts = min(max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 64), 1_000)
     key_hash = F.xxhash64(*keys)
     hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], 1 / salts).first()[0]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.columns import union_all
-from cardwarden.operators.joins import broadcast_if_small, join_lookup
+from cardwarden.operators.joins import is_small, join_lookup
 from cardwarden.schema import KEY
 
 INSERTED = "inserted"
@@ -23,7 +23,8 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Column | str) -> Da
 
 def with_keys_of(table: DataFrame, batch: DataFrame, key: str = KEY) -> DataFrame:
     """The rows of a large table whose key occurs in ``batch``. A small batch spares the table a shuffle."""
-    return table.join(broadcast_if_small(batch.select(key).distinct()), key, "left_semi")
+    keys = batch.select(key)
+    return table.join(F.broadcast(keys) if is_small(keys) else keys.distinct(), key, "left_semi")
 
 
 def classify_arrivals(batch: DataFrame, arrival: Column, table: DataFrame | None = None) -> DataFrame:

@@ -21,62 +21,23 @@ OK = "ok"
 def encode_payment() -> Column:
     """The message for the current payment row, on a single line."""
     values = [F.col(name).cast("int") if name == LABEL else F.col(name) for name in MESSAGE_FIELDS]
-    envelope = F.concat(
-        F.lit(f'{{"columns":{json.dumps(list(MESSAGE_FIELDS.values()), separators=(",", ":"))},"data":['),
-        F.to_json(F.array(*(value.cast("variant") for value in values))),
-        F.lit("]}"),
-    )
-    return F.to_json(envelope.cast("variant"))
+    names = json.dumps(list(MESSAGE_FIELDS.values()), separators=(",", ":"))
+    record = F.to_json(F.array(*(value.cast("variant") for value in values)))
+    return F.to_json(F.concat(F.lit(f'{{"columns":{names},"data":['), record, F.lit("]}")).cast("variant"))
 
 
-def open_envelopes(messages: DataFrame, *, exact_numbers: bool = False) -> DataFrame:
-    """Parse each ``payload``, adding ``status``, ``layers``, ``names``, ``n_records`` and ``values``.
+def open_envelopes(messages: DataFrame) -> DataFrame:
+    """Parse each ``payload``, adding ``status``, ``layers`` and the arrays ``names``, ``records`` and ``values``.
 
     ``status`` is ``undecodable`` (not UTF-8 JSON), ``not_object``, ``no_record`` (no names or no first
-    record) or ``ok``. A payload that is a JSON string is parsed a second time, never a third. ``names`` and
-    ``values`` are arrays of variants; with ``exact_numbers`` their numbers are strings, spelled as sent.
+    record) or ``ok``. The arrays hold variants, and ``values`` is the first of the records.
     """
-    text, outer, document, parsed = map(F.col, ("_text", "_outer", "_document", "_parsed"))
-    df = compute_once(messages, {"_text": F.try_validate_utf8(F.col("payload").cast("string"))})
-
-    wrapped = opens_with(text, '"')
-    df = compute_once(df, {"_outer": F.when(wrapped, parse_document(text, "string"))})
-    content = F.when(outer.isNull(), text).when(is_complete(outer, text), outer["value"])
-    df = compute_once(df, {"_document": quote_numbers(content) if exact_numbers else content})
-
-    is_object = opens_with(document, "{")
-    df = compute_once(df, {
-        "_parsed": F.when(is_object, parse_document(document, "struct<columns: variant, data: variant>")),
-        "_other": F.when(~is_object, parse_document(document, "string")),
-    })
-    df = compute_once(df, {
-        "names": F.try_variant_get("_parsed.value.columns", "$", "array<variant>"),
-        "values": F.try_variant_get("_parsed.value.data", "$[0]", "array<variant>"),
-    })
-    status = (
-        F.when(is_complete(F.col("_other"), document), "not_object")
-        .when(~is_complete(parsed, document), "undecodable")
-        .when((F.array_size("names") > 0) & (F.array_size("values") > 0), OK)
-        .otherwise("no_record")
-    )
-    return df.select(
-        *messages.columns,
-        status.alias("status"),
-        F.when(outer.isNull(), 1).otherwise(2).alias("layers"),
-        "names",
-        F.array_size(F.try_variant_get("_parsed.value.data", "$", "array<variant>")).alias("n_records"),
-        "values",
-    )
+    return _parse_any_shape(_unwrap(messages))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Replace each ``payload`` by its ``status`` and, for usable envelopes, their dimensions."""
-    sizes = {
-        "layers": F.col("layers"),
-        "n_names": F.array_size("names"),
-        "n_records": F.col("n_records"),
-        "n_values": F.array_size("values"),
-    }
+    sizes = {"layers": F.col("layers"), **{f"n_{name}": F.array_size(name) for name in ("names", "records", "values")}}
     return open_envelopes(messages).select(
         *(name for name in messages.columns if name != "payload"),
         "status",
@@ -89,21 +50,12 @@ def envelope_fields(messages: DataFrame) -> DataFrame:
 
     Names pair with values by position up to the shorter list, and the last pair of a name wins.
     """
-    # A nested value is replaced by text that is too long for any column and is no number, date or flag.
-    texts = f"""transform(`values`, value ->
-        CASE WHEN substr(schema_of_variant(value), 1, 5) IN ('ARRAY', 'OBJEC')
-             THEN repeat('#', {DEFAULT_TEXT_LIMIT + 1}) ELSE try_cast(value AS string) END)"""
-    paired = compute_once(open_envelopes(messages, exact_numbers=True), {
-        "_names_from_last": F.expr("reverse(slice(try_cast(names AS array<string>), 1, array_size(`values`)))"),
-        "_texts_from_last": F.expr(f"reverse(slice({texts}, 1, array_size(names)))"),
-    })
-    return paired.selectExpr(
-        *messages.columns,
-        "status",
-        *(
-            f"get(_texts_from_last, int(array_position(_names_from_last, '{field}')) - 1) AS `{column}`"
-            for column, field in MESSAGE_FIELDS.items()
-        ),
+    fields = f"array({', '.join(map(repr, MESSAGE_FIELDS.values()))})"
+    place_from_end = "int(array_position(reverse(slice(names, 1, array_size(texts))), field))"
+    in_order = f"""if(names = {fields}, texts, transform({fields},
+        field -> try_element_at(slice(texts, 1, array_size(names)), -nullif({place_from_end}, 0))))"""
+    return compute_once(_names_and_texts(messages), {"texts": F.expr(in_order)}).selectExpr(
+        *messages.columns, "status", *(f"get(texts, {place}) AS `{name}`" for place, name in enumerate(MESSAGE_FIELDS))
     )
 
 
@@ -123,3 +75,64 @@ def envelope_to_payments(messages: DataFrame) -> DataFrame:
 def valid_payments(messages: DataFrame) -> DataFrame:
     """The payments that the table would accept, redeliveries included."""
     return envelope_to_payments(messages).where(F.isnull("bad_column")).drop("bad_column")
+
+
+def _unwrap(messages: DataFrame) -> DataFrame:
+    """Add ``layers`` and ``document``: the payload's text or, if that is a JSON string, the string's content."""
+    text, outer = F.col("_text"), F.col("_outer")
+    df = compute_once(messages, {"_text": F.try_validate_utf8(F.col("payload").cast("string"))})
+    df = compute_once(df, {"_outer": F.when(opens_with(text, '"'), parse_document(text, "string"))})
+    return df.select(
+        *messages.columns,
+        F.when(outer.isNull(), 1).otherwise(2).alias("layers"),
+        F.when(outer.isNull(), text).when(is_complete(outer, text), outer["value"]).alias("document"),
+    )
+
+
+def _parse_any_shape(documents: DataFrame) -> DataFrame:
+    """Replace ``document`` by ``status``, ``names``, ``records`` and ``values``."""
+    document = F.col("document")
+    is_object = opens_with(document, "{")
+    parsed = compute_once(documents, {
+        "_object": F.when(is_object, parse_document(document, "struct<columns: variant, data: variant>")),
+        "_other": F.when(~is_object, parse_document(document, "string")),
+    })
+    lists = compute_once(parsed, {
+        "names": F.try_variant_get("_object.value.columns", "$", "array<variant>"),
+        "records": F.try_variant_get("_object.value.data", "$", "array<variant>"),
+        "values": F.try_variant_get("_object.value.data", "$[0]", "array<variant>"),
+    })
+    status = (
+        F.when(is_complete(F.col("_other"), document), "not_object")
+        .when(is_complete(F.col("_object"), document), F.expr(f"if({_filled('names', '`values`')}, '{OK}', 'no_record')"))
+        .otherwise("undecodable")
+    )
+    return lists.withColumn("status", status).drop("document", "_object", "_other")
+
+
+def _names_and_texts(messages: DataFrame) -> DataFrame:
+    """Add ``status``, and ``names`` and the first record's ``texts`` as strings, with numbers spelled as sent.
+
+    Nearly every envelope reads straight into arrays of strings. That fails on other shapes, and can't tell
+    a nested value from text that looks like one; only such envelopes take the slower way through variants.
+    """
+    document, names, texts = F.col("document"), "_plain.value.columns", "get(_plain.value.data, 0)"
+    df = compute_once(_unwrap(messages), {"document": quote_numbers(document)})
+    df = compute_once(df, {"_plain": parse_document(document, "struct<columns: array<string>, data: array<array<string>>>")})
+    may_be_nested = F.expr(f"exists({texts}, text -> ascii(text) IN ({ord('[')}, {ord('{')})) IS TRUE")
+    is_plain = is_complete(F.col("_plain"), document) & F.expr(_filled(names, texts)) & ~may_be_nested
+    df = compute_once(df, {"_is_plain": is_plain}).withColumn("document", F.expr("if(_is_plain, NULL, document)"))
+
+    # A nested value is replaced by text that is too long for any column and is no number, date or flag.
+    careful_texts = f"""transform(`values`, value ->
+        CASE WHEN schema_of_variant(value) RLIKE '^(ARRAY|OBJECT)' THEN repeat('#', {DEFAULT_TEXT_LIMIT + 1})
+             ELSE try_cast(value AS string) END)"""
+    return compute_once(_parse_any_shape(df), {
+        "status": F.expr(f"if(_is_plain, '{OK}', status)"),
+        "names": F.expr(f"if(_is_plain, {names}, try_cast(names AS array<string>))"),
+        "texts": F.expr(f"if(_is_plain, {texts}, {careful_texts})"),
+    })
+
+
+def _filled(*arrays: str) -> str:
+    return " AND ".join(f"array_size({array}) > 0" for array in arrays)

@@ -139,6 +139,20 @@ def training_diagnostics(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     return counts.join(probability_diagnostics(scored, groups).drop("n_rows", "n_fraud"), list(groups))
 
 
+def calibration(scored: DataFrame, groups: Sequence[str], bands: int = 10) -> DataFrame:
+    """Whether probabilities mean what they say, in equal bands numbered from 0; the last band includes 1."""
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)).cast("int")
+    return (
+        rated(scored)
+        .groupBy(*groups, band.alias("band"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("probability").alias("mean_probability"),
+            F.avg(F.col(LABEL).cast("int")).alias("fraud_rate"),
+        )
+    )
+
+
 def best_f1_threshold(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group, the greatest probability cut-off with the best F1, and the F1 of flagging above 0.5."""
     points = _thresholds(scored, groups).withColumn("fn", F.expr("tp_total - tp")).withColumn("f1_score", binary_f1())

@@ -24,9 +24,13 @@ def unscored_payments(df: DataFrame) -> DataFrame:
     return df.where(F.col(VERDICT).isNull())
 
 
+def is_scorable() -> Column:
+    """Whether a row is in the backlog that a model can judge; rows without an amount stay pending."""
+    return F.col(VERDICT).isNull() & F.col("amount").isNotNull()
+
+
 def scorable_payments(df: DataFrame) -> DataFrame:
-    """The backlog that a model can judge; rows without an amount stay pending."""
-    return unscored_payments(df).where(F.col("amount").isNotNull())
+    return df.where(is_scorable())
 
 
 def flagged_payments(df: DataFrame, verdict: str = "predict") -> DataFrame:

@@ -13,6 +13,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cardwarden.schema import KEY, LABEL
 
@@ -29,16 +30,22 @@ def random_draw(key: str = KEY, seed: int = SEED) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key)))
 
 
-def preview(df: DataFrame, n: int = 2, order_by: Column | str = KEY, number: str = "row_no") -> DataFrame:
-    """The first ``n`` rows in an order without ties, numbered from 1. Each task offers only its own ``n``."""
-    first = df.select(F.struct(order_by).alias("order"), F.struct("*").alias("row")).orderBy("order").limit(n)
-    numbered = first.agg(F.sort_array(F.collect_list(F.struct("order", "row"))).alias("rows"))
-    return numbered.select(F.posexplode("rows")).select((F.col("pos") + 1).alias(number), "col.row.*")
+def preview(
+    df: DataFrame, n: int = 2, order_by: Column | None = None, key: str = KEY, number: str = "row_no"
+) -> DataFrame:
+    """The first ``n`` rows by ``order_by`` and then by their unique ``key``, numbered from 1.
+
+    They are chosen from the keys alone and then fetched, which lets the scan skip most of the table.
+    """
+    order = df.select((F.lit(0) if order_by is None else order_by).alias("_order"), key)
+    chosen = [row[key] for row in order.orderBy("_order", key).limit(n).collect()]
+    place = F.array_position(F.lit(chosen).cast(ArrayType(df.schema[key].dataType)), F.col(key))
+    return df.where(F.col(key).isin(chosen)).select(place.cast("int").alias(number), "*")
 
 
 def sample_rows(df: DataFrame, n: int = 5, seed: int = SEED, key: str = KEY) -> DataFrame:
     """``n`` rows drawn without replacement, numbered in ``example_no``."""
-    return preview(df, n, random_draw(key, seed), "example_no")
+    return preview(df, n, random_draw(key, seed), key, "example_no")
 
 
 def stratified_split(

@@ -3,32 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.operators.columns import compute_once
+from cardwarden.functions.measures import total
 from cardwarden.operators.keys import first_per_key
 from cardwarden.operators.messages import OK, open_envelopes, valid_payments
 from cardwarden.schema import DELIVERED_COLUMNS, KEY, MESSAGE_FIELDS
 
 
 def field_census(messages: DataFrame) -> DataFrame:
-    """Per field name, how many messages list it, repeat it and give it a value, and from when to when."""
-    opened = open_envelopes(messages).where(F.col("status") == OK)
-    names = F.expr("transform(names, name -> if(schema_of_variant(name) = 'STRING', string(name), NULL))")
-    listings = (
-        compute_once(opened, {"names": names})
-        .selectExpr("msg_offset", "array_size(`values`) AS n_values", "posexplode(arrays_zip(names, `values`))")
-        .where("col.names IS NOT NULL")
+    """Per field name, how many messages list it, repeat it and give it a value, and from when to when.
+
+    Messages are first counted by layout (their names, and which values are filled), of which there are few.
+    """
+    layouts = (
+        open_envelopes(messages)
+        .where(F.col("status") == OK)
+        .groupBy(
+            F.to_json("names").alias("names"),
+            F.expr("transform(`values`, value -> NOT is_variant_null(value))").alias("filled"),
+        )
+        .agg(F.count("*").alias("messages"), F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
     )
-    paired_position = F.when(F.col("pos") < F.col("n_values"), F.col("pos"))
-    per_message = listings.groupBy("msg_offset", F.col("col.names").alias("field_name")).agg(
-        F.count("*").alias("listed"), F.max_by(~F.is_variant_null("col.values"), paired_position).alias("filled")
+    listings = (
+        layouts.selectExpr("*", "posexplode(CAST(parse_json(names) AS array<variant>)) AS (place, name)")
+        .where("schema_of_variant(name) = 'STRING'")
+        .groupBy(*layouts.columns, F.col("name").cast("string").alias("field_name"))
+        .agg(
+            (F.count("*") > 1).alias("repeated"),
+            F.expr("get(filled, max(place) FILTER (WHERE place < array_size(filled)))").alias("has_value"),
+        )
     )
-    return per_message.groupBy("field_name").agg(
+    return listings.groupBy("field_name").agg(
         F.col("field_name").isin(*MESSAGE_FIELDS.values()).alias("expected"),
-        F.count("*").alias("n_messages"),
-        F.count_if(F.col("listed") > 1).alias("n_repeated"),
-        F.count_if("filled").alias("n_filled"),
-        F.min("msg_offset").alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
+        total("messages").alias("n_messages"),
+        total(F.when(F.col("repeated"), F.col("messages"))).alias("n_repeated"),
+        total(F.when(F.col("has_value"), F.col("messages"))).alias("n_filled"),
+        F.min("first").alias("first_offset"),
+        F.max("last").alias("last_offset"),
     )
 
 

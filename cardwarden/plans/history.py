@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.operators.conform import conform_payments, from_history_file
 from cardwarden.operators.history_files import archived_payments, classify_archived
+from cardwarden.operators.joins import broadcast_if_small
 from cardwarden.operators.keys import INSERTED, classify_arrivals, with_keys_of
 from cardwarden.operators.payments import labelled_payments
 from cardwarden.runtime import materialize
@@ -15,6 +16,7 @@ from cardwarden.sources.warehouse import Warehouse
 
 ARCHIVE_REJECTS = "archive_rejects"
 BACKFILL_REJECTS = "backfill_rejects"
+KEPT = "kept"
 LABELLED = "labelled"
 
 log = logging.getLogger(__name__)
@@ -64,7 +66,7 @@ def merge_labelled_payments(warehouse: Warehouse, live: DataFrame) -> DataFrame:
     """Bring labelled live payments into the history, so that the next training run learns from them.
 
     A new payment is ``inserted`` without its verdict; a stored one without a label is ``labelled``. A known
-    label never changes. Returns the key and ``merge_action`` of the rows that changed.
+    label never changes. Returns the merged history, with each row's ``merge_action``.
     """
     ensure_payment_tables(warehouse)
     with warehouse.transaction() as changes:
@@ -75,10 +77,13 @@ def merge_labelled_payments(warehouse: Warehouse, live: DataFrame) -> DataFrame:
             labelled.join(stored, KEY, "left").withColumn("merge_action", action).where(F.isnotnull("merge_action"))
         )
         labels = merged.where(F.col("merge_action") == LABELLED).select(KEY, F.col(LABEL).alias("live_label"))
+        labels = broadcast_if_small(labels)
         changes.update(
             HISTORY_TABLE,
             lambda rows: rows.join(labels, KEY, "left").withColumn(LABEL, F.coalesce(LABEL, "live_label")),
             affected=lambda rows: rows.where(F.isnull(LABEL)).join(labels, KEY, "left_semi"),
         )
-        changes.append(HISTORY_TABLE, merged.where(F.col("merge_action") == INSERTED), exclusive=True)
-    return merged.select(KEY, "merge_action")
+        older = changes.read(HISTORY_TABLE).join(labels, KEY, "left")
+        added = changes.append(HISTORY_TABLE, merged.where(F.col("merge_action") == INSERTED), exclusive=True)
+    older = older.withColumn("merge_action", F.when(F.isnull("live_label"), KEPT).otherwise(LABELLED))
+    return older.drop("live_label").unionByName(added.withColumn("merge_action", F.lit(INSERTED)))

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from cardwarden.functions.measures import money_total
 from cardwarden.models.base import predict
 from cardwarden.models.store import ModelStore
+from cardwarden.operators.columns import union_all
 from cardwarden.operators.keys import with_keys_of
-from cardwarden.operators.payments import scorable_payments
+from cardwarden.operators.payments import is_scorable, scorable_payments
 from cardwarden.operators.verdicts import fraud_alert, latest_scores, write_back_predictions
 from cardwarden.runtime import materialize
-from cardwarden.schema import CARD, KEY, LABEL, SCORING_TABLE
-from cardwarden.sources.warehouse import SOURCE_FILE, Transform, Warehouse
+from cardwarden.schema import CARD, KEY, LABEL, SCORING_TABLE, VERDICT
+from cardwarden.sources.warehouse import SOURCE_FILE, Transaction, Warehouse
 
 SCORES = "scores"
 ALERTS = "alerts"
@@ -40,32 +41,35 @@ def score_pending(
     model = store.load_model(run_id)
     stamps = [F.lit(run_id).alias("model_run_id"), F.lit(datetime.now(timezone.utc)).alias("scored_at")]
     with warehouse.transaction() as changes:
-        judged = predict(model, scorable_payments(changes.read(table))).where(F.isnotnull("predict"))
-        scores = changes.append(
-            SCORES, judged.select(*stamps, KEY, CARD, "cur_time", "amount", LABEL, "predict", "probability")
-        )
+        judged = materialize(predict(model, scorable_payments(changes.read(table))))
+        scores = judged.where(F.isnotnull("predict"))
         if key == KEY:
-            verdicts, affected = scores.select(KEY, "predict"), scorable_payments
+            # The key is unique, so the judged rows can simply take the place of the pending ones: no join.
+            settled = judged.withColumn(VERDICT, F.col("predict"))
+            changes.update(table, lambda rows: union_all([rows.where(~is_scorable()), settled]), scorable_payments)
         else:
             verdicts = latest_scores(scores, key, "predict", order=F.struct("cur_time", KEY))
-            affected = _sharing_a_key(scores, key)
-        changes.update(table, lambda rows: write_back_predictions(rows, verdicts, key), affected)
+            _write_back(changes, table, materialize(verdicts), key)
 
         alert = fraud_alert(scores, more=(money_total(F.col("predict")).alias("flagged_amount"),))
-        return ScoringRun(scores, changes.append(ALERTS, alert.select(*stamps, "*")))
+        written = changes.append_all({
+            SCORES: scores.select(*stamps, KEY, CARD, "amount", LABEL, "predict", "probability"),
+            ALERTS: alert.select(*stamps, "*"),
+        })
+    return ScoringRun(written[SCORES], written[ALERTS])
 
 
 def apply_scores(warehouse: Warehouse, scores: DataFrame, key: str = KEY, table: str = SCORING_TABLE) -> DataFrame:
     """Write scores that were made elsewhere back to the table. Returns the score applied for each key."""
     verdicts = materialize(latest_scores(scores, key, "predict", "score_id"))
     with warehouse.transaction() as changes:
-        changes.update(table, lambda rows: write_back_predictions(rows, verdicts, key), _sharing_a_key(verdicts, key))
+        _write_back(changes, table, verdicts, key)
     return verdicts
 
 
-def _sharing_a_key(scores: DataFrame, key: str) -> Transform:
-    def select(rows: DataFrame) -> DataFrame:
+def _write_back(changes: Transaction, table: str, verdicts: DataFrame, key: str) -> None:
+    def affected(rows: DataFrame) -> DataFrame:
         # A busy card is reduced to one row per file before it is matched.
-        return with_keys_of(rows if key == KEY else rows.select(key, SOURCE_FILE).distinct(), scores, key)
+        return with_keys_of(rows if key == KEY else rows.select(key, SOURCE_FILE).distinct(), verdicts, key)
 
-    return select
+    changes.update(table, lambda rows: write_back_predictions(rows, verdicts.select(key, "predict"), key), affected)

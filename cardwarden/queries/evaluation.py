@@ -34,6 +34,16 @@ def probability_diagnostics(spark: SparkSession, sf_dir: str) -> DataFrame:
     return metrics.probability_diagnostics(_scores(spark, sf_dir, "probability"), _MODEL)
 
 
+def training_diagnostics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each model's live scores, the same metrics that a training run logs, to set beside those."""
+    return metrics.training_diagnostics(_scores(spark, sf_dir, "predict", "probability"), _MODEL)
+
+
+def probability_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per model and tenth of the probability range, the mean probability beside the actual fraud rate."""
+    return metrics.calibration(_scores(spark, sf_dir, "probability"), _MODEL)
+
+
 def approx_roc_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each scoring run's ROC AUC to within 0.01."""
     return metrics.approx_roc_auc(_scores(spark, sf_dir, "scored_at", "probability"), [*_MODEL, "scored_at"])

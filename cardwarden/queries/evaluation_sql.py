@@ -57,6 +57,21 @@ PROBABILITY_DIAGNOSTICS = f"""
            avg(beaten) AS roc_auc, avg(fraud_share) AS average_precision
     FROM {_RATED} LEFT JOIN frauds USING (score_id) GROUP BY ALL"""
 
+TRAINING_DIAGNOSTICS = f"""
+    WITH counts AS (SELECT model_run_id, count(*) AS n, {confusion("predict")} FROM {_RATED} GROUP BY ALL)
+    SELECT model_run_id, tp, fp, fn, tn, (tp + tn) / n AS accuracy, {_F1} AS f1_score,
+           (if(tp = 0, 0, tp / (tp + fp)) * (tp + fn) + if(tn = 0, 0, tn / (tn + fn)) * (tn + fp)) / n
+               AS weighted_precision,
+           accuracy AS weighted_recall,
+           (f1_score * (tp + fn) + if(tn = 0, 0, 2 * tn / (2 * tn + fp + fn)) * (tn + fp)) / n AS weighted_f1,
+           log_loss, roc_auc, average_precision
+    FROM counts JOIN ({PROBABILITY_DIAGNOSTICS}) USING (model_run_id)"""
+
+PROBABILITY_CALIBRATION = f"""
+    SELECT model_run_id, least(floor(probability * 10), 9)::INT AS band, count(*) AS n_rows,
+           avg(probability) AS mean_probability, count(*) FILTER (is_fraud) / count(*) AS fraud_rate
+    FROM {_RATED} GROUP BY ALL"""
+
 BEST_F1_THRESHOLD = f"""
     WITH defaults AS (
         SELECT model_run_id, {_F1} AS default_f1

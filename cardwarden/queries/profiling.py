@@ -27,6 +27,11 @@ def correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.correlation_matrix(payments.drop("cur_time").withColumn(LABEL, F.col(LABEL).cast("int")))
 
 
+def null_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The missing values, NaN included, in every column of the scores. Nothing but counts is shuffled."""
+    return profile.null_counts(read_dataset(spark, sf_dir, "scored_payments"))
+
+
 def approx_distinct_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An estimate of the different values in every column of the history."""
     return profile.approx_distinct_counts(read_dataset(spark, sf_dir, HISTORY_TABLE))

@@ -19,3 +19,9 @@ CORRELATION_MATRIX = " UNION ALL ".join(
     for a in (*_NUMBERS, "is_fraud")
     for b in (*_NUMBERS, "is_fraud")
 )
+
+NULL_COUNTS = """
+    SELECT column_name, n_rows, n_rows - present AS n_missing
+    FROM (SELECT count(*) AS n_rows, count(COLUMNS(*))
+          FROM (SELECT * REPLACE (if(isnan(probability), NULL, probability) AS probability) FROM scored_payments))
+    UNPIVOT (present FOR column_name IN (COLUMNS(* EXCLUDE (n_rows))))"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardwarden.models.base import predict_with_each
 from cardwarden.operators.joins import join_lookup
 from cardwarden.operators.payments import scoring_frame
+from cardwarden.operators.run_log import leaderboard
 from cardwarden.operators.verdicts import card_write_back_damage, distinct_scores, fraud_alert
 from cardwarden.plans.scoring import apply_scores, score_pending
 from cardwarden.queries.scratch import PINNED_RUN_ID, store_with, warehouse_with
@@ -34,6 +35,15 @@ def score_pending_by_card(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.read(SCORING_TABLE).join(own, KEY, "left").select(KEY, CARD, "cur_time", "own_verdict", VERDICT)
 
 
+def score_with_best_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The backlog's scores when the daily job takes the best-ranked saved model, or else the pinned one."""
+    ranked = leaderboard(read_dataset(spark, sf_dir, "run_log"), read_dataset(spark, sf_dir, "forest_nodes"))
+    chosen = ranked.where("is_chosen").first()
+    run_id = chosen.model_run_id if chosen else PINNED_RUN_ID
+    run = score_pending(warehouse_with(spark, sf_dir, SCORING_TABLE), store_with(spark, sf_dir, run_id), run_id)
+    return run.scores.select(KEY, "model_run_id", "probability", "predict")
+
+
 def write_back_by_transaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scoring table after each payment has taken its latest score, beside its verdict before."""
     warehouse = warehouse_with(spark, sf_dir, SCORING_TABLE)

@@ -1,8 +1,11 @@
 """What the scoring queries return, in DuckDB SQL."""
 
+from cardwarden.queries.evaluation_sql import RUN_LEADERBOARD
+from cardwarden.queries.scratch import PINNED_RUN_ID
 from cardwarden.queries.shared_sql import SCORES, TEXTS, alert, forest_scores, latest_scores
 
-_BACKLOG_SCORES = forest_scores("(SELECT * FROM payment_predictions WHERE fraud_predict IS NULL)")
+_BACKLOG = "(SELECT * FROM payment_predictions WHERE fraud_predict IS NULL)"
+_BACKLOG_SCORES = forest_scores(_BACKLOG)
 
 PENDING_SCORING_FRAME = f"""
     SELECT trans_num, cc_num, amount::DOUBLE AS amount, {TEXTS}, false AS fraud_predict, false AS is_fraud_from_api,
@@ -21,6 +24,9 @@ SCORE_PENDING_BY_CARD = f"""
     SELECT trans_num, cc_num, cur_time, predict AS own_verdict, coalesce(card_verdict, fraud_predict) AS fraud_predict
     FROM judged LEFT JOIN cards USING (cc_num)"""
 
+_BEST_RUN = f"coalesce((SELECT model_run_id FROM ({RUN_LEADERBOARD}) WHERE is_chosen), '{PINNED_RUN_ID}')"
+SCORE_WITH_BEST_MODEL = "SELECT * FROM " + forest_scores(_BACKLOG, f"model_run_id = {_BEST_RUN}")
+
 WRITE_BACK_BY_TRANSACTION = f"""
     SELECT t.* REPLACE (coalesce(predict, t.fraud_predict) AS fraud_predict), t.fraud_predict AS previous_predict
     FROM payment_predictions t LEFT JOIN {latest_scores("trans_num")} USING (trans_num)"""

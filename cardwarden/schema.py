@@ -56,14 +56,19 @@ TEXT_LIMITS = {"gender": 1, "zip": 10}
 # Table columns that history files and topic messages call by another name.
 CSV_NAMES = {"amount": "amt", "first_name": "first", "last_name": "last", "cur_time": "unix_time"}
 MESSAGE_NAMES = {"amount": "amt", "first_name": "first", "last_name": "last", "cur_time": "current_time"}
-MESSAGE_FIELDS = {name: MESSAGE_NAMES.get(name, name) for name in DELIVERED_COLUMNS}
+
+# The order in which messages usually list the columns; any other order is accepted too.
+_MESSAGE_ORDER = (
+    "cc_num merchant category amount first_name last_name gender street city state zip lat long city_pop job dob "
+    "trans_num merch_lat merch_long is_fraud cur_time"
+).split()
+MESSAGE_FIELDS = {name: MESSAGE_NAMES.get(name, name) for name in _MESSAGE_ORDER}
 
 # History files also carry their own row index and the payment time as text; neither is stored.
 CSV_ONLY_COLUMNS = ("row_index", "trans_date_trans_time")
-HISTORY_FILE_COLUMNS = (
-    *CSV_ONLY_COLUMNS,
-    *"cc_num merchant category amt first last gender street city state zip lat long city_pop job dob".split(),
-    *"trans_num unix_time merch_lat merch_long is_fraud".split(),
+HISTORY_FILE_COLUMNS = CSV_ONLY_COLUMNS + tuple(
+    "cc_num merchant category amt first last gender street city state zip lat long city_pop job dob "
+    "trans_num unix_time merch_lat merch_long is_fraud".split()
 )
 
 # Inputs of the production model, and of the research model that uses every descriptive column.

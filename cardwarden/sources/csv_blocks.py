@@ -18,10 +18,10 @@ from cardwarden.operators.columns import compute_once
 
 RECORDS_PER_BLOCK = 1_000
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_INSIDE_QUOTES = r'(?>[^"]*)(?:""[^"]*)*+'
 # A quote opens a quoted section only at the start of a field. Valid in both Java and Python.
-RECORD_PATTERN = rf'(?:[^"\r\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
-_FIELD_PATTERN = rf',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'
+RECORD_PATTERN = rf'(?:[^"\r\n]+|(?<![^,\n])"{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
+_FIELD_PATTERN = rf',((?:"{_INSIDE_QUOTES}"?)?[^,]*)'
 
 
 def cut_into_blocks(files: DataFrame, text: str = "csv_text") -> DataFrame:

@@ -1,6 +1,7 @@
 """The Parquet datasets that feed the jobs, each stored as ``<folder>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwarden.schema import FOREST_NODE_COLUMNS, HISTORY_FILE_COLUMNS, PAYMENT_SCHEMA, RUN_LOG_SCHEMA
 from cardwarden.sources.files import Files
@@ -26,6 +27,7 @@ SCHEMAS = {
 }
 
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
+_CHEAP_SHUFFLE_BYTES = 8 * 1024 * 1024
 _LEAST_BYTES_PER_TASK = 256 * 1024
 
 
@@ -61,4 +63,11 @@ def _spread(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     size, cores = Files(spark, path).size(path), spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 + 2 * (size // _ROW_GROUP_BYTES) else rows
+    if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
+        return rows
+    if size > _CHEAP_SHUFFLE_BYTES:
+        # Counting the tasks that get any row reads only the files' footers.
+        scan = spark.read.schema(rows.schema).parquet(path)
+        if 2 * scan.select(F.spark_partition_id()).distinct().count() > tasks:
+            return rows
+    return rows.repartition(tasks, rows.columns[0])

@@ -20,6 +20,11 @@ class Files:
         """Bytes in a file, or in everything below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def modification_times(self, folder: str) -> dict[str, float]:
+        """The epoch seconds at which each entry of a folder last changed."""
+        entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        return {entry.getPath().getName(): entry.getModificationTime() / 1_000 for entry in entries}
+
     def rename(self, source: str, target: str) -> bool:
         return self._fs.rename(self._path(source), self._path(target))
 

@@ -6,9 +6,11 @@ changed nothing, and nothing is ever overwritten or deleted. Writers in several
 system that renames folders atomically, such as HDFS.
 """
 
+import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +52,16 @@ class Warehouse:
     def has_table(self, name: str) -> bool:
         return name in self.latest_manifest()[1]["tables"]
 
+    def unused_parts(self, name: str, older_than: timedelta = timedelta(days=7)) -> list[str]:
+        """Folders that a retention job may delete: written over ``older_than`` ago, and no longer in the table.
+
+        A job that began to read before a part was replaced still needs it, so list now and delete later.
+        """
+        folder, cutoff = f"{self.root}/tables/{name}", time.time() - older_than.total_seconds()
+        written = self.files.modification_times(folder)
+        live = self.latest_manifest()[1]["tables"][name]["parts"]
+        return [f"{folder}/{part}" for part, modified in written.items() if part not in live and modified <= cutoff]
+
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later changes don't affect the returned DataFrame."""
         return Transaction(self).read(name)
@@ -101,7 +113,7 @@ class Warehouse:
 
 
 class Transaction:
-    """Reads the tables as they were when it began, and gathers edits for the next manifest."""
+    """Gathers edits for the next manifest. It reads the tables as they were at its start, plus its updates."""
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
@@ -128,6 +140,9 @@ class Transaction:
     def read(self, name: str) -> DataFrame:
         return self._scan(self.schema(name), list(self._tables[name]["parts"].values()))
 
+    def parts(self, name: str) -> int:
+        return len(self._tables[name]["parts"])
+
     def appends(self, name: str) -> int:
         """How often the table has been appended to."""
         return self._tables[name]["appends"]
@@ -179,6 +194,7 @@ class Transaction:
                     raise ConcurrentWriteError(f"Another job updated {name!r}")
             live[part] = path
 
+        edit({"tables": self._tables})
         self.edits.append(edit)
 
     def claim_batch(self, stream_id: str, batch_id: int) -> bool:

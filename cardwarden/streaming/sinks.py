@@ -72,7 +72,10 @@ class LiveTable:
         return start_stream(warehouse, self.name, aggregate, self.upsert, interval, "update")
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        return self._latest(warehouse.read(self.name)).drop(_REVISION)
+        with warehouse.transaction() as tables:
+            rows = tables.read(self.name)
+            # A single part holds no key twice.
+            return (self._latest(rows) if tables.parts(self.name) > 1 else rows).drop(_REVISION)
 
     def compact(self, warehouse: Warehouse) -> None:
         warehouse.compact(self.name, self._latest)

@@ -160,6 +160,13 @@ class TestOnTheDatasets:
         expected = [{**payment, "fraud_predict": None} for _, outcome, payment in records if outcome == "loaded"]
         assert_same_rows(loading.seed_payment_history(spark, data_dir), expected)
 
+    def test_quarantine(self, spark, data_dir, delivered):
+        rows = loading.seed_quarantine(spark, data_dir).collect()
+        refused = (record[:2] for record in by_hand.archived_payments(delivered) if record[1] != "loaded")
+        assert Counter((row.archive_id, row.reason) for row in rows if row.record_no) == Counter(refused)
+        unreadable = [row["archive_id"] for row in delivered if by_hand.archive_text(row["zip_bytes"]) is None]
+        assert sorted(row.archive_id for row in rows if row.record_no is None) == sorted(unreadable)
+
     def test_audit(self, spark, data_dir, delivered):
         records, expected = list(by_hand.archived_payments(delivered)), []
         for archive in delivered:

@@ -53,8 +53,9 @@ def test_a_second_merge_changes_nothing(spark, warehouse):
     stored = [{"trans_num": "known", "is_fraud": False}, {"trans_num": "open"}]
     warehouse.append_table(HISTORY_TABLE, frame(spark, "payments", stored))
     live = frame(spark, "payments", [{"trans_num": key, "is_fraud": True} for key in ("known", "open", "new")])
-    for actions in ({"open": "labelled", "new": "inserted"}, {}):
-        assert keyed(history.merge_labelled_payments(warehouse, live), "trans_num", "merge_action") == actions
+    for actions in (["kept", "labelled", "inserted"], ["kept"] * 3):
+        merged = history.merge_labelled_payments(warehouse, live)
+        assert keyed(merged, "trans_num", "merge_action") == dict(zip(("known", "open", "new"), actions))
         labels = warehouse.read(HISTORY_TABLE).select("trans_num", "is_fraud")
         assert sorted(labels.collect()) == [("known", False), ("new", True), ("open", True)]
 

@@ -1,4 +1,5 @@
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,7 +94,9 @@ def test_racing_writers_all_get_their_changes_in(spark, warehouse):
 def test_compaction_keeps_the_rows_in_one_folder(numbers):
     numbers.compact("t")
     assert ids(numbers) == [0, 1, 2, 3]
-    assert len({path.rpartition("/")[0] for path in numbers.read("t").inputFiles()}) == 1
+    (folder,) = {path.rpartition("/")[0] for path in numbers.read("t").inputFiles()}
+    unused = numbers.unused_parts("t", older_than=timedelta(0))
+    assert len(unused) == 2 and not folder.endswith(tuple(unused)) and numbers.unused_parts("t") == []
 
 
 def test_a_database_is_read_in_parallel_without_losing_nulls(spark):
