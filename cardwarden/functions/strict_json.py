@@ -33,7 +33,7 @@ def is_complete(parsed: Column, text: Column) -> Column:
 
 def opens_with(text: Column, character: str) -> Column:
     """Whether ``character`` is the first of a JSON text, white space aside."""
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith(character)
+    return F.btrim(text, F.lit(" \t\r\n")).startswith(character)
 
 
 def quote_numbers(text: Column) -> Column:

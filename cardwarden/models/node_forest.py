@@ -14,7 +14,7 @@ from cardwarden.models.growing import GrowingTree, node_table
 from cardwarden.models.kernels import BINS, Histogram, Tree, concatenate, sum_by_key, uniform, walk
 from cardwarden.models.signature import Signature
 from cardwarden.models.tree_scoring import with_tree_sums
-from cardwarden.runtime import ship_with_tasks
+from cardwarden.runtime import materialize, ship_with_tasks
 from cardwarden.schema import FOREST_NODE_COLUMNS
 
 ship_with_tasks(__name__)
@@ -65,7 +65,7 @@ def forest_importances(nodes: DataFrame) -> DataFrame:
 
     # Each node reports to its own split and to its parent's, which brings every family together.
     roles = "stack(2, node_no, 'parent', shiftright(node_no, 1), if(node_no % 2 = 0, 'left', 'right'))"
-    gains = (
+    gains = materialize(
         nodes.selectExpr("*", f"{roles} AS (family, role)")
         .where("role != 'parent' OR feature IS NOT NULL")
         .groupBy(*tree, "family")
@@ -78,9 +78,13 @@ def forest_importances(nodes: DataFrame) -> DataFrame:
         .agg(F.sum("gain").alias("gain"))
     )
     trees = gains.groupBy(tree).agg(F.sum("gain").alias("tree_gain")).where("tree_gain > 0")
-    trees = trees.withColumn("trees", F.expr("count(*) OVER (PARTITION BY model_run_id)"))
-    shares = gains.join(trees, tree).groupBy("model_run_id", "feature_name")
-    return shares.agg(F.expr("sum(gain / tree_gain) / max(trees)").alias("importance"))
+    return (
+        gains.join(trees, tree)
+        .groupBy("model_run_id", "feature_name")
+        .agg(F.sum(F.col("gain") / F.col("tree_gain")).alias("shares"))
+        .join(trees.groupBy("model_run_id").count(), "model_run_id")
+        .selectExpr("model_run_id", "feature_name", "shares / count AS importance")
+    )
 
 
 def grow_forest(

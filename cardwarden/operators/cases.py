@@ -31,18 +31,18 @@ def group_into_cases(table: DataFrame) -> DataFrame:
     components = connected_components(linked.select("node", F.col("visit_card").alias("neighbour")))
 
     # A payment that no card connects is in a case with the rest of its visit, or else alone.
-    placed = join_lookup(linked, components, ["node"], KEY).withColumns({
-        "card_group": F.coalesce("component", "node", F.lit(0)),
-        "cardless_group": F.when(F.isnull("node"), F.concat(F.lit(":"), F.coalesce("visit_payment", KEY))).otherwise(""),
-    })
-    case = ["card_group", "cardless_group"]
-    cases = placed.groupBy(case).agg(
+    group = F.coalesce(
+        F.concat(F.lit("card "), F.coalesce("component", "node").cast("string")),
+        F.concat(F.lit("payment "), F.coalesce("visit_payment", KEY)),
+    )
+    placed = join_lookup(linked, components, ["node"], KEY).withColumn("group", group)
+    cases = placed.groupBy("group").agg(
         F.min(KEY).alias("case_id"),
         F.count("*").alias("case_payments"),
         F.count_distinct(CARD).alias("case_cards"),
         money_total().alias("case_amount"),
     )
-    return join_lookup(placed.select(KEY, *case), cases, case, KEY).drop(*case)
+    return join_lookup(placed.select(KEY, "group"), cases, ["group"], KEY).drop("group")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """From a supplier's text to typed payments, with the checks that the payment tables impose."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def conform_payments(df: DataFrame) -> DataFrame:
     checked = [name for name in names if name not in (KEY, LABEL, VERDICT)]
     given = F.expr(f"array({', '.join(f'`{name}` IS NOT NULL' for name in checked)})")
     typed = compute_once(df, {**{name: _typed(name) for name in names}, "_given": given})
-    faults = " ".join(f"WHEN _given[{number}] AND `{name}` IS NULL THEN '{name}'" for number, name in enumerate(checked))
+    faults = " ".join(f"WHEN _given[{place}] AND `{name}` IS NULL THEN '{name}'" for place, name in enumerate(checked))
     bad_column = F.expr(f"CASE WHEN {KEY} IS NULL THEN '{KEY}' {faults} END")
     return compute_once(typed, {"bad_column": bad_column}).drop("_given")
 

@@ -37,7 +37,7 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "left"
 ) -> DataFrame:
-    """Left or inner join of ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key.
+    """Left, inner or semi join of ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key.
 
     A lookup that measures small is broadcast and ``rows`` is not shuffled. Otherwise the rows of hot keys
     are dealt out by ``spread_by``, which should differ from row to row.

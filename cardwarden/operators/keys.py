@@ -21,9 +21,14 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Column | str) -> Da
     return df.groupBy(*keys).agg(F.min_by(others, order).alias("_row")).select(*keys, "_row.*")
 
 
-def with_keys_of(table: DataFrame, batch: DataFrame, key: str = KEY) -> DataFrame:
-    """The rows of a large table whose key occurs in ``batch``. A small batch spares the table a shuffle."""
+def with_keys_of(table: DataFrame, batch: DataFrame, key: str = KEY, spread_by: str | None = None) -> DataFrame:
+    """The rows of a large table whose key occurs in ``batch``. A small batch spares the table a shuffle.
+
+    If the table may hold a key very often, give ``spread_by`` as for ``join_lookup``.
+    """
     keys = batch.select(key)
+    if spread_by:
+        return join_lookup(table, keys.distinct(), [key], spread_by, "left_semi")
     return table.join(F.broadcast(keys) if is_small(keys) else keys.distinct(), key, "left_semi")
 
 

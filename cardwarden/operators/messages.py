@@ -17,13 +17,20 @@ from cardwarden.schema import DEFAULT_TEXT_LIMIT, LABEL, MESSAGE_FIELDS
 
 OK = "ok"
 
+_ANY_ENVELOPE = "struct<columns: variant, data: variant>"
+_PLAIN_ENVELOPE = "struct<columns: array<string>, data: array<array<string>>>"
+_LINE_BREAKS_ALLOWED_IN_JSON = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
+
 
 def encode_payment() -> Column:
     """The message for the current payment row, on a single line."""
     values = [F.col(name).cast("int") if name == LABEL else F.col(name) for name in MESSAGE_FIELDS]
     names = json.dumps(list(MESSAGE_FIELDS.values()), separators=(",", ":"))
     record = F.to_json(F.array(*(value.cast("variant") for value in values)))
-    return F.to_json(F.concat(F.lit(f'{{"columns":{names},"data":['), record, F.lit("]}")).cast("variant"))
+    message = F.to_json(F.concat(F.lit(f'{{"columns":{names},"data":['), record, F.lit("]}")).cast("variant"))
+    for line_break in _LINE_BREAKS_ALLOWED_IN_JSON:
+        message = F.replace(message, F.lit(line_break), F.lit(json.dumps(line_break).strip('"')))
+    return message
 
 
 def open_envelopes(messages: DataFrame) -> DataFrame:
@@ -94,7 +101,7 @@ def _parse_any_shape(documents: DataFrame) -> DataFrame:
     document = F.col("document")
     is_object = opens_with(document, "{")
     parsed = compute_once(documents, {
-        "_object": F.when(is_object, parse_document(document, "struct<columns: variant, data: variant>")),
+        "_object": F.when(is_object, parse_document(document, _ANY_ENVELOPE)),
         "_other": F.when(~is_object, parse_document(document, "string")),
     })
     lists = compute_once(parsed, {
@@ -104,8 +111,9 @@ def _parse_any_shape(documents: DataFrame) -> DataFrame:
     })
     status = (
         F.when(is_complete(F.col("_other"), document), "not_object")
-        .when(is_complete(F.col("_object"), document), F.expr(f"if({_filled('names', '`values`')}, '{OK}', 'no_record')"))
-        .otherwise("undecodable")
+        .when(~is_complete(F.col("_object"), document), "undecodable")
+        .when(_both_filled("names", "`values`"), OK)
+        .otherwise("no_record")
     )
     return lists.withColumn("status", status).drop("document", "_object", "_other")
 
@@ -118,9 +126,9 @@ def _names_and_texts(messages: DataFrame) -> DataFrame:
     """
     document, names, texts = F.col("document"), "_plain.value.columns", "get(_plain.value.data, 0)"
     df = compute_once(_unwrap(messages), {"document": quote_numbers(document)})
-    df = compute_once(df, {"_plain": parse_document(document, "struct<columns: array<string>, data: array<array<string>>>")})
+    df = compute_once(df, {"_plain": parse_document(document, _PLAIN_ENVELOPE)})
     may_be_nested = F.expr(f"exists({texts}, text -> ascii(text) IN ({ord('[')}, {ord('{')})) IS TRUE")
-    is_plain = is_complete(F.col("_plain"), document) & F.expr(_filled(names, texts)) & ~may_be_nested
+    is_plain = is_complete(F.col("_plain"), document) & _both_filled(names, texts) & ~may_be_nested
     df = compute_once(df, {"_is_plain": is_plain}).withColumn("document", F.expr("if(_is_plain, NULL, document)"))
 
     # A nested value is replaced by text that is too long for any column and is no number, date or flag.
@@ -134,5 +142,5 @@ def _names_and_texts(messages: DataFrame) -> DataFrame:
     })
 
 
-def _filled(*arrays: str) -> str:
-    return " AND ".join(f"array_size({array}) > 0" for array in arrays)
+def _both_filled(names: str, values: str) -> Column:
+    return F.expr(f"array_size({names}) > 0 AND array_size({values}) > 0")

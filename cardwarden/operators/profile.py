@@ -13,6 +13,7 @@ from cardwarden.operators.running import running_totals
 from cardwarden.runtime import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+_STATISTICS = ("n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 # Quantile sketches are off by at most 1 / accuracy in rank.
 _SKETCH_ACCURACY = 2_000
 
@@ -43,7 +44,7 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
     """Per column, the values and an estimate of how many differ. Only fixed-size sketches are shuffled."""
-    sketched = df.agg(*(
+    sketched = _in_long_tasks(df).agg(*(
         F.struct(F.count(value).alias("n_values"), estimate_distinct(value).alias("approx_distinct")).alias(name)
         for name, value in _values(df).items()
     ))
@@ -57,76 +58,75 @@ def describe_numeric(
 
     ``groups`` names conditions, which may overlap; each gets its own rows, told apart by ``label_group``.
     """
-    doubles = _doubles(df, columns)
-    names = {"column_name": list(doubles)}
-    if groups:
-        names = {"label_group": list(groups), **names}
-        memberships = F.array(*(F.when(condition, name) for name, condition in groups.items()))
-        df = df.withColumn("label_group", F.explode(memberships)).where(F.isnotnull("label_group"))
-    series = list(names)
-    values = to_long(df, doubles, "column_name", "value", keep=series[:-1]).where(F.isnotnull("value"))
+    doubles, conditions = _doubles(df, columns), groups or {"all": F.lit(True)}
+    series = list(itertools.product(conditions, doubles))
+    values = _in_long_tasks(df).select(*(F.when(conditions[group], doubles[name]) for group, name in series))
+    values = values.toDF(*(f"series_{number}" for number in range(len(series))))
+    summary = materialize(_summarise(values))
+
+    labels = F.lit([list(pair) for pair in series])[F.col("series")]
+    described = summary.join(_exact_quartiles(values, summary), "series", "left").select(
+        labels[0].alias("label_group"),
+        labels[1].alias("column_name"),
+        *_STATISTICS,
+    )
+    return described if groups else described.drop("label_group")
+
 
+def _summarise(values: DataFrame) -> DataFrame:
+    """Per column, numbered in ``series``: moments, extremes, and a low and a high bracket for each quartile."""
     margin = 4 / _SKETCH_ACCURACY
-    shares = [p + side for p in QUARTILES.values() for side in (-margin, margin)]
-    summary = materialize(
-        values.groupBy(series).agg(
-            F.count("*").alias("n_values"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_samp("value").alias("std_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            # In a short series the margin is less than a row wide, so there the sketch proves nothing.
-            F.when(F.count("*") >= _SKETCH_ACCURACY, F.percentile_approx("value", shares, _SKETCH_ACCURACY)).alias(
-                "brackets"
-            ),
-        )
-    )
-    described = summary.join(_exact_quartiles(values, summary, series), series).select(
-        *series, "n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
-    )
-    return with_every_name(described, names, ["n_values"])
+    shares = ", ".join(f"{share + side}D" for share in QUARTILES.values() for side in (-margin, margin))
 
+    def summary(x: str) -> str:
+        # In a short series the margin is less than a row wide, so there the brackets span all values.
+        everything = f"flatten(array_repeat(array(min({x}), max({x})), {len(QUARTILES)}))"
+        sketch = f"percentile_approx({x}, array({shares}), {_SKETCH_ACCURACY})"
+        return f"""struct(count({x}) AS n_values, avg({x}) AS mean_value, stddev_samp({x}) AS std_value,
+                          min({x}) AS min_value, max({x}) AS max_value,
+                          if(count({x}) < {_SKETCH_ACCURACY}, {everything}, {sketch}) AS brackets)"""
 
-def _exact_quartiles(values: DataFrame, summary: DataFrame, series: list[str]) -> DataFrame:
+    summaries = values.selectExpr(f"posexplode(array({', '.join(map(summary, values.columns))})) AS (series, summary)")
+    return summaries.select("series", "summary.*")
+
+
+def _exact_quartiles(values: DataFrame, summary: DataFrame) -> DataFrame:
     """Rank only the values inside the brackets that a sketch has put around each quartile.
 
-    Values below a bracket are only counted and values above it don't matter, so about 1% of the values
-    are shuffled, and no task ever holds a series.
+    Any other value is moved up to the next bracket's lower edge, which changes no rank that matters. So
+    about 1% of the values are shuffled, and no task ever holds a series.
     """
-    brackets = summary.select(
-        *series,
-        F.inline(F.array(*(
-            F.struct(
-                F.lit(name).alias("quartile"),
-                ((F.col("n_values") - 1) * share).alias("position"),
-                F.coalesce(F.get("brackets", 2 * number), "min_value").alias("low"),
-                F.coalesce(F.get("brackets", 2 * number + 1), "max_value").alias("high"),
-            )
-            for number, (name, share) in enumerate(QUARTILES.items())
-        ))),
+    in_bracket = " ".join(
+        f"WHEN value <= brackets[{low + 1}] THEN greatest(value, brackets[{low}])"
+        for low in range(0, 2 * len(QUARTILES), 2)
     )
     counts = (
-        # Three rows per column and group, however large the table is.
-        values.join(F.broadcast(brackets), series)
-        .where("value <= high")
-        .groupBy(*series, "quartile", "position", F.greatest("value", "low").alias("value"))
+        values.selectExpr("posexplode(array(*)) AS (series, value)")
+        .where("value IS NOT NULL")
+        # One row per column and group, however large the table is.
+        .join(F.broadcast(summary), "series")
+        .groupBy("series", "n_values", F.expr(f"CASE {in_bracket} ELSE max_value END").alias("value"))
         .count()
     )
-    ranked = running_totals(counts, [*series, "quartile"], ["value"], {"through": "count"})
 
-    def interpolated(name: str) -> Column:
-        position = F.when(F.col("quartile") == name, F.col("position"))
+    def interpolated(share: float) -> Column:
+        position = (F.col("n_values") - 1) * share
         below = F.min(F.when(F.col("through") > F.floor(position), F.col("value")))
         above = F.min(F.when(F.col("through") > F.ceil(position), F.col("value")))
-        return (below + (above - below) * (F.max(position) % 1)).alias(name)
+        return below + (above - below) * (position % 1)
 
-    return ranked.groupBy(series).agg(*map(interpolated, QUARTILES))
+    return (
+        running_totals(counts, ["series"], ["value"], {"through": "count"})
+        .groupBy("series", "n_values")
+        .agg(*(interpolated(share).alias(name) for name, share in QUARTILES.items()))
+        .drop("n_values")
+    )
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact counts and extremes of numeric columns, and quartiles within 0.05% in rank, in one pass."""
     doubles = _doubles(df, columns)
-    sketched = df.agg(*(
+    sketched = _in_long_tasks(df).agg(*(
         F.struct(
             F.count(value).alias("n_values"),
             F.min(value).alias("min_value"),
@@ -150,7 +150,7 @@ def frequent_values(df: DataFrame, columns: Sequence[str], one_in: int = 100) ->
     A Misra-Gries pass proposes a bounded set of candidates that misses none of them, and a second pass
     counts the candidates only, so the long tail is never shuffled.
     """
-    hashes = df.select(*(F.xxhash64(name).alias(name) for name in columns))
+    hashes = _in_long_tasks(df).select(*(F.xxhash64(name).alias(name) for name in columns))
     candidates = hashes.freqItems(list(columns), 1 / (2 * one_in)).first()
     cells = {
         name: F.when(
@@ -165,6 +165,7 @@ def frequent_values(df: DataFrame, columns: Sequence[str], one_in: int = 100) ->
         .groupBy("column_name", "cell.frequent_value")
         .agg(F.count("*").alias("approx_count"))
     )
+    # Each column has one row per candidate, and one for all its other values.
     return counts.withColumn("n_values", F.expr("sum(approx_count) OVER (PARTITION BY column_name)")).where(
         F.isnotnull("frequent_value") & (F.col("approx_count") * one_in >= F.col("n_values"))
     )
@@ -197,6 +198,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
     return with_every_name(mirrored, {"column_a": list(doubles), "column_b": list(doubles)}, ["n_pairs"])
 
 
+def _in_long_tasks(df: DataFrame) -> DataFrame:
+    """Every task makes a sketch that one reducer must merge, so let the cluster and not the table set their number."""
+    return df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism)
+
+
 def _values(df: DataFrame) -> dict[str, Column]:
     return {
         name: F.nanvl(quoted(name), F.lit(None)) if kind in ("float", "double") else F.col(quoted(name))

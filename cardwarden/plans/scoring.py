@@ -15,7 +15,7 @@ from cardwarden.operators.payments import is_scorable, scorable_payments
 from cardwarden.operators.verdicts import fraud_alert, latest_scores, write_back_predictions
 from cardwarden.runtime import materialize
 from cardwarden.schema import CARD, KEY, LABEL, SCORING_TABLE, VERDICT
-from cardwarden.sources.warehouse import SOURCE_FILE, Transaction, Warehouse
+from cardwarden.sources.warehouse import Transaction, Warehouse
 
 SCORES = "scores"
 ALERTS = "alerts"
@@ -68,8 +68,8 @@ def apply_scores(warehouse: Warehouse, scores: DataFrame, key: str = KEY, table:
 
 
 def _write_back(changes: Transaction, table: str, verdicts: DataFrame, key: str) -> None:
-    def affected(rows: DataFrame) -> DataFrame:
-        # A busy card is reduced to one row per file before it is matched.
-        return with_keys_of(rows if key == KEY else rows.select(key, SOURCE_FILE).distinct(), verdicts, key)
-
-    changes.update(table, lambda rows: write_back_predictions(rows, verdicts.select(key, "predict"), key), affected)
+    changes.update(
+        table,
+        lambda rows: write_back_predictions(rows, verdicts.select(key, "predict"), key),
+        affected=lambda rows: with_keys_of(rows, verdicts, key, spread_by=None if key == KEY else KEY),
+    )

@@ -11,7 +11,8 @@ _DRAWN = f"""(
 
 STRATIFIED_SPLIT = f"""
     WITH classes AS (
-        SELECT is_fraud, count(*) AS c, sum(count(*)) OVER () AS n, (n + 4) // 5 AS t FROM {TRAINABLE} GROUP BY is_fraud),
+        SELECT is_fraud, count(*) AS c, sum(count(*)) OVER () AS n, (n + 4) // 5 AS t
+        FROM {TRAINABLE} GROUP BY is_fraud),
     quotas AS (
         SELECT is_fraud, t * c // n AS whole, t - sum(t * c // n) OVER () AS left_over,
                row_number() OVER (ORDER BY t * c % n DESC, is_fraud DESC) AS claim

@@ -26,7 +26,8 @@ INSERT_NEW_PAYMENTS = f"""
             ELSE 'inserted' END AS outcome
         FROM {CONFORMED_STAGED}),
     target AS (
-        SELECT trans_num, amount FROM payments UNION ALL SELECT trans_num, amount FROM judged WHERE outcome = 'inserted')
+        SELECT trans_num, amount FROM payments
+        UNION ALL SELECT trans_num, amount FROM judged WHERE outcome = 'inserted')
     SELECT row_id, trans_num, outcome, target.amount AS table_amount FROM judged LEFT JOIN target USING (trans_num)"""
 
 MERGE_STREAM_INTO_HISTORY = """

@@ -57,7 +57,9 @@ def _conformed(raw: str, keep: str) -> str:
     """Typed payments and ``bad_column`` from a relation with a text column ``raw_<name>`` for each column."""
     typed = ", ".join(f"{_typed(name)} AS {name}" for name in DELIVERED_COLUMNS)
     faults = " ".join(
-        f"WHEN raw_{name} IS NOT NULL AND {name} IS NULL THEN '{name}'" for name in DELIVERED_COLUMNS if name != "is_fraud"
+        f"WHEN raw_{name} IS NOT NULL AND {name} IS NULL THEN '{name}'"
+        for name in DELIVERED_COLUMNS
+        if name != "is_fraud"
     )
     return f"""(
         SELECT {keep}, {DELIVERED}, CASE WHEN trans_num IS NULL THEN 'trans_num' {faults} END AS bad_column
@@ -105,7 +107,8 @@ _MESSAGE_TEXTS = rf"""
     SELECT msg_offset, sent_at, {_FIELD_TEXTS} FROM paired"""
 
 MESSAGE_PAYMENTS = f"""(
-    SELECT * REPLACE (coalesce(is_fraud, false) AS is_fraud) FROM {_conformed(_MESSAGE_TEXTS, "msg_offset, sent_at")})"""
+    SELECT * REPLACE (coalesce(is_fraud, false) AS is_fraud)
+    FROM {_conformed(_MESSAGE_TEXTS, "msg_offset, sent_at")})"""
 VALID_MESSAGES = f"(SELECT * FROM {MESSAGE_PAYMENTS} WHERE bad_column IS NULL)"
 FIRST_MESSAGES = f"""(
     SELECT * FROM {VALID_MESSAGES} QUALIFY row_number() OVER (PARTITION BY trans_num ORDER BY msg_offset) = 1)"""
@@ -132,6 +135,7 @@ def forest_scores(payments: str, models: str = f"model_run_id = '{PINNED_RUN_ID}
              AND child.node_no = 2 * n.node_no
                                  + if((n.feature = 'amount' AND p.amount::DOUBLE > n.threshold) OR {matches}, 1, 0)
             WHERE n.feature IS NOT NULL),
-        stops AS (SELECT trans_num, model_run_id, tree_no, arg_max(fraud_share, node_no) AS share FROM visits GROUP BY ALL)
+        stops AS (
+            SELECT trans_num, model_run_id, tree_no, arg_max(fraud_share, node_no) AS share FROM visits GROUP BY ALL)
         SELECT trans_num, model_run_id, avg(share) AS probability, round(avg(share), 9) > 0.5 AS predict
         FROM stops GROUP BY ALL)"""

@@ -20,7 +20,8 @@ INGEST_PAYMENT_STREAM = f"""
 
 STREAM_QUARANTINE_REJECTS = f"""
     SELECT msg_offset, o.sent_at,
-           CASE WHEN status != 'ok' THEN status WHEN bad_column IS NOT NULL THEN 'invalid' ELSE 'duplicate' END AS reason,
+           CASE WHEN status != 'ok' THEN status WHEN bad_column IS NOT NULL THEN 'invalid'
+                ELSE 'duplicate' END AS reason,
            bad_column, trans_num, octet_length(payload)::INT AS payload_bytes
     FROM {OPENED_MESSAGES} o LEFT JOIN {MESSAGE_PAYMENTS} USING (msg_offset)
     WHERE msg_offset NOT IN (SELECT msg_offset FROM {FIRST_MESSAGES} ANTI JOIN payment_predictions USING (trans_num))"""
@@ -28,7 +29,8 @@ STREAM_QUARANTINE_REJECTS = f"""
 _INGESTED_AND_SCORED = f"""(
     WITH ingested AS MATERIALIZED ({INGEST_PAYMENT_STREAM})
     SELECT ingested.*, predict
-    FROM ingested LEFT JOIN {forest_scores("(SELECT * FROM ingested WHERE fraud_predict IS NULL)")} USING (trans_num))"""
+    FROM ingested
+    LEFT JOIN {forest_scores("(SELECT * FROM ingested WHERE fraud_predict IS NULL)")} USING (trans_num))"""
 
 INGEST_SCORE_AND_ALERT = f"""
     WITH totals AS (
@@ -43,7 +45,8 @@ INGEST_SCORE_AND_ALERT = f"""
     FROM totals, messages, stored"""
 
 SCORE_WHILE_INGESTING = f"""
-    SELECT * EXCLUDE (predict) REPLACE (coalesce(predict, fraud_predict) AS fraud_predict) FROM {_INGESTED_AND_SCORED}"""
+    SELECT * EXCLUDE (predict) REPLACE (coalesce(predict, fraud_predict) AS fraud_predict)
+    FROM {_INGESTED_AND_SCORED}"""
 
 STREAM_SCORE_PAYMENTS = f"""
     WITH arrivals AS MATERIALIZED {FIRST_MESSAGES}

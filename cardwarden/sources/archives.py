@@ -45,7 +45,7 @@ def scan_archives(archives: DataFrame, columns: Sequence[str] = HISTORY_FILE_COL
         _unpack,
         f"archive_id {id_type}, fault string, header string, first_record_no bigint, records array<string>",
     )
-    return records_by_name(blocks, {name: "" if name == "row_index" else name for name in columns})
+    return records_by_name(blocks, {name: name for name in columns}, unnamed="row_index")
 
 
 def scan_zipped_csv(archives: DataFrame, columns: Sequence[str] = HISTORY_FILE_COLUMNS) -> DataFrame:

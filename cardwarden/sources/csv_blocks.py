@@ -57,13 +57,15 @@ def split_records(blocks: DataFrame, per_block: Mapping[str, Column] | None = No
     )
 
 
-def records_by_name(blocks: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def records_by_name(blocks: DataFrame, headers: Mapping[str, str], unnamed: str = "") -> DataFrame:
     """Like ``split_records``, with a text column for each entry of ``headers`` (column name to header name).
 
-    The first of repeated headers counts. Empty and absent fields are null, as are all fields of a record
-    with surplus, since there is no telling which of them is out of place.
+    An empty header is called ``unnamed``, and the first of repeated headers counts. Empty and absent fields
+    are null, as are all fields of a record with surplus, since there is no telling which is out of place.
     """
-    positions = F.array(*(F.array_position("header", header) for header in headers.values()))
+    named = F.transform("header", lambda name: F.when(name == "", unnamed).otherwise(name))
+    wanted = F.lit(list(headers.values())).cast("array<string>")
+    positions = F.transform(wanted, lambda name: F.array_position(named, name))
     records = split_records(blocks, {"_positions": positions.cast("array<int>")})
     return records.selectExpr(
         *(name for name in records.columns if name not in ("header", "fields", "_positions")),

@@ -21,8 +21,6 @@ from cardwarden.sources.files import Files
 
 Transform = Callable[[DataFrame], DataFrame]
 
-SOURCE_FILE = "_source_file"
-
 _INITIAL_PART = ""
 _PART_IN_PATH = r"/(part-[0-9a-f]{32})/[^/]+$"
 
@@ -71,10 +69,12 @@ class Warehouse:
         with self.transaction() as changes:
             return changes.append(name, rows)
 
-    def compact(self, name: str, tidy: Transform = lambda rows: rows) -> None:
-        """Rewrite a table as one part, for when a stream has left it in many small ones."""
+    def compact(self, name: str, tidy: Transform = lambda rows: rows, smaller_than: float = 1 << 30) -> None:
+        """Rewrite a table's parts of under ``smaller_than`` bytes as one. A stream adds a part per batch."""
         with self.transaction() as changes:
-            changes.update(name, tidy)
+            small = [part for part, path in changes.parts(name).items() if self.files.size(path) < smaller_than]
+            if len(small) > 1:
+                changes.rewrite(name, small, tidy)
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -133,15 +133,14 @@ class Transaction:
             self.edits.append(edit)
 
     def schema(self, name: str) -> StructType:
-        if name not in self._tables:
-            raise LookupError(f"No table {name!r} in {self._warehouse.root}")
-        return StructType.fromJson(self._tables[name])
+        return StructType.fromJson(self._table(name))
 
     def read(self, name: str) -> DataFrame:
-        return self._scan(self.schema(name), list(self._tables[name]["parts"].values()))
+        return self._scan(name, list(self.parts(name).values()))
 
-    def parts(self, name: str) -> int:
-        return len(self._tables[name]["parts"])
+    def parts(self, name: str) -> dict[str, str]:
+        """The path of each of the table's parts."""
+        return self._table(name)["parts"]
 
     def appends(self, name: str) -> int:
         """How often the table has been appended to."""
@@ -165,7 +164,7 @@ class Transaction:
             table["appends"] += 1
 
         self.edits.append(edit)
-        return self._scan(self.schema(name), [path])
+        return self._scan(name, [path])
 
     def append_all(self, rows_by_table: Mapping[str, DataFrame], exclusive: str | None = None) -> dict[str, DataFrame]:
         """Append to several tables side by side. ``exclusive`` names the one whose keys were checked."""
@@ -176,16 +175,17 @@ class Transaction:
         return dict(zip(rows_by_table, run_concurrently(self._warehouse.spark, append, rows_by_table)))
 
     def update(self, name: str, change: Transform, affected: Transform | None = None) -> None:
-        """Rewrite through ``change`` the parts in which ``affected`` selects a row; by default, all.
-
-        ``affected`` must keep the extra column ``SOURCE_FILE``. Parts that other jobs append in the meantime
-        stay in the table.
-        """
-        parts = self._tables[name]["parts"]
-        stale = self._parts_holding(name, affected) if parts and affected else list(parts)
-        if not stale:
-            return
-        part, path = self._write(name, change(self._scan(self.schema(name), [parts[old] for old in stale])))
+        """Rewrite through ``change`` the parts that hold a row which the filter ``affected`` keeps, or else all."""
+        parts = list(self.parts(name))
+        if parts and affected:
+            files = affected(self.read(name).selectExpr("*", "_metadata.file_path AS _file")).select("_file").distinct()
+            parts = [row[0] for row in files.select(F.regexp_extract("_file", _PART_IN_PATH, 1)).distinct().collect()]
+        if parts:
+            self.rewrite(name, parts, change)
+
+    def rewrite(self, name: str, stale: list[str], change: Transform) -> None:
+        """Replace the ``stale`` parts by ``change`` of their rows. Parts appended meanwhile stay in the table."""
+        part, path = self._write(name, change(self._scan(name, [self.parts(name)[old] for old in stale])))
 
         def edit(manifest: dict) -> None:
             live = manifest["tables"][name]["parts"]
@@ -204,12 +204,14 @@ class Transaction:
         self.edits.append(lambda manifest: manifest["batches"].update({stream_id: batch_id}))
         return True
 
-    def _parts_holding(self, name: str, affected: Transform) -> list[str]:
-        rows = affected(self.read(name).withColumn(SOURCE_FILE, F.col("_metadata.file_path")))
-        return [row[0] for row in rows.select(F.regexp_extract(SOURCE_FILE, _PART_IN_PATH, 1)).distinct().collect()]
+    def _table(self, name: str) -> dict:
+        if name not in self._tables:
+            raise LookupError(f"No table {name!r} in {self._warehouse.root}")
+        return self._tables[name]
 
-    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
-        return self._warehouse.spark.read.schema(schema).parquet(*paths)
+    def _scan(self, name: str, paths: list[str]) -> DataFrame:
+        spark, schema = self._warehouse.spark, self.schema(name)
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.range(0).select().to(schema).limit(0)
 
     def _write(self, name: str, rows: DataFrame) -> tuple[str, str]:
         part = f"part-{uuid.uuid4().hex}"

@@ -1,7 +1,6 @@
 """Live figures about the topic and the models.
 
-None of these streams has a watermark, since a late row must still count in its own hour or day. The
-figures are small state. Recognising copies of a score takes one key per score in the state store.
+None of these streams has a watermark, since a late row must still count in its own hour or day.
 """
 
 from pyspark.sql import DataFrame
@@ -13,8 +12,9 @@ from cardwarden.functions.times import HOUR, utc_day, utc_hour
 from cardwarden.operators.messages import check_messages, valid_payments
 from cardwarden.operators.metrics import confusion, with_quality
 from cardwarden.operators.payments import labelled_payments
-from cardwarden.schema import CARD, KEY
+from cardwarden.schema import CARD, KEY, LABEL
 from cardwarden.sources.warehouse import Warehouse
+from cardwarden.streaming.copies import each_score_once, thin_copies
 from cardwarden.streaming.sinks import LiveTable
 
 HOURLY_HEALTH = LiveTable("hourly_ingest_health", ["hour_start"])
@@ -51,8 +51,7 @@ def track_daily_cards(warehouse: Warehouse, messages: DataFrame, interval: str |
 def track_model_quality(warehouse: Warehouse, scores: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Per model and day of scoring: the confusion matrix, accuracy and F1 of the labelled scores."""
     counts = (
-        labelled_payments(scores)
-        .dropDuplicates(["score_id"])
+        each_score_once(labelled_payments(scores), "model_run_id", "scored_at", LABEL, "predict")
         .groupBy("model_run_id", utc_day("scored_at").alias("score_day"))
         .agg(*confusion())
     )
@@ -70,7 +69,7 @@ def track_flagged_cards(warehouse: Warehouse, scores: DataFrame, interval: str |
         array(struct(score_id, string(NULL) AS {KEY}), struct(bigint(NULL) AS score_id, {KEY})),
         1, if(predict, 2, 1))""")
     cards = (
-        scores.where(F.isnotnull(CARD))
+        thin_copies(scores.where(F.isnotnull(CARD)), KEY, CARD, "scored_at", "amount", "predict")
         .withColumn("fact", F.explode(facts))
         .dropDuplicates([CARD, "fact"])
         .groupBy(CARD)

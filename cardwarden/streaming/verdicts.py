@@ -15,6 +15,7 @@ from cardwarden.operators.messages import envelope_to_payments, valid_payments
 from cardwarden.runtime import materialize
 from cardwarden.schema import CARD, KEY
 from cardwarden.sources.warehouse import Transaction, Warehouse
+from cardwarden.streaming.copies import each_score_once
 from cardwarden.streaming.sinks import LiveTable, start_stream
 
 INSTANT_VERDICTS = "instant_verdicts"
@@ -48,13 +49,12 @@ def score_on_arrival(
 
 def track_latest_verdicts(warehouse: Warehouse, scores: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Each payment's newest score, how many it has had, and whether its verdict ever changed."""
-    newest = ("score_id", "model_run_id", "scored_at", "predict")
+    verdict = ("model_run_id", "scored_at", "predict")
     payments = (
-        scores.select(KEY, *newest)
-        .dropDuplicates(["score_id"])
+        each_score_once(scores, KEY, *verdict)
         .groupBy(KEY)
         .agg(
-            F.max(F.struct(*newest)).alias("newest"),
+            F.max(F.struct("score_id", *verdict)).alias("newest"),
             F.count("*").alias("n_scores"),
             (F.min("predict") != F.max("predict")).alias("changed"),
         )
@@ -83,7 +83,7 @@ def track_verdict_waits(
     def match(changes: Transaction, batch: DataFrame) -> None:
         batch = materialize(batch)
         stored = union_all(changes.read(name) for name in (VERDICT_WAITS.name, _SCORES_SEEN))
-        known = batch.union(materialize(with_keys_of(stored, batch).select(*batch.columns)))
+        known = batch.union(materialize(with_keys_of(stored, batch, spread_by="score_id").select(*batch.columns)))
         payments = materialize(first_per_key(known.where(~is_score).select(*arrival), [KEY], "msg_offset"))
 
         waited = F.unix_micros("scored_at") - F.unix_micros("sent_at")

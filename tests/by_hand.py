@@ -11,7 +11,7 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 from cardwarden.schema import CSV_NAMES, DELIVERED_COLUMNS, MESSAGE_FIELDS, PAYMENT_SCHEMA, TEXT_LIMITS
 
 NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", re.ASCII)
-# Per type: the step that it rounds to, and its least and greatest value.
+# Per type: its rounding step, and its least and greatest value.
 RANGES = {
     "int": (1, -(2**31), 2**31 - 1),
     "bigint": (1, -(2**63), 2**63 - 1),

@@ -30,8 +30,8 @@ def at(**offset):
 
 def dataset_table(name, rows):
     """Rows of a dataset from dicts; columns that a dict leaves out are null."""
-    schema = SCHEMAS[name]
-    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema))
+    schema = StructType.fromDDL(SCHEMAS[name]) if isinstance(SCHEMAS[name], str) else SCHEMAS[name]
+    return pa.Table.from_pylist(rows, to_arrow_schema(schema))
 
 
 def frame(spark, name, rows):
@@ -75,7 +75,7 @@ def zipped(*files):
 
 
 def archives(*contents):
-    return [{"archive_id": number, "file_name": "a.zip", "zip_bytes": content} for number, content in enumerate(contents)]
+    return [dict(archive_id=number, file_name="a.zip", zip_bytes=content) for number, content in enumerate(contents)]
 
 
 def uploads(*texts, first_id=0):

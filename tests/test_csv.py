@@ -45,7 +45,8 @@ def random_csv(draw, records):
     writer = csv.writer(out, quoting=quoting, lineterminator=draw.choice(["\n", "\r\n"]))
     writer.writerow(draw.choices(["a", "b", "A", ""], k=3))
     for _ in range(records):
-        writer.writerow("".join(draw.choices('x0 ,"\\\n\r\N{GRINNING FACE}', k=draw.randrange(9))) for _ in range(draw.randrange(5)))
+        lengths = draw.choices(range(9), k=draw.randrange(5))
+        writer.writerow("".join(draw.choices('x0 ,"\\\n\r\N{GRINNING FACE}', k=length)) for length in lengths)
     return draw.choice(["", BOM, "\n"]) + out.getvalue()
 
 
@@ -72,6 +73,13 @@ def test_unreadable_archives_are_skipped_whole_and_reported(spark):
     }
 
 
+def test_no_damage_to_an_archive_fails_the_scan_or_alters_a_value(spark):
+    good = zipped("a,b\n1,2\n")
+    # Made-up damage: each byte in turn is overwritten.
+    damaged = [good[:at] + bytes([byte]) + good[at + 1 :] for at in range(len(good)) for byte in (0, 14, 255)]
+    assert {row[1:] for row in scanned(spark, *damaged)} == {(1, False, "1", "2")}
+
+
 def test_an_unclosed_quote_affects_only_its_own_archive(spark):
     assert scanned(spark, zipped('a,b\n"1,2\n3,4'), zipped("a,b\n5,6"))[-1] == (1, 1, False, "5", "6")
 
@@ -110,7 +118,7 @@ def test_plain_csv_files_are_read_with_inferred_or_given_types(spark, tmp_path):
 
 def test_an_export_reads_back_value_for_value(spark, tmp_path):
     values = ["", None, " a ", "a\rb", "a\r\nb", "\n", '"', '""', '\\"', "\\", "#a", "\0", BOM, "NA", "x" * 100_000]
-    df = spark.createDataFrame([(value, number, value) for number, value in enumerate(values)], "a string, n int, b string")
+    df = spark.createDataFrame([(value, n, value) for n, value in enumerate(values)], "a string, n int, b string")
     export_csv(df, str(tmp_path / "export"))
     assert_same_rows(read_csv_export(spark, str(tmp_path / "export"), df.schema), df)
 
@@ -151,7 +159,9 @@ class TestOnTheDatasets:
     def test_scan(self, spark, data_dir, delivered):
         texts = {row["archive_id"]: by_hand.archive_text(row["zip_bytes"]) or "" for row in delivered}
         expected = [
-            row for key, text in texts.items() for row in expected_records({"archive_id": key}, text, HISTORY_FILE_COLUMNS)
+            row
+            for key, text in texts.items()
+            for row in expected_records({"archive_id": key}, text, HISTORY_FILE_COLUMNS)
         ]
         assert_same_rows(loading.scan_zipped_csv(spark, data_dir), expected)
 
@@ -224,7 +234,7 @@ class TestOnTheDatasets:
 
     def test_load_of_any_layout(self, spark, data_dir, uploaded):
         expected = [
-            {"upload_id": upload["upload_id"], "record_no": number, "zip": record.get("zip"), "dag_id": upload["dag_id"]}
+            dict(upload_id=upload["upload_id"], record_no=number, zip=record.get("zip"), dag_id=upload["dag_id"])
             for upload in uploaded
             for number, record in enumerate(by_hand.csv_records(upload["csv_text"]), 1)
             if record is not None
@@ -247,5 +257,6 @@ class TestOnTheDatasets:
             records = [record for record in records if len(record) <= len(header)]
             for position, name in enumerate(header):
                 values = [record[position] for record in records if any(record[position : position + 1])]
-                expected.append((upload["upload_id"], position + 1, name, kind(values), len(values), len(records) - len(values)))
+                missing = len(records) - len(values)
+                expected.append((upload["upload_id"], position + 1, name, kind(values), len(values), missing))
         assert sorted(loading.infer_csv_column_types(spark, data_dir).collect()) == sorted(expected)

@@ -77,7 +77,7 @@ class TestUploads:
             return table.drop("upload_id", "record_no", "execution_date", "dag_id", "task_id")
 
         table = load(",n,unit `price.eur`,N\n0,1,2,true\n", "n,unit `price.eur`,dag_id\n3,4.5,theirs\n", first_id=0)
-        assert table.dtypes == [("unnamed", "bigint"), ("n", "bigint"), ("unit `price.eur`", "double"), ("N_", "boolean")]
+        assert dict(table.dtypes) == {"unnamed": "bigint", "n": "bigint", "unit `price.eur`": "double", "N_": "boolean"}
         assert table.collect() == [(0, 1, 2.0, True), (None, 3, 4.5, None)]
 
         table = load("N,n,surplus\nfalse,5,007\ntrue,five,008\n", first_id=2)

@@ -104,6 +104,7 @@ def as_sent(row):
 
 
 def decoded_twice(message):
+    assert len(message.splitlines()) == 1
     content = json.loads(json.loads(message), parse_float=Decimal)
     assert not any(isinstance(value, bool) for value in content["data"][0])
     return dict(zip(content["columns"], *content["data"], strict=True))
@@ -121,8 +122,9 @@ def test_published_messages_decode_to_their_payments(spark, data_dir):
 def test_a_table_is_published_with_one_line_per_payment(spark, tmp_path):
     draw = random.Random(5)
     payments = [payment(draw, f"t{number:02}") for number in range(60)]
+    payments[0]["job"] = "a\N{LINE SEPARATOR}b"
     publish_payments(frame(spark, "payments", payments), Sink.folder(str(tmp_path / "topic")))
-    received = [decoded_twice(row["payload"]) for row in rows_of(read_published(spark, str(tmp_path / "topic")))]
+    received = [decoded_twice(row.payload.decode()) for row in read_published(spark, str(tmp_path / "topic")).collect()]
     assert sorted(received, key=lambda row: row["trans_num"]) == list(map(as_sent, payments))
 
 

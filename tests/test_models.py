@@ -68,7 +68,7 @@ def test_a_model_learns_the_rule_names_its_features_and_survives_the_store(spark
     assert sum(verdicts[row["trans_num"]] == row["is_fraud"] for row in unseen) >= 270
 
     ranked = sorted(rows_of(feature_importances(model, train)), key=lambda row: row["feature_rank"])
-    assert ranked[0]["feature_name"] == "amount" or ranked[0]["feature_name"] == "category_a"
+    assert ranked[0]["feature_name"] in ("amount", "category_a")
     assert {"category_", "job_None"} <= {row["feature_name"] for row in ranked}
     assert sum(row["importance"] for row in ranked) == pytest.approx(1)
 
@@ -152,7 +152,8 @@ class TestBoosting:
 
         def accuracy(settings, fold):
             model = fit_boosted_trees(dealt.where(f"fold != {fold}"), settings=settings)
-            return np.mean([row.predict == row.is_fraud for row in predict(model, dealt.where(f"fold = {fold}")).collect()])
+            held_out = predict(model, dealt.where(f"fold = {fold}")).collect()
+            return np.mean([row.predict == row.is_fraud for row in held_out])
 
         ranking = grid_search(train, Grid(n_trees=(1, 4), max_depth=(2,), learning_rate=(0.01, 0.3)), folds=2)
         grid = [BoostingSettings(n_trees, 2, rate) for n_trees in (1, 4) for rate in (0.01, 0.3)]

@@ -1,5 +1,5 @@
 import random
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -80,7 +80,7 @@ def test_flags_are_read_by_value(spark):
 
 def test_times_are_utc_and_rounded_down(spark):
     # Half past two doesn't exist on this day in the session's time zone.
-    instants = [datetime(2024, 3, 10, 2, 30, 59, 999999, timezone.utc), datetime(1969, 12, 31, 23, 59, 59, 1, timezone.utc)]
+    instants = list(map(datetime.fromisoformat, ["2024-03-10T02:30:59.999999Z", "1969-12-31T23:59:59.000001Z"]))
     times = spark.createDataFrame([(instant,) for instant in instants], "t timestamp").select(
         format_run_time("t").alias("text"), utc_hour("t").alias("hour"), utc_day("t").alias("day")
     )

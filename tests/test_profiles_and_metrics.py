@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardwarden.operators import metrics, profile
 from cardwarden.queries import evaluation, profiling
 from cardwarden.queries.shared_sql import SCORES
+from cardwarden.runtime import materialize
 from tests.support import keyed, rows_of, run_sql
 
 
@@ -45,10 +46,13 @@ def test_missing_and_distinct_counts_agree_with_pandas(numbers):
 
 
 def test_distinct_estimates_are_close_and_ignore_repeats(spark, data_dir):
-    df = spark.range(300_000).selectExpr("id", "id % 3000 AS few", "if(id = 0, '', NULL) AS one", "string(NULL) AS none")
+    df = spark.range(300_000).selectExpr(
+        "id", "id % 3000 AS few", "if(id = 0, '', NULL) AS one", "string(NULL) AS none"
+    )
     estimates = keyed(profile.approx_distinct_counts(df.coalesce(1)), "column_name", "approx_distinct")
     assert estimates == pytest.approx({"id": 300_000, "few": 3_000, "one": 1, "none": 0}, rel=0.05)
-    assert estimates == keyed(profile.approx_distinct_counts(df.union(df).repartition(5)), "column_name", "approx_distinct")
+    repeated = materialize(df.union(df).repartition(5))
+    assert estimates == keyed(profile.approx_distinct_counts(repeated), "column_name", "approx_distinct")
 
     payments = run_sql("FROM payments", data_dir)
     for row in rows_of(profiling.approx_distinct_counts(spark, data_dir)):
@@ -86,7 +90,8 @@ def test_a_frequent_value_is_not_hidden_by_nulls_or_a_long_tail(spark):
 
 
 def test_f1_is_that_of_the_fraud_class(spark):
-    scored = spark.createDataFrame([(False, False)] * 8 + [(True, False), (True, True)], "is_fraud boolean, predict boolean")
+    rows = [(False, False)] * 8 + [(True, False), (True, True)]
+    scored = spark.createDataFrame(rows, "is_fraud boolean, predict boolean")
     quality = metrics.with_quality(scored.agg(*metrics.confusion())).first()
     assert (quality.accuracy, quality.f1_score) == (0.9, 2 / 3)
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardwarden.plans import live_day, scoring
-from cardwarden.queries import streams, streams_sql
+from cardwarden.queries import streams
+from cardwarden.queries import streams_sql as stated
 from cardwarden.queries.scratch import PINNED_RUN_ID, store_with, warehouse_with
 from cardwarden.queries.shared_sql import VALID_MESSAGES
 from cardwarden.schema import SCORING_TABLE
@@ -18,6 +19,9 @@ from cardwarden.streaming import ingestion, monitors, verdicts
 from tests.awkward_data import write_awkward_datasets
 from tests.support import assert_same_rows, at, envelope, keyed, land, messages, rows_of, run_sql, stopping_at, uploads
 
+MESSAGES = "payment_messages"
+SCORES = "scored_payments"
+
 DAILY_COUNTS = f"""
     SELECT make_timestamp(epoch_us(sent_at))::DATE AS sent_day, count(*) AS n_messages,
            count(DISTINCT cc_num) AS approx_cards, count(DISTINCT trans_num) AS approx_payments
@@ -54,11 +58,11 @@ def run_with_a_repeated_batch(start):
 @pytest.mark.parametrize(
     "job, dataset, table, sql",
     [
-        (monitors.track_ingest_health, "payment_messages", monitors.HOURLY_HEALTH, streams_sql.STREAM_HOURLY_INGEST_HEALTH),
-        (monitors.track_daily_cards, "payment_messages", monitors.DAILY_CARDS, DAILY_COUNTS),
-        (monitors.track_model_quality, "scored_payments", monitors.MODEL_QUALITY, streams_sql.STREAM_DAILY_MODEL_QUALITY),
-        (monitors.track_flagged_cards, "scored_payments", monitors.WATCH_LIST, streams_sql.STREAM_CARD_ALERT_STATE),
-        (verdicts.track_latest_verdicts, "scored_payments", verdicts.LATEST_VERDICTS, streams_sql.STREAM_UPSERT_LATEST_VERDICTS),
+        (monitors.track_ingest_health, MESSAGES, monitors.HOURLY_HEALTH, stated.STREAM_HOURLY_INGEST_HEALTH),
+        (monitors.track_daily_cards, MESSAGES, monitors.DAILY_CARDS, DAILY_COUNTS),
+        (monitors.track_model_quality, SCORES, monitors.MODEL_QUALITY, stated.STREAM_DAILY_MODEL_QUALITY),
+        (monitors.track_flagged_cards, SCORES, monitors.WATCH_LIST, stated.STREAM_CARD_ALERT_STATE),
+        (verdicts.track_latest_verdicts, SCORES, verdicts.LATEST_VERDICTS, stated.STREAM_UPSERT_LATEST_VERDICTS),
     ],
     ids=["health", "cards", "quality", "watch_list", "latest_verdicts"],
 )
@@ -72,43 +76,43 @@ def test_aggregations(spark, warehouse, folder, job, dataset, table, sql):
 
 
 def test_ingestion(spark, folder):
-    warehouse, topic = warehouse_with(spark, folder, SCORING_TABLE), file_by_file(spark, folder, "payment_messages")
+    warehouse, topic = warehouse_with(spark, folder, SCORING_TABLE), file_by_file(spark, folder, MESSAGES)
     with stopping_at(ingestion.MESSAGE_REJECTS):
         ingestion.ingest_payment_stream(warehouse, topic).awaitTermination()
     run_with_a_repeated_batch(lambda: ingestion.ingest_payment_stream(warehouse, topic))
 
-    assert_same_rows(warehouse.read(SCORING_TABLE), run_sql(streams_sql.INGEST_PAYMENT_STREAM, folder))
+    assert_same_rows(warehouse.read(SCORING_TABLE), run_sql(stated.INGEST_PAYMENT_STREAM, folder))
     with_payloads = f"""SELECT r.* EXCLUDE (payload_bytes), payload
-                        FROM ({streams_sql.STREAM_QUARANTINE_REJECTS}) r JOIN payment_messages USING (msg_offset)"""
+                        FROM ({stated.STREAM_QUARANTINE_REJECTS}) r JOIN payment_messages USING (msg_offset)"""
     assert_same_rows(warehouse.read(ingestion.MESSAGE_REJECTS), run_sql(with_payloads, folder))
 
 
 def test_a_replay_of_the_topic_changes_no_payment(spark, warehouse, tmp_path):
     for amounts in ((1, 2), (3, 4)):
-        land(tmp_path, "payment_messages", messages([envelope(trans_num="t", amt=n) for n in amounts], amounts[0]))
-        ingestion.ingest_payment_stream(warehouse, file_by_file(spark, tmp_path, "payment_messages")).awaitTermination()
+        land(tmp_path, MESSAGES, messages([envelope(trans_num="t", amt=n) for n in amounts], amounts[0]))
+        ingestion.ingest_payment_stream(warehouse, file_by_file(spark, tmp_path, MESSAGES)).awaitTermination()
         assert warehouse.read(SCORING_TABLE).select("amount", "fraud_predict").collect() == [(1, None)]
 
 
 def test_scoring_on_arrival(spark, warehouse, folder):
-    store, topic = store_with(spark, folder, PINNED_RUN_ID), file_by_file(spark, folder, "payment_messages")
+    store, topic = store_with(spark, folder, PINNED_RUN_ID), file_by_file(spark, folder, MESSAGES)
     run_with_a_repeated_batch(lambda: verdicts.score_on_arrival(warehouse, topic, store, PINNED_RUN_ID))
-    assert_same_rows(warehouse.read(verdicts.INSTANT_VERDICTS), run_sql(streams_sql.STREAM_SCORE_PAYMENTS, folder))
+    assert_same_rows(warehouse.read(verdicts.INSTANT_VERDICTS), run_sql(stated.STREAM_SCORE_PAYMENTS, folder))
 
 
 def test_verdict_waits(spark, warehouse, folder):
-    sources = [file_by_file(spark, folder, name) for name in ("payment_messages", "scored_payments")]
+    sources = [file_by_file(spark, folder, name) for name in (MESSAGES, SCORES)]
     run_with_a_repeated_batch(lambda: verdicts.track_verdict_waits(warehouse, *sources))
-    expected = run_sql(streams_sql.STREAM_TIME_TO_VERDICT, folder)
+    expected = run_sql(stated.STREAM_TIME_TO_VERDICT, folder)
     assert_same_rows(verdicts.VERDICT_WAITS.read(warehouse).drop("msg_offset"), expected)
 
 
 def test_either_stream_may_run_ahead(spark, warehouse, tmp_path):
     for message_key, score_key in (("a", "b"), ("b", "a")):
         offset = ord(message_key)
-        land(tmp_path, "payment_messages", [dict(msg_offset=offset, sent_at=at(), payload=envelope(trans_num=message_key))])
-        land(tmp_path, "scored_payments", [dict(score_id=offset, trans_num=score_key, scored_at=at(days=1), predict=True)])
-        sources = [file_by_file(spark, tmp_path, name) for name in ("payment_messages", "scored_payments")]
+        land(tmp_path, MESSAGES, [dict(msg_offset=offset, sent_at=at(), payload=envelope(trans_num=message_key))])
+        land(tmp_path, SCORES, [dict(score_id=offset, trans_num=score_key, scored_at=at(days=1), predict=True)])
+        sources = [file_by_file(spark, tmp_path, name) for name in (MESSAGES, SCORES)]
         verdicts.track_verdict_waits(warehouse, *sources).awaitTermination()
     assert keyed(verdicts.VERDICT_WAITS.read(warehouse), "trans_num", "wait_seconds") == {"a": 86_400, "b": 86_400}
 
@@ -141,10 +145,10 @@ def test_daily_estimates_are_within_five_percent(spark, data_dir):
 
 
 def test_a_resumed_day_reports_the_stages_before_its_stop(spark, warehouse, store, large_amounts, tmp_path):
-    land(tmp_path, "payment_messages", messages([envelope(trans_num="a", amt=500), envelope(trans_num="b"), b"junk"]))
+    land(tmp_path, MESSAGES, messages([envelope(trans_num="a", amt=500), envelope(trans_num="b"), b"junk"]))
 
     def day():
-        topic = file_by_file(spark, tmp_path, "payment_messages")
+        topic = file_by_file(spark, tmp_path, MESSAGES)
         return live_day.ingest_score_and_alert(warehouse, topic, store, large_amounts).drop("message").first()
 
     for stage in (scoring.ALERTS, live_day.DAY_SUMMARIES):
@@ -156,8 +160,8 @@ def test_a_resumed_day_reports_the_stages_before_its_stop(spark, warehouse, stor
 
 def test_scoring_during_ingestion_loses_neither_payments_nor_verdicts(spark, warehouse, store, large_amounts, tmp_path):
     for number in range(6):
-        land(tmp_path, "payment_messages", messages([envelope(trans_num=f"t{number}", amt=50 * number)], number))
-    topic = file_by_file(spark, tmp_path, "payment_messages")
+        land(tmp_path, MESSAGES, messages([envelope(trans_num=f"t{number}", amt=50 * number)], number))
+    topic = file_by_file(spark, tmp_path, MESSAGES)
     live_day.score_while_ingesting(warehouse, topic, store, large_amounts, seconds_between_runs=0.1)
 
     stored = warehouse.read(SCORING_TABLE).select("trans_num", "fraud_predict")

@@ -56,7 +56,8 @@ def test_the_production_run_is_good_logged_and_saved(spark, data_dir, warehouse,
     assert {name: logged[name] for name in expected} == pytest.approx(expected)
     assert keyed(log, "entry_name", "param_value")["n_trees"] == "20"
 
-    reloaded = predict(store.load_model(run.run_id), history.join(run.predictions.select("trans_num", "split"), "trans_num"))
+    trainable = history.join(run.predictions.select("trans_num", "split"), "trans_num")
+    reloaded = predict(store.load_model(run.run_id), trainable)
     assert_same_rows(reloaded.select(run.predictions.columns), run.predictions)
     assert store.load_example(run.run_id).toPandas().shape == (5, len(MODEL_FEATURES))
 
@@ -89,7 +90,8 @@ def test_a_retrained_model_scores_the_backlog(spark, data_dir):
 
 
 def test_the_study_of_all_columns(spark, data_dir, warehouse):
-    _, test = train_and_test(research.study_all_columns(warehouse, read_dataset(spark, data_dir, HISTORY_TABLE)), data_dir)
+    predictions = research.study_all_columns(warehouse, read_dataset(spark, data_dir, HISTORY_TABLE))
+    _, test = train_and_test(predictions, data_dir)
     report = keyed(warehouse.read(research.REPORTS), "report_row", "f1_score")
     assert auc(test) >= 0.7
     assert (report["fraud"], report["accuracy"]) == pytest.approx((f1(test), (test.predict == test.is_fraud).mean()))
@@ -158,4 +160,5 @@ def test_tables_are_checked_against_the_signature(spark, data_dir):
     }
     assert set(checks.index[checks.table_accepted].get_level_values(0)) == {"payment_predictions"}
     assert (checks.n_null.isna() == (checks.status == "missing")).all() and checks.n_null.isna().sum() == 6
-    assert checks.n_null["payment_predictions", "job"] == run_sql("FROM payment_predictions", data_dir)["job"].null_count
+    live = run_sql("FROM payment_predictions", data_dir)
+    assert checks.n_null["payment_predictions", "job"] == live["job"].null_count
