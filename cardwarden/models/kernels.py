@@ -34,20 +34,30 @@ class Tree(NamedTuple):
 
 def walk(tree: Tree, values: np.ndarray) -> np.ndarray:
     """The leaf that each row reaches. ``values`` has one line per column."""
+    return _walk_by_node(tree, values) if len(tree.left) <= 256 else _walk_by_level(tree, values)
+
+
+def _walk_by_node(tree: Tree, values: np.ndarray) -> np.ndarray:
+    """For a small tree, comparing whole columns once per node is several times faster than gathering."""
+    nodes = np.zeros(values.shape[1], np.uint8)
+    for node, (left, column, low, high) in enumerate(zip(*(part.tolist() for part in tree[:4]))):
+        if left:
+            passes = (values[column] > low) & (values[column] <= high)
+            nodes += (nodes == node).view(np.uint8) * (passes.view(np.uint8) + (left - node))
+    return nodes.astype(np.intp)
+
+
+def _walk_by_level(tree: Tree, values: np.ndarray) -> np.ndarray:
+    """A leaf steps to itself, so the rows that have arrived need setting aside only every few levels."""
     count = values.shape[1]
-    if len(tree.left) <= 256:
-        # For a small tree, comparing whole columns once per node is several times faster than gathering.
-        nodes = np.zeros(count, np.uint8)
-        for node, (left, column, low, high) in enumerate(zip(*(part.tolist() for part in tree[:4]))):
-            if left:
-                passes = (values[column] > low) & (values[column] <= high)
-                nodes += (nodes == node).view(np.uint8) * (passes.view(np.uint8) + (left - node))
-        return nodes.astype(np.intp)
+    step, line_start = np.where(tree.left > 0, tree.left, np.arange(len(tree.left))), tree.column * count
     nodes, rows = np.zeros(count, np.intp), np.arange(count)
     while len(rows):
         at = nodes[rows]
-        value = values[tree.column[at], rows]
-        nodes[rows] = at = tree.left[at] + ((value > tree.low[at]) & (value <= tree.high[at]))
+        for _ in range(4):
+            value = values.take(line_start[at] + rows)
+            at = step[at] + ((value > tree.low[at]) & (value <= tree.high[at]))
+        nodes[rows] = at
         rows = rows[tree.left[at] > 0]
     return nodes
 

@@ -60,34 +60,32 @@ def describe_numeric(
     """
     doubles, conditions = _doubles(df, columns), groups or {"all": F.lit(True)}
     series = list(itertools.product(conditions, doubles))
-    values = _in_long_tasks(df).select(*(F.when(conditions[group], doubles[name]) for group, name in series))
-    values = values.toDF(*(f"series_{number}" for number in range(len(series))))
+    cells = F.array(*(F.when(conditions[group], doubles[name]) for group, name in series))
+    values = _in_long_tasks(df).select(F.posexplode(cells).alias("series", "value")).where("value IS NOT NULL")
     summary = materialize(_summarise(values))
 
     labels = F.lit([list(pair) for pair in series])[F.col("series")]
-    described = summary.join(_exact_quartiles(values, summary), "series", "left").select(
-        labels[0].alias("label_group"),
-        labels[1].alias("column_name"),
-        *_STATISTICS,
+    described = summary.join(_exact_quartiles(values, summary), "series").select(
+        labels[0].alias("label_group"), labels[1].alias("column_name"), *_STATISTICS
     )
+    described = with_every_name(described, {"label_group": conditions, "column_name": doubles}, ["n_values"])
     return described if groups else described.drop("label_group")
 
 
 def _summarise(values: DataFrame) -> DataFrame:
-    """Per column, numbered in ``series``: moments, extremes, and a low and a high bracket for each quartile."""
+    """Per series: moments, extremes, and a low and a high bracket for each quartile."""
     margin = 4 / _SKETCH_ACCURACY
-    shares = ", ".join(f"{share + side}D" for share in QUARTILES.values() for side in (-margin, margin))
-
-    def summary(x: str) -> str:
-        # In a short series the margin is less than a row wide, so there the brackets span all values.
-        everything = f"flatten(array_repeat(array(min({x}), max({x})), {len(QUARTILES)}))"
-        sketch = f"percentile_approx({x}, array({shares}), {_SKETCH_ACCURACY})"
-        return f"""struct(count({x}) AS n_values, avg({x}) AS mean_value, stddev_samp({x}) AS std_value,
-                          min({x}) AS min_value, max({x}) AS max_value,
-                          if(count({x}) < {_SKETCH_ACCURACY}, {everything}, {sketch}) AS brackets)"""
-
-    summaries = values.selectExpr(f"posexplode(array({', '.join(map(summary, values.columns))})) AS (series, summary)")
-    return summaries.select("series", "summary.*")
+    shares = [share + side for share in QUARTILES.values() for side in (-margin, margin)]
+    # In a short series the margin is less than a row wide, so there the brackets span all values.
+    brackets = F.when(F.count("*") < _SKETCH_ACCURACY, F.array([F.min("value"), F.max("value")] * len(QUARTILES)))
+    return values.groupBy("series").agg(
+        F.count("*").alias("n_values"),
+        F.avg("value").alias("mean_value"),
+        F.stddev_samp("value").alias("std_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        brackets.otherwise(F.percentile_approx("value", shares, _SKETCH_ACCURACY)).alias("brackets"),
+    )
 
 
 def _exact_quartiles(values: DataFrame, summary: DataFrame) -> DataFrame:
@@ -101,10 +99,8 @@ def _exact_quartiles(values: DataFrame, summary: DataFrame) -> DataFrame:
         for low in range(0, 2 * len(QUARTILES), 2)
     )
     counts = (
-        values.selectExpr("posexplode(array(*)) AS (series, value)")
-        .where("value IS NOT NULL")
-        # One row per column and group, however large the table is.
-        .join(F.broadcast(summary), "series")
+        # The summary has one row per column and group, however large the table is.
+        values.join(F.broadcast(summary), "series")
         .groupBy("series", "n_values", F.expr(f"CASE {in_bracket} ELSE max_value END").alias("value"))
         .count()
     )

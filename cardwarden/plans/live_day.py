@@ -28,7 +28,7 @@ def ingest_score_and_alert(warehouse: Warehouse, messages: DataFrame, store: Mod
     with warehouse.transaction() as changes:
         sizes = table_status(changes.read(SCORING_TABLE)).selectExpr("n_rows AS table_rows", "n_pending")
         entries = [changes.read(INGEST_LEDGER), changes.read(ALERTS), sizes]
-        if warehouse.has_table(DAY_SUMMARIES):
+        if changes.has_table(DAY_SUMMARIES):
             entries.append(changes.read(DAY_SUMMARIES).selectExpr(*(f"-{name} AS {name}" for name in _COUNTS)))
         summary = union_all(entries).agg(
             (total("n_inserted") + total("n_refused")).alias("n_messages"),

@@ -53,9 +53,7 @@ def load_any_csv(warehouse: Warehouse, uploads: DataFrame, table: str) -> DataFr
     records = compute_once(records_by_name(blocks, texts), parsed)
     records = records.withColumn("bad_column", F.coalesce(*faults, F.lit(None).cast("string"))).drop(*texts)
     values = [f"typed_{text} AS {quoted(field.name)}" for text, field in fields.items()]
-    load = _load(materialize(records), values, table)
-    warehouse.ensure_table(table, load[table].schema)
-    return _write(warehouse, load, table)
+    return _write(warehouse, _load(materialize(records), values, table), table)
 
 
 def payment_load(records: DataFrame, table: str) -> dict[str, DataFrame]:
@@ -80,6 +78,8 @@ def _load(records: DataFrame, values: list[str], table: str) -> dict[str, DataFr
 
 def _write(warehouse: Warehouse, load: dict[str, DataFrame], table: str) -> DataFrame:
     with warehouse.transaction() as changes:
+        for name, rows in load.items():
+            changes.ensure_table(name, rows.schema)
         return changes.append_all(load)[ledger_of(table)]
 
 

@@ -34,8 +34,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.files = Files(spark, self.root)
+        self.files = Files(spark, root)
+        self.root = self.files.absolute(root)
         self._last_seen = 0
 
     def ensure_table(self, name: str, schema: StructType, initial_data: str | None = None) -> None:
@@ -48,7 +48,7 @@ class Warehouse:
             changes.ensure_table(name, schema, initial_data)
 
     def has_table(self, name: str) -> bool:
-        return name in self.latest_manifest()[1]["tables"]
+        return Transaction(self).has_table(name)
 
     def unused_parts(self, name: str, older_than: timedelta = timedelta(days=7)) -> list[str]:
         """Folders that a retention job may delete: written over ``older_than`` ago, and no longer in the table.
@@ -57,7 +57,7 @@ class Warehouse:
         """
         folder, cutoff = f"{self.root}/tables/{name}", time.time() - older_than.total_seconds()
         written = self.files.modification_times(folder)
-        live = self.latest_manifest()[1]["tables"][name]["parts"]
+        live = Transaction(self).parts(name)
         return [f"{folder}/{part}" for part, modified in written.items() if part not in live and modified <= cutoff]
 
     def read(self, name: str) -> DataFrame:
@@ -65,8 +65,10 @@ class Warehouse:
         return Transaction(self).read(name)
 
     def append_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append ``rows`` by column name, and return them as written."""
+        """Append ``rows`` by column name, and return them as written. A column the table lacks is an error."""
         with self.transaction() as changes:
+            if changes.has_table(name) and (unknown := set(rows.columns) - set(changes.schema(name).names)):
+                raise ValueError(f"The table {name!r} has no columns {sorted(unknown)}")
             return changes.append(name, rows)
 
     def compact(self, name: str, tidy: Transform = lambda rows: rows, smaller_than: float = 1 << 30) -> None:
@@ -132,6 +134,9 @@ class Transaction:
             edit({"tables": self._tables})
             self.edits.append(edit)
 
+    def has_table(self, name: str) -> bool:
+        return name in self._tables
+
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._table(name))
 

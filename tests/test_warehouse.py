@@ -38,6 +38,8 @@ def test_a_new_table_is_empty_and_an_existing_one_only_gains_columns(spark, numb
 def test_rows_are_appended_by_column_name(spark, numbers):
     written = numbers.append_table("t", spark.createDataFrame([("x", 9)], "note string, id int"))
     assert written.collect() == [(9, "x")]
+    with pytest.raises(ValueError, match="mistyped"):
+        numbers.append_table("t", spark.range(1).toDF("mistyped"))
 
 
 def test_a_failed_transaction_changes_no_table(spark, numbers):
