@@ -11,19 +11,19 @@ MLlib's booster takes first-order steps and runs a Spark job for every level of
 
 import math
 from collections import deque
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.models.binned import BinnedRows, Block, Split
 from cardwarden.models.features import Scaler, feature_name
-from cardwarden.models.growing import GrowingTree, Node, node_table
-from cardwarden.models.kernels import Histogram, Tree, concatenate, sum_by_key, walk
 from cardwarden.models.signature import Signature, model_signature
-from cardwarden.models.tree_scoring import with_tree_sums
+from cardwarden.models.trees.binned import BinnedRows, Block, Split
+from cardwarden.models.trees.growing import GrowingTree, Node, node_table
+from cardwarden.models.trees.kernels import Histogram, Tree, concatenate, sum_by_key, walk
+from cardwarden.models.trees.scoring import with_tree_sums
 from cardwarden.operators.payments import select_features
 from cardwarden.runtime import materialize, ship_with_tasks
 from cardwarden.schema import MODEL_FEATURES
@@ -46,6 +46,10 @@ class BoostingSettings:
     learning_rate: float = 0.1
     overlap: bool = True
 
+    def __post_init__(self) -> None:
+        if self.n_trees < 1 or self.max_depth < 1:
+            raise ValueError("Boosting needs at least one tree with at least one level")
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -98,19 +102,18 @@ def fit_boosted_together(
     signature = model_signature(train, features)
     data = BinnedRows.prepare(materialize(select_features(train, features)), signature, rows_per_task)
     base_margin = math.log((data.frauds + 0.5) / (data.rows - data.frauds + 0.5))
-    first_codes = data.first_codes()
-    boosters = [_Booster(settings, first_codes, len(data.edges)) for settings in all_settings]
+    boosters = [_Booster(settings) for settings in all_settings]
 
     passes = 0
     while not all(booster.done for booster in boosters):
         passes += 1
         if passes % _PASSES_PER_CHECKPOINT == 0:
             data = data.with_margins(_margins([booster.take_unstored() for booster in boosters]))
-        probes = [booster.next_probes() for booster in boosters]
+        probes = [booster.next_probes(data) for booster in boosters]
         leaves = sum(len(tree.leaves()) for booster in boosters for tree in booster.growing)
         margins_of = _margins([booster.unstored for booster in boosters])
-        histogram_of = _residual_histogram(probes, margins_of, base_margin, data.width)
-        splits = map(data.find_splits(histogram_of, leaves, L2, LEAST_CHILD_WEIGHT).get, range(leaves))
+        histogram_of = _residual_histogram(probes, margins_of, base_margin, data)
+        splits = data.find_splits(histogram_of, leaves, L2, LEAST_CHILD_WEIGHT)
         for booster in boosters:
             booster.advance(splits)
 
@@ -124,12 +127,11 @@ def fit_boosted_together(
 class _Booster:
     """One model's trees: ``growing``, ``finished``, and those of the latter that the stored margins lack."""
 
-    def __init__(self, settings: BoostingSettings, first_codes: Mapping[int, int], numeric_columns: int):
+    def __init__(self, settings: BoostingSettings):
         self.settings = settings
         self.growing: deque[GrowingTree] = deque()
         self.finished: list[GrowingTree] = []
         self.unstored: list[Tree] = []
-        self._layout = first_codes, numeric_columns
         self._levels_of_oldest = 0
 
     @property
@@ -140,11 +142,11 @@ class _Booster:
         trees, self.unstored = self.unstored, []
         return trees
 
-    def next_probes(self) -> list[tuple[Tree, np.ndarray]]:
+    def next_probes(self, data: BinnedRows) -> list[tuple[Tree, np.ndarray]]:
         """Start another tree if one is due, and describe the leaves that the next pass must examine."""
         started = len(self.finished) + len(self.growing)
         if started < self.settings.n_trees and (self.settings.overlap or not self.growing):
-            self.growing.append(GrowingTree(*self._layout))
+            self.growing.append(GrowingTree(data))
         return [(tree.as_arrays(), tree.slots(tree.leaves())) for tree in self.growing]
 
     def advance(self, splits: Iterator[Split | None]) -> None:
@@ -188,8 +190,10 @@ def _residual_histogram(
     probes: Sequence[Sequence[tuple[Tree, np.ndarray]]],
     margins_of: Callable[[Block], np.ndarray],
     base_margin: float,
-    width: int,
+    data: BinnedRows,
 ) -> Callable[[Block], Histogram]:
+    width, no_indicator = data.width, data.no_indicator
+
     def histogram_of(block: Block) -> Histogram:
         histograms, first_leaf = [], 0
         for margin, trees in zip(margins_of(block), probes):
@@ -200,7 +204,7 @@ def _residual_histogram(
             for tree, slots in trees:
                 entries = (slots * width)[walk(tree, block.codes)] + block.codes
                 keys, g_sums, h_sums = sum_by_key(entries.ravel(), g, h)
-                testable = keys % width != width - 2
+                testable = keys % width != no_indicator
                 histograms.append((keys[testable] + first_leaf * width, g_sums[testable], h_sums[testable]))
                 first_leaf += slots.max() + 1
         return concatenate(histograms)

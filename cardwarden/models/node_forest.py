@@ -1,28 +1,16 @@
 """Random forests as a table of nodes: the format of older saved models, and of forests on wide inputs."""
 
-import math
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.models.binned import BinnedRows, Block
 from cardwarden.models.features import Scaler, feature_name
-from cardwarden.models.growing import GrowingTree, node_table
-from cardwarden.models.kernels import BINS, Histogram, Tree, concatenate, sum_by_key, uniform, walk
 from cardwarden.models.signature import Signature
-from cardwarden.models.tree_scoring import with_tree_sums
-from cardwarden.runtime import materialize, ship_with_tasks
+from cardwarden.models.trees.scoring import with_tree_sums
+from cardwarden.runtime import materialize
 from cardwarden.schema import FOREST_NODE_COLUMNS
 
-ship_with_tasks(__name__)
-
-_ROWS_PER_TASK = 8_000
-# A bootstrap sample holds each row a Poisson(1) number of times.
-_POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(12)])
-
 
 @dataclass(frozen=True)
 class NodeForest:
@@ -85,78 +73,3 @@ def forest_importances(nodes: DataFrame) -> DataFrame:
         .join(trees.groupBy("model_run_id").count(), "model_run_id")
         .selectExpr("model_run_id", "feature_name", "shares / count AS importance")
     )
-
-
-def grow_forest(
-    train: DataFrame, signature: Signature, n_trees: int, seed: int, max_depth: int, least_leaf_share: float
-) -> NodeForest:
-    """Grow all trees together, one level per pass, by Gini gain on bootstrap samples.
-
-    Each leaf draws about the square root of the indicators and, separately, of the numbers: in one draw
-    with thousands of indicators, a tree of limited depth would hardly ever see the amount. If nothing
-    drawn splits a leaf, it draws four times as many features in the next pass.
-    """
-    data = BinnedRows.prepare(train, signature, _ROWS_PER_TASK)
-    first_codes, least_weight = data.first_codes(), max(1.0, least_leaf_share * data.rows)
-    trees = [GrowingTree(first_codes, len(data.edges)) for _ in range(n_trees)]
-    # Per tree, the leaves that may still split and the share of the features that each draws.
-    frontiers = [{0: 1 / math.sqrt(max(data.features, 1))} for _ in trees]
-    salts = np.random.default_rng(seed)
-    samples = salts.integers(1 << 62, size=n_trees).tolist()
-
-    while any(frontiers):
-        probes = [
-            (tree.as_arrays(), tree.slots(list(frontier)), np.array(list(frontier.values())), sample)
-            for tree, frontier, sample in zip(trees, frontiers, samples)
-            if frontier
-        ]
-        histogram_of = _sampled_histogram(probes, data.width, len(data.edges), int(salts.integers(1 << 62)))
-        splits = data.find_splits(histogram_of, sum(map(len, frontiers)), 0.0, least_weight)
-
-        leaves = [(number, *leaf) for number, frontier in enumerate(frontiers) for leaf in frontier.items()]
-        frontiers = [{} for _ in trees]
-        for leaf, (number, position, share) in enumerate(leaves):
-            children = trees[number].apply(position, splits.get(leaf))
-            redraw = {position: 4 * share} if share < 1 else {}
-            for candidate, next_share in (dict.fromkeys(children, share) or redraw).items():
-                node = trees[number].nodes[candidate]
-                if 0 < node.g < node.h and node.h >= 2 * least_weight and node.depth < max_depth:
-                    frontiers[number][candidate] = next_share
-
-    for tree in trees:
-        for node in tree.nodes:
-            node.value = node.g / node.h if node.h else data.frauds / max(data.rows, 1)
-    nodes = node_table(data, [trees]).selectExpr(
-        "tree_no", "node_no", "feature", "threshold", "match_value", "bigint(weight) AS n_rows", "value AS fraud_share"
-    )
-    return NodeForest(nodes, signature, data.scaler)
-
-
-def _sampled_histogram(
-    probes: Sequence[tuple[Tree, np.ndarray, np.ndarray, int]], width: int, numeric_columns: int, salt: int
-) -> Callable[[Block], Histogram]:
-    """Samples are hashes of the row's key and of the leaf and feature, so any task can redo them."""
-
-    def histogram_of(block: Block) -> Histogram:
-        histograms, first_leaf = [], 0
-        for tree, slots, shares, sample in probes:
-            weights = np.searchsorted(_POISSON_CDF, uniform(block.draws, sample))
-            rows = np.flatnonzero(weights)
-            slot = slots[walk(tree, block.codes.take(rows, axis=1))]
-            rows, slot = rows[slot >= 0], slot[slot >= 0]
-            codes, offsets = block.codes.take(rows, axis=1), (first_leaf + slot) * width
-
-            features = codes.copy()
-            features[:numeric_columns] //= BINS
-            draws = uniform(offsets + features, salt)
-            drawn = (draws < shares[slot]) & (codes != width - 2)
-            drawn[:numeric_columns] |= draws[:numeric_columns] * math.sqrt(numeric_columns) < 1
-            drawn[-1] = True
-            chosen = np.broadcast_to(rows, codes.shape)[drawn]
-            histograms.append(
-                sum_by_key((offsets + codes)[drawn], (weights * block.labels)[chosen], weights[chosen])
-            )
-            first_leaf += len(shares)
-        return concatenate(histograms)
-
-    return histogram_of

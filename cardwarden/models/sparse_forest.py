@@ -1,0 +1,126 @@
+"""Growing a random forest from histograms, for inputs too wide or too long for MLlib's dense rows."""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from cardwarden.models.node_forest import NodeForest
+from cardwarden.models.signature import Signature
+from cardwarden.models.trees.binned import BinnedRows, Block, Split
+from cardwarden.models.trees.growing import GrowingTree, Node, node_table
+from cardwarden.models.trees.kernels import BINS, Histogram, Tree, concatenate, sum_by_key, uniform, walk
+from cardwarden.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_ROWS_PER_TASK = 8_000
+# A bootstrap sample holds each row a Poisson(1) number of times.
+_POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(12)])
+
+
+def grow_forest(
+    train: DataFrame, signature: Signature, n_trees: int, seed: int, max_depth: int, least_leaf_share: float
+) -> NodeForest:
+    """Grow all trees together, one level per pass, by Gini gain on bootstrap samples.
+
+    Each leaf draws about the square root of the indicators and, separately, of the numbers: in one draw
+    with thousands of indicators, a tree of limited depth would hardly ever see the amount. If nothing
+    drawn splits a leaf, it draws four times as many features in the next pass.
+    """
+    data = BinnedRows.prepare(train, signature, _ROWS_PER_TASK)
+    least_weight, share = max(1.0, least_leaf_share * data.rows), 1 / math.sqrt(max(data.features, 1))
+    random = np.random.default_rng(seed)
+
+    def new_salt() -> int:
+        return int(random.integers(1 << 62))
+
+    def may_split(node: Node) -> bool:
+        return 0 < node.g < node.h and node.h >= 2 * least_weight and node.depth < max_depth
+
+    members = [_Member(GrowingTree(data), new_salt(), {0: share}) for _ in range(n_trees)]
+    while growing := [member for member in members if member.open_leaves]:
+        histogram_of = _sampled_histogram([member.probe() for member in growing], data, new_salt())
+        leaves = sum(len(member.open_leaves) for member in growing)
+        splits = data.find_splits(histogram_of, leaves, l2=0.0, least_h=least_weight)
+        for member in growing:
+            member.advance(splits, may_split)
+
+    nodes = node_table(data, [[member.tree for member in members]]).selectExpr(
+        "tree_no",
+        "node_no",
+        "feature",
+        "threshold",
+        "match_value",
+        "bigint(h) AS n_rows",
+        f"coalesce(try_divide(g, h), {data.frauds / max(data.rows, 1)}D) AS fraud_share",
+    )
+    return NodeForest(nodes, signature, data.scaler)
+
+
+class _Probe(NamedTuple):
+    """What the tasks need to know of one tree for a pass."""
+
+    tree: Tree
+    slots: np.ndarray
+    shares: np.ndarray
+    sample_salt: int
+
+
+@dataclass
+class _Member:
+    """One tree of the forest. ``open_leaves`` maps each leaf that may split to the share of features it draws."""
+
+    tree: GrowingTree
+    sample_salt: int
+    open_leaves: dict[int, float]
+
+    def probe(self) -> _Probe:
+        slots, shares = self.tree.slots(list(self.open_leaves)), np.array(list(self.open_leaves.values()))
+        return _Probe(self.tree.as_arrays(), slots, shares, self.sample_salt)
+
+    def advance(self, splits: Iterator[Split | None], may_split: Callable[[Node], bool]) -> None:
+        """Take this tree's results from ``splits``."""
+        candidates = {}
+        for leaf, share in self.open_leaves.items():
+            children = self.tree.apply(leaf, next(splits))
+            if children:
+                candidates.update(dict.fromkeys(children, share))
+            elif share < 1:
+                candidates[leaf] = 4 * share
+        self.open_leaves = {leaf: share for leaf, share in candidates.items() if may_split(self.tree.nodes[leaf])}
+
+
+def _sampled_histogram(probes: Sequence[_Probe], data: BinnedRows, salt: int) -> Callable[[Block], Histogram]:
+    """Samples are hashes of the row's key and of the leaf and feature, so any task can redo them."""
+    width, numbers, no_indicator = data.width, len(data.edges), data.no_indicator
+
+    def drawn_entries(codes: np.ndarray, leaf_keys: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        features = codes.copy()
+        features[:numbers] //= BINS
+        draws = uniform(leaf_keys + features, salt)
+        drawn = (draws < shares) & (codes != no_indicator)
+        drawn[:numbers] |= draws[:numbers] * math.sqrt(numbers) < 1
+        # The last line carries the leaf's totals.
+        drawn[-1] = True
+        return drawn
+
+    def histogram_of(block: Block) -> Histogram:
+        histograms, first_leaf = [], 0
+        for probe in probes:
+            weights = np.searchsorted(_POISSON_CDF, uniform(block.draws, probe.sample_salt))
+            rows = np.flatnonzero(weights)
+            slots = probe.slots[walk(probe.tree, block.codes.take(rows, axis=1))]
+            rows, slots = rows[slots >= 0], slots[slots >= 0]
+
+            codes, leaf_keys = block.codes.take(rows, axis=1), (first_leaf + slots) * width
+            drawn = drawn_entries(codes, leaf_keys, probe.shares[slots])
+            owners = np.broadcast_to(rows, codes.shape)[drawn]
+            histograms.append(sum_by_key((leaf_keys + codes)[drawn], (weights * block.labels)[owners], weights[owners]))
+            first_leaf += len(probe.shares)
+        return concatenate(histograms)
+
+    return histogram_of

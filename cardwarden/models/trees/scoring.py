@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from cardwarden.models.features import Scaler
-from cardwarden.models.kernels import Tree, walk
 from cardwarden.models.signature import Signature
+from cardwarden.models.trees.kernels import Tree, walk
 from cardwarden.operators.joins import join_lookup
 from cardwarden.runtime import materialize, ship_with_tasks
 from cardwarden.schema import KEY

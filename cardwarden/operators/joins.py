@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from cardwarden.runtime import materialize
 
@@ -24,8 +24,9 @@ def is_small(df: DataFrame) -> bool:
     """Measure a stored DataFrame, and tell whether it may be broadcast."""
     if not fits_broadcast(df, 0):
         return False
-    texts = [F.octet_length(f.name) for f in df.schema if isinstance(f.dataType, (StringType, BinaryType))]
-    rows, *text_bytes = df.agg(F.count("*"), *map(F.sum, texts)).collect()[0]
+    texts = [F.col(f.name) for f in df.schema if isinstance(f.dataType, (StringType, BinaryType))]
+    texts += [F.to_json(f.name) for f in df.schema if isinstance(f.dataType, (ArrayType, MapType, StructType))]
+    rows, *text_bytes = df.agg(F.count("*"), *(F.sum(F.octet_length(text)) for text in texts)).collect()[0]
     return fits_broadcast(df, rows, sum(filter(None, text_bytes)))
 
 

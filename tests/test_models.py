@@ -13,7 +13,7 @@ from cardwarden.models.boosting import BoostingSettings, fit_boosted_together, f
 from cardwarden.models.forest import ForestSettings, PipelineForest, fit_random_forest
 from cardwarden.models.gini_tree import grow_gini_tree
 from cardwarden.models.node_forest import NodeForest
-from cardwarden.models.tree_scoring import with_tree_sums
+from cardwarden.models.trees.scoring import with_tree_sums
 from cardwarden.models.validation import Grid, grid_search
 from cardwarden.operators.payments import trainable_payments
 from cardwarden.operators.sampling import sample_rows, stratified_folds
