@@ -23,6 +23,7 @@ def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
 
 
 def is_finite(value: Column) -> Column:
+    """False for infinities and for NaN, which Spark sorts above them."""
     return F.abs(value) < float("inf")
 
 

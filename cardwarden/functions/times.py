@@ -14,10 +14,12 @@ def period_of(seconds: Column, length: int) -> Column:
 
 
 def utc_hour(timestamp: Column | str) -> Column:
+    """The instant at which the timestamp's UTC hour begins."""
     return F.timestamp_seconds(period_of(F.unix_seconds(timestamp), HOUR) * HOUR)
 
 
 def utc_day(timestamp: Column | str) -> Column:
+    """The timestamp's date in UTC."""
     return F.date_from_unix_date(period_of(F.unix_seconds(timestamp), DAY).cast("int"))
 
 

@@ -14,6 +14,8 @@ from cardwarden.schema import KEY
 
 
 class FraudModel(Protocol):
+    """A fitted classifier together with its preprocessing."""
+
     signature: Signature
 
     def score(self, df: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ ship_with_tasks(__name__)
 L2 = 1.0
 LEAST_CHILD_WEIGHT = 1.0
 
-_ROWS_PER_TASK = 1 << 16
+_ROWS_PER_TASK = 1 << 15
 _PASSES_PER_CHECKPOINT = 16
 # Sums of multiples of this are exact in any order, so ties between splits don't depend on the partitioning.
 _GRADIENT_STEP = 2.0**-24
@@ -41,6 +41,8 @@ _GRADIENT_STEP = 2.0**-24
 
 @dataclass(frozen=True)
 class BoostingSettings:
+    """The defaults are the middle of the research grid."""
+
     n_trees: int = 100
     max_depth: int = 5
     learning_rate: float = 0.1
@@ -70,6 +72,7 @@ class BoostedTrees:
         return summed.withColumn(name, probabilities).drop("trees", "sums")
 
     def importances(self, spark: SparkSession) -> DataFrame:
+        """Each feature's share of the gain of all splits."""
         splits = self.nodes.where("gain > 0")
         gains = splits.groupBy(feature_name("feature", "match_value")).agg(F.sum("gain").alias("gain"))
         return gains.select("feature_name", (F.col("gain") / splits.agg(F.sum("gain")).scalar()).alias("importance"))

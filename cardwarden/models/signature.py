@@ -19,6 +19,8 @@ class SignatureError(ValueError):
 
 @dataclass(frozen=True)
 class Signature:
+    """Column names with their types: ``double`` or ``string`` for inputs."""
+
     inputs: Mapping[str, str]
     outputs: Mapping[str, str] = field(default_factory=lambda: {"predict": "boolean"})
 
@@ -42,6 +44,7 @@ class Signature:
         return {name: status(name) for name in self.inputs}
 
     def require(self, df: DataFrame) -> None:
+        """Raise ``SignatureError`` unless every input is ``ok``."""
         faults = [f"{name} ({status})" for name, status in self.check(df).items() if status != "ok"]
         if faults:
             raise SignatureError(f"The model can't score this table: {', '.join(faults)}")

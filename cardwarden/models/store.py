@@ -47,6 +47,7 @@ class ModelStore:
         return self._files.exists(f"{self._folder(run_id)}/model.json")
 
     def load_model(self, run_id: str) -> FraudModel:
+        """The run's model, of whichever kind it is. An unknown run raises ``LookupError``."""
         if not self.has_model(run_id):
             raise LookupError(f"No model of run {run_id!r} in {self._root}")
         folder = self._folder(run_id)

@@ -36,6 +36,7 @@ def binary_f1() -> Column:
 
 
 def with_quality(counts: DataFrame) -> DataFrame:
+    """Add ``accuracy`` and ``f1_score`` to confusion counts."""
     return counts.withColumns({"accuracy": accuracy(), "f1_score": binary_f1()})
 
 

@@ -12,6 +12,7 @@ _SCORING_DEFAULTS = {VERDICT: False, "is_fraud_from_api": False}
 
 
 def labelled_payments(df: DataFrame) -> DataFrame:
+    """Rows that are known to be fraud or not."""
     return df.where(F.col(LABEL).isNotNull())
 
 
@@ -21,6 +22,7 @@ def trainable_payments(df: DataFrame) -> DataFrame:
 
 
 def unscored_payments(df: DataFrame) -> DataFrame:
+    """Rows that await a verdict."""
     return df.where(F.col(VERDICT).isNull())
 
 
@@ -34,10 +36,12 @@ def scorable_payments(df: DataFrame) -> DataFrame:
 
 
 def flagged_payments(df: DataFrame, verdict: str = "predict") -> DataFrame:
+    """Rows whose ``verdict`` is fraud."""
     return df.where(F.col(verdict))
 
 
 def lookup_transaction(df: DataFrame, trans_num: str) -> DataFrame:
+    """The row with exactly this transaction number, if there is one."""
     return df.where(F.col(KEY) == trans_num)
 
 

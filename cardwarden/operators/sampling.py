@@ -27,6 +27,7 @@ _DIGITS_PER_PASS = 3
 
 
 def random_draw(key: str = KEY, seed: int = SEED) -> Column:
+    """A row's place in the pseudo-random order, as 32 hex digits."""
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key)))
 
 

@@ -42,6 +42,7 @@ def refusal_reason() -> Column:
 
 
 def is_accepted() -> Column:
+    """Whether a row is a record, and one that is not refused."""
     return F.isnotnull("record_no") & refusal_reason().isNull()
 
 

@@ -36,6 +36,7 @@ def write_back_predictions(table: DataFrame, verdicts: DataFrame, key: str = KEY
 
 
 def alert_message(flagged: Column) -> Column:
+    """The chat message for a number of flagged payments."""
     return F.when(flagged > 0, F.format_string(ALERT_TEXT, flagged)).otherwise(ALL_CLEAR_TEXT)
 
 

@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 
 def ensure_payment_tables(warehouse: Warehouse) -> None:
+    """Create the history and the scoring table if they are absent."""
     with warehouse.transaction() as changes:
         for name in (HISTORY_TABLE, SCORING_TABLE):
             changes.ensure_table(name, PAYMENT_SCHEMA)

@@ -93,6 +93,10 @@ class Warehouse:
     def latest_manifest(self) -> tuple[int, dict]:
         """The newest version and its manifest, found by galloping rather than by listing every version."""
         version, step = self._last_seen, 1
+        if not self.files.exists(self._manifest_path(max(version, 1))):
+            # The warehouse is new, or a retention job has removed its oldest versions.
+            names = self.files.modification_times(f"{self.root}/versions")
+            version = max((int(name) for name in names if name.isdigit()), default=0)
         while step:
             if self.files.exists(self._manifest_path(version + step)):
                 version, step = version + step, step * 2

@@ -47,6 +47,7 @@ def start_stream(
 
 
 def trigger(interval: str | None) -> dict:
+    """The arguments of ``DataStreamWriter.trigger`` for an ``interval``."""
     return {"processingTime": interval} if interval else {"availableNow": True}
 
 
@@ -65,6 +66,7 @@ class LiveTable:
         warehouse.ensure_table(self.name, StructType([*schema, StructField(_REVISION, LongType())]))
 
     def upsert(self, changes: Transaction, rows: DataFrame) -> None:
+        """Insert or update ``rows``, which must hold no key twice."""
         changes.append(self.name, rows.withColumn(_REVISION, F.lit(changes.appends(self.name))), exclusive=True)
 
     def follow(self, warehouse: Warehouse, aggregate: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -73,6 +75,7 @@ class LiveTable:
         return start_stream(warehouse, self.name, aggregate, self.upsert, interval, "update")
 
     def read(self, warehouse: Warehouse) -> DataFrame:
+        """The current row of every key."""
         with warehouse.transaction() as tables:
             rows = tables.read(self.name)
             # A single part holds no key twice.

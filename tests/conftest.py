@@ -1,3 +1,4 @@
+import contextlib
 import os
 
 import pytest
@@ -7,28 +8,28 @@ from cardwarden.session import build_session
 from cardwarden.sources.warehouse import Warehouse
 from tests.support import land, session_settings
 
+SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    # Far from UTC, and not by whole hours, so that any dependence on the time zone shows.
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.ui.showConsoleProgress": "false",
-            # Far from UTC, and not by whole hours, so that any dependence on the time zone shows.
-            "spark.sql.session.timeZone": "America/St_Johns",
-        },
-    )
+    # Started outside the repository, the Python workers can't import the package, as on a bare cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.abspath(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture

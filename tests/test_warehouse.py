@@ -93,6 +93,11 @@ def test_racing_writers_all_get_their_changes_in(spark, warehouse):
     assert all(map(warehouse.has_table, names))
 
 
+def test_old_versions_may_expire(spark, numbers, tmp_path):
+    (tmp_path / "warehouse" / "versions" / "1" / "manifest.json").unlink()
+    assert ids(Warehouse(spark, numbers.root)) == [0, 1, 2, 3]
+
+
 def test_compaction_keeps_the_rows_in_one_folder(numbers):
     numbers.compact("t")
     assert ids(numbers) == [0, 1, 2, 3]
