@@ -183,9 +183,10 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
         .agg(
             F.count("*").alias("n_pairs"),
             # Rounding can leave a constant column a tiny variance, so constancy is tested on the extremes.
-            F.expr("""if(min(x) < max(x) AND min(y) < max(y),
-                         try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))), NULL)""").alias("correlation"),
+            F.expr("min(x) < max(x) AND min(y) < max(y)").alias("varying"),
+            F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))").alias("r"),
         )
+        .withColumn("correlation", F.expr("CASE WHEN varying THEN if(a = b OR abs(r) > 1, sign(r), r) END"))
     )
     names = F.lit(list(doubles))
     mirrored = triangle.withColumn("pair", F.expr("explode(array_distinct(array(array(a, b), array(b, a))))")).select(

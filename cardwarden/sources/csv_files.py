@@ -15,14 +15,15 @@ def scan_csv(
 ) -> DataFrame:
     """Read CSV files that share one header, inferring the types unless a schema is given.
 
-    Empty fields and fields equal to ``null_token`` are null. A record that doesn't fit fails the read.
+    Empty fields and fields equal to ``null_token`` are null. A record that doesn't fit fails the read, and
+    so does a header that differs from the given schema.
     """
     return spark.read.csv(
         path,
         schema=schema,
         inferSchema=schema is None,
         header=True,
-        enforceSchema=False,
+        enforceSchema=schema is None,
         multiLine=True,
         escape='"',
         nullValue=null_token,

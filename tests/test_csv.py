@@ -116,6 +116,13 @@ def test_plain_csv_files_are_read_with_inferred_or_given_types(spark, tmp_path):
     assert scan_csv(spark, str(tmp_path), "n string, zip string, note string").first().zip == "01040"
 
 
+def test_an_unnamed_index_column_is_read_but_a_schema_must_match_the_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b",amt\r\n0,1.5\r\n")
+    assert scan_csv(spark, str(tmp_path)).collect() == [(0, 1.5)]
+    with pytest.raises(Exception, match="header does not conform"):
+        scan_csv(spark, str(tmp_path), "amt double, n double").collect()
+
+
 def test_an_export_reads_back_value_for_value(spark, tmp_path):
     values = ["", None, " a ", "a\rb", "a\r\nb", "\n", '"', '""', '\\"', "\\", "#a", "\0", BOM, "NA", "x" * 100_000]
     df = spark.createDataFrame([(value, n, value) for n, value in enumerate(values)], "a string, n int, b string")

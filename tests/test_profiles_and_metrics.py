@@ -37,6 +37,7 @@ def test_correlations_agree_with_pandas(numbers):
     table, df = numbers
     matrix = profile.correlation_matrix(df).toPandas().pivot(index="column_a", columns="column_b", values="correlation")
     np.testing.assert_allclose(matrix.loc[table.columns, table.columns], table.corr(), atol=1e-12)
+    assert matrix.abs().max().max() == matrix.loc["gaps", "gaps"] == 1
 
 
 def test_missing_and_distinct_counts_agree_with_pandas(numbers):
