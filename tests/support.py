@@ -43,9 +43,11 @@ def land(folder, name, rows):
     dataset = Path(folder) / f"{name}.parquet"
     dataset.mkdir(parents=True, exist_ok=True)
     number = len(list(dataset.iterdir()))
-    path = dataset / f"{number}.parquet"
-    pq.write_table(dataset_table(name, rows), path)
-    os.utime(path, (START.timestamp() + number,) * 2)
+    # Spark ignores the file under its hidden name, so a running stream never sees half of it.
+    hidden = dataset / f".{number}.parquet"
+    pq.write_table(dataset_table(name, rows), hidden)
+    os.utime(hidden, (START.timestamp() + number,) * 2)
+    hidden.rename(dataset / f"{number}.parquet")
 
 
 def envelope(layers=2, **fields):

@@ -94,6 +94,20 @@ def test_a_replay_of_the_topic_changes_no_payment(spark, warehouse, tmp_path):
         assert warehouse.read(SCORING_TABLE).select("amount", "fraud_predict").collect() == [(1, None)]
 
 
+def test_with_an_interval_ingestion_keeps_running_through_a_compaction(spark, warehouse, tmp_path):
+    land(tmp_path, MESSAGES, messages([envelope(trans_num="a")]))
+    running = ingestion.ingest_payment_stream(warehouse, file_by_file(spark, tmp_path, MESSAGES), interval="1 second")
+    try:
+        for offset, keys in ((10, "ab"), (20, "abc")):
+            land(tmp_path, MESSAGES, messages([envelope(trans_num=key) for key in keys], offset))
+            running.processAllAvailable()
+            warehouse.compact(SCORING_TABLE)
+        assert running.isActive
+    finally:
+        running.stop()
+    assert sorted(row.trans_num for row in warehouse.read(SCORING_TABLE).collect()) == ["a", "b", "c"]
+
+
 def test_scoring_on_arrival(spark, warehouse, folder):
     store, topic = store_with(spark, folder, PINNED_RUN_ID), file_by_file(spark, folder, MESSAGES)
     run_with_a_repeated_batch(lambda: verdicts.score_on_arrival(warehouse, topic, store, PINNED_RUN_ID))
