@@ -40,6 +40,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """``materialize`` as Parquet, for frames that are large or whose readers need only some of the columns."""
+    folder = folder or new_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def run_concurrently(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit the Spark jobs of independent items side by side. Results keep the order of ``items``."""
     items = list(items)
