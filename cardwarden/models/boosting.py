@@ -1,18 +1,12 @@
 """Gradient-boosted trees with logistic loss and regularised Newton steps (Chen and Guestrin, 2016).
 
-MLlib's booster takes first-order steps and runs a Spark job for every level of every tree, which comes to
-45,000 jobs for the research grid. Two things bring that down to about one pass per boosting step:
-
-* All settings are fitted in the same passes.
-* Trees overlap. A pass adds a level to each of the next ``max_depth`` trees and completes the oldest. Its
-  last splits and all its leaf values come from the exact residuals of the trees before it; only its upper
-  splits were chosen a few steps earlier. ``overlap=False`` grows one tree at a time.
+Every level of every tree is fitted to the residuals of all trees before it. MLlib's booster takes only
+first-order steps, and fits one setting at a time; here all settings share each pass over the rows.
 """
 
 import math
-from collections import deque
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +14,13 @@ from pyspark.sql import functions as F
 
 from cardwarden.models.features import Scaler, feature_name
 from cardwarden.models.signature import Signature, model_signature
-from cardwarden.models.trees.binned import BinnedRows, Block, Split
-from cardwarden.models.trees.growing import GrowingTree, Node, node_table
-from cardwarden.models.trees.kernels import Histogram, Tree, concatenate, sum_by_key, walk
+from cardwarden.models.trees.binned import ROWS_PER_TASK, BinnedRows, Block, Coding
+from cardwarden.models.trees.growing import CLOSED, GrowingTree, Move, Node, Split
+from cardwarden.models.trees.kernels import Histogram, sum_by_key
+from cardwarden.models.trees.passes import Counter, grow_trees
 from cardwarden.models.trees.scoring import with_tree_sums
 from cardwarden.operators.payments import select_features
-from cardwarden.runtime import materialize, ship_with_tasks
+from cardwarden.runtime import ship_with_tasks, stored
 from cardwarden.schema import MODEL_FEATURES
 
 ship_with_tasks(__name__)
@@ -33,8 +28,6 @@ ship_with_tasks(__name__)
 L2 = 1.0
 LEAST_CHILD_WEIGHT = 1.0
 
-_ROWS_PER_TASK = 1 << 15
-_PASSES_PER_CHECKPOINT = 16
 # Sums of multiples of this are exact in any order, so ties between splits don't depend on the partitioning.
 _GRADIENT_STEP = 2.0**-24
 
@@ -46,7 +39,6 @@ class BoostingSettings:
     n_trees: int = 100
     max_depth: int = 5
     learning_rate: float = 0.1
-    overlap: bool = True
 
     def __post_init__(self) -> None:
         if self.n_trees < 1 or self.max_depth < 1:
@@ -61,6 +53,7 @@ class BoostedTrees:
     signature: Signature
     scaler: Scaler
     base_margin: float
+    settings: BoostingSettings
 
     def score(self, df: DataFrame) -> DataFrame:
         return self.score_stages(df, None, "probability").withColumn("probability", F.col("probability")[0])
@@ -79,13 +72,13 @@ class BoostedTrees:
 
     def save(self, path: str) -> dict:
         self.nodes.write.parquet(path)
-        return {"moments": self.scaler.moments, "base_margin": self.base_margin}
+        return {"moments": self.scaler.moments, "base_margin": self.base_margin, "settings": asdict(self.settings)}
 
     @classmethod
     def load(
-        cls, spark: SparkSession, path: str, signature: Signature, moments: dict, base_margin: float
+        cls, spark: SparkSession, path: str, signature: Signature, moments: dict, base_margin: float, settings: dict
     ) -> "BoostedTrees":
-        return cls(spark.read.parquet(path), signature, Scaler(moments), base_margin)
+        return cls(spark.read.parquet(path), signature, Scaler(moments), base_margin, BoostingSettings(**settings))
 
 
 def fit_boosted_trees(
@@ -99,117 +92,52 @@ def fit_boosted_together(
     train: DataFrame,
     features: Sequence[str],
     all_settings: Sequence[BoostingSettings],
-    rows_per_task: int = _ROWS_PER_TASK,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> list[BoostedTrees]:
     """Fit one model for each of ``all_settings``, sharing the preprocessing and every pass over the rows."""
     signature = model_signature(train, features)
-    data = BinnedRows.prepare(materialize(select_features(train, features)), signature, rows_per_task)
+    data = BinnedRows.prepare(stored(select_features(train, features)), signature, rows_per_task)
     base_margin = math.log((data.frauds + 0.5) / (data.rows - data.frauds + 0.5))
-    boosters = [_Booster(settings) for settings in all_settings]
-
-    passes = 0
-    while not all(booster.done for booster in boosters):
-        passes += 1
-        if passes % _PASSES_PER_CHECKPOINT == 0:
-            data = data.with_margins(_margins([booster.take_unstored() for booster in boosters]))
-        probes = [booster.next_probes(data) for booster in boosters]
-        leaves = sum(len(tree.leaves()) for booster in boosters for tree in booster.growing)
-        margins_of = _margins([booster.unstored for booster in boosters])
-        histogram_of = _residual_histogram(probes, margins_of, base_margin, data)
-        splits = data.find_splits(histogram_of, leaves, L2, LEAST_CHILD_WEIGHT)
-        for booster in boosters:
-            booster.advance(splits)
-
-    nodes = node_table(data, [booster.finished for booster in boosters])
+    boosters = [_Booster(data.coding, settings, base_margin) for settings in all_settings]
+    nodes = grow_trees(data, boosters, L2, LEAST_CHILD_WEIGHT)
+    own_nodes = (nodes.where(F.col("learner_no") == number).drop("learner_no") for number in range(len(boosters)))
     return [
-        BoostedTrees(nodes.where(F.col("model_no") == number).drop("model_no"), signature, data.scaler, base_margin)
-        for number in range(len(boosters))
+        BoostedTrees(own, signature, data.scaler, base_margin, settings)
+        for own, settings in zip(own_nodes, all_settings)
     ]
 
 
 class _Booster:
-    """One model's trees: ``growing``, ``finished``, and those of the latter that the stored margins lack."""
-
-    def __init__(self, settings: BoostingSettings):
-        self.settings = settings
-        self.growing: deque[GrowingTree] = deque()
-        self.finished: list[GrowingTree] = []
-        self.unstored: list[Tree] = []
-        self._levels_of_oldest = 0
-
-    @property
-    def done(self) -> bool:
-        return len(self.finished) == self.settings.n_trees
-
-    def take_unstored(self) -> list[Tree]:
-        trees, self.unstored = self.unstored, []
-        return trees
-
-    def next_probes(self, data: BinnedRows) -> list[tuple[Tree, np.ndarray]]:
-        """Start another tree if one is due, and describe the leaves that the next pass must examine."""
-        started = len(self.finished) + len(self.growing)
-        if started < self.settings.n_trees and (self.settings.overlap or not self.growing):
-            self.growing.append(GrowingTree(data))
-        return [(tree.as_arrays(), tree.slots(tree.leaves())) for tree in self.growing]
-
-    def advance(self, splits: Iterator[Split | None]) -> None:
-        """Take this model's results from ``splits``, and complete the oldest tree if it is deep enough."""
-        for tree in self.growing:
-            for position in tree.leaves():
-                tree.apply(position, next(splits))
-        self._levels_of_oldest += 1
-        if self.growing and self._levels_of_oldest == self.settings.max_depth:
-            self._finish(self.growing.popleft())
-            self._levels_of_oldest = self._levels_of_oldest - 1 if self.growing else 0
-
-    def _finish(self, tree: GrowingTree) -> None:
-        def score(node: Node) -> float:
-            return node.g**2 / (node.h + L2)
-
-        for node in reversed(tree.nodes):
-            if node.left:
-                left, right = tree.nodes[node.left : node.left + 2]
-                node.g, node.h = left.g + right.g, left.h + right.h
-                node.gain = max(0.0, score(left) + score(right) - score(node))
-            node.value = self.settings.learning_rate * node.g / (node.h + L2)
-        self.finished.append(tree)
-        self.unstored.append(tree.as_arrays())
-
-
-def _margins(unstored: Sequence[Sequence[Tree]]) -> Callable[[Block], np.ndarray]:
-    """Each model's sum over its finished trees: the stored margins plus the trees finished since."""
-
-    def margins_of(block: Block) -> np.ndarray:
-        margins = block.margins.copy() if block.margins.size else np.zeros((len(unstored), len(block.labels)))
-        for margin, trees in zip(margins, unstored):
-            for tree in trees:
-                margin += tree.value[walk(tree, block.codes)]
-        return margins
-
-    return margins_of
-
-
-def _residual_histogram(
-    probes: Sequence[Sequence[tuple[Tree, np.ndarray]]],
-    margins_of: Callable[[Block], np.ndarray],
-    base_margin: float,
-    data: BinnedRows,
-) -> Callable[[Block], Histogram]:
-    width, no_indicator = data.width, data.no_indicator
-
-    def histogram_of(block: Block) -> Histogram:
-        histograms, first_leaf = [], 0
-        for margin, trees in zip(margins_of(block), probes):
-            probability = 1 / (1 + np.exp(-(base_margin + margin)))
-            g = np.rint((block.labels - probability) / _GRADIENT_STEP) * _GRADIENT_STEP
+    """One model's trees, of which the last is growing."""
+
+    def __init__(self, coding: Coding, settings: BoostingSettings, base_margin: float):
+        self._coding, self._settings, self._base_margin = coding, settings, base_margin
+        self.trees = [self._new_tree()]
+
+    def counter(self) -> Counter:
+        coding, base_margin = self._coding, self._base_margin
+
+        def count(block: Block, slots: np.ndarray, margins: np.ndarray) -> Histogram:
+            rows = np.flatnonzero(slots != CLOSED)
+            probability = 1 / (1 + np.exp(-(base_margin + margins[rows])))
+            g = np.rint((block.labels[rows] - probability) / _GRADIENT_STEP) * _GRADIENT_STEP
             h = np.maximum(np.rint(probability * (1 - probability) / _GRADIENT_STEP), 1) * _GRADIENT_STEP
-            g, h = np.tile(g, len(block.codes)), np.tile(h, len(block.codes))
-            for tree, slots in trees:
-                entries = (slots * width)[walk(tree, block.codes)] + block.codes
-                keys, g_sums, h_sums = sum_by_key(entries.ravel(), g, h)
-                testable = keys % width != no_indicator
-                histograms.append((keys[testable] + first_leaf * width, g_sums[testable], h_sums[testable]))
-                first_leaf += slots.max() + 1
-        return concatenate(histograms)
-
-    return histogram_of
+            entries = slots[rows] * coding.width + block.codes.take(rows, axis=1)
+            histogram = sum_by_key(entries.ravel(), np.tile(g, len(entries)), np.tile(h, len(entries)))
+            testable = histogram[0] % coding.width != coding.no_indicator
+            return tuple(part[testable] for part in histogram)
+
+        return count
+
+    def advance(self, splits: Iterator[Split | None]) -> Move:
+        move = self.trees[-1].advance(splits)
+        if self.trees[-1].open or len(self.trees) == self._settings.n_trees:
+            return move
+        self.trees.append(self._new_tree())
+        return move._replace(next_slots=np.zeros_like(move.next_slots))
+
+    def _new_tree(self) -> GrowingTree:
+        def stays_open(leaf: Node, missed: bool) -> bool:
+            return not missed and leaf.depth < self._settings.max_depth and leaf.h >= 2 * LEAST_CHILD_WEIGHT
+
+        return GrowingTree(self._coding, stays_open, lambda node: self._settings.learning_rate * node.g / (node.h + L2))

@@ -33,7 +33,7 @@ class Scaler:
         return cls(dict(zip(columns, map(tuple, train.selectExpr(*moments).collect()[0]))) if columns else {})
 
     def scaled_sql(self, name: str) -> str:
-        """SQL for the standardised column, as text so that a saved MLlib pipeline can hold it too."""
+        """SQL for the standardised column."""
         mean, deviation = self.moments[name]
         return "double(NULL)" if mean is None else f"(double(`{name}`) - {mean!r}D) / {deviation!r}D"
 

@@ -1,4 +1,4 @@
-"""Random forests as a table of nodes: the format of older saved models, and of forests on wide inputs."""
+"""Random forests as a table of nodes."""
 
 from dataclasses import dataclass
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardwarden.models.features import Scaler, feature_name
 from cardwarden.models.signature import Signature
 from cardwarden.models.trees.scoring import with_tree_sums
+from cardwarden.operators.columns import to_long
 from cardwarden.runtime import materialize
 from cardwarden.schema import FOREST_NODE_COLUMNS
 
@@ -25,6 +26,21 @@ class NodeForest:
         summed = with_tree_sums(df, self.nodes.withColumnRenamed("fraud_share", "value"), self.signature, self.scaler)
         return summed.withColumn("probability", F.expr("try_divide(sums[0], trees)")).drop("trees", "sums")
 
+    def explain(self, df: DataFrame) -> DataFrame:
+        """A row per row and input, with the ``contribution`` of that ``source_column`` to the probability.
+
+        Each step from a node to its child credits the change in fraud share to the node's feature. The
+        contributions and ``base_probability``, the mean share of the roots, add up to the probability.
+        """
+        explained, credits = df, materialize(_path_credits(self.nodes, list(self.signature.inputs)))
+        contributions = {name: F.col(f"_credit_{name}") for name in self.signature.inputs}
+        for name in contributions:
+            summed = with_tree_sums(explained, credits.withColumn("value", F.col(name)), self.signature, self.scaler)
+            explained = summed.withColumn(f"_credit_{name}", F.expr("try_divide(sums[0], trees)")).drop("trees", "sums")
+        base = self.nodes.where("node_no = 1").agg(F.avg("fraud_share")).scalar()
+        rows = to_long(explained, contributions, "source_column", "contribution", keep=df.columns)
+        return rows.withColumn("base_probability", base)
+
     def importances(self, spark: SparkSession) -> DataFrame:
         return forest_importances(self.nodes.withColumn("model_run_id", F.lit(""))).drop("model_run_id")
 
@@ -73,3 +89,19 @@ def forest_importances(nodes: DataFrame) -> DataFrame:
         .join(trees.groupBy("model_run_id").count(), "model_run_id")
         .selectExpr("model_run_id", "feature_name", "shares / count AS importance")
     )
+
+
+def _path_credits(nodes: DataFrame, features: list[str]) -> DataFrame:
+    """Add a column per feature, with what it is credited on the way from the root to the node."""
+    node = ["tree_no", "node_no"]
+    parents = nodes.selectExpr("tree_no", "node_no AS parent", "feature AS tested", "fraud_share AS before")
+    steps = nodes.selectExpr("tree_no", "node_no AS step", "shiftright(node_no, 1) AS parent", "fraud_share")
+    credit = F.col("fraud_share") - F.col("before")
+    totals = (
+        nodes.selectExpr(*node, "explode(transform(sequence(0, 62), up -> shiftright(node_no, up))) AS step")
+        .where("step > 1")
+        .join(steps.join(parents, ["tree_no", "parent"]), ["tree_no", "step"])
+        .groupBy(node)
+        .agg(*(F.sum(F.when(F.col("tested") == name, credit)).alias(name) for name in features))
+    )
+    return nodes.join(totals, node, "left").fillna(0.0, features)

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.models.base import FraudModel
 from cardwarden.models.boosting import BoostedTrees
-from cardwarden.models.forest import PipelineForest
 from cardwarden.models.node_forest import NodeForest
 from cardwarden.models.signature import Signature
 from cardwarden.schema import TEXT_FEATURES
 from cardwarden.sources.files import Files
 
-_KINDS = {"pipeline_forest": PipelineForest, "node_forest": NodeForest, "boosted_trees": BoostedTrees}
+_KINDS = {"node_forest": NodeForest, "boosted_trees": BoostedTrees}
 
 
 def new_run_id() -> str:

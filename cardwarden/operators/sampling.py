@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cardwarden.runtime import stored
 from cardwarden.schema import KEY, LABEL
 
 SEED = 42
@@ -26,8 +27,8 @@ _DRAW_DIGITS = 32
 _DIGITS_PER_PASS = 3
 
 
-def random_draw(key: str = KEY, seed: int = SEED) -> Column:
-    """A row's place in the pseudo-random order, as 32 hex digits."""
+def random_draw(key: str = KEY, seed: int | str = SEED) -> Column:
+    """A row's place in the pseudo-random order, as 32 hex digits. Draws from the same rows need different seeds."""
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key)))
 
 
@@ -44,7 +45,7 @@ def preview(
     return df.where(F.col(key).isin(chosen)).select(place.cast("int").alias(number), "*")
 
 
-def sample_rows(df: DataFrame, n: int = 5, seed: int = SEED, key: str = KEY) -> DataFrame:
+def sample_rows(df: DataFrame, n: int = 5, seed: int | str = SEED, key: str = KEY) -> DataFrame:
     """``n`` rows drawn without replacement, numbered in ``example_no``."""
     return preview(df, n, random_draw(key, seed), key, "example_no")
 
@@ -85,7 +86,20 @@ def stratified_folds(
     return df.withColumns({"fold": hand, "class_rows": class_rows})
 
 
-def holdout_quotas(class_rows: Mapping[bool, int], test_size: float) -> dict[bool, int]:
+def stratified_sample(df: DataFrame, max_rows: int, seed: int | str, label: str = LABEL, key: str = KEY) -> DataFrame:
+    """Exactly ``max_rows`` rows with the class shares of ``df``, stored; or ``df`` itself if it has no more."""
+    if (rows := df.count()) <= max_rows:
+        return df
+
+    def sizes(class_rows: Mapping[bool, int]) -> dict[bool, list[int]]:
+        quotas = holdout_quotas(class_rows, Fraction(max_rows, rows))
+        return {value: [quotas[value], count - quotas[value]] for value, count in class_rows.items()}
+
+    hand, _ = _deal(df, sizes, random_draw(key, seed), label)
+    return stored(df.where(hand == 0).hint("rebalance"))
+
+
+def holdout_quotas(class_rows: Mapping[bool, int], test_size: float | Fraction) -> dict[bool, int]:
     """Test rows per class. A place left over goes to the larger remainder, and on a tie to the frauds."""
     n = sum(class_rows.values())
     places = math.ceil(n * Fraction(str(test_size)))

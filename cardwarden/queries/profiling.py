@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.operators import profile
-from cardwarden.plans.research import profile_archives
+from cardwarden.plans import research
 from cardwarden.queries.scratch import empty_warehouse
 from cardwarden.schema import CARD, HISTORY_TABLE, LABEL
 from cardwarden.sources.datasets import read_dataset
@@ -12,7 +12,13 @@ from cardwarden.sources.datasets import read_dataset
 
 def profile_payment_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Missing and distinct values and summary statistics for every column of the history files."""
-    return profile_archives(empty_warehouse(spark), read_dataset(spark, sf_dir, "payment_archives", spread=True))
+    archives = read_dataset(spark, sf_dir, "payment_archives", spread=True)
+    return research.profile_archives(empty_warehouse(spark), archives)
+
+
+def archive_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The correlations among the label and the numeric columns of the history files, the time aside."""
+    return research.archive_correlations(read_dataset(spark, sf_dir, "payment_archives", spread=True))
 
 
 def describe_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.models.base import predict_with_each
+from cardwarden.models.base import predict, predict_with_each
 from cardwarden.operators.joins import join_lookup
-from cardwarden.operators.payments import scoring_frame
+from cardwarden.operators.payments import flagged_payments, scorable_payments, scoring_frame
 from cardwarden.operators.run_log import leaderboard
 from cardwarden.operators.verdicts import card_write_back_damage, distinct_scores, fraud_alert
 from cardwarden.plans.scoring import apply_scores, score_pending
 from cardwarden.queries.scratch import PINNED_RUN_ID, store_with, warehouse_with
+from cardwarden.runtime import stored
 from cardwarden.schema import CARD, HISTORY_TABLE, KEY, SCORING_TABLE, VERDICT
 from cardwarden.sources.datasets import read_dataset
 
@@ -44,6 +45,15 @@ def score_with_best_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run.scores.select(KEY, "model_run_id", "probability", "predict")
 
 
+def explain_flagged_payments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each pending payment that the pinned model flags, how much each input raised or lowered its probability."""
+    model = store_with(spark, sf_dir, PINNED_RUN_ID).load_model(PINNED_RUN_ID)
+    backlog = scorable_payments(read_dataset(spark, sf_dir, SCORING_TABLE)).select(KEY, *model.signature.inputs)
+    return model.explain(stored(flagged_payments(predict(model, backlog)))).select(
+        KEY, "source_column", F.round("contribution", 9).alias("contribution"), "base_probability", "probability"
+    )
+
+
 def write_back_by_transaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scoring table after each payment has taken its latest score, beside its verdict before."""
     warehouse = warehouse_with(spark, sf_dir, SCORING_TABLE)

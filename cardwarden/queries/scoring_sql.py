@@ -2,7 +2,8 @@
 
 from cardwarden.queries.evaluation_sql import RUN_LEADERBOARD
 from cardwarden.queries.scratch import PINNED_RUN_ID
-from cardwarden.queries.shared_sql import SCORES, TEXTS, alert, forest_scores, latest_scores
+from cardwarden.queries.shared_sql import SCORES, TEXTS, alert, forest_scores, forest_visits, latest_scores
+from cardwarden.schema import MODEL_FEATURES
 
 _BACKLOG = "(SELECT * FROM payment_predictions WHERE fraud_predict IS NULL)"
 _BACKLOG_SCORES = forest_scores(_BACKLOG)
@@ -27,6 +28,14 @@ SCORE_PENDING_BY_CARD = f"""
 _BEST_RUN = f"coalesce((SELECT model_run_id FROM ({RUN_LEADERBOARD}) WHERE is_chosen), '{PINNED_RUN_ID}')"
 SCORE_WITH_BEST_MODEL = "SELECT * FROM " + forest_scores(_BACKLOG, f"model_run_id = {_BEST_RUN}")
 
+EXPLAIN_FLAGGED_PAYMENTS = f"""
+    SELECT trans_num, source_column,
+           round(sum(if(tested = source_column, credit, 0)) / count(*) FILTER (node_no = 1), 9) AS contribution,
+           avg(fraud_share) FILTER (node_no = 1) AS base_probability, probability
+    FROM {forest_visits(_BACKLOG)} JOIN {_BACKLOG_SCORES} USING (trans_num),
+         unnest({list(MODEL_FEATURES)}) AS inputs(source_column)
+    WHERE predict GROUP BY ALL"""
+
 WRITE_BACK_BY_TRANSACTION = f"""
     SELECT t.* REPLACE (coalesce(predict, t.fraud_predict) AS fraud_predict), t.fraud_predict AS previous_predict
     FROM payment_predictions t LEFT JOIN {latest_scores("trans_num")} USING (trans_num)"""

@@ -121,21 +121,28 @@ def latest_scores(key: str) -> str:
     return f"(SELECT * FROM {SCORES} QUALIFY score_id = max(score_id) OVER (PARTITION BY {key}))"
 
 
-def forest_scores(payments: str, models: str = f"model_run_id = '{PINNED_RUN_ID}'") -> str:
-    """The probability and verdict of the saved forests for the payments that have an amount."""
+def forest_visits(payments: str, models: str = f"model_run_id = '{PINNED_RUN_ID}'") -> str:
+    """Each node that a payment with an amount passes, with its parent's feature and the change in fraud share."""
     matches = " OR ".join(f"(n.feature = '{name}' AND p.{name} = n.match_value)" for name in TEXT_FEATURES)
     return f"""(
         WITH RECURSIVE inputs AS MATERIALIZED (SELECT * FROM {payments} WHERE amount IS NOT NULL),
         visits AS (
-            SELECT trans_num, n.* FROM inputs, forest_nodes n WHERE node_no = 1 AND {models}
+            SELECT trans_num, n.*, NULL::VARCHAR AS tested, 0::DOUBLE AS credit
+            FROM inputs, forest_nodes n WHERE node_no = 1 AND {models}
             UNION ALL
-            SELECT n.trans_num, child.*
+            SELECT n.trans_num, child.*, n.feature, child.fraud_share - n.fraud_share
             FROM visits n JOIN inputs p USING (trans_num) JOIN forest_nodes child
               ON child.model_run_id = n.model_run_id AND child.tree_no = n.tree_no
              AND child.node_no = 2 * n.node_no
                                  + if((n.feature = 'amount' AND p.amount::DOUBLE > n.threshold) OR {matches}, 1, 0)
-            WHERE n.feature IS NOT NULL),
-        stops AS (
-            SELECT trans_num, model_run_id, tree_no, arg_max(fraud_share, node_no) AS share FROM visits GROUP BY ALL)
+            WHERE n.feature IS NOT NULL)
+        FROM visits)"""
+
+
+def forest_scores(payments: str, models: str = f"model_run_id = '{PINNED_RUN_ID}'") -> str:
+    """The probability and verdict of the saved forests for the payments that have an amount."""
+    return f"""(
         SELECT trans_num, model_run_id, avg(share) AS probability, round(avg(share), 9) > 0.5 AS predict
-        FROM stops GROUP BY ALL)"""
+        FROM (SELECT trans_num, model_run_id, tree_no, arg_max(fraud_share, node_no) AS share
+              FROM {forest_visits(payments, models)} GROUP BY ALL)
+        GROUP BY ALL)"""

@@ -7,16 +7,16 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cardwarden.models.base import feature_importances, predict
 from cardwarden.models.boosting import BoostingSettings, fit_boosted_together, fit_boosted_trees
-from cardwarden.models.forest import ForestSettings, PipelineForest, fit_random_forest
+from cardwarden.models.forest import ForestSettings, fit_random_forest
 from cardwarden.models.gini_tree import grow_gini_tree
-from cardwarden.models.node_forest import NodeForest
 from cardwarden.models.trees.scoring import with_tree_sums
 from cardwarden.models.validation import Grid, grid_search
 from cardwarden.operators.payments import trainable_payments
-from cardwarden.operators.sampling import sample_rows, stratified_folds
+from cardwarden.operators.sampling import sample_rows, stratified_folds, stratified_sample
 from cardwarden.queries.scratch import PINNED_RUN_ID, store_with
 from cardwarden.schema import MODEL_FEATURES, TEXT_FEATURES
 from cardwarden.sources.datasets import read_dataset
@@ -25,8 +25,7 @@ from tests.support import assert_same_rows, frame, keyed, rows_of
 
 SMALL_FOREST = ForestSettings(n_trees=8, max_depth=12)
 FITTERS = {
-    "dense_forest": lambda train: fit_random_forest(train, settings=SMALL_FOREST),
-    "sparse_forest": lambda train: fit_random_forest(train, settings=SMALL_FOREST, max_dense_features=0),
+    "forest": lambda train: fit_random_forest(train, settings=SMALL_FOREST),
     "boosted": lambda train: fit_boosted_trees(train, settings=BoostingSettings(12, 3, 0.3)),
 }
 each_learner = pytest.mark.parametrize("fit", FITTERS.values(), ids=FITTERS)
@@ -85,15 +84,28 @@ def test_rows_without_frauds_or_text_give_a_model_that_flags_nothing(spark, fit,
     assert [row.predict for row in scored.collect()] == [False] * 5
 
 
-def test_wide_inputs_go_to_the_sparse_grower(spark):
-    train, stump = frame(spark, "payments", payments(1_200)), ForestSettings(n_trees=1, max_depth=1)
-    assert isinstance(fit_random_forest(train, settings=stump), PipelineForest)
-    assert isinstance(fit_random_forest(train.withColumn("job", train.trans_num), settings=stump), NodeForest)
+def test_a_forest_is_the_same_with_one_task_and_with_eight(spark):
+    train, settings = frame(spark, "payments", payments(1_200, noise=0.1)), ForestSettings(n_trees=3, max_depth=9)
+    train = train.withColumn("amount", train.amount + F.hash("trans_num") / 2**32)
+    one, eight = (fit_random_forest(train.repartition(n), MODEL_FEATURES, settings, 1_200 // n) for n in (1, 8))
+    assert_same_rows(one.nodes, eight.nodes)
+    assert probabilities(one, train) == probabilities(eight, train)
 
 
-def test_sparse_forest_nodes_add_up_across_tasks(spark):
+def test_a_forest_fits_on_at_most_max_rows_down_to_single_rows_and_scores_all(spark):
+    train = frame(spark, "payments", payments(3_000, noise=0.2))
+    sample = stratified_sample(train, 300, "fit 42")
+    assert sample.count() == 300 and abs(sample.where("is_fraud").count() - train.where("is_fraud").count() / 10) < 1
+
+    bounded = fit_random_forest(train, settings=ForestSettings(n_trees=2, max_rows=300))
+    assert_same_rows(bounded.nodes, fit_random_forest(sample, settings=ForestSettings(n_trees=2)).nodes)
+    assert min(node["n_rows"] for node in rows_of(bounded.nodes)) == 1
+    assert predict(bounded, train).where("probability IS NOT NULL").count() == 3_000
+
+
+def test_forest_nodes_add_up(spark):
     rows = 40_000
-    forest = FITTERS["sparse_forest"](frame(spark, "payments", payments(rows, noise=0.1)))
+    forest = FITTERS["forest"](frame(spark, "payments", payments(rows, noise=0.1)))
     nodes = {(node["tree_no"], node["node_no"]): node for node in rows_of(forest.nodes)}
     assert len(nodes) > 256 * SMALL_FOREST.n_trees
     for (tree, number), node in nodes.items():
@@ -106,8 +118,8 @@ def test_sparse_forest_nodes_add_up_across_tasks(spark):
 
 
 class TestBoosting:
-    def test_one_tree_at_a_time_equals_exhaustive_newton_boosting(self, spark):
-        rows, settings = payments(200, noise=0.15), BoostingSettings(7, 3, 0.3, overlap=False)
+    def test_it_equals_exhaustive_newton_boosting(self, spark):
+        rows, settings = payments(200, noise=0.15), BoostingSettings(7, 3, 0.3)
         labels, tests = np.array([row["is_fraud"] for row in rows]), [passes for _, passes in candidate_tests(rows)]
         margins = np.full(len(rows), math.log((labels.sum() + 0.5) / ((~labels).sum() + 0.5)))
 
@@ -132,17 +144,8 @@ class TestBoosting:
         expected = {row["trans_num"]: 1 / (1 + math.exp(-margin)) for row, margin in zip(rows, margins)}
         assert probabilities(fit_boosted_trees(train, settings=settings), train) == pytest.approx(expected, abs=1e-5)
 
-    def test_overlapping_trees_predict_as_well(self, spark):
-        unseen = payments(2_000, seed=1, noise=0.05)
-        both = [BoostingSettings(30, 3, 0.2, overlap) for overlap in (True, False)]
-        losses = []
-        for model in fit_boosted_together(frame(spark, "payments", payments(4_000, noise=0.05)), MODEL_FEATURES, both):
-            p = probabilities(model, frame(spark, "payments", unseen))
-            losses.append(-np.mean([math.log(abs(p[row["trans_num"]] - (not row["is_fraud"]))) for row in unseen]))
-        assert losses[0] == pytest.approx(losses[1], rel=0.02)
-
     def test_the_model_does_not_depend_on_the_tasks_or_on_its_company(self, spark):
-        train, settings = frame(spark, "payments", payments(900, noise=0.1)), BoostingSettings(18, 3, 0.3)
+        train, settings = frame(spark, "payments", payments(900, noise=0.1)), BoostingSettings(7, 3, 0.3)
         spread = fit_boosted_together(train, MODEL_FEATURES, [BoostingSettings(3, 5), settings], rows_per_task=100)[1]
         assert_same_rows(spread.nodes, fit_boosted_trees(train, settings=settings).nodes)
 

@@ -1,11 +1,14 @@
 """The training jobs at full settings on the datasets, judged on held-out rows."""
 
+import hashlib
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from cardwarden.models.base import predict
+from cardwarden.models.boosting import BoostingSettings
 from cardwarden.plans import research
 from cardwarden.plans import training as jobs
 from cardwarden.queries import features, features_sql, training
@@ -27,6 +30,33 @@ def log_loss(rows):
     return -np.log(np.where(rows.is_fraud, rows.probability, 1 - rows.probability).clip(1e-15)).mean()
 
 
+def class_scores(rows, label):
+    """Precision, recall and F1 of one class."""
+    actual, predicted = rows.is_fraud == label, rows.predict == label
+    hits = (actual & predicted).sum()
+    return np.array([hits / max(predicted.sum(), 1), hits / actual.sum(), 2 * hits / (actual.sum() + predicted.sum())])
+
+
+def weighted_scores(rows):
+    return sum((rows.is_fraud == label).mean() * class_scores(rows, label) for label in (True, False))
+
+
+def log_entries(train, test):
+    cells = {"tp": (True, True), "fp": (False, True), "fn": (True, False), "tn": (False, False)}
+    metrics = {
+        prefix + name: ((rows.is_fraud == fraud) & (rows.predict == flagged)).sum()
+        for prefix, rows in (("", test), ("training_", train))
+        for name, (fraud, flagged) in cells.items()
+    }
+    metrics |= dict(zip((f"training_{name}_score" for name in ("precision", "recall", "f1")), weighted_scores(train)))
+    metrics |= dict(accuracy=(test.predict == test.is_fraud).mean(), f1_score=f1(test), training_roc_auc=auc(train))
+    metrics |= dict(training_accuracy_score=(train.predict == train.is_fraud).mean(), training_log_loss=log_loss(train))
+    params = {"model": "forest", "n_estimators": "20", "random_state": "42"}
+    entries = [(name, "param", value, None) for name, value in params.items()]
+    entries += [(name, "metric", None, float(value)) for name, value in metrics.items()]
+    return [dict(zip(("entry_name", "entry_kind", "param_value", "metric_value"), entry)) for entry in entries]
+
+
 def train_and_test(predictions, data_dir):
     """Check the rows and their split, and return the two sets."""
     columns = ["trans_num", "is_fraud", "split"]
@@ -49,12 +79,16 @@ def test_the_production_run_is_good_logged_and_saved(spark, data_dir, warehouse,
         "f1_score": f1(test),
         "training_roc_auc": auc(train),
         "training_log_loss": log_loss(train),
-        "training_weighted_recall": (train.predict == train.is_fraud).mean(),
+        "training_recall_score": (train.predict == train.is_fraud).mean(),
         "training_fn": (train.is_fraud & ~train.predict).sum(),
     }
     logged = keyed(log, "entry_name", "metric_value")
     assert {name: logged[name] for name in expected} == pytest.approx(expected)
-    assert keyed(log, "entry_name", "param_value")["n_trees"] == "20"
+    assert keyed(log, "entry_name", "param_value").items() >= {"n_estimators": "20", "max_rows": "2000000"}.items()
+    curve = warehouse.read(jobs.RUN_CURVES).where(f"model_run_id = '{run.run_id}'")
+    caught = {threshold: train.is_fraud[train.probability >= threshold].sum() for threshold in set(train.probability)}
+    assert keyed(curve, "threshold", "tp") == caught
+    assert_same_rows(training.training_run_log(spark, data_dir), log_entries(train, test))
 
     trainable = history.join(run.predictions.select("trans_num", "split"), "trans_num")
     reloaded = predict(store.load_model(run.run_id), trainable)
@@ -62,6 +96,19 @@ def test_the_production_run_is_good_logged_and_saved(spark, data_dir, warehouse,
     assert store.load_example(run.run_id).toPandas().shape == (5, len(MODEL_FEATURES))
 
 
+def test_the_input_example_is_independent_of_the_split(spark, data_dir):
+    _, train = jobs.split_for_training(read_dataset(spark, data_dir, HISTORY_TABLE))
+    in_split_order = sorted(train.toPandas().trans_num, key=lambda key: hashlib.md5(f"42:{key}".encode()).digest())
+    places = [in_split_order.index(row.trans_num) / len(in_split_order) for row in jobs.input_example(train).collect()]
+    assert len(places) == 5 and max(places) - min(places) > 0.2
+
+
+def test_without_train_rows_nothing_is_logged_or_found(spark, tmp_path):
+    land(tmp_path, "payments", [])
+    assert training.training_run_log(spark, str(tmp_path)).collect() == []
+    assert training.research_study_findings(spark, str(tmp_path)).collect() == []
+
+
 def test_a_later_week_loads_nothing_and_saves_another_model(spark, warehouse, store):
     text = "trans_num,amt,is_fraud\n" + "".join(f"t{number},{number},{int(number > 30)}\n" for number in range(40))
     delivered = frame(spark, "payment_archives", archives(zipped(text)))
@@ -89,14 +136,33 @@ def test_a_retrained_model_scores_the_backlog(spark, data_dir):
     assert (rows.fraud_predict == (rows.probability > 0.5)).all() and auc(rows) >= 0.8
 
 
-def test_the_study_of_all_columns(spark, data_dir, warehouse):
-    predictions = research.study_all_columns(warehouse, read_dataset(spark, data_dir, HISTORY_TABLE))
-    _, test = train_and_test(predictions, data_dir)
+@pytest.fixture(scope="module")
+def findings(spark, data_dir):
+    return training.research_study_findings(spark, data_dir).toPandas().set_index(["model_kind", "finding"])
+
+
+def assert_findings(found, test, importances):
+    scores = {"fraud": class_scores(test, True), "legitimate": class_scores(test, False)}
+    scores |= {"macro avg": sum(scores.values()) / 2, "weighted avg": weighted_scores(test)}
+    np.testing.assert_allclose(found.loc[list(scores), "precision_score":"f1_score"], list(scores.values()))
+    assert found.f1_score["accuracy"] == pytest.approx((test.predict == test.is_fraud).mean())
+    assert found.support[["fraud", "accuracy"]].tolist() == [test.is_fraud.sum(), len(test)]
+    leaders = found.loc[[f"feature {rank}" for rank in range(1, 11)]]
+    expected = sorted(importances.collect(), key=lambda row: (-row.importance, row.feature_name))[:10]
+    assert leaders.feature_name.tolist() == [name for name, _ in expected] and "amount" in dict(expected)
+    assert leaders.importance.tolist() == pytest.approx([share for _, share in expected]) and len(found) == 15
+
+
+def test_the_study_of_all_columns(spark, data_dir, warehouse, findings):
+    study = research.study_all_columns(warehouse, read_dataset(spark, data_dir, HISTORY_TABLE))
+    _, test = train_and_test(study.result, data_dir)
     report = keyed(warehouse.read(research.REPORTS), "report_row", "f1_score")
     assert auc(test) >= 0.7
     assert (report["fraud"], report["accuracy"]) == pytest.approx((f1(test), (test.predict == test.is_fraud).mean()))
     leaders = keyed(warehouse.read(research.TOP_FEATURES), "feature_rank", "feature_name")
     assert len(leaders) == 10 and leaders[1] == "amount"
+    importances = warehouse.read(research.IMPORTANCES).select("feature_name", "importance")
+    assert_findings(findings.loc["forest"], test, importances)
 
 
 def test_boosted_trees_and_their_loss_curve(spark, data_dir):
@@ -110,8 +176,10 @@ def test_boosted_trees_and_their_loss_curve(spark, data_dir):
     assert curve.test_log_loss.min() < log_loss(test.assign(probability=train.is_fraud.mean()))
 
 
-def test_the_full_grid(spark, data_dir, warehouse):
-    ranking = research.tune_boosted_trees(warehouse, read_dataset(spark, data_dir, HISTORY_TABLE)).toPandas()
+def test_the_full_grid_and_its_saved_winner(spark, data_dir, warehouse, store, findings):
+    history = read_dataset(spark, data_dir, HISTORY_TABLE)
+    study = research.tune_boosted_trees(warehouse, store, history)
+    ranking = study.result.toPandas()
     order = ["mean_accuracy", "n_trees", "max_depth", "learning_rate"]
     ranking = ranking.sort_values(order, ascending=[False, True, True, True])
     assert ranking.setting_rank.tolist() == list(range(1, 28))
@@ -119,6 +187,11 @@ def test_the_full_grid(spark, data_dir, warehouse):
     assert keyed(warehouse.read(research.REPORTS), "report_row", "f1_score")["fraud"] == ranking.test_f1.iloc[0]
     assert warehouse.read(research.TOP_FEATURES).count() == 10
 
+    winner, best = store.load_model(study.study_id), ranking.iloc[0]
+    assert winner.settings == BoostingSettings(best.n_trees, best.max_depth, float(best.learning_rate))
+    _, test = train_and_test(predict(winner, jobs.split_for_training(history)[0]), data_dir)
+    assert_findings(findings.loc["boosted"], test, winner.importances(spark))
+
 
 def test_both_models_rank_every_feature(spark, data_dir):
     names = sorted(run_sql(features_sql.FEATURE_NAMES, data_dir)["feature_name"].to_pylist())
@@ -152,6 +225,11 @@ def test_the_backtest_trains_only_on_the_past(spark, data_dir):
     assert np.average(weeks.roc_auc, weights=weeks.test_frauds) >= 0.8
 
 
+def test_every_week_of_the_larger_backtest_ranks_frauds_well(spark, data_dir):
+    weeks = training.weekly_retrain_backtest(spark, str(Path(data_dir).with_name("sf0.1"))).collect()
+    assert [week.test_frauds >= 30 and week.roc_auc >= 0.8 for week in weeks] == [True] * 3
+
+
 def test_tables_are_checked_against_the_signature(spark, data_dir):
     checks = features.check_model_signature(spark, data_dir).toPandas().set_index(["table_name", "input_name"])
     assert len(checks) == 21
