@@ -9,11 +9,12 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-_STRING = r'"(?>[^"\\]*)(?:\\.[^"\\]*)*+"'
-_FILLER = r'(?>[^"0-9-]*)'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-# \G continues where the last match ended, so digits inside strings are always stepped over.
-_NEXT_NUMBER = rf'\G({_FILLER}(?:{_STRING}{_FILLER})*+)({_NUMBER})(?=\s*+[,\]}}])'
+MARK = ":"
+
+_STRING = r'"((?>[^"\\]*)(?:\\.[^"\\]*)*+)"'
+_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+(?:[,\]}]|\z))"
+# \G continues where the last match ended, so nothing after a malformed token is touched.
+_NEXT_TOKEN = rf'\G([^"0-9-]*+)(?:{_STRING}|{_NUMBER})'
 
 
 def parse_document(text: Column, data_type: str) -> Column:
@@ -36,9 +37,24 @@ def opens_with(text: Column, character: str) -> Column:
     return F.btrim(text, F.lit(" \t\r\n")).startswith(character)
 
 
-def quote_numbers(text: Column) -> Column:
-    """Turn the numbers inside a JSON object or array into strings, which keep their exact spelling.
+def mark_tokens(text: Column) -> Column:
+    """Start every string of a JSON text with ``MARK``, and turn every number into a string that ends with it.
 
-    Valid JSON stays valid and invalid JSON stays invalid.
+    Any value can then be read as text without doubt about its kind, and numbers of any length keep their
+    spelling. Valid JSON stays valid and invalid JSON stays invalid.
     """
-    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    return F.regexp_replace(text, _NEXT_TOKEN, f'$1"$3{MARK}$2"')
+
+
+def list_items(marked: Column) -> Column:
+    """The items of a marked value as text, or null if it is no list."""
+    return F.when(marked.startswith("["), F.from_json(marked, "array<string>"))
+
+
+def unmarked(marked: Column, nested: Column) -> Column:
+    """A marked string, number or boolean as plain text; for a list or an object, ``nested``."""
+    return (
+        F.when(marked.startswith(MARK), F.substr(marked, F.lit(2)))
+        .when(marked.startswith("[") | marked.startswith("{"), nested)
+        .otherwise(F.rtrim(marked, F.lit(MARK)))
+    )

@@ -10,15 +10,24 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.functions.strict_json import is_complete, opens_with, parse_document, quote_numbers
+from cardwarden.functions.strict_json import (
+    MARK,
+    is_complete,
+    list_items,
+    mark_tokens,
+    opens_with,
+    parse_document,
+    unmarked,
+)
 from cardwarden.operators.columns import compute_once, fill_defaults
 from cardwarden.operators.conform import conform_payments
 from cardwarden.schema import DEFAULT_TEXT_LIMIT, LABEL, MESSAGE_FIELDS
 
 OK = "ok"
 
-_ANY_ENVELOPE = "struct<columns: variant, data: variant>"
-_PLAIN_ENVELOPE = "struct<columns: array<string>, data: array<array<string>>>"
+_NAMES, _RECORDS = f"{MARK}columns", f"{MARK}data"
+_USUAL_ENVELOPE = f"struct<`{_NAMES}`: array<string>, `{_RECORDS}`: array<array<string>>>"
+_ANY_ENVELOPE = f"struct<`{_NAMES}`: string, `{_RECORDS}`: string>"
 _LINE_BREAKS_ALLOWED_IN_JSON = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
 
 
@@ -34,17 +43,43 @@ def encode_payment() -> Column:
 
 
 def open_envelopes(messages: DataFrame) -> DataFrame:
-    """Parse each ``payload``, adding ``status``, ``layers`` and the arrays ``names``, ``records`` and ``values``.
+    """Parse each ``payload``, adding ``status``, ``layers``, ``n_records`` and the arrays ``names`` and ``values``.
 
     ``status`` is ``undecodable`` (not UTF-8 JSON), ``not_object``, ``no_record`` (no names or no first
-    record) or ``ok``. The arrays hold variants, and ``values`` is the first of the records.
+    record) or ``ok``; every job takes it from here. The arrays hold text as ``mark_tokens`` leaves it, and
+    ``values`` is the first record.
     """
-    return _parse_any_shape(_unwrap(messages))
+    document, usual = F.col("document"), F.col("_usual")
+    df = compute_once(_unwrap(messages), {"document": mark_tokens(document)})
+    df = compute_once(df, {"_usual": parse_document(document, _USUAL_ENVELOPE)})
+    # Nearly every envelope reads straight into arrays. The others are taken apart a level at a time.
+    is_usual = is_complete(usual, document) & opens_with(document, "{")
+    df = compute_once(df, {"_any": F.when(~is_usual, parse_document(document, "string")), "_is_usual": is_usual})
+    is_usual, content = F.col("_is_usual"), F.col("_any.value")
+    members = F.when(content.startswith("{"), F.from_json(content, _ANY_ENVELOPE))
+    usual_records, records = usual["value"][_RECORDS], list_items(members[_RECORDS])
+    df = compute_once(df, {
+        "names": F.when(is_usual, usual["value"][_NAMES]).otherwise(list_items(members[_NAMES])),
+        "values": F.when(is_usual, F.get(usual_records, 0)).otherwise(list_items(F.get(records, 0))),
+        "n_records": F.when(is_usual, F.array_size(usual_records)).otherwise(F.array_size(records)),
+    })
+    status = (
+        F.when(~is_usual & ~is_complete(F.col("_any"), document), "undecodable")
+        .when(~opens_with(document, "{"), "not_object")
+        .when((F.array_size("names") > 0) & (F.array_size("values") > 0), OK)
+        .otherwise("no_record")
+    )
+    return compute_once(df, {"status": status}).drop("document", "_usual", "_any", "_is_usual")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Replace each ``payload`` by its ``status`` and, for usable envelopes, their dimensions."""
-    sizes = {"layers": F.col("layers"), **{f"n_{name}": F.array_size(name) for name in ("names", "records", "values")}}
+    sizes = {
+        "layers": F.col("layers"),
+        "n_names": F.array_size("names"),
+        "n_records": F.col("n_records"),
+        "n_values": F.array_size("values"),
+    }
     return open_envelopes(messages).select(
         *(name for name in messages.columns if name != "payload"),
         "status",
@@ -57,11 +92,13 @@ def envelope_fields(messages: DataFrame) -> DataFrame:
 
     Names pair with values by position up to the shorter list, and the last pair of a name wins.
     """
-    fields = f"array({', '.join(map(repr, MESSAGE_FIELDS.values()))})"
-    place_from_end = "int(array_position(reverse(slice(names, 1, array_size(texts))), field))"
-    in_order = f"""if(names = {fields}, texts, transform({fields},
-        field -> try_element_at(slice(texts, 1, array_size(names)), -nullif({place_from_end}, 0))))"""
-    return compute_once(_names_and_texts(messages), {"texts": F.expr(in_order)}).selectExpr(
+    fields = f"array({', '.join(repr(MARK + field) for field in MESSAGE_FIELDS.values())})"
+    place_from_end = "int(array_position(reverse(slice(names, 1, array_size(`values`))), field))"
+    in_order = F.expr(f"""if(names = {fields}, `values`, transform({fields},
+        field -> try_element_at(slice(`values`, 1, array_size(names)), -nullif({place_from_end}, 0))))""")
+    # A nested value is replaced by text that is too long for any column and is no number, date or flag.
+    texts = F.transform(in_order, lambda value: unmarked(value, nested=F.lit("#" * (DEFAULT_TEXT_LIMIT + 1))))
+    return compute_once(open_envelopes(messages), {"texts": texts}).selectExpr(
         *messages.columns, "status", *(f"get(texts, {place}) AS `{name}`" for place, name in enumerate(MESSAGE_FIELDS))
     )
 
@@ -94,53 +131,3 @@ def _unwrap(messages: DataFrame) -> DataFrame:
         F.when(outer.isNull(), 1).otherwise(2).alias("layers"),
         F.when(outer.isNull(), text).when(is_complete(outer, text), outer["value"]).alias("document"),
     )
-
-
-def _parse_any_shape(documents: DataFrame) -> DataFrame:
-    """Replace ``document`` by ``status``, ``names``, ``records`` and ``values``."""
-    document = F.col("document")
-    is_object = opens_with(document, "{")
-    parsed = compute_once(documents, {
-        "_object": F.when(is_object, parse_document(document, _ANY_ENVELOPE)),
-        "_other": F.when(~is_object, parse_document(document, "string")),
-    })
-    lists = compute_once(parsed, {
-        "names": F.try_variant_get("_object.value.columns", "$", "array<variant>"),
-        "records": F.try_variant_get("_object.value.data", "$", "array<variant>"),
-        "values": F.try_variant_get("_object.value.data", "$[0]", "array<variant>"),
-    })
-    status = (
-        F.when(is_complete(F.col("_other"), document), "not_object")
-        .when(~is_complete(F.col("_object"), document), "undecodable")
-        .when(_both_filled("names", "`values`"), OK)
-        .otherwise("no_record")
-    )
-    return lists.withColumn("status", status).drop("document", "_object", "_other")
-
-
-def _names_and_texts(messages: DataFrame) -> DataFrame:
-    """Add ``status``, and ``names`` and the first record's ``texts`` as strings, with numbers spelled as sent.
-
-    Nearly every envelope reads straight into arrays of strings. That fails on other shapes, and can't tell
-    a nested value from text that looks like one; only such envelopes take the slower way through variants.
-    """
-    document, names, texts = F.col("document"), "_plain.value.columns", "get(_plain.value.data, 0)"
-    df = compute_once(_unwrap(messages), {"document": quote_numbers(document)})
-    df = compute_once(df, {"_plain": parse_document(document, _PLAIN_ENVELOPE)})
-    may_be_nested = F.expr(f"exists({texts}, text -> ascii(text) IN ({ord('[')}, {ord('{')})) IS TRUE")
-    is_plain = is_complete(F.col("_plain"), document) & _both_filled(names, texts) & ~may_be_nested
-    df = compute_once(df, {"_is_plain": is_plain}).withColumn("document", F.expr("if(_is_plain, NULL, document)"))
-
-    # A nested value is replaced by text that is too long for any column and is no number, date or flag.
-    careful_texts = f"""transform(`values`, value ->
-        CASE WHEN schema_of_variant(value) RLIKE '^(ARRAY|OBJECT)' THEN repeat('#', {DEFAULT_TEXT_LIMIT + 1})
-             ELSE try_cast(value AS string) END)"""
-    return compute_once(_parse_any_shape(df), {
-        "status": F.expr(f"if(_is_plain, '{OK}', status)"),
-        "names": F.expr(f"if(_is_plain, {names}, try_cast(names AS array<string>))"),
-        "texts": F.expr(f"if(_is_plain, {texts}, {careful_texts})"),
-    })
-
-
-def _both_filled(names: str, values: str) -> Column:
-    return F.expr(f"array_size({names}) > 0 AND array_size({values}) > 0")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import total
+from cardwarden.functions.strict_json import MARK
 from cardwarden.operators.keys import first_per_key
 from cardwarden.operators.messages import OK, open_envelopes, valid_payments
 from cardwarden.schema import DELIVERED_COLUMNS, KEY, MESSAGE_FIELDS
@@ -17,16 +18,13 @@ def field_census(messages: DataFrame) -> DataFrame:
     layouts = (
         open_envelopes(messages)
         .where(F.col("status") == OK)
-        .groupBy(
-            F.to_json("names").alias("names"),
-            F.expr("transform(`values`, value -> NOT is_variant_null(value))").alias("filled"),
-        )
+        .groupBy("names", F.expr("transform(`values`, value -> value IS NOT NULL)").alias("filled"))
         .agg(F.count("*").alias("messages"), F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
     )
     listings = (
-        layouts.selectExpr("*", "posexplode(CAST(parse_json(names) AS array<variant>)) AS (place, name)")
-        .where("schema_of_variant(name) = 'STRING'")
-        .groupBy(*layouts.columns, F.col("name").cast("string").alias("field_name"))
+        layouts.selectExpr("*", "posexplode(names) AS (place, name)")
+        .where(F.col("name").startswith(MARK))
+        .groupBy(*layouts.columns, F.substr("name", F.lit(2)).alias("field_name"))
         .agg(
             (F.count("*") > 1).alias("repeated"),
             F.expr("get(filled, max(place) FILTER (WHERE place < array_size(filled)))").alias("has_value"),
