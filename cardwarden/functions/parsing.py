@@ -6,11 +6,24 @@ Spark's own casts are too lenient for a table's constraints (they accept ``NaN``
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DateType, DecimalType, IntegralType, StringType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegralType,
+    NumericType,
+    StringType,
+    TimestampType,
+)
 
 MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 EXPONENT = r"[eE][+-]?[0-9]++"
 
+# A double gives back any number of this many significant digits.
+_DOUBLE_DIGITS = 15
+
 
 def quoted(name: str) -> str:
     """A column name that is safe in SQL and in ``col``, whatever characters it holds."""
@@ -40,6 +53,13 @@ def parse_date(column: str) -> Column:
     return F.expr(f"CASE WHEN {text} RLIKE r'{shape}' THEN try_cast({text} AS date) END")
 
 
+def parse_timestamp(column: str) -> Column:
+    """An ISO instant that states its offset from UTC, to the microsecond at most."""
+    text = f"trim({quoted(column)})"
+    shape = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{shape}' THEN try_cast({text} AS timestamp) END")
+
+
 def to_fraud_flag(column: str, missing: bool | None = None) -> Column:
     """``true`` or ``false`` in any case, or a number (non-zero is true). Anything else gives ``missing``."""
     text = f"trim(CAST({quoted(column)} AS string))"
@@ -63,4 +83,32 @@ def parse_as(column: str, data_type: DataType) -> Column:
         return to_fraud_flag(column)
     if isinstance(data_type, DateType):
         return parse_date(column)
+    if isinstance(data_type, TimestampType):
+        return parse_timestamp(column)
     return parse_number(column, data_type)
+
+
+def parse_exactly(column: str, data_type: DataType) -> Column:
+    """Like ``parse_as``, but a number that would be rounded or lose leading zeros is null as well."""
+    value, text = parse_as(column, data_type), F.trim(quoted(column))
+    if not isinstance(data_type, NumericType):
+        return value
+    intact = fits_double(column) if isinstance(data_type, DoubleType) else _digits(text) == _digits(value)
+    return F.when(~text.rlike("^0[0-9]") & intact, value)
+
+
+def fits_double(column: str) -> Column:
+    """Whether a double keeps every digit of the number in a text column. None as long as a card number counts."""
+    text = F.trim(quoted(column))
+    value, digits = text.try_cast("double"), _digits(text)
+    return (
+        F.when((F.length(text) <= _DOUBLE_DIGITS) & ~text.rlike("[eE]"), True)
+        .when(text.rlike(f"^[+-]?[0-9]{{{_DOUBLE_DIGITS + 1}}}"), False)
+        .when((F.length(digits) <= _DOUBLE_DIGITS) & F.abs(value).between(1e-300, 1e300), True)
+        .otherwise(digits == _digits(value))
+    )
+
+
+def _digits(number: Column) -> Column:
+    """The significant digits."""
+    return F.btrim(F.regexp_replace(number.cast("string"), r"[eE].*|[+.-]", ""), F.lit("0"))

@@ -54,6 +54,8 @@ def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projection's expressions into it, once for
     each mention. It leaves the output of a generator alone, so the columns come from a one-row generator.
     """
+    if not columns:
+        return df
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
     return df.select(*(quoted(name) for name in df.columns if name not in columns), F.inline(F.array(row)))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardwarden.functions.measures import money_total
 from cardwarden.operators.conform import conform_payments, from_history_file
 from cardwarden.operators.keys import INSERTED, INVALID, REPEATED, classify_arrivals
-from cardwarden.runtime import materialize
+from cardwarden.runtime import stored
 from cardwarden.schema import KEY
 from cardwarden.sources.archives import scan_archives
 
@@ -23,7 +23,7 @@ def classify_archived(payments: DataFrame) -> DataFrame:
 
     The row of an unreadable archive has its fault as outcome, and that of an empty archive has none.
     """
-    classified = classify_arrivals(materialize(payments), F.struct("archive_id", "record_no"))
+    classified = classify_arrivals(stored(payments), F.struct("archive_id", "record_no"))
     outcome = F.when(F.isnull("record_no"), F.col("fault")).when(F.col("surplus"), SURPLUS)
     return classified.withColumn("outcome", outcome.otherwise(F.col("outcome")))
 

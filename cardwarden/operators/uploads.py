@@ -1,23 +1,21 @@
 """Uploaded CSV files: their lineage, their records as payments, and the types of their columns.
 
-An upload is a row of ``upload_id``, ``object_key``, ``csv_text`` and the run that loads it.
+An upload is a row of ``upload_id``, ``object_key``, ``csv_text`` and the run that loads it. In place of
+``csv_text`` it may come as rows of blocks, as files on disk do.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import money_total
-from cardwarden.functions.parsing import EXPONENT, MANTISSA
 from cardwarden.functions.times import format_run_time
 from cardwarden.operators.conform import conform_payments
 from cardwarden.schema import PAYMENT_COLUMNS
-from cardwarden.sources.csv_blocks import cut_into_blocks, records_by_name, split_records
+from cardwarden.sources.csv_blocks import cut_into_blocks, records_by_name
+from cardwarden.sources.csv_types import column_types
 
 LINEAGE_COLUMNS = ("execution_date", "dag_id", "task_id")
 
-# A value's mask has a bit for each type that it fits; a column takes the first type left in all its masks.
-_TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
-
 
 def add_lineage(df: DataFrame, execution_date: Column, dag_id: Column | str, task_id: Column | str) -> DataFrame:
     """Stamp rows with the time, workflow and task of a run, replacing columns of the same names."""
@@ -28,7 +26,8 @@ def add_lineage(df: DataFrame, execution_date: Column, dag_id: Column | str, tas
 
 def upload_blocks(uploads: DataFrame) -> DataFrame:
     """The CSV blocks of every upload, stamped with its run."""
-    return cut_into_blocks(add_lineage(uploads, *map(F.col, LINEAGE_COLUMNS)))
+    stamped = add_lineage(uploads, *map(F.col, LINEAGE_COLUMNS))
+    return cut_into_blocks(stamped) if "csv_text" in uploads.columns else stamped
 
 
 def uploaded_payments(uploads: DataFrame) -> DataFrame:
@@ -56,43 +55,4 @@ def upload_ledger(records: DataFrame) -> DataFrame:
 
 def infer_column_types(uploads: DataFrame) -> DataFrame:
     """Per upload and header field, the narrowest type that fits all its values, and how many there are."""
-    return (
-        _cells(cut_into_blocks(uploads.select("upload_id", "csv_text")))
-        .groupBy("upload_id", "column_no", "column_name")
-        .agg(
-            _narrowest_type().alias("inferred_type"),
-            F.count("mask").alias("n_values"),
-            (F.count_if(~F.col("surplus")) - F.count("mask")).alias("n_missing"),
-        )
-    )
-
-
-def infer_common_layout(blocks: DataFrame) -> DataFrame:
-    """Per header name, its least position and the narrowest type that fits its values in all files."""
-    cells = _cells(blocks).groupBy("column_name")
-    return cells.agg(F.min("column_no").alias("column_no"), _narrowest_type().alias("inferred_type"))
-
-
-def _cells(blocks: DataFrame) -> DataFrame:
-    """One row per record and header field. Leading zeros mark a code, such as a zip, and not a number."""
-    records = split_records(blocks).withColumn("fields", F.expr("if(NOT surplus, fields, array())"))
-    cells = records.select("upload_id", "surplus", F.posexplode(F.arrays_zip("header", "fields")))
-    value = "trim(col.fields)"
-    return cells.selectExpr(
-        "upload_id",
-        "surplus",
-        "pos + 1 AS column_no",
-        "col.header AS column_name",
-        rf"""CASE WHEN nullif(col.fields, '') IS NULL THEN NULL
-                  WHEN {value} RLIKE r'^(?!0[0-9]){MANTISSA}(?:{EXPONENT})?\z'
-                  THEN {_TYPE_BITS["double"]} + if(
-                      {value} RLIKE r'^[+-]?[0-9]++\z' AND try_cast({value} AS bigint) IS NOT NULL,
-                      {_TYPE_BITS["bigint"]}, 0)
-                  WHEN {value} RLIKE r'^(?i:true|false)\z' THEN {_TYPE_BITS["boolean"]}
-                  ELSE 0 END AS mask""",
-    )
-
-
-def _narrowest_type() -> Column:
-    choices = " ".join(f"WHEN bit_and(mask) & {bit} != 0 THEN '{name}'" for name, bit in _TYPE_BITS.items())
-    return F.expr(f"CASE WHEN count(mask) = 0 THEN 'empty' {choices} ELSE 'string' END")
+    return column_types(cut_into_blocks(uploads.select("upload_id", "csv_text")), "upload_id")

@@ -10,11 +10,13 @@ from cardwarden.operators.history_files import archived_payments, classify_archi
 from cardwarden.operators.joins import broadcast_if_small
 from cardwarden.operators.keys import INSERTED, classify_arrivals, with_keys_of
 from cardwarden.operators.payments import labelled_payments
-from cardwarden.runtime import materialize
+from cardwarden.runtime import materialize, stored
 from cardwarden.schema import HISTORY_TABLE, KEY, LABEL, PAYMENT_SCHEMA, SCORING_TABLE, VERDICT
+from cardwarden.sources.csv_blocks import RAW_COLUMNS
 from cardwarden.sources.warehouse import Warehouse
 
 ARCHIVE_REJECTS = "archive_rejects"
+BACKFILL_LEDGER = "backfill_ledger"
 BACKFILL_REJECTS = "backfill_rejects"
 KEPT = "kept"
 LABELLED = "labelled"
@@ -32,7 +34,7 @@ def ensure_payment_tables(warehouse: Warehouse) -> None:
 def seed_if_empty(warehouse: Warehouse, archives: DataFrame) -> bool:
     """Load the zipped history files unless the history has rows. Returns whether it loaded them.
 
-    Unreadable archives and refused records go to ``archive_rejects`` with their reason.
+    Unreadable archives and refused records go to ``archive_rejects`` with their reason and text.
     """
     ensure_payment_tables(warehouse)
     with warehouse.transaction() as changes:
@@ -40,9 +42,8 @@ def seed_if_empty(warehouse: Warehouse, archives: DataFrame) -> bool:
             log.info("The history has rows, so no archive is loaded")
             return False
         records, inserted = classify_archived(archived_payments(archives)), F.col("outcome") == INSERTED
-        refused = records.where(~inserted).selectExpr(
-            "archive_id", "record_no", "outcome AS reason", "if(NOT surplus, bad_column, NULL) AS bad_column", KEY
-        )
+        refused = records.where(~inserted).withColumn("bad_column", F.expr("if(NOT surplus, bad_column, NULL)"))
+        refused = refused.selectExpr("archive_id", "record_no", "outcome AS reason", "bad_column", KEY, *RAW_COLUMNS)
         changes.append_all({HISTORY_TABLE: records.where(inserted), ARCHIVE_REJECTS: refused}, HISTORY_TABLE)
     return True
 
@@ -50,17 +51,25 @@ def seed_if_empty(warehouse: Warehouse, archives: DataFrame) -> bool:
 def insert_new_payments(warehouse: Warehouse, staged: DataFrame, arrival: str = "row_id") -> DataFrame:
     """Add history-file records to the history under its key, and return each one typed, with its ``outcome``.
 
-    Refused records go to ``backfill_rejects``.
+    Refused records go to ``backfill_rejects`` as they were delivered. ``backfill_ledger`` remembers a digest of every
+    record, its file and ``arrival`` included, so a rerun quarantines nothing that an earlier run has dealt with.
     """
     ensure_payment_tables(warehouse)
     with warehouse.transaction() as changes:
-        typed = materialize(conform_payments(from_history_file(staged)))
+        delivered = staged.withColumn("raw", F.struct("*")).withColumn("digest", F.md5(F.to_json("raw")))
+        typed = stored(conform_payments(from_history_file(delivered)))
         records = classify_arrivals(typed, F.col(arrival), changes.read(HISTORY_TABLE))
+        changes.ensure_table(BACKFILL_LEDGER, typed.select("digest").schema)
+        known = stored(with_keys_of(changes.read(BACKFILL_LEDGER), typed, "digest"))
         inserted = F.col("outcome") == INSERTED
-        changes.append_all(
-            {HISTORY_TABLE: records.where(inserted), BACKFILL_REJECTS: records.where(~inserted)}, HISTORY_TABLE
-        )
-    return records
+        refused = records.where(~inserted).join(known, "digest", "left_anti")
+        additions = {
+            HISTORY_TABLE: records.where(inserted),
+            BACKFILL_REJECTS: refused.select("raw.*", "outcome", "bad_column"),
+            BACKFILL_LEDGER: typed.select("digest").join(known, "digest", "left_anti"),
+        }
+        changes.append_all(additions, HISTORY_TABLE)
+    return records.drop("raw", "digest")
 
 
 def merge_labelled_payments(warehouse: Warehouse, live: DataFrame) -> DataFrame:
@@ -72,10 +81,10 @@ def merge_labelled_payments(warehouse: Warehouse, live: DataFrame) -> DataFrame:
     ensure_payment_tables(warehouse)
     with warehouse.transaction() as changes:
         labelled = labelled_payments(live).drop(VERDICT)
-        stored = with_keys_of(changes.read(HISTORY_TABLE), labelled).select(KEY, F.isnull(LABEL).alias("unlabelled"))
+        known = with_keys_of(changes.read(HISTORY_TABLE), labelled).select(KEY, F.isnull(LABEL).alias("unlabelled"))
         action = F.when(F.isnull("unlabelled"), INSERTED).when(F.col("unlabelled"), LABELLED)
         merged = materialize(
-            labelled.join(stored, KEY, "left").withColumn("merge_action", action).where(F.isnotnull("merge_action"))
+            labelled.join(known, KEY, "left").withColumn("merge_action", action).where(F.isnotnull("merge_action"))
         )
         labels = merged.where(F.col("merge_action") == LABELLED).select(KEY, F.col(LABEL).alias("live_label"))
         labels = broadcast_if_small(labels)

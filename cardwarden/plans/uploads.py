@@ -1,59 +1,56 @@
 """Jobs that append uploaded CSV files to a table, stamping every row with the run that loaded it.
 
-Beside a table ``t`` they keep ``t_rejects``, the refused records with their reason, and ``t_ledger``, one
+Beside a table ``t`` they keep ``t_rejects``, the refused records' text and reason, and ``t_ledger``, one
 row per upload. All three change together.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from cardwarden.functions.parsing import parse_as, quoted
+from cardwarden.functions.parsing import parse_exactly, quoted
 from cardwarden.operators.columns import compute_once
 from cardwarden.operators.uploads import (
     LINEAGE_COLUMNS,
-    infer_common_layout,
     is_accepted,
     refusal_reason,
     upload_blocks,
     upload_ledger,
     uploaded_payments,
 )
-from cardwarden.runtime import materialize
+from cardwarden.runtime import stored
 from cardwarden.schema import PAYMENT_COLUMNS
-from cardwarden.sources.csv_blocks import records_by_name
+from cardwarden.sources.csv_blocks import RAW_COLUMNS, records_by_name
+from cardwarden.sources.csv_types import MAX_COLUMNS, common_layout
 from cardwarden.sources.warehouse import Warehouse
 
-MAX_TABLE_COLUMNS = 2_000
-
-_INFERRED_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType()}
 _STAMPS = ("upload_id", "record_no", *LINEAGE_COLUMNS)
 
 
 def load_csv_with_lineage(warehouse: Warehouse, uploads: DataFrame, table: str) -> DataFrame:
     """Append files of payments to a table without a key. Returns their rows of the ledger."""
-    return _write(warehouse, payment_load(materialize(uploaded_payments(uploads)), table), table)
+    return _write(warehouse, payment_load(stored(uploaded_payments(uploads)), table), table)
 
 
-def load_any_csv(warehouse: Warehouse, uploads: DataFrame, table: str) -> DataFrame:
+def load_any_csv(warehouse: Warehouse, uploads: DataFrame, table: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """Append files of any layout to a table, by column name. Returns their rows of the ledger.
 
-    A column that the table lacks is added with the narrowest type that fits all its values. A column that
-    it has keeps its type, and records that don't fit are refused. Headers that differ only in case are
-    separate columns, told apart by trailing underscores.
+    A column that the table lacks is added with a type that holds all its values without loss. A column that
+    it has keeps its type, and records that don't fit it exactly are refused. Headers that differ only in case
+    are separate columns, told apart by trailing underscores. For ``max_columns``, see ``common_layout``.
     """
     blocks = upload_blocks(uploads)
     known = warehouse.read(table).schema if warehouse.has_table(table) else StructType()
-    columns = _target_columns(blocks, known)
+    columns = _target_columns(common_layout(blocks, max_columns), known)
     texts = {f"text_{number}": header for number, header in enumerate(columns)}
     fields = dict(zip(texts, columns.values()))
 
-    parsed = {f"typed_{text}": parse_as(text, field.dataType) for text, field in fields.items()}
+    parsed = {f"typed_{text}": parse_exactly(text, field.dataType) for text, field in fields.items()}
     faults = (F.when(F.isnotnull(text) & F.isnull(f"typed_{text}"), field.name) for text, field in fields.items())
     records = compute_once(records_by_name(blocks, texts), parsed)
     records = records.withColumn("bad_column", F.coalesce(*faults, F.lit(None).cast("string"))).drop(*texts)
     values = [f"typed_{text} AS {quoted(field.name)}" for text, field in fields.items()]
-    return _write(warehouse, _load(materialize(records), values, table), table)
+    return _write(warehouse, _load(stored(records), values, table), table)
 
 
 def payment_load(records: DataFrame, table: str) -> dict[str, DataFrame]:
@@ -66,9 +63,8 @@ def ledger_of(table: str) -> str:
 
 
 def _load(records: DataFrame, values: list[str], table: str) -> dict[str, DataFrame]:
-    refused = records.select(
-        *_STAMPS, refusal_reason().alias("reason"), F.when(~F.col("surplus"), F.col("bad_column")).alias("bad_column")
-    )
+    bad_column = F.when(~F.col("surplus"), F.col("bad_column")).alias("bad_column")
+    refused = records.select(*_STAMPS, refusal_reason().alias("reason"), bad_column, *RAW_COLUMNS)
     return {
         table: records.where(is_accepted()).selectExpr("upload_id", "record_no", *values, *LINEAGE_COLUMNS),
         f"{table}_rejects": refused.where(F.isnotnull("reason")),
@@ -83,20 +79,16 @@ def _write(warehouse: Warehouse, load: dict[str, DataFrame], table: str) -> Data
         return changes.append_all(load)[ledger_of(table)]
 
 
-def _target_columns(blocks: DataFrame, known: StructType) -> dict[str, StructField]:
+def _target_columns(layout: dict[str, DataType], known: StructType) -> dict[str, StructField]:
     """The table column for each header name. File columns named like a stamp give way to the stamp."""
-    layout = infer_common_layout(blocks).limit(MAX_TABLE_COLUMNS + 1).collect()
-    if len(layout) > MAX_TABLE_COLUMNS:
-        raise ValueError(f"The files have over {MAX_TABLE_COLUMNS} different headers; do they all start with one?")
     existing = {field.name.lower(): field for field in known}
     columns, taken = {}, set(_STAMPS)
-    for header, _, inferred_type in sorted(layout, key=lambda row: (row.column_no, row.column_name)):
+    for header, inferred_type in layout.items():
         if header in _STAMPS:
             continue
         name = header or "unnamed"
         while name.lower() in taken or (name.lower() in existing and existing[name.lower()].name != name):
             name += "_"
         taken.add(name.lower())
-        inferred = StructField(name, _INFERRED_TYPES.get(inferred_type, StringType()))
-        columns[header] = existing.get(name.lower(), inferred)
+        columns[header] = existing.get(name.lower(), StructField(name, inferred_type))
     return columns

@@ -11,15 +11,17 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cardwarden.runtime import ship_with_tasks
 from cardwarden.schema import HISTORY_FILE_COLUMNS
-from cardwarden.sources.csv_blocks import RECORD_PATTERN, RECORDS_PER_BLOCK, records_by_name
+from cardwarden.sources.csv_blocks import RAW_COLUMNS, RECORD_PATTERN, RECORDS_PER_BLOCK, records_by_name
 
 ship_with_tasks(__name__)
 
@@ -28,10 +30,16 @@ _PIECE_CHARACTERS = 1 << 20
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 
-def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ZIP files at ``path`` as ``archive_id`` (the file's path, which orders them) and ``zip_bytes``."""
-    files = spark.read.format("binaryFile").load(path)
-    return files.select(F.col("path").alias("archive_id"), F.col("content").alias("zip_bytes"))
+def read_archive_files(spark: SparkSession, path: str, inline_bytes: int = 256 << 20) -> DataFrame:
+    """The ZIP files at ``path`` as ``archive_id`` (the file's URI, which orders them) and ``zip_bytes``.
+
+    A file of over ``inline_bytes`` has no ``zip_bytes``. The task that inflates it streams it through PyArrow's file
+    systems instead, so there is no limit to its size.
+    """
+    files = spark.read.format("binaryFile").load(path).withColumn("archive_id", F.col("_metadata.file_path"))
+    small = F.col("length") <= inline_bytes
+    inline = files.where(small).select("archive_id", F.col("content").alias("zip_bytes"))
+    return inline.unionByName(files.where(~small).select("archive_id"), allowMissingColumns=True)
 
 
 def scan_archives(archives: DataFrame, columns: Sequence[str] = HISTORY_FILE_COLUMNS) -> DataFrame:
@@ -50,23 +58,32 @@ def scan_archives(archives: DataFrame, columns: Sequence[str] = HISTORY_FILE_COL
 
 def scan_zipped_csv(archives: DataFrame, columns: Sequence[str] = HISTORY_FILE_COLUMNS) -> DataFrame:
     """The records of the readable archives, with every value unchanged."""
-    return scan_archives(archives, columns).where(F.isnotnull("record_no")).drop("fault")
+    return scan_archives(archives, columns).where(F.isnotnull("record_no")).drop("fault", *RAW_COLUMNS)
 
 
 def unreadable_archives(archives: DataFrame) -> DataFrame:
     """The archives that a scan skips, each with its ``fault``. No record is parsed."""
-    faults = archives.withColumn("fault", F.arrow_udf(_faults, StringType()).asNondeterministic()("zip_bytes"))
-    return faults.where(F.isnotnull("fault")).drop("zip_bytes")
+    fault = F.arrow_udf(_faults, StringType()).asNondeterministic()("archive_id", "zip_bytes")
+    return archives.withColumn("fault", fault).where(F.isnotnull("fault")).drop("zip_bytes")
+
+
+def _faults(archive_ids: pa.Array, contents: pa.Array) -> pa.Array:
+    return pa.array([_fault(content) for _, content in _opened(archive_ids, contents)], pa.string())
 
 
-def _faults(contents: pa.Array) -> pa.Array:
-    return pa.array([_fault(content.as_py()) for content in contents], pa.string())
+def _opened(archive_ids: pa.Array, contents: pa.Array) -> Iterator[tuple[pa.Scalar, BinaryIO]]:
+    for archive_id, content in zip(archive_ids, contents):
+        if content.is_valid or not isinstance(uri := archive_id.as_py(), str):
+            yield archive_id, io.BytesIO(content.as_py())
+            continue
+        store, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+        with store.open_input_file(path) as file:
+            yield archive_id, file
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for archive_id, content in zip(*batch.columns):
-            content = content.as_py()
+        for archive_id, content in _opened(*batch.columns):
             fault = _fault(content)
             lines = iter(()) if fault else _lines(content)
             header = next(lines, None)
@@ -83,10 +100,10 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 })
 
 
-def _fault(content: bytes) -> str | None:
+def _fault(content: BinaryIO) -> str | None:
     """Why an archive can't be read. Its checksum comes last, so this has to inflate all of it."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        with zipfile.ZipFile(content) as archive:
             if len(_members(archive)) != 1:
                 return "not_one_file"
             with _open_text(archive) as text:
@@ -94,14 +111,17 @@ def _fault(content: bytes) -> str | None:
                     pass
     except UnicodeDecodeError:
         return "not_utf8"
-    except _DAMAGE:
+    except _DAMAGE as error:
+        # A store that fails to deliver says nothing about the archive; the task must be tried again.
+        if isinstance(error, OSError) and not isinstance(content, io.BytesIO):
+            raise
         return "damaged_archive"
     return None
 
 
-def _lines(content: bytes) -> Iterator[str]:
+def _lines(content: BinaryIO) -> Iterator[str]:
     """The header and the records of an intact archive, unparsed."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive, _open_text(archive) as text:
+    with zipfile.ZipFile(content) as archive, _open_text(archive) as text:
         rest = ""
         while piece := text.read(max(_PIECE_CHARACTERS, len(rest))):
             rest += piece

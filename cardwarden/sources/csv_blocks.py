@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from cardwarden.operators.columns import compute_once
 
 RECORDS_PER_BLOCK = 1_000
+# A record's header line and its own text as they were delivered.
+RAW_COLUMNS = ("raw_header", "raw_record")
 
 _INSIDE_QUOTES = r'(?>[^"]*)(?:""[^"]*)*+'
 # A quote opens a quoted section only at the start of a field. Valid in both Java and Python.
@@ -38,22 +40,23 @@ def cut_into_blocks(files: DataFrame, text: str = "csv_text") -> DataFrame:
 
 
 def split_records(blocks: DataFrame, per_block: Mapping[str, Column] | None = None) -> DataFrame:
-    """One row per record, with ``header`` and ``fields`` as arrays, ``record_no`` from 1, and ``surplus``.
+    """One row per record: ``header`` and ``fields`` as arrays, ``record_no`` from 1, ``surplus`` and ``RAW_COLUMNS``.
 
     ``surplus`` marks a record with more fields than its header. A file without records keeps one row whose
     ``record_no`` is null. ``per_block`` adds columns that need computing only once per header.
     """
     described_by = [name for name in blocks.columns if name not in ("header", "first_record_no", "records")]
     spread = blocks.repartition(*described_by, "first_record_no")
-    headed = compute_once(spread, {"header": _fields("header")}).withColumns(dict(per_block or {}))
-    records = headed.select("*", F.posexplode_outer("records").alias("_offset", "_record"))
+    headed = compute_once(spread, {"header": header_names(), "raw_header": F.col("header")})
+    headed = headed.withColumns(dict(per_block or {}))
+    records = headed.select("*", F.posexplode_outer("records").alias("_offset", "raw_record"))
     return (
-        compute_once(records, {"fields": _fields("_record")})
+        compute_once(records, {"fields": _fields("raw_record")})
         .withColumns({
             "record_no": F.col("first_record_no") + F.col("_offset"),
             "surplus": F.array_size("fields") > F.array_size("header"),
         })
-        .drop("first_record_no", "records", "_offset", "_record")
+        .drop("first_record_no", "records", "_offset")
     )
 
 
@@ -76,6 +79,11 @@ def records_by_name(blocks: DataFrame, headers: Mapping[str, str], unnamed: str
     )
 
 
+def header_names() -> Column:
+    """The names in a block's ``header``."""
+    return _fields("header")
+
+
 def _fields(line: str) -> Column:
     return F.expr(f"""
         transform(

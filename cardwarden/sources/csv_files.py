@@ -1,65 +1,129 @@
 """CSV files on a file system or object store."""
 
+import itertools
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Files whose fields hold line breaks can't be split, so exports are kept small enough for one task each.
+from cardwarden.functions.parsing import parse_exactly
+from cardwarden.operators.columns import compute_once
+from cardwarden.operators.joins import join_lookup
+from cardwarden.runtime import ship_with_tasks, stored
+from cardwarden.sources.csv_blocks import RECORD_PATTERN, RECORDS_PER_BLOCK, header_names, records_by_name
+from cardwarden.sources.csv_types import MAX_COLUMNS, common_layout
+
+ship_with_tasks(__name__)
+
+# Spark's CSV reader can't split files whose fields hold line breaks, so exports are kept small enough for a task.
 _ROWS_PER_FILE = 500_000
 # Spark reads any field equal to its null marker as null, so an export is read with one that no text equals.
 _NO_NULL_MARKER = "\uffff" * 256
+_EXPORT_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_CHUNK = ["path", "split", "chunk_no"]
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, null_token: str = ""
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    null_token: str = "",
+    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
-    """Read CSV files that share one header, inferring the types unless a schema is given.
+    """Read CSV files, each by its own header, inferring types that lose nothing unless a schema is given.
 
-    Empty fields and fields equal to ``null_token`` are null. A record that doesn't fit fails the read, and
-    so does a header that differs from the given schema.
+    Empty fields, fields equal to ``null_token`` and columns that a file lacks are null; an empty header is called
+    ``unnamed``. The read fails on a record with surplus fields, and on a header or value that doesn't fit ``schema``.
     """
-    return spark.read.csv(
-        path,
-        schema=schema,
-        inferSchema=schema is None,
-        header=True,
-        enforceSchema=schema is None,
-        multiLine=True,
-        escape='"',
-        nullValue=null_token,
-        mode="FAILFAST",
+    blocks = read_csv_blocks(spark, path)
+    if schema is None:
+        blocks = stored(blocks)
+        layout = common_layout(blocks, max_columns, null_token)
+    else:
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        layout = {field.name: field.dataType for field in fields}
+        lacking = F.array_except(F.lit(list(layout)), header_names())
+        complaint = F.format_string("The header of %s lacks %s", "path", F.array_join(lacking, ", "))
+        blocks = blocks.where(F.when(F.array_size(lacking) > 0, F.raise_error(complaint)).otherwise(True))
+
+    texts = {f"text_{number}": name for number, name in enumerate(layout)}
+    records = records_by_name(blocks, texts).withColumns({text: F.nullif(text, F.lit(null_token)) for text in texts})
+    parsed = {f"typed_{text}": parse_exactly(text, layout[name]) for text, name in texts.items()}
+    misfits = (F.when(F.isnotnull(text) & F.isnull(f"typed_{text}"), f"column {name}") for text, name in texts.items())
+    fault = F.coalesce(F.when(F.col("surplus"), "its header"), *misfits)
+    complaint = F.format_string("Record %d of %s doesn't fit %s", "record_no", "path", fault)
+    return (
+        compute_once(records.where(F.isnotnull("record_no")), parsed)
+        .where(F.when(fault.isNotNull(), F.raise_error(complaint)).otherwise(True))
+        .select(*(F.col(f"typed_{text}").alias(name or "unnamed") for text, name in texts.items()))
     )
 
 
+def read_csv_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The files at ``path`` as blocks (see ``csv_blocks``) with their ``path``. A file of any size is read in parallel.
+
+    A task can't know whether its lines start inside a quoted field, so it counts each chunk's records for both
+    cases. A walk along these counts then settles it, and a chunk that starts inside a record joins the one before.
+    """
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_block_start AS split", "validate_utf8(value) AS line"
+    )
+    key = "path string, split long, chunk_no long"
+    chunks = stored(lines.mapInArrow(_chunks, f"{key}, text string, starts array<long>, ends_inside array<boolean>"))
+    numbers = chunks.drop("text").groupBy("path").applyInArrow(_number_records, f"{key}, first_record_no long")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "chunk_no", "text")))["text"], "")
+    blocks = (
+        join_lookup(chunks, numbers, _CHUNK, "chunk_no", "inner")
+        .groupBy("path", "first_record_no")
+        .agg(F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0).alias("records"))
+    )
+    headers = blocks.where("first_record_no = 0").selectExpr("path", "get(records, 0) AS header")
+    return blocks.join(stored(headers), "path").selectExpr(
+        "path",
+        "header",
+        "greatest(first_record_no, 1) AS first_record_no",
+        "slice(records, if(first_record_no = 0, 2, 1), array_size(records)) AS records",
+    )
+
+
+def read_csv_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """The files at ``path`` as uploads that are already cut into blocks."""
+    return read_csv_blocks(spark, path).selectExpr("path AS upload_id", "path AS object_key", "* EXCEPT (path)")
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Null is an empty field, and empty text a quoted empty field."""
     df.write.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(
-        path, header=True, escape='"', lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_EXPORT_DIALECT
     )
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``export_csv`` wrote, value for value."""
-    return spark.read.csv(
-        path,
-        schema=schema,
-        header=True,
-        multiLine=True,
-        escape='"',
-        lineSep="\n",
-        nullValue=_NO_NULL_MARKER,
-        mode="FAILFAST",
-    )
+    return spark.read.csv(path, schema, multiLine=True, nullValue=_NO_NULL_MARKER, mode="FAILFAST", **_EXPORT_DIALECT)
 
 
-def read_csv_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """The files at ``path`` as uploads, for loads in which each file has its own header."""
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.col("path").alias("upload_id"),
-            F.col("path").alias("object_key"),
-            F.validate_utf8(F.col("content").cast("string")).alias("csv_text"),
-        )
-    )
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of lines. Their new records (``starts``) and ``ends_inside`` are given for a start outside and inside."""
+    lines = (row for batch in batches for row in zip(*(column.to_numpy(False) for column in batch.columns)))
+    for (path, split), rows in itertools.groupby(lines, key=lambda row: row[:2]):
+        for chunk_no, chunk in enumerate(itertools.batched(rows, RECORDS_PER_BLOCK)):
+            text = "".join(f"{line}\n" for *_, line in chunk)
+            outside, inside = (re.findall(RECORD_PATTERN, opening + text) for opening in ("", '"'))
+            starts = [len(outside), len(inside) - 1]
+            ends_inside = [bool(records) and records[-1].endswith("\n") for records in (outside, inside)]
+            row = dict(path=path, split=split, chunk_no=chunk_no, text=text, starts=starts, ends_inside=ends_inside)
+            yield pa.RecordBatch.from_pylist([row])
+
+
+def _number_records(chunks: pa.Table) -> pa.Table:
+    """For one file's chunks, the first record of the block that each belongs to. The header is record 0."""
+    chunks = chunks.sort_by([("split", "ascending"), ("chunk_no", "ascending")])
+    firsts, records, inside = [], 0, False
+    for starts, ends_inside in zip(chunks["starts"].to_pylist(), chunks["ends_inside"].to_pylist()):
+        firsts.append(firsts[-1] if firsts and (inside or not starts[0]) else records)
+        records, inside = records + starts[inside], ends_inside[inside]
+    return chunks.select(_CHUNK).append_column("first_record_no", pa.array(firsts, pa.int64()))

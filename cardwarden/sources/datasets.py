@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from cardwarden.schema import FOREST_NODE_COLUMNS, HISTORY_FILE_COLUMNS, PAYMENT_SCHEMA, RUN_LOG_SCHEMA
 from cardwarden.sources.files import Files
 
+_UPLOAD_COLUMNS = (
+    "upload_id bigint, object_key string, execution_date timestamp, dag_id string, task_id string, csv_text string"
+)
 SCHEMAS = {
     "payments": PAYMENT_SCHEMA,
     "payment_predictions": PAYMENT_SCHEMA,
@@ -14,10 +17,8 @@ SCHEMAS = {
     "staged_payments": ", ".join(
         ["row_id bigint", "source_file string", *(f"`{name}` string" for name in HISTORY_FILE_COLUMNS)]
     ),
-    "csv_uploads": (
-        "upload_id bigint, object_key string, execution_date timestamp, dag_id string, task_id string, "
-        "csv_text string"
-    ),
+    "csv_uploads": _UPLOAD_COLUMNS,
+    "feed_uploads": f"{_UPLOAD_COLUMNS}, feed string",
     "scored_payments": (
         "score_id bigint, model_run_id string, scored_at timestamp, trans_num string, cc_num bigint, "
         "amount decimal(10,2), is_fraud boolean, predict boolean, probability double"
@@ -47,13 +48,25 @@ def read_dataset(spark: SparkSession, folder: str, name: str, *, spread: bool =
 
 
 def stream_dataset(
-    spark: SparkSession, folder: str, name: str, *, spread: bool = False, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    *,
+    spread: bool = False,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """Read a dataset as a stream, which takes up new files in the order in which they land."""
+    """Read a dataset as a stream, which takes up new files in the order in which they land.
+
+    Without one of the two limits, a batch takes all files that are there. Messages must land in the order of
+    their ``msg_offset``: of two messages for one payment in different batches, the one that landed first stays.
+    """
     path = dataset_path(folder, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # The file source refuses a path that names a single file, but accepts a pattern that matches one.
     rows = reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")
     return _spread(rows, path) if spread else rows

@@ -3,21 +3,25 @@ import io
 import random
 import re
 from collections import Counter
-from datetime import timezone
+from datetime import date, timezone
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from cardwarden.operators.uploads import infer_column_types
+from cardwarden.plans import research
+from cardwarden.plans.uploads import load_any_csv
 from cardwarden.queries import loading, profiling, streams
 from cardwarden.schema import DELIVERED_COLUMNS, HISTORY_FILE_COLUMNS, PAYMENT_COLUMNS
 from cardwarden.sources.archives import read_archive_files, scan_zipped_csv, unreadable_archives
-from cardwarden.sources.csv_blocks import cut_into_blocks, records_by_name
-from cardwarden.sources.csv_files import export_csv, read_csv_export, scan_csv
+from cardwarden.sources.csv_blocks import RAW_COLUMNS, cut_into_blocks, records_by_name
+from cardwarden.sources.csv_files import export_csv, read_csv_blocks, read_csv_export, scan_csv
+from cardwarden.sources.datasets import read_dataset
 from tests import by_hand
-from tests.support import archives, assert_same_rows, frame, keyed, rows_of, run_sql, uploads, zipped
+from tests.support import archives, assert_same_rows, frame, keyed, rows_of, run_sql, session_settings, uploads, zipped
 
 BOM = "\N{BYTE ORDER MARK}"
 
@@ -92,7 +96,7 @@ def test_random_files_read_as_with_the_csv_module(spark):
 
     from_archives = scan_zipped_csv(frame(spark, "payment_archives", archives(*map(zipped, texts))), ["a", "b"])
     blocks = cut_into_blocks(frame(spark, "csv_uploads", uploads(*texts)).select("upload_id", "csv_text"))
-    from_texts = records_by_name(blocks, {"a": "a", "b": "b"})
+    from_texts = records_by_name(blocks, {"a": "a", "b": "b"}).drop(*RAW_COLUMNS)
     assert from_texts.where("record_no IS NULL").count() == sum(not by_hand.csv_records(text) for text in texts)
     for records in (from_archives, from_texts.where("record_no IS NOT NULL")):
         assert rows_of(records.withColumnRenamed(records.columns[0], "id").orderBy("id", "record_no")) == expected
@@ -104,23 +108,52 @@ def test_one_large_archive_is_parsed_by_many_tasks(spark, as_on_large_tables):
     assert max(count for _, count in tasks) < 200_000 / 4
 
 
-def test_archives_are_read_from_files(spark, tmp_path):
-    (tmp_path / "one.zip").write_bytes(zipped("a\n1"))
-    (row,) = scan_zipped_csv(read_archive_files(spark, str(tmp_path)), ["a"]).collect()
+@pytest.mark.parametrize("inline_bytes", [0, 1_000], ids=["streamed", "inline"])
+def test_archives_are_read_from_files(spark, tmp_path, inline_bytes):
+    (tmp_path / "part one.zip").write_bytes(zipped("a\n1"))
+    (tmp_path / "two.zip").write_bytes(b"made-up text that is long enough but no archive")
+    files = read_archive_files(spark, str(tmp_path), inline_bytes)
+    (row,) = scan_zipped_csv(files, ["a"]).collect()
     assert row.archive_id.endswith("one.zip") and row.a == "1"
+    assert [row.fault for row in unreadable_archives(files).collect()] == ["damaged_archive"]
+    assert files.where("zip_bytes IS NULL").count() == (0 if inline_bytes else 2)
 
 
 def test_plain_csv_files_are_read_with_inferred_or_given_types(spark, tmp_path):
     (tmp_path / "a.csv").write_text('n,zip,note\n1,01040,"a ""b"",\nc"\nNA,2,\n')
-    assert scan_csv(spark, str(tmp_path), null_token="NA").collect() == [(1, 1040, 'a "b",\nc'), (None, 2, None)]
+    inferred = scan_csv(spark, str(tmp_path), null_token="NA")
+    assert inferred.collect() == [(1, "01040", 'a "b",\nc'), (None, "2", None)]
     assert scan_csv(spark, str(tmp_path), "n string, zip string, note string").first().zip == "01040"
 
 
-def test_an_unnamed_index_column_is_read_but_a_schema_must_match_the_header(spark, tmp_path):
+def test_each_plain_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("zip,amount,city_pop,day\n01040,1.5,777,2024-02-29\n")
+    (tmp_path / "b.csv").write_text("city_pop,amount,zip\n888,2,03040\n")
+    rows = scan_csv(spark, str(tmp_path)).select("zip", "amount", "city_pop", "day")
+    assert sorted(rows.collect()) == [("01040", 1.5, 777, date(2024, 2, 29)), ("03040", 2.0, 888, None)]
+
+
+def test_an_unnamed_index_column_is_read_but_a_schema_must_fit(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b",amt\r\n0,1.5\r\n")
     assert scan_csv(spark, str(tmp_path)).collect() == [(0, 1.5)]
-    with pytest.raises(Exception, match="header does not conform"):
+    with pytest.raises(Exception, match="a.csv lacks n"):
         scan_csv(spark, str(tmp_path), "amt double, n double").collect()
+    with pytest.raises(Exception, match="Record 1 of .* doesn't fit column amt"):
+        scan_csv(spark, str(tmp_path), "amt int").collect()
+
+
+def test_a_file_on_disk_is_split_wherever_its_quotes_fall(spark, tmp_path):
+    draw = random.Random(4)
+    texts = [random_csv(draw, count) for count in (0, 3, 6_000, 6_000)]
+    texts += ['a\n"' + "x\n" * 9_000 + '"\n' + "1\n\n" * 900]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}").write_bytes(text.encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        blocks = read_csv_blocks(spark, str(tmp_path))
+    assert blocks.where("endswith(path, '2')").count() > 3
+    records = records_by_name(blocks, {"a": "a", "b": "b"}).where("record_no IS NOT NULL")
+    expected = [row for number, text in enumerate(texts) for row in expected_records({"id": number}, text, "ab")]
+    assert_same_rows(records.selectExpr("bigint(right(path, 1)) AS id", "record_no", "surplus", "a", "b"), expected)
 
 
 def test_an_export_reads_back_value_for_value(spark, tmp_path):
@@ -217,6 +250,36 @@ class TestOnTheDatasets:
             })
         assert_same_rows(profiling.profile_payment_archives(spark, data_dir), expected)
 
+    def test_correlations(self, spark, data_dir, delivered, warehouse):
+        names = ["cc_num", "amount", "lat", "long", "city_pop", "merch_lat", "merch_long", "is_fraud"]
+        payments = [payment for *_, payment in by_hand.archived_payments(delivered) if payment]
+        table = pd.DataFrame(payments)[names].astype(float)
+        expected = [
+            dict(column_a=a, column_b=b, n_pairs=len(table[[a, b]].dropna()), correlation=float(correlation))
+            for (a, b), correlation in table.corr().stack().items()
+        ]
+        assert_same_rows(profiling.archive_correlations(spark, data_dir), expected)
+        research.profile_archives(warehouse, read_dataset(spark, data_dir, "payment_archives"))
+        assert_same_rows(warehouse.read(research.CORRELATIONS).drop("study_id"), expected)
+
+    def test_feeds_keep_every_value(self, spark, data_dir, warehouse):
+        listed = loading.load_feeds(spark, data_dir).toPandas().set_index(["feed", "column_name"])
+        for feed in loading.FEEDS:
+            files = read_dataset(spark, data_dir, "feed_uploads").where(F.col("feed") == feed)
+            records = {key: by_hand.csv_records(text) for key, text in keyed(files, "upload_id", "csv_text").items()}
+            load_any_csv(warehouse, files, feed)
+            rows = rows_of(warehouse.read(feed).drop("execution_date", "dag_id", "task_id"))
+            assert len(rows) == sum(record is not None for each in records.values() for record in each)
+            for name in rows[0]:
+                assert listed.n_missing[feed, name] == sum(row[name] is None for row in rows)
+            for row in rows:
+                record = records[row.pop("upload_id")][row.pop("record_no") - 1]
+                for name in row.keys() & {name for name, text in record.items() if text}:
+                    if type(row[name]) in (int, float, Decimal):
+                        assert Decimal(str(row[name])) == Decimal(record[name])
+                    else:
+                        assert str(row[name]).strip().lower() == record[name].strip().lower()
+
     def test_load_with_lineage(self, spark, data_dir, uploaded):
         stamps = ("upload_id", "execution_date", "dag_id", "task_id")
         expected = [
