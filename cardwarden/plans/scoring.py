@@ -34,7 +34,7 @@ def score_pending(
 ) -> ScoringRun:
     """Score the backlog with the model saved under ``run_id``.
 
-    Verdicts, scores and the alert become visible together or not at all. Only the parts of the table that
+    Verdicts, scores and the alert become visible together or not at all. Only the files of the table that
     receive a verdict are rewritten, and payments that arrive meanwhile wait for the next run. With
     ``key="cc_num"``, the verdict on a card's latest scored payment is stamped on all of its payments.
     """

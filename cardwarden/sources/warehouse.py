@@ -2,18 +2,20 @@
 
 Spark's Parquet writer has no transactions. So every write goes to a new folder, a *part*, and a numbered
 manifest lists the parts that make up each table. A job that stops before it publishes its manifest has
-changed nothing, and nothing is ever overwritten or deleted. Writers in several processes need a file
-system that renames folders atomically, such as HDFS.
+changed nothing, and nothing is ever overwritten or deleted. When an update replaces some files of a part,
+the others become parts of their own. Writers in several processes need a file system that renames folders
+atomically, such as HDFS.
 """
 
 import time
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
+from pathlib import PurePosixPath
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardwarden.runtime import run_concurrently
@@ -22,7 +24,6 @@ from cardwarden.sources.files import Files
 Transform = Callable[[DataFrame], DataFrame]
 
 _INITIAL_PART = ""
-_PART_IN_PATH = r"/(part-[0-9a-f]{32})/[^/]+$"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -57,7 +58,7 @@ class Warehouse:
         """
         folder, cutoff = f"{self.root}/tables/{name}", time.time() - older_than.total_seconds()
         written = self.files.modification_times(folder)
-        live = Transaction(self).parts(name)
+        live = {_folder_name(part) or part for part in Transaction(self).parts(name)}
         return [f"{folder}/{part}" for part, modified in written.items() if part not in live and modified <= cutoff]
 
     def read(self, name: str) -> DataFrame:
@@ -71,7 +72,7 @@ class Warehouse:
                 raise ValueError(f"The table {name!r} has no columns {sorted(unknown)}")
             return changes.append(name, rows)
 
-    def compact(self, name: str, tidy: Transform = lambda rows: rows, smaller_than: float = 1 << 30) -> None:
+    def compact(self, name: str, tidy: Transform = lambda rows: rows, smaller_than: float = 32 << 20) -> None:
         """Rewrite a table's parts of under ``smaller_than`` bytes as one. A stream adds a part per batch."""
         with self.transaction() as changes:
             small = [part for part, path in changes.parts(name).items() if self.files.size(path) < smaller_than]
@@ -184,24 +185,31 @@ class Transaction:
         return dict(zip(rows_by_table, run_concurrently(self._warehouse.spark, append, rows_by_table)))
 
     def update(self, name: str, change: Transform, affected: Transform | None = None) -> None:
-        """Rewrite through ``change`` the parts that hold a row which the filter ``affected`` keeps, or else all."""
-        parts = list(self.parts(name))
-        if parts and affected:
-            files = affected(self.read(name).selectExpr("*", "_metadata.file_path AS _file")).select("_file").distinct()
-            parts = [row[0] for row in files.select(F.regexp_extract("_file", _PART_IN_PATH, 1)).distinct().collect()]
-        if parts:
-            self.rewrite(name, parts, change)
-
-    def rewrite(self, name: str, stale: list[str], change: Transform) -> None:
-        """Replace the ``stale`` parts by ``change`` of their rows. Parts appended meanwhile stay in the table."""
-        part, path = self._write(name, change(self._scan(name, [self.parts(name)[old] for old in stale])))
+        """Rewrite through ``change`` the files that hold a row which the filter ``affected`` keeps, or else all."""
+        parts = self.parts(name)
+        if parts and not affected:
+            self.rewrite(name, list(parts), change)
+        elif parts:
+            hits = affected(self.read(name).selectExpr("*", "_metadata.file_path AS _file")).select("_file").distinct()
+            if files := {_plain_path(uri) for (uri,) in hits.collect()}:
+                self.rewrite(name, list({_part_of(file, parts) for file in files}), change, files)
+
+    def rewrite(self, name: str, stale: list[str], change: Transform, only: Collection[str] = ()) -> None:
+        """Replace the ``stale`` parts, or ``only`` some files of them, by ``change`` of their rows.
+
+        Parts appended meanwhile stay in the table.
+        """
+        rows, spared = self._scan(name, [self.parts(name)[old] for old in stale]), []
+        if only:
+            rows, spared = self._scan(name, sorted(only)), sorted(set(map(_plain_path, rows.inputFiles())) - set(only))
+        part, path = self._write(name, change(rows))
 
         def edit(manifest: dict) -> None:
             live = manifest["tables"][name]["parts"]
             for old in stale:
                 if live.pop(old, None) is None:
                     raise ConcurrentWriteError(f"Another job updated {name!r}")
-            live[part] = path
+            live |= {part: path, **{file: file for file in spared}}
 
         edit({"tables": self._tables})
         self.edits.append(edit)
@@ -227,3 +235,17 @@ class Transaction:
         path = f"{self._warehouse.root}/tables/{name}/{part}"
         rows.to(self.schema(name)).write.parquet(path)
         return part, path
+
+
+def _plain_path(uri: str) -> str:
+    """One spelling for the URIs that Spark reports, which is also the one that its readers take."""
+    scheme, host, path, *_ = urlsplit(uri)
+    return f"{scheme}://{host}{unquote(path)}"
+
+
+def _folder_name(file: str) -> str:
+    return PurePosixPath(file).parent.name
+
+
+def _part_of(file: str, parts: Collection[str]) -> str:
+    return next((part for part in (file, _folder_name(file)) if part in parts), _INITIAL_PART)

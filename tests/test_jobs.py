@@ -1,6 +1,8 @@
 """The batch jobs write all or nothing, and can be run again after a stop."""
 
+from datetime import timedelta
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql.types import StructType
@@ -9,7 +11,8 @@ from cardwarden.models.signature import SignatureError
 from cardwarden.operators.verdicts import ALL_CLEAR_TEXT
 from cardwarden.plans import history, scoring, training
 from cardwarden.plans.uploads import load_any_csv, load_csv_with_lineage
-from cardwarden.schema import CARD, HISTORY_TABLE, PAYMENT_SCHEMA, SCORING_TABLE
+from cardwarden.schema import CARD, HISTORY_TABLE, KEY, PAYMENT_SCHEMA, SCORING_TABLE
+from cardwarden.sources.warehouse import Warehouse
 from tests.support import archives, at, frame, keyed, rows_of, stopping_at, uploads, zipped
 
 
@@ -24,11 +27,11 @@ class TestSeeding:
         assert keyed(warehouse.read(HISTORY_TABLE), "trans_num", "amount") == {"a": 1, "b": 5}
         assert warehouse.read(SCORING_TABLE).isEmpty()
         assert set(warehouse.read(history.ARCHIVE_REJECTS).collect()) == {
-            (0, 1, "invalid", "amount", "a"),
-            (0, 3, "repeated", None, "a"),
-            (0, 4, "surplus", None, None),
-            (1, None, "damaged_archive", None, None),
-            (2, 1, "repeated", None, "a"),
+            (0, 1, "invalid", "amount", "a", "trans_num,amt", "a,oops"),
+            (0, 3, "repeated", None, "a", "trans_num,amt", "a,2"),
+            (0, 4, "surplus", None, None, "trans_num,amt", "b,3,surplus"),
+            (1, None, "damaged_archive", None, None, None, None),
+            (2, 1, "repeated", None, "a", "amt,trans_num", "4,a"),
         }
 
     def test_a_failed_load_leaves_no_rows_and_a_second_load_does_nothing(self, warehouse, delivered):
@@ -46,7 +49,8 @@ def test_a_backfill_inserts_each_key_once_however_often_it_runs(spark, warehouse
     for outcomes in (["invalid", "inserted", "repeated", "stored"], ["invalid", "stored", "stored", "stored"]):
         assert keyed(history.insert_new_payments(warehouse, staged), "row_id", "outcome") == dict(enumerate(outcomes))
         assert sorted(warehouse.read(HISTORY_TABLE).select("trans_num", "amount").collect()) == [("new", 1), ("old", 9)]
-    assert warehouse.read(history.BACKFILL_REJECTS).where("outcome = 'repeated'").count() == 1
+        rejects = warehouse.read(history.BACKFILL_REJECTS).select("row_id", "amt", "outcome")
+        assert sorted(rejects.collect()) == [(0, "oops", "invalid"), (2, "2", "repeated"), (3, "3", "stored")]
 
 
 def test_a_second_merge_changes_nothing(spark, warehouse):
@@ -67,6 +71,7 @@ class TestUploads:
         stamps = warehouse.read("t").select("execution_date", "dag_id", "task_id")
         assert stamps.collect() == [("2024-07-15 00:00:01", "daily", "copy")] * 2
         assert keyed(warehouse.read("t_rejects"), "reason", "bad_column") == {"invalid": "amount", "surplus": None}
+        assert keyed(warehouse.read("t_rejects"), "record_no", "raw_record") == {3: ",b,oops", 4: "1,2,3,4"}
         counts = ledger.select("upload_id", "rows_inserted", "rows_refused", "inserted_amount")
         assert sorted(counts.collect()) == [(0, 2, 2, Decimal("3.5")), (1, 0, 0, 0)]
 
@@ -84,6 +89,24 @@ class TestUploads:
         assert table.collect()[2:] == [(None, 5, None, False, "007")]
         assert keyed(warehouse.read("t_rejects"), "record_no", "bad_column") == {2: "n"}
 
+    def test_any_layout_loses_no_digit(self, spark, warehouse):
+        # Made-up card numbers.
+        first = "card,rate,tiny,n\n4000000000000000123,0.1,1e-400,1\n4000000000000000124,2e3,1,2\n12.0,1,2,3\n"
+        later = "card,rate,n\n0.25,1,1\n1,4000000000000000123,1\n1,1,4.5\n1,1,007\n5.00,0.30000000000000004,6.0\n"
+        for number, text in enumerate([first, later]):
+            load_any_csv(warehouse, frame(spark, "csv_uploads", uploads(text, first_id=number)), "t")
+        assert warehouse.read("t").orderBy("n").select("card", "rate", "tiny").collect() == [
+            (Decimal("4000000000000000123"), 0.1, "1e-400"),
+            (Decimal("4000000000000000124"), 2000.0, "1"),
+            (Decimal(12), 1.0, "2"),
+            (Decimal(5), 0.1 + 0.2, None),
+        ]
+        assert keyed(warehouse.read("t_rejects"), "record_no", "bad_column") == {1: "card", 2: "rate", 3: "n", 4: "n"}
+
+    def test_the_number_of_columns_is_a_setting(self, spark, warehouse):
+        with pytest.raises(ValueError, match="max_columns=2"):
+            load_any_csv(warehouse, frame(spark, "csv_uploads", uploads("a,b,c\n")), "t", max_columns=2)
+
 
 class TestScoring:
     @pytest.fixture(autouse=True)
@@ -95,7 +118,7 @@ class TestScoring:
             dict(trans_num="blank", cc_num=1, cur_time=4),
             dict(trans_num="cardless", amount=Decimal(500)),
         ]
-        warehouse.append_table(SCORING_TABLE, frame(spark, SCORING_TABLE, rows))
+        warehouse.append_table(SCORING_TABLE, frame(spark, SCORING_TABLE, rows).repartitionByRange(5, KEY))
 
     @staticmethod
     def verdicts(warehouse):
@@ -120,6 +143,28 @@ class TestScoring:
         scoring.score_pending(warehouse, store, large_amounts)
         assert [row.n_flagged for row in warehouse.read(scoring.ALERTS).collect()] == [2]
 
+    @pytest.mark.parametrize("key, flagged", [(KEY, ["small"]), (CARD, ["large", "small", "blank"])])
+    def test_a_stopped_write_back_can_be_repeated(self, spark, warehouse, key, flagged):
+        verdicts = [dict(score_id=n, trans_num="small", cc_num=1, predict=bool(n)) for n in range(2)]
+        scores, before = frame(spark, "scored_payments", verdicts), self.verdicts(warehouse)
+        with patch.object(Warehouse, "_publish", side_effect=InterruptedError), pytest.raises(InterruptedError):
+            scoring.apply_scores(warehouse, scores, key)
+        assert self.verdicts(warehouse) == before
+        for _ in range(2):
+            scoring.apply_scores(warehouse, scores, key)
+            assert self.verdicts(warehouse) == before | dict.fromkeys(flagged, True)
+            assert warehouse.read(SCORING_TABLE).count() == 5
+
+    def test_one_verdict_replaces_one_file(self, spark, warehouse):
+        for key in ("small", "large", "small"):
+            before = set(warehouse.read(SCORING_TABLE).inputFiles())
+            score = frame(spark, "scored_payments", [dict(score_id=1, trans_num=key, predict=True)])
+            scoring.apply_scores(warehouse, score)
+            assert len(before) > 2 and len(before - set(warehouse.read(SCORING_TABLE).inputFiles())) == 1
+        assert self.verdicts(warehouse) == dict(judged=True, large=True, small=True, blank=None, cardless=None)
+        folders = {file.split("/")[-2] for file in warehouse.read(SCORING_TABLE).inputFiles()}
+        assert not folders & {path.split("/")[-1] for path in warehouse.unused_parts(SCORING_TABLE, timedelta(0))}
+
     def test_settled_parts_are_not_rewritten(self, spark, warehouse, store, large_amounts):
         scoring.score_pending(warehouse, store, large_amounts)
         settled = set(warehouse.read(SCORING_TABLE).inputFiles())

@@ -13,8 +13,8 @@ from cardwarden.sources.warehouse import ConcurrentWriteError, Warehouse
 def numbers(spark, warehouse):
     """A warehouse whose table has the ids 0 and 1 in one part, and 2 and 3 in another."""
     warehouse.ensure_table("t", StructType.fromDDL("id bigint, note string"))
-    warehouse.append_table("t", spark.range(2))
-    warehouse.append_table("t", spark.range(2, 4))
+    warehouse.append_table("t", spark.range(2).coalesce(1))
+    warehouse.append_table("t", spark.range(2, 4).coalesce(1))
     return warehouse
 
 
@@ -60,11 +60,12 @@ def test_an_update_rewrites_only_the_affected_parts_and_spares_readers(numbers):
 
 def test_initial_data_is_never_changed(spark, warehouse, tmp_path):
     source = str(tmp_path / "a folder with spaces")
-    spark.range(1, 3).write.parquet(source)
+    spark.range(1, 3, numPartitions=2).write.parquet(source)
     warehouse.ensure_table("t", StructType.fromDDL("id bigint"), source)
-    with warehouse.transaction() as changes:
-        changes.update("t", negate, affected=lambda rows: rows.where("id = 1"))
-    assert ids(warehouse) == [-2, -1]
+    for expected, condition in (([-1, 2], "id = 1"), ([-2, -1], "id = 2")):
+        with warehouse.transaction() as changes:
+            changes.update("t", negate, affected=lambda rows, condition=condition: rows.where(condition))
+        assert ids(warehouse) == expected
     assert sorted(row.id for row in spark.read.parquet(source).collect()) == [1, 2]
 
 
