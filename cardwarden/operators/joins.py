@@ -12,22 +12,20 @@ from cardwarden.runtime import materialize
 _FIXED_FIELD_BYTES = 16
 
 
-def fits_broadcast(df: DataFrame, rows: int, text_bytes: int = 0) -> bool:
-    """Whether that many ``rows`` of ``df`` are within the session's broadcast threshold."""
-    setting = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
-    limit = int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
-    return rows * len(df.columns) * _FIXED_FIELD_BYTES + text_bytes <= limit
+def fits_broadcast(df: DataFrame, rows: int) -> bool:
+    """Whether that many ``rows`` of ``df``, whose columns have fixed sizes, are within the broadcast threshold."""
+    return rows * len(df.columns) * _FIXED_FIELD_BYTES <= _broadcast_threshold(df)
 
 
-def is_small(df: DataFrame) -> bool:
-    """Measure a stored DataFrame, and tell whether it may be broadcast."""
-    if not fits_broadcast(df, 0):
+def is_small(df: DataFrame, limit: int | None = None) -> bool:
+    """Measure a stored DataFrame against ``limit`` bytes, by default the session's broadcast threshold."""
+    limit = _broadcast_threshold(df) if limit is None else limit
+    if limit < 0:
         return False
     texts = [F.col(f.name) for f in df.schema if isinstance(f.dataType, (StringType, BinaryType))]
     texts += [F.to_json(f.name) for f in df.schema if isinstance(f.dataType, (ArrayType, MapType, StructType))]
     rows, *text_bytes = df.agg(F.count("*"), *(F.sum(F.octet_length(text)) for text in texts)).collect()[0]
-    return fits_broadcast(df, rows, sum(filter(None, text_bytes)))
+    return rows * len(df.columns) * _FIXED_FIELD_BYTES + sum(filter(None, text_bytes)) <= limit
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -63,3 +61,9 @@ def join_measured(
         .join(lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1))), [*keys, "_salt"], how)
         .drop("_salt")
     )
+
+
+def _broadcast_threshold(df: DataFrame) -> int:
+    setting = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)

@@ -14,6 +14,9 @@ INVALID = "invalid"
 REPEATED = "repeated"
 STORED = "stored"
 
+# Room for the keys of a full micro-batch. It may exceed the broadcast threshold, as it spares a table's shuffle.
+MAX_BROADCAST_KEY_BYTES = 64 << 20
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """Each key's row with the least ``order``. Every task keeps one candidate per key before the shuffle."""
@@ -22,14 +25,16 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Column | str) -> Da
 
 
 def with_keys_of(table: DataFrame, batch: DataFrame, key: str = KEY, spread_by: str | None = None) -> DataFrame:
-    """The rows of a large table whose key occurs in ``batch``. A small batch spares the table a shuffle.
+    """The rows of a large table whose key occurs in ``batch``. Only a very large batch costs a shuffle.
 
     If the table may hold a key very often, give ``spread_by`` as for ``join_lookup``.
     """
     keys = batch.select(key)
+    if is_small(keys, MAX_BROADCAST_KEY_BYTES):
+        return table.join(F.broadcast(keys), key, "left_semi")
     if spread_by:
         return join_lookup(table, keys.distinct(), [key], spread_by, "left_semi")
-    return table.join(F.broadcast(keys) if is_small(keys) else keys.distinct(), key, "left_semi")
+    return table.join(keys.distinct(), key, "left_semi")
 
 
 def classify_arrivals(batch: DataFrame, arrival: Column, table: DataFrame | None = None) -> DataFrame:

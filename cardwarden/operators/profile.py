@@ -16,6 +16,7 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 _STATISTICS = ("n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 # Quantile sketches are off by at most 1 / accuracy in rank.
 _SKETCH_ACCURACY = 2_000
+_SKETCH_TASKS = 8_192
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -196,8 +197,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> D
 
 
 def _in_long_tasks(df: DataFrame) -> DataFrame:
-    """Every task makes a sketch that one reducer must merge, so let the cluster and not the table set their number."""
-    return df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism)
+    """Every task makes a sketch that one reducer must merge, so their number must not follow the table's size.
+
+    The floor keeps a cluster busy that has yet to be given its executors.
+    """
+    return df.coalesce(max(4 * df.sparkSession.sparkContext.defaultParallelism, _SKETCH_TASKS))
 
 
 def _values(df: DataFrame) -> dict[str, Column]:

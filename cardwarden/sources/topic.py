@@ -3,10 +3,14 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_TOPIC = "real-time-payments"
+# Default limits that work a backlog off in batches whose keys are few enough to broadcast.
+MESSAGES_PER_BATCH = 1_000_000
+BYTES_PER_BATCH = 64 << 20
+
 _MAX_TOPIC_PARTITIONS = 100_000
 
 
@@ -29,8 +33,17 @@ class Sink:
 def read_payment_stream(
     spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC, **options: str
 ) -> DataFrame:
-    """Subscribe to a Kafka topic from its oldest retained message. Needs Spark's Kafka connector."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    """Subscribe to a Kafka topic from its oldest retained message. Needs Spark's Kafka connector.
+
+    Spark shares a limited batch among the partitions by their backlogs and not by time. Two versions of a
+    payment that lie in different partitions can therefore swap places at a batch boundary.
+    """
+    settings = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": MESSAGES_PER_BATCH,
+    }
     return from_kafka_records(spark.readStream.format("kafka").options(**{**settings, **options}).load())
 
 
@@ -40,9 +53,16 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         (F.col("offset") * _MAX_TOPIC_PARTITIONS + F.col("partition")).alias("msg_offset"),
         F.col("timestamp").alias("sent_at"),
         F.col("value").alias("payload"),
+        "partition",
     )
 
 
+def arrival_order(messages: DataFrame) -> Column:
+    """What tells the earlier of two messages: ``msg_offset``, or for a partitioned topic time, partition and offset."""
+    offset = F.col("msg_offset")
+    return F.struct("sent_at", offset % _MAX_TOPIC_PARTITIONS, offset) if "partition" in messages.columns else offset
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The ``payload`` of every message in a folder that was published to."""
     return spark.read.text(path).select(F.col("value").cast("binary").alias("payload"))

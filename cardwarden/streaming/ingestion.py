@@ -11,7 +11,7 @@ from cardwarden.operators.uploads import uploaded_payments
 from cardwarden.plans.uploads import payment_load
 from cardwarden.runtime import materialize
 from cardwarden.schema import PAYMENT_SCHEMA, SCORING_TABLE
-from cardwarden.sources.topic import Sink
+from cardwarden.sources.topic import Sink, arrival_order
 from cardwarden.sources.warehouse import Transaction, Warehouse
 from cardwarden.streaming.sinks import start_stream, trigger
 
@@ -43,8 +43,9 @@ def ingest_payment_stream(
 ) -> StreamingQuery:
     """Add each valid, unseen payment to the scoring table as pending, and quarantine all other messages.
 
-    The table's own keys are the only state, so no message is too late and no key expires. Each batch also
-    leaves its counts in ``ingest_ledger``.
+    The table's own keys are the only state, so no message is too late and no key expires; they are scanned
+    against the batch's keys and not shuffled. Of a payment's valid messages, the first in ``arrival_order`` stays,
+    provided that batches follow that order. Each batch also leaves its counts in ``ingest_ledger``.
     """
     with warehouse.transaction() as setup:
         setup.ensure_table(table, PAYMENT_SCHEMA)
@@ -52,7 +53,7 @@ def ingest_payment_stream(
         setup.ensure_table(INGEST_LEDGER, StructType.fromDDL(_LEDGER_COLUMNS))
 
     def ingest(changes: Transaction, batch: DataFrame) -> None:
-        classified = classify_arrivals(materialize(batch), F.col("msg_offset"), changes.read(table))
+        classified = classify_arrivals(materialize(batch), arrival_order(messages), changes.read(table))
         accepted, rejected = split_rejects(classified)
         counts = classified.agg(
             F.min("msg_offset").alias("first_offset"),

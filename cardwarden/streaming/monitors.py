@@ -21,6 +21,7 @@ HOURLY_HEALTH = LiveTable("hourly_ingest_health", ["hour_start"])
 DAILY_CARDS = LiveTable("daily_cards", ["sent_day"])
 MODEL_QUALITY = LiveTable("daily_model_quality", ["model_run_id", "score_day"])
 WATCH_LIST = LiveTable("card_watch_list", [CARD])
+LIVE_TABLES = (HOURLY_HEALTH, DAILY_CARDS, MODEL_QUALITY, WATCH_LIST)
 
 
 def track_ingest_health(warehouse: Warehouse, messages: DataFrame, interval: str | None = None) -> StreamingQuery:

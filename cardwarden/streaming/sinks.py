@@ -4,7 +4,6 @@ Every job in this package takes an ``interval`` such as ``"1 minute"`` and then
 Without one it processes what the source holds and ends. Started again, it goes on from its checkpoint.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -76,13 +75,11 @@ class LiveTable:
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The current row of every key."""
-        with warehouse.transaction() as tables:
-            rows = tables.read(self.name)
-            # A single part holds no key twice.
-            return (self._latest(rows) if len(tables.parts(self.name)) > 1 else rows).drop(_REVISION)
+        return self._latest(warehouse.read(self.name)).drop(_REVISION)
 
     def compact(self, warehouse: Warehouse) -> None:
-        warehouse.compact(self.name, self._latest, smaller_than=math.inf)
+        with warehouse.transaction() as changes:
+            changes.update(self.name, self._latest)
 
     def _latest(self, revisions: DataFrame) -> DataFrame:
         return first_per_key(revisions, self.keys, -F.col(_REVISION))

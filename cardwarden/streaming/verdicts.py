@@ -14,6 +14,7 @@ from cardwarden.operators.keys import INSERTED, classify_arrivals, first_per_key
 from cardwarden.operators.messages import envelope_to_payments, valid_payments
 from cardwarden.runtime import materialize
 from cardwarden.schema import CARD, KEY
+from cardwarden.sources.topic import arrival_order
 from cardwarden.sources.warehouse import Transaction, Warehouse
 from cardwarden.streaming.copies import each_score_once
 from cardwarden.streaming.sinks import LiveTable, start_stream
@@ -21,6 +22,7 @@ from cardwarden.streaming.sinks import LiveTable, start_stream
 INSTANT_VERDICTS = "instant_verdicts"
 LATEST_VERDICTS = LiveTable("latest_verdicts", [KEY])
 VERDICT_WAITS = LiveTable("verdict_waits", [KEY])
+LIVE_TABLES = (LATEST_VERDICTS, VERDICT_WAITS)
 
 _SCORES_SEEN = "verdict_waits_scores"
 _INSTANT_COLUMNS = (
@@ -39,11 +41,11 @@ def score_on_arrival(
     warehouse.ensure_table(INSTANT_VERDICTS, StructType.fromDDL(_INSTANT_COLUMNS))
 
     def score(changes: Transaction, batch: DataFrame) -> None:
-        classified = classify_arrivals(materialize(batch), F.col("msg_offset"), changes.read(INSTANT_VERDICTS))
+        classified = classify_arrivals(materialize(batch), arrival_order(messages), changes.read(INSTANT_VERDICTS))
         new = classified.where(F.col("outcome") == INSERTED)
         changes.append(INSTANT_VERDICTS, predict(model, new), exclusive=True)
 
-    needed = dict.fromkeys((KEY, "msg_offset", CARD, "amount", "bad_column", *model.signature.inputs))
+    needed = dict.fromkeys((KEY, "msg_offset", "sent_at", CARD, "amount", "bad_column", *model.signature.inputs))
     return start_stream(warehouse, INSTANT_VERDICTS, envelope_to_payments(messages).select(*needed), score, interval)
 
 
@@ -84,7 +86,7 @@ def track_verdict_waits(
         batch = materialize(batch)
         stored = union_all(changes.read(name) for name in (VERDICT_WAITS.name, _SCORES_SEEN))
         known = batch.union(materialize(with_keys_of(stored, batch, spread_by="score_id").select(*batch.columns)))
-        payments = materialize(first_per_key(known.where(~is_score).select(*arrival), [KEY], "msg_offset"))
+        payments = materialize(first_per_key(known.where(~is_score).select(*arrival), [KEY], arrival_order(messages)))
 
         waited = F.unix_micros("scored_at") - F.unix_micros("sent_at")
         first_scores = (

@@ -43,9 +43,10 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def as_on_large_tables(spark):
+def as_on_large_tables(spark, monkeypatch):
     """Forbid broadcasts and keep every shuffle partition, so small inputs take the paths of large ones."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    monkeypatch.setattr("cardwarden.operators.keys.MAX_BROADCAST_KEY_BYTES", -1)
     with session_settings(spark, settings):
         yield
 

@@ -1,19 +1,33 @@
 import json
+import os
 import random
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
 from cardwarden.operators.messages import check_messages, decode_messages, envelope_to_payments
 from cardwarden.operators.topic_audit import field_census
 from cardwarden.queries.streams import publish_payment_messages
-from cardwarden.schema import MESSAGE_FIELDS
+from cardwarden.schema import MESSAGE_FIELDS, SCORING_TABLE
+from cardwarden.sources.datasets import stream_dataset
 from cardwarden.sources.topic import Sink, from_kafka_records, read_published
-from cardwarden.streaming.ingestion import publish_payments
+from cardwarden.streaming.ingestion import ingest_payment_stream, publish_payments
 from tests.awkward_data import payment
 from tests.by_hand import open_message
-from tests.support import assert_same_rows, at, encoded, frame, keyed, messages, rows_of, run_sql
+from tests.support import assert_same_rows, at, encoded, envelope, frame, keyed, land, messages, rows_of, run_sql
 
 GOOD = '{"columns": ["trans_num", "amt"], "data": [["t", 1]]}'
 
+# Made-up envelopes that are valid JSON although parsers often refuse them.
+UNUSUAL = [
+    '{"columns":["trans_num","amt","meta"],"data":[["a",1,{"a":1,"a":2}]]}',
+    '{"columns":["trans_num","amt"],"data":[["b",1],[{"a":1,"a":2}]]}',
+    '{"columns":["trans_num","amt","meta"],"data":[["c",1,%s]]}' % ("7" * 1_200),
+    '{"columns":["trans_num","amt",{"a":1,"a":2}],"data":[["d",1,":"],%s]}' % ("7" * 1_200),
+]
+
 # Made-up junk, by the status it should get.
 STATUSES = {
     "undecodable": [
@@ -22,13 +36,14 @@ STATUSES = {
         *(encoded(GOOD.replace("1", number)) for number in ("NaN", "01", "1.", "+1", "1,", "1 2", "'1'")),
         encoded("{1: 2}"),
     ],
-    "not_object": [b"null", b"5", b"[{}]", encoded("503"), encoded("true"), encoded(GOOD, 3)],
+    "not_object": [b"null", b"5" * 1_200, b"[{}]", encoded("503"), encoded("true"), encoded(GOOD, 3)],
     "no_record": [
         *(encoded(GOOD.replace('[["t", 1]]', data)) for data in ("[]", "[[]]", "[1]", "null", '"[[1]]"', '["[1]"]')),
         *(encoded(GOOD.replace('["trans_num", "amt"]', names)) for names in ("[]", '"[1]"', "{}")),
         encoded(GOOD.replace("data", "Data")),
     ],
     "ok": [
+        *map(encoded, UNUSUAL),
         encoded(f"\n {GOOD} \t", 1),
         encoded(GOOD.replace("]]", "], 5]")),
         encoded(GOOD.replace("data", "d\\u0061ta")),
@@ -49,6 +64,12 @@ def test_each_kind_of_junk_gets_its_status(spark):
         assert [(payload, statuses[offset]) for offset, (payload, _) in enumerate(cases)] == cases
 
 
+def test_unusual_but_valid_json_is_ingested(spark, warehouse, tmp_path):
+    land(tmp_path, "payment_messages", messages(map(encoded, UNUSUAL)))
+    ingest_payment_stream(warehouse, stream_dataset(spark, str(tmp_path), "payment_messages")).awaitTermination()
+    assert keyed(warehouse.read(SCORING_TABLE), "trans_num", "amount") == dict.fromkeys("abcd", 1)
+
+
 def test_fields_pair_by_position_and_keep_their_spelling(spark):
     def first_record(names, values):
         payload = encoded(f'{{"columns": {json.dumps(names)}, "data": [[{values}], ["other"]]}}')
@@ -71,7 +92,7 @@ def test_mutated_messages_decode_as_with_a_strict_json_parser(spark):
         '{"columns":["trans_num","amt","cc_num","job","zip","is_fraud","amt"],"index":[7],'
         '"data":[["t\\"1,",-1.5e2,4000000000000000123,"a\\\\",10.50,true,0.125],[]]}'
     )
-    pieces = [*'{}[]",:\\ 0-.eE\n', "null", "12", '"x"', "[]", '{"a":1}', ""]
+    pieces = [*'{}[]",:\\ 0-.eE\n', "null", "12", '"x"', "[]", '{"a":1}', '{"a":1,"a":2},', '[{"a":1,"a":2}]', ""]
 
     def mutated(original):
         for _ in range(draw.randint(0, 2)):
@@ -133,3 +154,18 @@ def test_kafka_offsets_become_unique_and_keep_each_partitions_order(spark):
     df = spark.createDataFrame(records, "partition int, offset bigint, timestamp timestamp, value binary")
     offsets = [row.msg_offset for row in from_kafka_records(df).collect()]
     assert offsets == sorted(set(offsets))
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_uneven_kafka_partitions_give_the_same_table_under_any_batching(spark, warehouse, tmp_path, files_per_batch):
+    # Made-up Kafka records: the earlier message lies far along a busy partition, the later one in a quiet one.
+    (tmp_path / "topic").mkdir()
+    for minute, (partition, offset) in enumerate([(1, 900), (0, 3)]):
+        payload, path = envelope(trans_num="t", amt=minute), tmp_path / "topic" / f"{minute}.parquet"
+        record = dict(partition=partition, offset=offset, timestamp=at(minutes=minute), value=payload)
+        pq.write_table(pa.Table.from_pylist([record]), path)
+        os.utime(path, (at(minutes=minute).timestamp(),) * 2)
+    reader = spark.readStream.schema("partition long, offset long, timestamp timestamp, value binary")
+    records = reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(tmp_path / "topic"))
+    ingest_payment_stream(warehouse, from_kafka_records(records)).awaitTermination()
+    assert warehouse.read(SCORING_TABLE).select("trans_num", "amount").collect() == [("t", 0)]

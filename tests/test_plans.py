@@ -5,8 +5,10 @@ import time
 
 import pytest
 
+from cardwarden.operators.keys import with_keys_of
 from cardwarden.queries import evaluation, features, loading, messages, reports, scoring
 from cardwarden.runtime import new_folder
+from cardwarden.sources.datasets import read_dataset
 from tests.support import plan_of, session_settings
 
 
@@ -52,6 +54,13 @@ def test_filtering_decoded_messages_neither_repeats_the_parsing_nor_stalls_the_o
     assert filtered.count("from_json") == plan(messages.envelope_to_payments).count("from_json")
 
 
+def test_a_batch_is_matched_without_shuffling_the_stored_keys(spark, data_dir):
+    table, batch = (read_dataset(spark, data_dir, name) for name in ("payments", "payment_predictions"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        text = plan_of(with_keys_of(table, batch).select("trans_num"))
+    assert "hashpartitioning" not in text and text.count("ReadSchema: struct<trans_num:string>") == 2
+
+
 def test_only_block_totals_are_windowed_per_model(plan):
     partitions = re.findall(r"Window \[.*\], \[(.*?)\], \[(.*?)\]", plan(evaluation.roc_pr_curve_points))
     assert len(partitions) == 2 and all("_block" in keys + order for keys, order in partitions)

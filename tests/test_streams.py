@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cardwarden.cli import main
 from cardwarden.plans import live_day, scoring
 from cardwarden.queries import streams
 from cardwarden.queries import streams_sql as stated
@@ -55,6 +56,15 @@ def run_with_a_repeated_batch(start):
     assert [progress["batchId"] for progress in resumed.recentProgress] == [0, 1]
 
 
+def assert_current_through_compactions(warehouse, table, expected):
+    """Merging the parts keeps all revisions, and the command drops the old ones. Neither changes what is read."""
+    command = ["compact", warehouse.root, table.name]
+    for compact in (lambda: None, lambda: warehouse.compact(table.name), lambda: main(command)):
+        compact()
+        assert_same_rows(table.read(warehouse).select(expected.column_names), expected)
+    assert warehouse.read(table.name).count() == len(expected)
+
+
 @pytest.mark.parametrize(
     "job, dataset, table, sql",
     [
@@ -68,11 +78,7 @@ def run_with_a_repeated_batch(start):
 )
 def test_aggregations(spark, warehouse, folder, job, dataset, table, sql):
     run_with_a_repeated_batch(lambda: job(warehouse, file_by_file(spark, folder, dataset)))
-    expected = run_sql(sql, folder)
-    assert_same_rows(table.read(warehouse), expected)
-    table.compact(warehouse)
-    assert_same_rows(table.read(warehouse), expected)
-    assert warehouse.read(table.name).count() == len(expected)
+    assert_current_through_compactions(warehouse, table, run_sql(sql, folder))
 
 
 def test_ingestion(spark, folder):
@@ -118,7 +124,7 @@ def test_verdict_waits(spark, warehouse, folder):
     sources = [file_by_file(spark, folder, name) for name in (MESSAGES, SCORES)]
     run_with_a_repeated_batch(lambda: verdicts.track_verdict_waits(warehouse, *sources))
     expected = run_sql(stated.STREAM_TIME_TO_VERDICT, folder)
-    assert_same_rows(verdicts.VERDICT_WAITS.read(warehouse).drop("msg_offset"), expected)
+    assert_current_through_compactions(warehouse, verdicts.VERDICT_WAITS, expected)
 
 
 def test_either_stream_may_run_ahead(spark, warehouse, tmp_path):
