@@ -10,7 +10,7 @@ import lzma
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -26,6 +26,7 @@ from cardwarden.sources.csv_blocks import RAW_COLUMNS, RECORD_PATTERN, RECORDS_P
 ship_with_tasks(__name__)
 
 _PIECE_CHARACTERS = 1 << 20
+_PIECES_KEPT = 32
 # What the zipfile module and its codecs raise for cut-off, corrupt, encrypted or exotic archives.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
@@ -68,7 +69,7 @@ def unreadable_archives(archives: DataFrame) -> DataFrame:
 
 
 def _faults(archive_ids: pa.Array, contents: pa.Array) -> pa.Array:
-    return pa.array([_fault(content) for _, content in _opened(archive_ids, contents)], pa.string())
+    return pa.array([_check(content)[0] for _, content in _opened(archive_ids, contents)], pa.string())
 
 
 def _opened(archive_ids: pa.Array, contents: pa.Array) -> Iterator[tuple[pa.Scalar, BinaryIO]]:
@@ -84,8 +85,8 @@ def _opened(archive_ids: pa.Array, contents: pa.Array) -> Iterator[tuple[pa.Scal
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for archive_id, content in _opened(*batch.columns):
-            fault = _fault(content)
-            lines = iter(()) if fault else _lines(content)
+            fault, pieces = _check(content)
+            lines = _lines(pieces)
             header = next(lines, None)
             for first_record_no in itertools.count(1, RECORDS_PER_BLOCK):
                 records = list(itertools.islice(lines, RECORDS_PER_BLOCK))
@@ -100,41 +101,48 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 })
 
 
-def _fault(content: BinaryIO) -> str | None:
-    """Why an archive can't be read. Its checksum comes last, so this has to inflate all of it."""
+def _check(content: BinaryIO) -> tuple[str | None, Iterable[str]]:
+    """Why an archive can't be read, or else its text.
+
+    The checksum comes last, so all of it is inflated first. Only a text too long to keep is inflated again.
+    """
     try:
         with zipfile.ZipFile(content) as archive:
             if len(_members(archive)) != 1:
-                return "not_one_file"
-            with _open_text(archive) as text:
-                while text.read(_PIECE_CHARACTERS):
-                    pass
+                return "not_one_file", ()
+        pieces = _pieces(content)
+        kept = list(itertools.islice(pieces, _PIECES_KEPT))
+        return None, _pieces(content) if sum(map(len, pieces)) else kept
     except UnicodeDecodeError:
-        return "not_utf8"
+        return "not_utf8", ()
     except _DAMAGE as error:
         # A store that fails to deliver says nothing about the archive; the task must be tried again.
         if isinstance(error, OSError) and not isinstance(content, io.BytesIO):
             raise
-        return "damaged_archive"
-    return None
+        return "damaged_archive", ()
+
 
+def _pieces(content: BinaryIO) -> Iterator[str]:
+    with zipfile.ZipFile(content) as archive, archive.open(_members(archive)[0]) as member:
+        text = io.TextIOWrapper(member, "utf-8-sig", newline="\n")
+        while piece := text.read(_PIECE_CHARACTERS):
+            yield piece
 
-def _lines(content: BinaryIO) -> Iterator[str]:
-    """The header and the records of an intact archive, unparsed."""
-    with zipfile.ZipFile(content) as archive, _open_text(archive) as text:
-        rest = ""
-        while piece := text.read(max(_PIECE_CHARACTERS, len(rest))):
-            rest += piece
+
+def _lines(pieces: Iterable[str]) -> Iterator[str]:
+    """The header and the records, unparsed."""
+    rest, searched = "", 0
+    for piece in pieces:
+        rest += piece
+        # A record of many pieces is searched again only when it has doubled.
+        if len(rest) >= 2 * searched:
             matches = list(re.finditer(RECORD_PATTERN, rest))
             # The last record may go on in the next piece.
             rest = rest[matches.pop().start() :] if matches else ""
+            searched = len(rest)
             yield from (match[0] for match in matches)
-        yield from re.findall(RECORD_PATTERN, rest)
+    yield from re.findall(RECORD_PATTERN, rest)
 
 
 def _members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     return [member for member in archive.infolist() if not member.is_dir()]
-
-
-def _open_text(archive: zipfile.ZipFile) -> io.TextIOWrapper:
-    return io.TextIOWrapper(archive.open(_members(archive)[0]), "utf-8-sig", newline="\n")
