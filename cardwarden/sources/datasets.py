@@ -37,14 +37,10 @@ def dataset_path(folder: str, name: str) -> str:
 
 
 def read_dataset(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read a dataset under its declared schema.
-
-    ``spread`` is for work that costs far more per row than a shuffle, such as parsing or scoring. It deals
-    the rows out if the dataset has too few row groups to occupy the cluster; a large one is left alone.
-    """
+    """Read a dataset under its declared schema. For ``spread``, see ``spread_out``."""
     path = dataset_path(folder, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _spread(rows, path) if spread else rows
+    return spread_out(rows, path) if spread else rows
 
 
 def stream_dataset(
@@ -69,10 +65,14 @@ def stream_dataset(
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # The file source refuses a path that names a single file, but accepts a pattern that matches one.
     rows = reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")
-    return _spread(rows, path) if spread else rows
+    return spread_out(rows, path) if spread else rows
 
 
-def _spread(rows: DataFrame, path: str) -> DataFrame:
+def spread_out(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows read from ``path`` if it has too few row groups to occupy the cluster.
+
+    This is for work that costs far more per row than a shuffle, such as parsing. A large dataset is left alone.
+    """
     spark = rows.sparkSession
     size, cores = Files(spark, path).size(path), spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
