@@ -71,10 +71,10 @@ class KdTree:
                 continue
             vectors = queries[asking]
             for half in box.halves:
-                bounds = metric.bounds(vectors, half.low, half.high).astype(np.int64)
+                bounds = _as_longs(metric.bounds(vectors, half.low, half.high))
                 heapq.heappush(boxes, (bounds.min(), next(ticket), half, asking, bounds))
             if not box.halves:
-                found = metric.distances(vectors, box.points).astype(np.int64)
+                found = _as_longs(metric.distances(vectors, box.points))
                 found[own_ids[asking, None] == box.ids] = _FAR
                 improved = found.min(axis=1) <= np.minimum(distances[asking, -1], limits[asking])
                 asking, found = asking[improved], found[improved]
@@ -108,7 +108,7 @@ def top_k_search(
     Both sides have a ``vec_id`` and a ``vector`` of whole numbers; other columns are ignored. Ties go to the
     lesser id, and a query never finds its own id. Shorter vectors count as padded with zeros.
 
-    A row takes no part if its id, its vector or a component is null, or if a score with it could overflow 64
+    A row takes no part if its id, its vector or a component is null. Scores are exact, and stop at the ends of 64
     bits. Repeated candidates are each listed; of queries with one id, the least vector is asked. If either
     side is empty, so is the result. The three sizes bound a task's memory and change no result.
     """
@@ -147,29 +147,33 @@ def top_k_search(
 
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).dropna()
-    largest = F.sqrt(2.0**60 / F.greatest(F.size("vector"), F.lit(1)))
-    return rows.where(F.forall("vector", lambda x: F.abs(x.cast("double")) < largest))
+    return rows.where(F.forall("vector", lambda x: x.isNotNull()))
 
 
 def _search_shard(points: pa.Table, asked: pa.Table, k: int, metric: Metric, leaf_size: int) -> pa.Table:
     query_ids = asked["query_id"].to_numpy()
     places = ids = distances = np.empty(0, np.int64)
     if len(points) and len(asked):
-        matrix = _matrix([*points["vector"].chunks, *asked["query"].chunks])
-        tree = KdTree(points["vec_id"].to_numpy(), matrix[: len(points)], leaf_size)
-        places, ids, distances = tree.nearest(query_ids, matrix[len(points) :], asked["limit"].to_numpy(), k, metric)
+        candidates, queries = _matrices(points["vector"], asked["query"], metric)
+        tree = KdTree(points["vec_id"].to_numpy(), candidates, leaf_size)
+        places, ids, distances = tree.nearest(query_ids, queries, asked["limit"].to_numpy(), k, metric)
     return pa.table({"query_id": query_ids[places], "vec_id": ids, "distance": distances})
 
 
-def _matrix(chunks: list[pa.ListArray]) -> np.ndarray:
-    """Vectors as rows: in doubles, which multiply fastest, wherever those hold every possible score exactly."""
+def _matrices(points: pa.ChunkedArray, queries: pa.ChunkedArray, metric: Metric) -> list[np.ndarray]:
+    """Both sides' vectors as rows, in the fastest type that holds every score between them exactly."""
+    chunks = [*points.chunks, *queries.chunks]
     lengths = np.concatenate([chunk.value_lengths().to_numpy() for chunk in chunks])
-    values = np.concatenate([chunk.flatten().to_numpy() for chunk in chunks])
-    width = max(int(lengths.max()), 1)
-    exact_in_doubles = 4 * width * int(np.abs(values).max(initial=0)) ** 2 < 2**53
-    matrix = np.zeros((len(lengths), width), np.float64 if exact_in_doubles else np.int64)
-    matrix[np.arange(width) < lengths[:, None]] = values
-    return matrix
+    matrix = np.zeros((len(lengths), max(lengths.max(), 1)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = np.concatenate([chunk.flatten() for chunk in chunks])
+    sides = np.split(matrix, [len(points)])
+    point, query = (np.abs(side.astype(float)).max(axis=0, keepdims=True) + 1 for side in sides)
+    reach = 4 * metric.distances(query, -point).item()
+    return [side.astype(np.float64 if reach < 2**53 else np.int64 if reach < 2**63 else object) for side in sides]
+
+
+def _as_longs(distances: np.ndarray) -> np.ndarray:
+    return (distances.clip(1 - _FAR, _FAR - 1) if distances.dtype == object else distances).astype(np.int64)
 
 
 ship_with_tasks(__name__)
