@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardwarden.llm.texts import LOOKUP_BYTES
 from cardwarden.operators.joins import is_small, join_measured
 from cardwarden.runtime import new_folder, stored
 
@@ -57,7 +58,7 @@ class CopyIndex:
         return self.spark.read.parquet(f"{self.folder}/pages")
 
     def _merged_overflow(self) -> DataFrame:
-        equal = Window.partitionBy("hash", "key").orderBy(*_preference())
+        equal = Window.partitionBy("hash", "key").orderBy(*_preference(), "owner")
         whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         heads = self._pages().where("kept AND overflows").withColumn("key", _key())
         return heads.withColumns(
@@ -94,8 +95,8 @@ def build_copy_index(
     crowded = loads.select("hash", F.ceil(F.col("bytes") / bucket_bytes).alias("pages")).where("pages > 1")
 
     rows = rows.withColumn("slot", F.shiftright("hash", hash_bits - depth))
-    rows = join_measured(rows, directory, is_small(directory), ["slot"], "doc_id")
-    rows = join_measured(rows, crowded, is_small(crowded), ["hash"], "doc_id")
+    rows = join_measured(rows, directory, is_small(directory, LOOKUP_BYTES), ["slot"], "doc_id")
+    rows = join_measured(rows, crowded, is_small(crowded, LOOKUP_BYTES), ["hash"], "doc_id")
     page = F.coalesce(F.pmod(F.xxhash64("doc_id"), "pages"), F.lit(0))
     owner = (F.shiftright(F.col("bucket") * owners, depth) + page) % owners
     owned = rows.withColumn("owner", owner.cast("int")).repartitionById(owners, "owner")

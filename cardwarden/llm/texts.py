@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from cardwarden.runtime import ship_with_tasks
 
 ROW_KEY = ["row_id", "row_check"]
+# A lookup that measures up to this size is broadcast where that spares all texts a shuffle.
+LOOKUP_BYTES = 16 << 20
 
 
 def whole_text() -> Column:
