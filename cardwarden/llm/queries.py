@@ -66,7 +66,7 @@ def audit_formatted_chats(chats: DataFrame) -> DataFrame:
 def stated_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's best-matching licence and its Dice coefficient, null if it states none, and all their names."""
     best = F.get("licenses", 0)
-    return scan_licenses(read_table(spark, sf_dir, "documents")).select(
+    return scan_licenses(_documents(spark, sf_dir)).select(
         "doc_id",
         best.license.alias("license"),
         best.dice.alias("dice"),
@@ -82,7 +82,7 @@ def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by a network that never saw the ``held_out`` ones."""
-    judged = recipe.with_language(read_table(spark, sf_dir, "documents"))
+    judged = recipe.with_language(_documents(spark, sf_dir))
     return judged.select("doc_id", recipe.held_out().alias("held_out"), "lang_pred", "score")
 
 
@@ -106,7 +106,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's domain probabilities, and the rate and copies that bring the corpus to the target weights."""
-    classified = recipe.with_domains(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    classified = recipe.with_domains(_documents(spark, sf_dir), read_table(spark, sf_dir, "labels"))
     weights = recipe.DOMAIN_WEIGHTS
     mixed = mix_to_weights(classified.select("doc_id", "source", "tokens", "posterior"), list(weights.values()))
     posteriors = (F.col("posterior")[place].alias(f"p_{domain}") for place, domain in enumerate(weights))
@@ -122,12 +122,16 @@ def highest_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the least document that near fingerprints connect it to."""
-    groups = near_copy_groups(read_table(spark, sf_dir, "documents"), recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
+    groups = near_copy_groups(_documents(spark, sf_dir), recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences."""
-    documents = read_table(spark, sf_dir, "documents")
+    documents = _documents(spark, sf_dir)
     pieces = recipe.token_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(pieces, recipe.SEQUENCE_TOKENS, lanes_for(documents))
+
+
+def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "documents", spread=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardwarden.llm.domains import fit_domain_classifier
 from cardwarden.llm.language_id import train_language_model
 from cardwarden.llm.tokens import Encoder, cut_into_pieces
-from cardwarden.sources.datasets import dataset_path
+from cardwarden.sources.datasets import dataset_path, spread_out
 
 LANGUAGE_FOLDS = 5
 MIN_LANGUAGE_SCORE = 0.4
@@ -17,8 +17,10 @@ DOMAIN_WEIGHTS = {"clean": 0.94, "low_quality": 0.05, "toxic": 0.01}
 TOKENIZER_FILE, SEQUENCE_TOKENS, END_OF_DOCUMENT = "word_bpe_49k.json", 4_096, 1
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(dataset_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
+    """A table with whatever columns it has. ``spread`` deals one with few row groups out to all cores."""
+    path = dataset_path(folder, name)
+    return spread_out(spark.read.parquet(path), path) if spread else spark.read.parquet(path)
 
 
 def held_out() -> Column:
