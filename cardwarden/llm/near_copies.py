@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cardwarden.llm.texts import ROW_KEY, row_key, whole_text
+from cardwarden.llm.components import label_components
+from cardwarden.llm.texts import LOOKUP_BYTES, ROW_KEY, row_key, whole_text
 from cardwarden.llm.vantage_tree import spanning_links
-from cardwarden.operators.cases import connected_components
-from cardwarden.operators.joins import is_small, join_measured
+from cardwarden.operators.joins import fits_broadcast, is_small, join_measured
 from cardwarden.runtime import ship_with_tasks, stored
 
 HASH_SEED = 42
@@ -43,23 +43,21 @@ def near_copy_groups(
     Null and empty texts have the fingerprint 0 and link like any other. Repeated rows share a group, and only
     a group without any id has a null ``component_id``. Other columns are ignored, and no rows give no rows.
     """
-    prints, leaders = _group(documents, shingle_words, max_distance, shard_size)
-    led = _look_up(prints, leaders.selectExpr("fingerprint", "leader.doc_id AS leader"), "fingerprint", "row_id")
-    return led.select("doc_id", "fingerprint", F.coalesce("leader", "doc_id").alias("component_id"))
+    led = _with_leaders(documents, shingle_words, max_distance, shard_size)
+    return led.select("doc_id", "fingerprint", F.coalesce("leader.doc_id", "doc_id").alias("component_id"))
 
 
 def drop_near_copies(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, *, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
     """Exactly one row of each of the ``near_copy_groups``, with all its columns: the least id, nulls last."""
-    prints, leaders = _group(documents, shingle_words, max_distance, shard_size)
-    led = _look_up(prints, leaders.select("fingerprint", "leader"), "fingerprint", "row_id").where("leader IS NOT NULL")
+    led = _with_leaders(documents, shingle_words, max_distance, shard_size).where("leader IS NOT NULL")
     leads = (F.col("row_id") == F.col("leader.row_id")) & (F.col("row_check") == F.col("leader.row_check"))
     fates = led.groupBy(ROW_KEY).agg(F.max(leads).alias("leads"), F.count("*").alias("rows"))
     fates = stored(fates.where("NOT leads OR rows > 1").drop("rows"))
 
     rows = documents.select(*row_key(), F.struct("*").alias("document"))
-    rows = rows.join(F.broadcast(fates) if is_small(fates) else fates, ROW_KEY, "left")
+    rows = rows.join(F.broadcast(fates) if is_small(fates, LOOKUP_BYTES) else fates, ROW_KEY, "left")
     kept = rows.where("leads IS NULL")
     if not fates.where("leads").isEmpty():
         # Some leader is a repeated row, and its key can't tell the repeats apart.
@@ -68,24 +66,22 @@ def drop_near_copies(
     return kept.select("document.*")
 
 
-def _group(documents: DataFrame, shingle_words: int, max_distance: int, shard_size: int) -> tuple[DataFrame, DataFrame]:
-    """Every row's fingerprint, and the ``leader`` row for each fingerprint whose group has several rows."""
+def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int, shard_size: int) -> DataFrame:
+    """Every row's id, key and fingerprint and, if its group has several rows, the id and key of its ``leader``."""
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
     prints = stored(documents.select(F.col("doc_id").cast("long"), *row_key(), fingerprint))
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *ROW_KEY)).alias("first")
     distinct = stored(prints.groupBy("fingerprint").agg(first, F.count("*").alias("rows")))
 
-    components = connected_components(spanning_links(distinct, max_distance, shard_size))
+    components = label_components(spanning_links(distinct, max_distance, shard_size), shard_size)
     grouped = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     grouped = grouped.where("rows > 1 OR component IS NOT NULL")
     grouped = stored(grouped.withColumn("component", F.coalesce("component", "fingerprint")))
+    # Neither lookup below has more rows or bytes than this one.
+    small = fits_broadcast(grouped, grouped.count())
     leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
-    return prints, _look_up(grouped, leaders, "component", "fingerprint")
-
-
-def _look_up(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    lookup = stored(lookup)
-    return join_measured(rows, lookup, is_small(lookup), [key], spread_by)
+    leaders = join_measured(grouped, leaders, small, ["component"], "fingerprint").select("fingerprint", "leader")
+    return join_measured(prints, leaders, small, ["fingerprint"], "row_id")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

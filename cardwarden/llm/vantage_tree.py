@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.llm.components import merge_roots
 from cardwarden.llm.texts import equal_runs
 from cardwarden.operators.joins import fits_broadcast, join_measured
 from cardwarden.runtime import ship_with_tasks, stored
@@ -62,13 +63,17 @@ def spanning_links(fingerprints: DataFrame, radius: int, shard_size: int) -> Dat
     crowd of near copies gives about an edge per member instead of one per pair.
     """
     shards = _grow_shards(fingerprints, radius, shard_size)
-    in_order = shards.repartition("shard").sortWithinPartitions("shard", "visitor", "fingerprint")
+    # Shards are few bytes and much work, so Spark must not merge their partitions by size.
+    tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = shards.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
+    in_order = dealt.sortWithinPartitions("shard", "visitor", "fingerprint")
     return in_order.mapInArrow(partial(_link_shards, radius), "node long, neighbour long")
 
 
 def _grow_shards(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
     """Rows of ``shard``, ``visitor`` and ``fingerprint``. The children of node n are 2n (inner) and 2n + 1."""
-    rows = fingerprints.select(F.lit(1).cast("long").alias("shard"), F.lit(False).alias("visitor"), "fingerprint")
+    # As a constant, the root's number would turn the first level's joins into nested loops.
+    rows = fingerprints.selectExpr("explode(array(1L)) AS shard", "false AS visitor", "fingerprint")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("vantage")))
     vantage = F.min_by("fingerprint", F.xxhash64("shard", "fingerprint")).alias("vantage")
     # An exact percentile keeps a count per value, and there are only 65 distances.
@@ -123,11 +128,7 @@ def _new_links(
     """Merge ``pairs`` into ``roots``, the least place of each component, and link the places whose root moved."""
     before = roots.copy()
     for left, right in pairs:
-        while (apart := roots[left] != roots[right]).any():
-            left, right = roots[left[apart]], roots[right[apart]]
-            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-            while ((above := roots[roots]) != roots).any():
-                roots[:] = above
+        merge_roots(roots, left, right)
     moved, signed = roots != before, fingerprints.view(np.int64)
     return pa.record_batch({"node": signed[moved], "neighbour": signed[roots[moved]]})
 
