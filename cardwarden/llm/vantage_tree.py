@@ -4,15 +4,19 @@ A node splits its fingerprints at their median distance from one of them, the va
 inequality, a fingerprint can only have partners across the split if its own distance is within the radius of
 that median. Spark grows the top of the tree, a level at a time, until the leaves are shards of bounded size;
 a fingerprint near a boundary goes on to the other side as a *visitor*. Tasks grow the rest of the tree.
+
+Visitors multiply by about 1.7 per level, so a corpus of many shards gets several shallow trees instead of one
+deep one. Partners differ in at most ``radius`` blocks of bits, so they share a root for some choice of the others.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import groupby
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.llm.components import merge_roots
@@ -38,22 +42,31 @@ class VantageTree:
         inner = distances <= self.median
         self.sides = [VantageTree(fingerprints[side], places[side]) for side in (inner, ~inner)]
 
-    def search(
-        self, queries: np.ndarray, places: np.ndarray, visiting: np.ndarray, radius: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Bounded blocks of (query place, member place). A pair of members is found from its inner end only."""
+    def link(
+        self, queries: np.ndarray, places: np.ndarray, visiting: np.ndarray, radius: int, roots: np.ndarray
+    ) -> None:
+        """Merge in ``roots`` each query with the members near it. A pair of members is found from its inner end."""
         if self.sides is None:
-            for at in range(0, len(queries), _QUERIES_PER_PASS):
-                close = np.bitwise_count(self.fingerprints[:, None] ^ queries[at : at + _QUERIES_PER_PASS]) <= radius
-                if close.any():
-                    member, query = np.divmod(np.flatnonzero(close), close.shape[1])
-                    yield places[at + query], self.places[member]
+            # In a crowd, most pairs are connected already and need no comparison.
+            crowd = roots[self.places[len(self.places) // 2]]
+            joined = roots[places] == crowd
+            self._compare(queries[~joined], places[~joined], np.ones(len(self.places), bool), radius, roots)
+            self._compare(queries[joined], places[joined], roots[self.places] != roots[crowd], radius, roots)
             return
         beyond = np.bitwise_count(queries ^ self.vantage).astype(np.int8) - self.median
-        reached = (beyond <= radius * visiting, beyond > -radius)
-        for side, chosen in zip(self.sides, map(np.flatnonzero, reached)):
-            crossed = visiting[chosen] | ((side is self.sides[1]) & (beyond[chosen] <= 0))
-            yield from side.search(queries[chosen], places[chosen], crossed, radius)
+        inner, outer = np.flatnonzero(beyond <= radius * visiting), np.flatnonzero(beyond > -radius)
+        self.sides[0].link(queries[inner], places[inner], visiting[inner], radius, roots)
+        self.sides[1].link(queries[outer], places[outer], (visiting | (beyond <= 0))[outer], radius, roots)
+
+    def _compare(
+        self, queries: np.ndarray, places: np.ndarray, among: np.ndarray, radius: int, roots: np.ndarray
+    ) -> None:
+        members, member_places = self.fingerprints[among, None], self.places[among]
+        for at in range(0, len(queries) if len(members) else 0, _QUERIES_PER_PASS):
+            close = np.bitwise_count(members ^ queries[at : at + _QUERIES_PER_PASS]) <= radius
+            if close.any():
+                member, query = np.divmod(np.flatnonzero(close), close.shape[1])
+                merge_roots(roots, places[at + query], member_places[member])
 
 
 def spanning_links(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
@@ -70,10 +83,25 @@ def spanning_links(fingerprints: DataFrame, radius: int, shard_size: int) -> Dat
     return in_order.mapInArrow(partial(_link_shards, radius), "node long, neighbour long")
 
 
+def _roots(shards: float, radius: int) -> list[Column]:
+    """The roots that a fingerprint belongs to: one for all, unless one per choice of blocks makes fewer copies."""
+    # Enough agreeing blocks for their bits to tell twice as many groups apart as there are shards.
+    bits = math.log2(max(2 * shards, 2))
+    agreeing = max(math.ceil(radius * bits / (64 - bits)), 1)
+    choices, roots_per_choice = math.comb(agreeing + radius, agreeing), math.ceil(2 * shards)
+    if choices >= shards**0.75 / 2:
+        return [F.lit(1).cast("long")]
+    blocks = [sum(1 << bit for bit in range(first, 63, agreeing + radius)) for first in range(agreeing + radius)]
+    keys = (F.col("fingerprint").bitwiseAND(sum(chosen)) for chosen in combinations(blocks, agreeing))
+    # Numbered like one level of a single tree, the roots leave room for their descendants.
+    level = 1 << (choices * roots_per_choice).bit_length()
+    return [level + choice + choices * F.pmod(F.xxhash64(key), roots_per_choice) for choice, key in enumerate(keys)]
+
+
 def _grow_shards(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
     """Rows of ``shard``, ``visitor`` and ``fingerprint``. The children of node n are 2n (inner) and 2n + 1."""
-    # As a constant, the root's number would turn the first level's joins into nested loops.
-    rows = fingerprints.selectExpr("explode(array(1L)) AS shard", "false AS visitor", "fingerprint")
+    roots = _roots(fingerprints.count() / shard_size, radius)
+    rows = fingerprints.select(F.explode(F.array(*roots)).alias("shard"), F.lit(False).alias("visitor"), "fingerprint")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("vantage")))
     vantage = F.min_by("fingerprint", F.xxhash64("shard", "fingerprint")).alias("vantage")
     # An exact percentile keeps a count per value, and there are only 65 distances.
@@ -102,17 +130,18 @@ def _grow_shards(fingerprints: DataFrame, radius: int, shard_size: int) -> DataF
 def _link_shards(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold one shard's members at a time, and stream its visitors through their tree."""
     for (_, visiting), blocks in groupby(_blocks(batches), key=lambda block: block[0]):
+        blocks = (fingerprints for _, fingerprints in blocks)
         if not visiting:
-            members = np.concatenate([fingerprints for _, fingerprints in blocks])
-            tree, roots = VantageTree(members, np.arange(len(members))), np.arange(len(members))
-            pairs = tree.search(members, np.arange(len(members)), np.zeros(len(members), bool), radius)
-            yield _new_links(members, roots, pairs)
-            continue
-        for _, visitors in blocks:
-            places = len(members) + np.arange(len(visitors))
-            roots = np.concatenate([roots[: len(members)], places])
-            pairs = tree.search(visitors, places, np.ones(len(visitors), bool), radius)
-            yield _new_links(np.concatenate([members, visitors]), roots, pairs)
+            members = np.concatenate(list(blocks))
+            tree, roots, blocks = VantageTree(members, np.arange(len(members))), np.arange(len(members)), [members]
+        for queries in blocks:
+            known = np.concatenate([members, queries]) if visiting else members
+            places = np.arange(len(known) - len(queries), len(known))
+            roots = np.concatenate([roots[: places[0]], places])
+            before = roots.copy()
+            tree.link(queries, places, np.full(len(queries), bool(visiting)), radius, roots)
+            moved, signed = roots != before, known.view(np.int64)
+            yield pa.record_batch({"node": signed[moved], "neighbour": signed[roots[moved]]})
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
@@ -122,15 +151,4 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int]
             yield divmod(keys[low], 2), batch["fingerprint"][low:high].to_numpy().view(np.uint64)
 
 
-def _new_links(
-    fingerprints: np.ndarray, roots: np.ndarray, pairs: Iterator[tuple[np.ndarray, np.ndarray]]
-) -> pa.RecordBatch:
-    """Merge ``pairs`` into ``roots``, the least place of each component, and link the places whose root moved."""
-    before = roots.copy()
-    for left, right in pairs:
-        merge_roots(roots, left, right)
-    moved, signed = roots != before, fingerprints.view(np.int64)
-    return pa.record_batch({"node": signed[moved], "neighbour": signed[roots[moved]]})
-
-
 ship_with_tasks(__name__)
