@@ -1,18 +1,23 @@
-"""A naive Bayes classifier that gives each document a probability per domain, in DataFrame operations only."""
+"""A logistic classifier that gives each document a probability per domain, from the terms that it holds.
+
+Terms are chosen and documents are classified in DataFrame operations only.
+"""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.llm.texts import let, string_array, whole_text
 from cardwarden.runtime import stored
 
-_TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
-# Among a million terms that say nothing about a few domains, hardly any reach this G statistic by chance.
-_LEAST_EVIDENCE = 25
+_TOKEN = r"[\p{L}\p{N}]++|(\S)\1*+"
+# A term that says nothing about a few domains reaches this G statistic about once in a hundred times.
+_LEAST_EVIDENCE = 9
+_RIDGE = 0.1
+_FITTING_STEPS = 300
 
 
 @dataclass(frozen=True)
@@ -24,7 +29,7 @@ class DomainClassifier:
     terms: Mapping[str, Sequence[float]]
 
     def classify(self, documents: DataFrame) -> DataFrame:
-        """Add ``tokens`` (words and runs of punctuation) and ``posterior`` (in the order of ``domains``).
+        """Add ``tokens`` (words and runs of one symbol) and ``posterior`` (in the order of ``domains``).
 
         A null text is empty and has no tokens. Columns of these names are replaced; other columns and repeated
         rows pass through, without a shuffle.
@@ -46,7 +51,7 @@ class DomainClassifier:
 
 
 def fit_domain_classifier(
-    documents: DataFrame, labels: DataFrame, domains: Sequence[str], *, max_examples: int = 10_000, max_terms: int = 64
+    documents: DataFrame, labels: DataFrame, domains: Sequence[str], *, max_examples: int = 10_000, max_terms: int = 256
 ) -> DomainClassifier:
     """Learn ``domains`` from the documents that ``labels`` (``doc_id``, ``domain``) covers.
 
@@ -57,22 +62,33 @@ def fit_domain_classifier(
     chosen = labels.select("doc_id", "domain").where(F.col("domain").isin(list(domains)))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "domain").limit(max_examples)
     examples = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    examples = stored(examples.select("domain", let(_tokens(F.col("text")), _features).alias("terms")).distinct())
+    examples = examples.distinct().select("domain", let(_tokens(F.col("text")), _features).alias("terms"))
+    examples = stored(examples)
 
     counts = F.array(*(F.count_if(F.col("domain") == domain) for domain in domains)).alias("counts")
-    sizes = examples.agg(counts).first().counts
     by_term = examples.select("domain", F.explode("terms").alias("term")).groupBy("term").agg(counts)
-    telling = by_term.withColumn("evidence", _evidence(F.col("counts"), sizes))
+    telling = by_term.withColumn("evidence", _evidence(F.col("counts"), examples.agg(counts).first().counts))
     telling = telling.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "term")
+    terms = [row.term for row in telling.take(max_terms)]
+
+    patterns = sorted(examples.groupBy(F.array_intersect(string_array(terms), "terms")).agg(counts).collect())
+    present = np.array([[True, *(term in held for term in terms)] for held, _ in patterns], float)
+    seen = np.array([row.counts for row in patterns], float)
+    base, *odds = _logistic_weights(present.reshape(-1, len(terms) + 1), seen.reshape(-1, len(domains))).tolist()
+    return DomainClassifier(tuple(domains), base, dict(zip(terms, odds)))
+
 
-    base, terms = [math.log(size + 1) for size in sizes], {}
-    for term, seen, _ in telling.take(max_terms):
-        # Each domain's rate is smoothed towards the term's overall rate, as if by one more example.
-        overall = (sum(seen) + 1) / (sum(sizes) + 2)
-        rates = [(count + overall) / (size + 1) for count, size in zip(seen, sizes)]
-        base = [odds + math.log1p(-rate) for odds, rate in zip(base, rates)]
-        terms[term] = [math.log(rate / (1 - rate)) for rate in rates]
-    return DomainClassifier(tuple(domains), base, terms)
+def _logistic_weights(present: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Ridge regression on counted patterns of terms, by Newton steps under Böhning's fixed bound, with momentum."""
+    sizes = seen.sum(axis=1, keepdims=True)
+    inverse_bound = np.linalg.inv(present.T @ (sizes * present) / 2 + _RIDGE * np.eye(present.shape[1]))
+    weights = before = np.zeros((present.shape[1], seen.shape[1]))
+    for step in range(_FITTING_STEPS):
+        ahead, before = weights + step / (step + 3) * (weights - before), weights
+        logits = present @ ahead
+        expected = sizes * np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
+        weights = ahead + inverse_bound @ (present.T @ (seen - expected) - _RIDGE * ahead)
+    return weights
 
 
 def _tokens(text: Column) -> Column:
@@ -83,8 +99,9 @@ def _features(tokens: Column) -> Column:
     """The different tokens, and one term for how varied they are, since no single word marks repetitive text."""
 
     def with_variety(terms: Column) -> Column:
-        tenths = F.floor(10 * F.size(terms) / F.greatest(F.size(tokens), F.lit(1)))
-        return F.array_append(terms, F.concat(F.lit("variety "), tenths.cast("string")))
+        # Unlike the plain share of different tokens, the ratio of logarithms hardly depends on length.
+        grade = F.floor(20 * F.log1p(F.size(terms)) / F.log1p(F.greatest(F.size(tokens), F.lit(1))))
+        return F.array_append(terms, F.concat(F.lit("variety "), grade.cast("string")))
 
     return let(F.array_distinct(tokens), with_variety)
 

@@ -1,7 +1,7 @@
 """Mixing a corpus to target weights when documents belong to domains only with some probability.
 
 Document i at rate r(i) is expected to give domain d ``r(i) * tokens(i) * posterior(i, d)`` tokens. The rates
-minimise the squared gaps between those totals and their targets, each divided by the domain's supply, within
+minimise the squared gaps between those totals and their targets, each divided by its target, within
 ``0 <= r <= max_rate``. A step of projected gradient descent is one aggregate over all documents. It moves every
 rate by its posterior times one vector, so the list of those vectors is the whole state: no rate is stored or
 collected. Only DataFrame operations run on the executors.
@@ -9,6 +9,7 @@ collected. Only DataFrame operations run on the executors.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,10 @@ from pyspark.sql import functions as F
 
 from cardwarden.runtime import stored
 
+# The gap to a target of less than this share, such as none, counts like the gap to this share.
+_LEAST_SHARE = 1e-3
+_REMEMBERED_LOSSES = 5
+
 
 @dataclass(frozen=True)
 class Rates:
@@ -33,7 +38,7 @@ class Rates:
 
         rate = F.lit(self.start)
         if self.steps:
-            rate = F.aggregate(F.array(*map(F.lit, self.steps)), rate, descend)
+            rate = F.aggregate(F.expr(f"array({', '.join(map(_array_sql, self.steps))})"), rate, descend)
         rate = F.least(rate * self.scale, F.lit(self.max_rate))
         return F.when(F.col("posterior").isNotNull(), rate).otherwise(0.0)
 
@@ -44,42 +49,37 @@ def fit_rates(
     total_tokens: float | None = None,
     max_rate: float = 1.0,
     *,
-    tolerance: float = 1e-4,
+    tolerance: float = 1e-3,
     max_steps: int = 100,
 ) -> Rates:
     """Fit rates to stored rows with ``tokens`` and a ``posterior`` in the order of ``weights``.
 
     Without ``total_tokens``, the mix is as large as ``max_rate`` allows. Targets out of reach get their closest fit,
-    and a domain without any supply is left out. Descent ends when no total moves by ``tolerance`` of the mix.
+    and a domain without any supply is left out. Descent ends when no total moves by ``tolerance`` of itself.
     """
     shares = np.array(weights, float)
     if (shares < 0).any() or not shares.sum() > 0 or max_rate <= 0:
         raise ValueError("Weights must not be negative, and their sum and max_rate must be positive")
-
-    def totals(rates: Rates) -> tuple[np.ndarray, float]:
-        """The expected tokens per domain, and the highest rate."""
-        rated = classified.select("tokens", "posterior", rates.column().alias("rate"))
-        sums = (F.sum(F.expr(f"rate * tokens * posterior[{domain}]")) for domain in range(len(shares)))
-        *expected, highest = (value or 0.0 for value in rated.agg(*sums, F.max("rate")).first())
-        return np.array(expected), highest
-
-    supply, _ = totals(Rates(1.0, 1.0))
+    supply, _ = _totals(classified, Rates(1.0, 1.0), len(shares))
     shares *= supply > 0
     if not shares.any():
         return Rates(0.0 if supply.any() else min(1.0, max_rate), max_rate)
     shares /= shares.sum()
-    total = max_rate * min(supply[shares > 0] / shares[shares > 0]) if total_tokens is None else total_tokens
 
-    rates = Rates(float(min(total / supply.sum(), max_rate)), float(max_rate))
-    expected, highest = rates.start * supply, rates.start
-    for _ in range(max_steps):
-        # With each rate's gradient divided by its tokens, the curvature is at most 1, so a full step never overshoots.
-        step = (total * shares - expected) / np.where(supply > 0, supply, 1)
-        rates, before = replace(rates, steps=(*rates.steps, step.round(12).tolist())), expected
-        expected, highest = totals(rates)
-        if np.abs(expected - before).max() <= tolerance * total:
-            break
-    return replace(rates, scale=max_rate / highest) if total_tokens is None and highest else rates
+    def largest_mix(tokens: np.ndarray) -> float:
+        return min(tokens[shares > 0] / shares[shares > 0])
+
+    # In proportion to the targets, and nowhere below the supply.
+    units = np.maximum(shares, _LEAST_SHARE)
+    descend = partial(_descend, classified, units * max(supply / units), tolerance, max_steps)
+    total = largest_mix(max_rate * supply) if total_tokens is None else total_tokens
+    start = float(min(total / supply.sum(), max_rate))
+    rates, expected, _ = descend(Rates(start, float(max_rate)), start * supply, total * shares)
+    if total_tokens is not None:
+        return rates
+    # Some of the scarcest domain's tokens lie in documents that were thinned out. Fit the others to what is left.
+    rates, _, highest = descend(rates, expected, largest_mix(expected) * shares)
+    return replace(rates, scale=max_rate / highest) if highest else rates
 
 
 def mix_to_weights(
@@ -100,3 +100,45 @@ def mix_to_weights(
     rates = fit_rates(classified, weights, total_tokens, max_rate)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"mix {seed}"), "doc_id", "tokens"), 24) / 2.0**40
     return classified.withColumn("rate", rates.column()).withColumn("copies", F.floor(F.col("rate") + draw))
+
+
+def _array_sql(values: Sequence[float]) -> str:
+    return f"array({', '.join(f'{value!r}D' for value in values)})"
+
+
+def _totals(classified: DataFrame, rates: Rates, domains: int) -> tuple[np.ndarray, float]:
+    """The expected tokens per domain, and the highest rate."""
+    rated = classified.select("tokens", "posterior", rates.column().alias("rate"))
+    sums = (F.sum(F.expr(f"rate * tokens * posterior[{domain}]")) for domain in range(domains))
+    *expected, highest = (value or 0.0 for value in rated.agg(*sums, F.max("rate")).first())
+    return np.array(expected), highest
+
+
+def _descend(
+    classified: DataFrame,
+    units: np.ndarray,
+    tolerance: float,
+    max_steps: int,
+    rates: Rates,
+    expected: np.ndarray,
+    targets: np.ndarray,
+) -> tuple[Rates, np.ndarray, float]:
+    """Spectral projected gradient (Birgin, Martínez and Raydan, 2000). Returns the rates and their ``_totals``.
+
+    With each gradient divided by its document's tokens, the curvature is at most 1, so a step of length 1 is safe.
+    Longer ones follow the curvature along the last step, and are taken back if they do worse than recent ones.
+    """
+    losses, length, highest = [((targets - expected) ** 2 / units).sum()], 1.0, 0.0
+    for _ in range(max_steps):
+        step = (length * (targets - expected) / units).round(12)
+        trial = replace(rates, steps=(*rates.steps, step.tolist()))
+        reached, peak = _totals(classified, trial, len(units))
+        loss, moved = ((targets - reached) ** 2 / units).sum(), reached - expected
+        if length > 1 and loss > max(losses[-_REMEMBERED_LOSSES:]):
+            length = max(length / 4, 1.0)
+            continue
+        rates, expected, highest, losses = trial, reached, peak, [*losses, loss]
+        if (np.abs(moved) <= tolerance * expected).all():
+            break
+        length = max(round(step @ moved / (moved @ (moved / units)), 1), 1.0)
+    return rates, expected, highest

@@ -27,13 +27,12 @@ def test_expected_tokens_meet_targets_within_reach(spark):
 
 def test_targets_out_of_reach_get_the_least_squares_fit(spark):
     matrix, targets = (TOKENS[:, None] * POSTERIORS).T, np.array([10_000, 10_000, 80_000])
-    supply = matrix.sum(axis=1)
     best = np.zeros(600)
     for place in [*range(600)] * 200:
-        pull = matrix[:, place] / supply
+        pull = matrix[:, place] / targets
         best[place] = np.clip(best[place] + pull @ (targets - matrix @ best) / (pull @ matrix[:, place]), 0, 1)
     rates, _ = mixed(spark, [1, 1, 8], 100_000)
-    fitted, least = (((matrix @ each - targets) ** 2 / supply).sum() for each in (rates, best))
+    fitted, least = (((matrix @ each - targets) ** 2 / targets).sum() for each in (rates, best))
     assert rates.max() == 1 and rates.min() == 0
     assert fitted == pytest.approx(least, rel=0.002)
 
