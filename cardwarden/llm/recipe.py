@@ -11,7 +11,8 @@ from cardwarden.llm.tokens import Encoder, cut_into_pieces
 from cardwarden.sources.datasets import dataset_path, spread_out
 
 LANGUAGE_FOLDS = 5
-MIN_LANGUAGE_SCORE = 0.4
+# A document stays if one language accounts for at least half of it.
+MIN_LANGUAGE_SCORE = 0.5
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 DOMAIN_WEIGHTS = {"clean": 0.94, "low_quality": 0.05, "toxic": 0.01}
 TOKENIZER_FILE, SEQUENCE_TOKENS, END_OF_DOCUMENT = "word_bpe_49k.json", 4_096, 1
