@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwarden.llm.texts import LOOKUP_BYTES
+from cardwarden.llm.texts import LOOKUP_BYTES, whole_text
 from cardwarden.operators.joins import is_small, join_measured
 from cardwarden.runtime import new_folder, stored
 
@@ -149,7 +149,7 @@ def _chain(owned: DataFrame) -> DataFrame:
 
 
 def _text() -> Column:
-    return F.coalesce(F.col("document.text"), F.lit(""))
+    return whole_text("document.text")
 
 
 def _key() -> Column:

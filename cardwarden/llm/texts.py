@@ -13,9 +13,9 @@ ROW_KEY = ["row_id", "row_check"]
 LOOKUP_BYTES = 16 << 20
 
 
-def whole_text() -> Column:
-    """The ``text`` column, with null as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def whole_text(column: str = "text") -> Column:
+    """A document's text, with null as empty."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def row_key() -> list[Column]:
