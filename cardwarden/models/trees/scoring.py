@@ -8,8 +8,6 @@ Trees are walked in an Arrow UDF, without a shuffle. As nested CASE expressions,
 the size of method that the JVM compiles.
 """
 
-import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -49,7 +47,7 @@ def with_tree_sums(
     """
     numbers = {name: F.expr(scaler.model_input_sql(name)) for name in signature.numeric}
     texts = {name: F.col(name).cast("string") for name in signature.categorical}
-    nodes = nodes.select(*_NODE_COLUMNS)
+    nodes = nodes.select(*_NODE_COLUMNS).where("node_no > 0")
     table = nodes.limit(max_shipped_nodes + 1).toArrow()
     if len(table) > max_shipped_nodes:
         return _sum_by_joins(df, nodes, numbers, texts, stages)
@@ -74,31 +72,38 @@ def with_tree_sums(
 
 def _compile(table: pa.Table, numeric: list[str], categorical: list[str]) -> tuple[list[Tree], list[pa.Array]]:
     """The trees as arrays, and per text column the values they test, whose positions serve as codes."""
-    stored = defaultdict(dict)
-    for tree_no, node_no, *node in zip(*table.to_pydict().values()):
-        stored[tree_no][node_no] = node
-    codes = {name: {} for name in categorical}
-
-    def test(feature: str | None, threshold: float | None, match_value: str | None) -> tuple[int, float, float]:
-        if feature in numeric and threshold is not None:
-            return numeric.index(feature), threshold, math.inf
-        if feature in codes and match_value is not None:
-            code = codes[feature].setdefault(match_value, len(codes[feature]))
-            return len(numeric) + categorical.index(feature), code - 1.0, float(code)
-        return 0, math.inf, math.inf
-
-    def flatten(nodes: Mapping[int, list]) -> Tree:
-        queue, rows = [(1, None)], []
-        for number, parent_value in queue:
-            # An absent child is a leaf with its parent's value.
-            feature, threshold, match_value, value = nodes.get(number, (None, None, None, parent_value))
-            rows.append((0 if feature is None else len(queue), *test(feature, threshold, match_value), value))
-            if feature is not None:
-                queue += [(2 * number, value), (2 * number + 1, value)]
-        return Tree(*map(np.array, zip(*rows)))
-
-    trees = [flatten(nodes) for _, nodes in sorted(stored.items()) if 1 in nodes]
-    return trees, [pa.array(list(known), pa.string()) for known in codes.values()]
+    table = table.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+    # No row passes a test that is incomplete or names an unknown feature.
+    column, low, high = np.zeros(len(table), np.intp), np.full(len(table), np.inf), np.full(len(table), np.inf)
+    tested_values = []
+    for line, name in enumerate([*numeric, *categorical]):
+        operand = table["threshold" if name in numeric else "match_value"]
+        tests = pc.and_(pc.equal(table["feature"], name), operand.is_valid()).fill_null(False).to_numpy()
+        column[tests], operand = line, operand.filter(tests)
+        if name in numeric:
+            low[tests] = operand.to_numpy()
+        else:
+            tested_values.append(operand.unique())
+            high[tests] = pc.index_in(operand, tested_values[-1]).to_numpy()
+            low[tests] = high[tests] - 1
+
+    splits, numbers = table["feature"].is_valid().to_numpy(), table["node_no"].to_numpy().astype(np.uint64)
+    starts = np.flatnonzero(np.diff(table["tree_no"].to_numpy())) + 1
+    by_tree = zip(*(np.split(part, starts) for part in (numbers, splits, column, low, high, table["value"].to_numpy())))
+    return [_lay_out(*nodes) for nodes in by_tree if 1 in nodes[0][:1]], tested_values
+
+
+def _lay_out(
+    numbers: np.ndarray, splits: np.ndarray, column: np.ndarray, low: np.ndarray, high: np.ndarray, value: np.ndarray
+) -> Tree:
+    """The root and both children of every split, by number. An absent child is a leaf with its parent's value."""
+    parents = np.repeat(np.flatnonzero(splits), 2)
+    wanted = np.concatenate([numbers[:1], 2 * numbers[parents] + np.arange(len(parents), dtype=np.uint64) % 2])
+    rows = np.searchsorted(numbers, wanted).clip(max=len(numbers) - 1)
+    present = numbers[rows] == wanted
+    rows, splitting = np.where(present, rows, np.r_[0, parents]), present & splits[rows]
+    left = np.where(splitting, 2 * np.cumsum(splits)[rows] - 1, 0)
+    return Tree(left, column[rows], np.where(splitting, low[rows], np.inf), high[rows], value[rows])
 
 
 def _sum_by_joins(
