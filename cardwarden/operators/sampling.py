@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cardwarden.runtime import stored
 from cardwarden.schema import KEY, LABEL
 
 SEED = 42
@@ -87,7 +86,7 @@ def stratified_folds(
 
 
 def stratified_sample(df: DataFrame, max_rows: int, seed: int | str, label: str = LABEL, key: str = KEY) -> DataFrame:
-    """Exactly ``max_rows`` rows with the class shares of ``df``, stored; or ``df`` itself if it has no more."""
+    """Exactly ``max_rows`` rows with the class shares of ``df``, or ``df`` itself if it has no more."""
     if (rows := df.count()) <= max_rows:
         return df
 
@@ -96,7 +95,7 @@ def stratified_sample(df: DataFrame, max_rows: int, seed: int | str, label: str
         return {value: [quotas[value], count - quotas[value]] for value, count in class_rows.items()}
 
     hand, _ = _deal(df, sizes, random_draw(key, seed), label)
-    return stored(df.where(hand == 0).hint("rebalance"))
+    return df.where(hand == 0).hint("rebalance")
 
 
 def holdout_quotas(class_rows: Mapping[bool, int], test_size: float | Fraction) -> dict[bool, int]:
