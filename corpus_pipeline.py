@@ -1,9 +1,12 @@
-"""From raw documents to packed training sequences: ``run(spark, folder)``.
+"""From raw documents to packed training sequences.
 
 Each stage takes all that its predecessor kept. All but the last return the columns that they were given,
 whatever their names. A null text is empty, ids may be null or repeated, and no rows give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +15,9 @@ from cardwarden.llm.exact_copies import build_copy_index
 from cardwarden.llm.language_id import UNDETERMINED
 from cardwarden.llm.mixing import mix_to_weights
 from cardwarden.llm.near_copies import drop_near_copies
-from cardwarden.llm.packing import lanes_for, pack_pieces
+from cardwarden.llm.packing import assemble_sequences, lanes_for, pack_pieces
 from cardwarden.runtime import new_folder, stored
+from cardwarden.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +66,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    assemble_sequences(run(spark, args.tables)).write.parquet(args.output)
+
+
 def _beside_whole_row(docs: DataFrame, *columns: str) -> DataFrame:
     """The columns that an operator reads, and the row itself where no column that it adds can clash."""
     return docs.select(*columns, F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
