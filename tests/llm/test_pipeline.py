@@ -4,7 +4,7 @@ import pytest
 import corpus_pipeline
 from cardwarden.llm.recipe import read_table
 from cardwarden.runtime import stored
-from tests.llm.corpus import documents, given, odd_rows, tuples
+from tests.llm.corpus import documents, given, in_order, odd_rows, tuples
 
 
 def ids_after_each_stage(spark, docs, data_dir):
@@ -35,14 +35,20 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, data_dir):
     assert set(packed) == set(mixed)
 
 
-@pytest.mark.parametrize("name, rows", [("exact_dedup", 8), ("mix_to_target_weights", 12)])
+@pytest.mark.parametrize("name, rows", [("exact_dedup", 8), ("simhash_near_dedup", 8), ("mix_to_target_weights", 12)])
 def test_later_stages_take_odd_rows_directly(spark, tmp_path, name, rows):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     kept = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, odd_rows()), str(tmp_path))
     assert tuples(kept, "rate", "document") == [("extra", "extra")] * rows
 
 
+def test_packing_takes_odd_rows_directly(spark, tmp_path):
+    pieces = corpus_pipeline.pack_sequences(spark, documents(spark, odd_rows()), str(tmp_path))
+    assert tuples(pieces.where("piece = 0"), "doc_id") == in_order((doc_id,) for doc_id, _ in odd_rows())
+
+
 def test_no_rows(spark, data_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, data_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
+    assert spark.read.parquet(str(tmp_path / "sequences")).select("sequence_id", "ids").collect() == []
