@@ -1,8 +1,9 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +19,9 @@ from cardwarden.runtime import ship_with_tasks
 
 _ID = np.dtype("<u4")
 _BYTES_PER_PASS = 4 << 20
-_BYTES_PER_CALL = 1 << 16
-_CACHED_WORDS = 1 << 21
+_WORDS_PER_CALL = 512
+_SEPARATOR = " ~ "
+_CACHE_BYTES = 64 << 20
 
 
 class Encoder:
@@ -31,53 +33,66 @@ class Encoder:
 
     def __init__(self, path: str, *, by_word: bool = False):
         self._definition, self._by_word = Path(path).read_text("utf-8"), by_word
-        self._tokenizer = None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without special tokens, and each text's offset among them."""
         if not self._by_word:
-            return self._tokenize(texts)
+            return _joined(self._encode_text(text.as_py()) for text in texts)
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        entries = self._entries(coded.dictionary)
-        codes = coded.indices.to_numpy()
-        starts, counts = self._offsets[entries][codes], (self._offsets[entries + 1] - self._offsets[entries])[codes]
-        return self._ids[ranges(starts, counts)], offsets_of(counts)[words.offsets.to_numpy()]
+        entries, codes = self._entries(coded.dictionary), coded.indices.to_numpy()
+        # Arrow's allocator would hold on to the hash tables' memory for the life of the worker.
+        pa.default_memory_pool().release_unused()
+        ids, offsets = np.frombuffer(self._ids, _ID), np.frombuffer(self._offsets, np.int32)
+        encoded = pa.ListArray.from_arrays(offsets, ids).take(entries).take(codes)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets.to_numpy()].astype(np.int64)
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """The places of different ``words`` in the cache, which takes in those that it lacks."""
-        if len(self._words) > _CACHED_WORDS or self._words.nbytes > 16 * _CACHED_WORDS:
+        if self._words.nbytes + len(self._ids) > _CACHE_BYTES:
             self._forget()
         places = pc.index_in(self._words, words)
         entries = np.full(len(words), -1)
-        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
         unknown = np.flatnonzero(entries < 0)
         entries[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = words.take(unknown).cast(pa.string())
-        ids, offsets = self._tokenize(new_words)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
-        self._ids = np.concatenate([self._ids, ids])
+        ids, offsets = _joined(map(self._encode_words, batched(new_words.to_numpy(False), _WORDS_PER_CALL)))
+        self._words = pa.chunked_array([*self._words.chunks, new_words])
+        self._offsets += (len(self._ids) // _ID.itemsize + offsets[1:]).astype(np.int32).tobytes()
+        self._ids += ids.tobytes()
         return entries
 
-    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._tokenizer is None:
-            # Spark has already given each core a task.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        ids, counts = [np.empty(0, _ID)], []
-        for low, high in _stretches(texts, _BYTES_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(texts[low:high].to_pylist(), add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), _ID))
-            counts += map(len, lists)
-        return np.concatenate(ids), offsets_of(counts)
+    def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """One call for many words costs a third less. A separator tells them apart, unless a word holds its id too."""
+        ids, _ = self._encode_text(_SEPARATOR.join([*words, ""]))
+        ends = np.nonzero(ids[:, None] == self._separator_ids)[0]
+        if len(ends) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        ids, offsets = _joined(map(self._encode_text, words))
+        return ids, np.diff(offsets)
+
+    def _encode_text(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return np.array(ids, _ID), np.array([len(ids)])
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark has already given each core a task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _separator_ids(self) -> np.ndarray:
+        return self._encode_text(_SEPARATOR)[0]
 
     def _forget(self) -> None:
-        self._words, self._ids, self._offsets = pa.array([], pa.string()), np.empty(0, _ID), np.zeros(1, np.int64)
+        self._words = pa.chunked_array([], pa.string())
+        self._ids, self._offsets = bytearray(), bytearray(np.int32(0).tobytes())
 
 
 def cut_into_pieces(documents: DataFrame, encoder: Encoder, max_tokens: int, end_id: int) -> DataFrame:
@@ -109,11 +124,18 @@ def cut_into_pieces(documents: DataFrame, encoder: Encoder, max_tokens: int, end
                         "ids": [part.tobytes() for part in np.split(ids, np.cumsum(length)[:-1])],
                     }
                 )
+        pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def _joined(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """From pairs of ids and their texts' lengths, all ids and the texts' offsets."""
+    ids, lengths = map(np.concatenate, zip((np.empty(0, _ID), np.empty(0, np.int64)), *parts))
+    return ids, offsets_of(lengths)
+
+
 def _stretches(texts: pa.Array, size: int) -> list[tuple[int, int]]:
     """Ranges of consecutive texts that hold about ``size`` bytes."""
     return equal_runs(np.cumsum(pc.binary_length(texts).to_numpy()) // size)

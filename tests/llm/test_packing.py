@@ -49,12 +49,14 @@ def test_the_bitset_places_like_a_search_of_all_open_bins(limit):
 
 
 def test_cached_words_give_the_ids_of_whole_texts(tokenizer_path, monkeypatch):
-    monkeypatch.setattr(tokens, "_CACHED_WORDS", 900)
+    monkeypatch.setattr(tokens, "_CACHE_BYTES", 30_000)
     draw, plain, cached = random.Random(0), Encoder(tokenizer_path), Encoder(tokenizer_path, by_word=True)
     parts = [*" \t\n\v\x1c\x85\xa0 'sΣİ1.é́\0🐎", "Word", "<|endoftext|>", " ", " "]
     for _ in range(6):
         texts = pa.array(["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(200)])[3:]
         assert all(map(np.array_equal, cached.encode(texts), plain.encode(texts)))
+    like_the_separator = pa.array(["one~two ~ three"])
+    assert all(map(np.array_equal, cached.encode(like_the_separator), plain.encode(like_the_separator)))
 
 
 def test_odd_rows_are_cut_packed_and_assembled(spark, tokenizer_path):
