@@ -1,7 +1,7 @@
 """Removal of every passage that occurs more than once in a corpus, by sorting suffixes.
 
 A *window* is the first ``min_bytes`` of a suffix, and its *anchor* is the least hash of its substrings of a
-third of that length. Equal windows have equal anchors, so anchors divide the corpus's suffixes into groups
+fifth of that length. Equal windows have equal anchors, so anchors divide the corpus's suffixes into groups
 that can be sorted apart. Neighbouring windows mostly share their anchor and travel as one *piece* of text.
 
 1. Anchors are counted. A group of one piece in which the anchor occurs once has nothing to sort.
@@ -11,13 +11,14 @@ that can be sorted apart. Neighbouring windows mostly share their anchor and tra
    windows, and these are dealt out by their own hash and sorted again.
 """
 
+import math
 import zlib
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cardwarden.llm.suffix_array import SuffixSorter
@@ -27,6 +28,7 @@ from cardwarden.runtime import ship_with_tasks, stored
 
 _SCAN_BLOCK = 1 << 16
 _PARTS_PER_SHARD = 4
+_MOST_SHARDS = 2**31 - 1
 _MULTIPLIERS = np.random.default_rng(0).integers(1 << 63, size=32, dtype=np.uint64) * 2 + 1
 
 _SPAN = "row_id long, row_check int, start long, end long"
@@ -55,31 +57,30 @@ def remove_repeated_passages(
     runs = stored(texts.drop("doc_id").mapInArrow(partial(_find_runs, min_bytes), _RUNS))
     groups = stored(_groups_to_sort(runs, max(shard_bytes // _PARTS_PER_SHARD, 1)))
     passed_on = F.when(F.col("parts") > 1, F.col("bytes") * F.least("parts", F.lit(min_bytes)))
-    first_bytes, second_bytes = groups.agg(F.sum("bytes"), F.sum(passed_on)).first()
+    sizes = groups.agg(F.sum("bytes"), F.sum(passed_on)).first()
+    first_shards, second_shards = (min(math.ceil((size or 0) / shard_bytes), _MOST_SHARDS) for size in sizes)
 
     groups, position = groups.drop("bytes"), F.xxhash64(*ROW_KEY, "start")
     wanted = join_measured(runs.drop("anchor_recurs"), groups, is_small(groups), ["anchor"], position, "inner")
     wanted = wanted.groupBy(ROW_KEY).agg(F.collect_set(F.struct("start", "end", "anchor", "parts")).alias("runs"))
-    shard = F.pmod(F.xxhash64("anchor", F.pmod(position, "parts")), (first_bytes or 0) // shard_bytes + 1)
-    spans = (
-        texts.join(wanted, ROW_KEY)
-        .mapInArrow(_cut_pieces, _PIECES)
-        .withColumn("shard", shard)
-        .groupBy("shard")
-        .applyInArrow(lambda pieces: _sort_pieces(pieces, min_bytes, bucket_size), _SORTED)
-    )
-    if second_bytes:
+    shard = F.pmod(F.xxhash64("anchor", F.pmod(position, "parts")), first_shards or 1)
+    shards = _dealt(texts.join(wanted, ROW_KEY).mapInArrow(_cut_pieces, _PIECES), shard)
+    spans = shards.applyInArrow(lambda pieces: _sort_pieces(pieces, min_bytes, bucket_size), _SORTED)
+    if second_shards:
         # Finished spans ride along under negative shard numbers, so that the first sort has only one reader.
         shard = F.when(F.col("text").isNull(), -1 - F.col("route"))
-        spans = (
-            spans.withColumn("shard", shard.otherwise(F.pmod(F.xxhash64("route"), second_bytes // shard_bytes + 1)))
-            .groupBy("shard")
-            .applyInArrow(lambda pieces: _sort_passed_on(pieces, min_bytes, bucket_size), _SPAN)
-        )
+        shards = _dealt(spans, shard.otherwise(F.pmod(F.xxhash64("route"), second_shards)))
+        spans = shards.applyInArrow(lambda pieces: _sort_passed_on(pieces, min_bytes, bucket_size), _SPAN)
     spans = spans.groupBy(ROW_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     return texts.join(spans, ROW_KEY, "left").drop(*ROW_KEY).mapInArrow(_cut_out, _RESULT)
 
 
+def _dealt(rows: DataFrame, shard: Column) -> GroupedData:
+    """Shards go to the tasks in turn, which loads them more evenly than a hash of so few numbers would."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("shard", shard.cast("int")).repartitionById(tasks, "shard").groupBy("shard")
+
+
 def _groups_to_sort(runs: DataFrame, part_bytes: int) -> DataFrame:
     occurrences = F.sum(1 + F.col("anchor_recurs").cast("int"))
     return (
@@ -100,7 +101,7 @@ def _doubling_steps(width: int) -> Iterator[int]:
 
 def _anchors(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """Each window's anchor, and the windows that begin with theirs."""
-    gram = max(min_bytes // 3, 1)
+    gram = max(min_bytes // 5, 1)
     hashes = (data.astype(np.uint64) + 1) * _MULTIPLIERS[-1]
     for step, multiplier in zip(_doubling_steps(gram), _MULTIPLIERS):
         hashes = hashes[:-step] * multiplier + hashes[step:]
@@ -155,7 +156,7 @@ def _sort_pieces(pieces: pa.Table, min_bytes: int, bucket_size: int) -> pa.Table
 
     spans = _covered_spans(distinct, offsets, repeated, min_bytes)
     spans = pa.concat_tables([spans, pieces.select(spans.column_names).filter(copies[codes] > 1).cast(spans.schema)])
-    spans = spans.append_column("route", pa.repeat(pieces["shard"][0], len(spans)))
+    spans = spans.append_column("route", pa.repeat(pieces["shard"][0].as_py(), len(spans)))
     salted = distinct["parts"].to_numpy() > 1
     windows = ranges(offsets[:-1][salted], counts[salted])
     passed_on = _pass_on(distinct, text, offsets, windows[~echoes[windows]], min_bytes)
