@@ -21,6 +21,7 @@ from cardwarden.runtime import ship_with_tasks
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
+_TEXTS_PER_PASS = 256
 _WINDOWS_PER_PASS = 128
 _LETTER_BYTES = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
 
@@ -133,7 +134,8 @@ class LanguageModel:
 
         @F.arrow_udf("lang_pred string, score double")
         def judge(texts: pa.Array) -> pa.Array:
-            shares = self._shares(texts.to_pylist())
+            parts = (texts[at : at + _TEXTS_PER_PASS] for at in range(0, len(texts) + 1, _TEXTS_PER_PASS))
+            shares = np.concatenate([self._shares(part.to_pylist()) for part in parts])
             score = shares.max(axis=1).clip(0, 1)
             names = np.where(score > 0, np.array(self.languages, object)[shares.argmax(axis=1)], UNDETERMINED)
             return pa.StructArray.from_arrays([pa.array(names, pa.string()), score], ["lang_pred", "score"])

@@ -14,6 +14,8 @@ from cardwarden.runtime import ship_with_tasks
 
 DOCUMENTS_PER_LANE = 1 << 14
 
+_BATCH_ROWS = 512
+
 
 class OpenBins:
     """At most ``limit`` sequences that still take pieces. Bit n of a bitset says that one has n tokens free."""
@@ -65,12 +67,14 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, lanes: int, open_bins: int =
     """
     pieces = pieces.drop("sequence_id", "offset")
     arrival = F.xxhash64("row.doc_id", "row.piece", "row.length")
-    rows = pieces.select(F.struct("*").alias("row")).withColumn("lane", F.pmod(arrival, lanes))
-    streams = rows.repartition("lane").sortWithinPartitions("lane", arrival, "row.doc_id", "row.piece")
+    rows = pieces.select(F.struct("*").alias("row")).withColumn("lane", F.pmod(arrival, lanes).cast("int"))
+    tasks = min(lanes, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    streams = rows.repartitionById(tasks, "lane").sortWithinPartitions("lane", arrival, "row.doc_id", "row.piece")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lane = bins = None
-        for batch in batches:
+        # Small batches keep the buffers that carry token ids back to the JVM small too.
+        for batch in (whole[at : at + _BATCH_ROWS] for whole in batches for at in range(0, len(whole), _BATCH_ROWS)):
             for low, high in equal_runs(batch["lane"].to_numpy()):
                 if batch["lane"][low].as_py() != lane:
                     lane, bins = batch["lane"][low].as_py(), OpenBins(max_tokens, open_bins)
