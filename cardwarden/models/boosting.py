@@ -99,7 +99,7 @@ def fit_boosted_together(
     data = BinnedRows.prepare(stored(select_features(train, features)), signature, rows_per_task)
     base_margin = math.log((data.frauds + 0.5) / (data.rows - data.frauds + 0.5))
     boosters = [_Booster(data.coding, settings, base_margin) for settings in all_settings]
-    nodes = grow_trees(data, boosters, L2, LEAST_CHILD_WEIGHT)
+    nodes = grow_trees(data, boosters, L2, LEAST_CHILD_WEIGHT, subtract=True)
     own_nodes = (nodes.where(F.col("learner_no") == number).drop("learner_no") for number in range(len(boosters)))
     return [
         BoostedTrees(own, signature, data.scaler, base_margin, settings)
@@ -138,6 +138,7 @@ class _Booster:
 
     def _new_tree(self) -> GrowingTree:
         def stays_open(leaf: Node, missed: bool) -> bool:
-            return not missed and leaf.depth < self._settings.max_depth and leaf.h >= 2 * LEAST_CHILD_WEIGHT
+            # Even a leaf too light to split is counted once, which spares counting its sibling.
+            return not missed and leaf.depth < self._settings.max_depth
 
         return GrowingTree(self._coding, stays_open, lambda node: self._settings.learning_rate * node.g / (node.h + L2))

@@ -32,6 +32,36 @@ class Tree(NamedTuple):
     value: np.ndarray
 
 
+class Heirs(NamedTuple):
+    """Leaves that a pass doesn't count: a histogram is its parent's, from the pass before, less its sibling's."""
+
+    leaves: np.ndarray
+    siblings: np.ndarray
+    parents: np.ndarray
+    width: int
+
+    def inherit(self, previous: Histogram) -> Histogram:
+        """The parents' entries, under the numbers of their heirs."""
+        return self._entries_of(self.parents, previous)
+
+    def less_siblings(self, histogram: Histogram) -> Histogram:
+        """Finish the sum of what was inherited and what was counted."""
+        keys, g, h = histogram[0], histogram[1].copy(), histogram[2].copy()
+        shared, g_sibling, h_sibling = self._entries_of(self.siblings, histogram)
+        places = np.searchsorted(keys, shared)
+        inherited = keys[places] == shared
+        g[places[inherited]] -= g_sibling[inherited]
+        h[places[inherited]] -= h_sibling[inherited]
+        return keys[h > 0], g[h > 0], h[h > 0]
+
+    def _entries_of(self, relatives: np.ndarray, histogram: Histogram) -> Histogram:
+        keys, g, h = histogram
+        starts, ends = np.searchsorted(keys, [relatives * self.width, (relatives + 1) * self.width])
+        counts = ends - starts
+        places = np.repeat(ends - counts.cumsum(), counts) + np.arange(counts.sum())
+        return keys[places] + np.repeat((self.leaves - relatives) * self.width, counts), g[places], h[places]
+
+
 def walk(tree: Tree, values: np.ndarray) -> np.ndarray:
     """The leaf that each row reaches. ``values`` has one line per column."""
     return _walk_by_node(tree, values) if len(tree.left) <= 256 else _walk_by_level(tree, values)

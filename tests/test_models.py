@@ -13,6 +13,7 @@ from cardwarden.models.base import feature_importances, predict
 from cardwarden.models.boosting import BoostingSettings, fit_boosted_together, fit_boosted_trees
 from cardwarden.models.forest import ForestSettings, fit_random_forest
 from cardwarden.models.gini_tree import grow_gini_tree
+from cardwarden.models.trees.kernels import Heirs, merge, sum_by_key
 from cardwarden.models.trees.scoring import with_tree_sums
 from cardwarden.models.validation import Grid, grid_search
 from cardwarden.operators.payments import trainable_payments
@@ -149,6 +150,19 @@ class TestBoosting:
         spread = fit_boosted_together(train, MODEL_FEATURES, [BoostingSettings(3, 5), settings], rows_per_task=100)[1]
         assert_same_rows(spread.nodes, fit_boosted_trees(train, settings=settings).nodes)
 
+    def test_an_inherited_histogram_equals_a_counted_one(self):
+        draw, width = np.random.default_rng(3), 40
+        leaves, codes = draw.integers(6, size=150), draw.integers(width, size=150)
+        g, h = draw.integers(-8, 8, 150) / 8, draw.integers(1, 8, 150) / 8
+
+        def counted(numbers, rows):
+            return sum_by_key((numbers * width + codes)[rows], g[rows], h[rows])
+
+        heirs = Heirs(leaves=np.array([1, 4]), siblings=np.array([0, 5]), parents=np.array([0, 2]), width=width)
+        inherited = heirs.inherit(counted(leaves // 2, slice(None)))
+        (joined,) = merge([counted(leaves, ~np.isin(leaves, heirs.leaves)), inherited])
+        np.testing.assert_array_equal(heirs.less_siblings(joined), counted(leaves, slice(None)))
+
     def test_the_grid_search_equals_separate_fits(self, spark):
         train = frame(spark, "payments", payments(300, noise=0.1))
         dealt = stratified_folds(train, 2)
