@@ -1,17 +1,29 @@
 """The wording of common public licences and of their usual notices, by SPDX identifier."""
 
+# The six Creative Commons licences, with their terms spelled out.
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+
 # The names by which a one-line notice may call each licence, and the sentences that such notices use.
 _NAMES = {
     "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
     "Apache-2.0": ("the Apache License, Version 2.0",),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    **{
+        f"CC-{code}-4.0": (f"CC {code} 4.0", f"a Creative Commons {terms} 4.0 International License")
+        for code, terms in _CREATIVE_COMMONS.items()
+    },
     "CC0-1.0": ("CC0 1.0 Universal",),
     "GPL-2.0": ("the GNU General Public License, version 2",),
     "GPL-3.0": ("the GNU General Public License, version 3",),
+    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
     "MIT": ("the MIT License",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
@@ -20,6 +32,10 @@ _NOTICES = ("Licensed under {}.", "Released under {}.", "This work is licensed u
 
 # Standard headers, and the granting paragraphs of the short licences.
 _PARAGRAPHS = {
+    "AGPL-3.0": """
+        This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version.""",
     "Apache-2.0": """
         Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at""",
@@ -37,6 +53,14 @@ _PARAGRAPHS = {
     "ISC": """
         Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "LGPL-2.1": """
+        This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation; either version 2.1 of the License, or
+        (at your option) any later version.""",
+    "LGPL-3.0": """
+        This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version.""",
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
     "MIT": """
         Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -48,7 +72,33 @@ _PARAGRAPHS = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# Every paragraph of the shorter BSD licence is also in the longer one, so only their whole texts tell them apart.
+_BSD_CONDITIONS = """
+    Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met:
+
+    1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+    following disclaimer.
+
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+    following disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_DISCLAIMER = """
+    THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+    DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+    SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+    SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+    WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE
+    USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+WHOLE_TEXTS = {
+    "BSD-2-Clause": f"{_BSD_CONDITIONS}\n{_BSD_DISCLAIMER}",
+    "BSD-3-Clause": f"{_BSD_CONDITIONS}\n\n3. {_PARAGRAPHS['BSD-3-Clause']}\n{_BSD_DISCLAIMER}",
+}
+
 TEMPLATES = (
     *((spdx, notice.format(name)) for spdx, names in _NAMES.items() for name in names for notice in _NOTICES),
+    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES | _PARAGRAPHS),
     *_PARAGRAPHS.items(),
+    *WHOLE_TEXTS.items(),
+    ("", _BSD_DISCLAIMER),
 )

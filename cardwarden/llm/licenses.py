@@ -13,6 +13,8 @@ from cardwarden.llm.texts import let, string_array, whole_text
 
 # What separates paragraphs, lines, sentences, and sentences within lines.
 _BREAKS = (r"\n\s*\n", r"\n", r"(?<=[.!?])\s+", r"\n|(?<=[.!?])\s+")
+# Consecutive lines that begin with a comment sign, such as the header of a source file.
+_COMMENT_BLOCK = r"(?md)(?:^[ \t]*+(?:#|//|/?\*|--|;)[^\n]*+\n?)++"
 _ROUNDING = 1e-9
 
 
@@ -21,9 +23,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``licenses``: each ``license`` that the ``text`` states, with its best ``dice``, best first.
 
-    The whole text and each of its paragraphs, lines and sentences is normalised (lower case, letters and digits,
-    one spelling of "license") and compared with ``templates``, which are pairs of a name and a wording. A passage
-    names the template that it resembles most, if that reaches ``min_dice``. Ties go to the name that sorts first.
+    The whole text and each of its comment blocks, paragraphs, lines and sentences is normalised (lower case, letters
+    and digits, one spelling of "license") and compared with ``templates``, which are pairs of a name and a wording.
+    A passage names the template that it resembles most, if that reaches ``min_dice``. Ties go to the name that
+    sorts first. A template with an empty name is wording that several licences share, and states none of them.
 
     A null or empty text states no licence. A column named ``licenses`` is replaced; other columns and repeated
     rows pass through, without a shuffle.
@@ -58,11 +61,12 @@ def scan_licenses(
         return F.transform(F.array_distinct(matches.license), best)
 
     text = whole_text()
-    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in _BREAKS)))
+    comments = F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)
+    passages = F.array_distinct(F.concat(F.array(text), comments, *(F.split(text, pattern) for pattern in _BREAKS)))
     cues = string_array(sorted(set().union(*(_cue_words(bigrams, ratio) for _, bigrams in wordings))))
     hopeful = F.filter(F.transform(passages, _words), lambda words: F.arrays_overlap(words, cues))
     matches = F.transform(F.transform(hopeful, _bigrams), best_match)
-    matches = F.sort_array(F.filter(matches, lambda match: match.dice >= min_dice))
+    matches = F.sort_array(F.filter(matches, lambda match: (match.dice >= min_dice) & (match.license != "")))
     found = F.when(F.arrays_overlap(_words(text), cues), let(matches, best_per_license))
     return documents.withColumn("licenses", found.otherwise(F.array()))
 

@@ -1,11 +1,11 @@
 import random
 import re
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pytest
 
 from cardwarden.llm import queries
-from cardwarden.llm.license_templates import TEMPLATES
+from cardwarden.llm.license_templates import TEMPLATES, WHOLE_TEXTS
 from cardwarden.llm.licenses import scan_licenses
 from tests.llm.corpus import documents, given, in_order, odd_rows, prose, runs_python, tuples
 
@@ -20,10 +20,11 @@ KNOWN = [(name, bigrams(wording)) for name, wording in TEMPLATES]
 def without_pruning(text, min_dice):
     lines = text.split("\n")
     sentences = [sentence for part in (text, *lines) for sentence in re.split(r"(?<=[.!?])\s+", part)]
-    best = {}
-    for passage in map(bigrams, {text, *re.split(r"\n\s*\n", text), *lines, *sentences}):
+    runs = groupby(lines, lambda line: line.lstrip(" \t").startswith(("#", "//", "/*", "*", "--", ";")))
+    comments, best = ["\n".join(run) for commented, run in runs if commented], {}
+    for passage in map(bigrams, {text, *comments, *re.split(r"\n\s*\n", text), *lines, *sentences}):
         order, name = min((-2 * len(passage & known) / (len(passage) + len(known)), name) for name, known in KNOWN)
-        if -order >= min_dice:
+        if name and -order >= min_dice:
             best[name] = min(best.get(name, 0), order)
     return [{"license": name, "dice": -order} for order, name in sorted(zip(best.values(), best))]
 
@@ -54,6 +55,24 @@ def test_similar_notices_are_told_apart_at_the_end_of_a_long_text(spark):
     assert tuples(result, "doc_id", "license") == [(0, ["CC-BY-4.0"]), (1, ["CC-BY-NC-4.0"]), (2, [])]
 
 
+def test_licences_in_source_files(spark):
+    def source_file(header, sign):
+        """A made-up program under a commented header."""
+        lines = ["Copyright 2020 A. Nobody", "", *header.split("\n")]
+        return "".join(f"{sign} {line}\r\n" for line in lines) + prose(sign, 2_000)
+
+    files = [
+        *((source_file(text, sign), [name]) for name, text in WHOLE_TEXTS.items() for sign in ("#", " *", "//")),
+        *((text, [name]) for name, text in WHOLE_TEXTS.items()),
+        (source_file("SPDX-License-Identifier: LGPL-2.1", "--"), ["LGPL-2.1"]),
+        (source_file("SPDX-License-Identifier: EPL-2.0", "--"), []),
+        (source_file("Licensed under CC BY-NC-SA 4.0", ";"), ["CC-BY-NC-SA-4.0"]),
+        (source_file("note\n" * 50_000 + "Released under the MIT License", "#"), ["MIT"]),
+    ]
+    result = scan_licenses(documents(spark, [(number, text) for number, (text, _) in enumerate(files)]))
+    assert [row[0] for row in result.orderBy("doc_id").select("licenses.license").collect()] == [n for _, n in files]
+
+
 def test_no_rows(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
 
