@@ -16,6 +16,7 @@ _BREAKS = (r"\n\s*\n", r"\n", r"(?<=[.!?])\s+", r"\n|(?<=[.!?])\s+")
 # Consecutive lines that begin with a comment sign, such as the header of a source file.
 _COMMENT_BLOCK = r"(?md)(?:^[ \t]*+(?:#|//|/?\*|--|;)[^\n]*+\n?)++"
 _ROUNDING = 1e-9
+_LEAST_CUE_LETTERS = 4
 
 
 def scan_licenses(
@@ -43,6 +44,15 @@ def scan_licenses(
         )
     )
 
+    cues = set().union(*(_cue_words(bigrams, ratio) for _, bigrams in wordings))
+    # Any short word is common in some language, so it is a cue only beside a neighbour that a template gives it.
+    short = {cue for cue in cues if len(cue) < _LEAST_CUE_LETTERS}
+    phrases = "|".join(sorted({" ".join(pair) for _, bigrams in wordings for pair in bigrams if short & set(pair)}))
+
+    def has_cue(words: Column) -> Column:
+        has_long, has_short = (F.arrays_overlap(words, string_array(sorted(some))) for some in (cues - short, short))
+        return has_long | (has_short & F.array_join(words, " ").rlike(phrases))
+
     def best_match(bigrams: Column) -> Column:
         def comparable(template: Column) -> Column:
             return F.size(bigrams).between(F.size(template.bigrams) * ratio, F.size(template.bigrams) / ratio)
@@ -63,11 +73,10 @@ def scan_licenses(
     text = whole_text()
     comments = F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)
     passages = F.array_distinct(F.concat(F.array(text), comments, *(F.split(text, pattern) for pattern in _BREAKS)))
-    cues = string_array(sorted(set().union(*(_cue_words(bigrams, ratio) for _, bigrams in wordings))))
-    hopeful = F.filter(F.transform(passages, _words), lambda words: F.arrays_overlap(words, cues))
+    hopeful = F.filter(F.transform(passages, _words), has_cue)
     matches = F.transform(F.transform(hopeful, _bigrams), best_match)
     matches = F.sort_array(F.filter(matches, lambda match: (match.dice >= min_dice) & (match.license != "")))
-    found = F.when(F.arrays_overlap(_words(text), cues), let(matches, best_per_license))
+    found = F.when(let(_words(text), has_cue), let(matches, best_per_license))
     return documents.withColumn("licenses", found.otherwise(F.array()))
 
 

@@ -73,6 +73,11 @@ def test_licences_in_source_files(spark):
     assert [row[0] for row in result.orderBy("doc_id").select("licenses.license").collect()] == [n for _, n in files]
 
 
+def test_a_match_made_of_short_words_alone_is_found(spark):
+    result = scan_licenses(documents(spark, [(1, "CC BY-NC-ND 4.0"), (2, "sa nd cc nc")]))
+    assert tuples(result.selectExpr("doc_id", "licenses.license"), "license") == [(["CC-BY-NC-ND-4.0"],), ([],)]
+
+
 def test_no_rows(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
 
