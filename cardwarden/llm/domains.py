@@ -3,21 +3,28 @@
 Terms are chosen and documents are classified in DataFrame operations only.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+import zlib
+from collections import deque
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwarden.llm.texts import let, string_array, whole_text
+from cardwarden.llm.texts import let, whole_text
 from cardwarden.runtime import stored
 
 _TOKEN = r"[\p{L}\p{N}]++|(\S)\1*+"
 # A term that says nothing about a few domains reaches this G statistic about once in a hundred times.
 _LEAST_EVIDENCE = 9
 _RIDGE = 0.1
-_FITTING_STEPS = 300
+# Keeps the ridge finite for a domain that a term doesn't mark.
+_LEAST_MARKING = 1e-3
+# Fitting ends when a step promises to lower the loss by less than this share.
+_TOLERANCE = 1e-9
+_REMEMBERED_STEPS = 20
 
 
 @dataclass(frozen=True)
@@ -34,16 +41,14 @@ class DomainClassifier:
         A null text is empty and has no tokens. Columns of these names are replaced; other columns and repeated
         rows pass through, without a shuffle.
         """
-        terms = string_array(list(self.terms))
-        rows = string_array([" ".join(map(repr, odds)) for odds in self.terms.values()])
+        odds_of, nothing = _lookup(self.terms, "array<double>"), F.lit([0.0] * len(self.domains))
 
         def add(logits: Column, term: Column) -> Column:
-            odds = F.split(F.map_from_arrays(terms, rows)[term], " ").cast("array<double>")
-            return F.zip_with(logits, odds, lambda logit, more: logit + more)
+            return F.zip_with(logits, F.coalesce(odds_of(term), nothing), lambda logit, more: logit + more)
 
         def judge(tokens: Column) -> Column:
             base = F.lit(list(self.base)).cast("array<double>")
-            logits = F.aggregate(F.array_intersect(_features(tokens), terms), base, add)
+            logits = F.aggregate(_features(tokens), base, add)
             return F.struct(F.size(tokens).cast("long").alias("tokens"), let(logits, _softmax).alias("posterior"))
 
         judged = documents.withColumn("tokens", let(_tokens(whole_text()), judge))
@@ -51,13 +56,13 @@ class DomainClassifier:
 
 
 def fit_domain_classifier(
-    documents: DataFrame, labels: DataFrame, domains: Sequence[str], *, max_examples: int = 10_000, max_terms: int = 256
+    documents: DataFrame, labels: DataFrame, domains: Sequence[str], *, max_examples: int = 10_000
 ) -> DomainClassifier:
     """Learn ``domains`` from the documents that ``labels`` (``doc_id``, ``domain``) covers.
 
-    At most ``max_examples`` labels are used, those with the least hashes, and the ``max_terms`` most telling terms
-    are kept. Labels that are null or name another domain are ignored, and copies of a text count once. Without
-    examples, every domain is equally likely.
+    At most ``max_examples`` labels are used, those with the least hashes. Every term that tells the domains apart is
+    kept, since those of a small language rank far below the everyday words of a large one. Labels that are null or
+    name another domain are ignored, and copies of a text count once. Without examples, every domain is equally likely.
     """
     chosen = labels.select("doc_id", "domain").where(F.col("domain").isin(list(domains)))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "domain").limit(max_examples)
@@ -68,27 +73,82 @@ def fit_domain_classifier(
     counts = F.array(*(F.count_if(F.col("domain") == domain) for domain in domains)).alias("counts")
     by_term = examples.select("domain", F.explode("terms").alias("term")).groupBy("term").agg(counts)
     telling = by_term.withColumn("evidence", _evidence(F.col("counts"), examples.agg(counts).first().counts))
-    telling = telling.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "term")
-    terms = [row.term for row in telling.take(max_terms)]
-
-    patterns = sorted(examples.groupBy(F.array_intersect(string_array(terms), "terms")).agg(counts).collect())
-    present = np.array([[True, *(term in held for term in terms)] for held, _ in patterns], float)
-    seen = np.array([row.counts for row in patterns], float)
-    base, *odds = _logistic_weights(present.reshape(-1, len(terms) + 1), seen.reshape(-1, len(domains))).tolist()
+    terms = sorted(row.term for row in telling.where(F.col("evidence") >= _LEAST_EVIDENCE).select("term").collect())
+
+    # Place 0 stands for the base, which every example holds.
+    place_of = _lookup({term: place for place, term in enumerate(terms, 1)}, "int")
+    held = F.sort_array(F.array_prepend(F.array_compact(F.transform("terms", place_of)), 0)).alias("held")
+    patterns = examples.select("domain", held).groupBy("held").agg(counts).toArrow()
+    patterns = sorted(zip(*(column.to_numpy() for column in patterns.columns)), key=lambda row: row[0].tobytes())
+    if not patterns:
+        return DomainClassifier(tuple(domains), [0.0] * len(domains), {})
+    places, seen = zip(*patterns)
+    base, *odds = _logistic_weights(places, np.array(seen, float), len(terms) + 1).tolist()
     return DomainClassifier(tuple(domains), base, dict(zip(terms, odds)))
 
 
-def _logistic_weights(present: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """Ridge regression on counted patterns of terms, by Newton steps under Böhning's fixed bound, with momentum."""
-    sizes = seen.sum(axis=1, keepdims=True)
-    inverse_bound = np.linalg.inv(present.T @ (sizes * present) / 2 + _RIDGE * np.eye(present.shape[1]))
-    weights = before = np.zeros((present.shape[1], seen.shape[1]))
-    for step in range(_FITTING_STEPS):
-        ahead, before = weights + step / (step + 3) * (weights - before), weights
-        logits = present @ ahead
-        expected = sizes * np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
-        weights = ahead + inverse_bound @ (present.T @ (seen - expected) - _RIDGE * ahead)
-    return weights
+def _lookup(values: Mapping[str, object], value_type: str) -> Callable[[Column], Column]:
+    """A term's value or null, from a constant hash table. Spark would search a single map from end to end."""
+    buckets = [{} for _ in range(len(values) + 1)]
+    for term, value in values.items():
+        buckets[zlib.crc32(term.encode()) % len(buckets)][term] = value
+    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {value_type}>>")
+    return lambda term: F.get(table, (F.crc32(term.cast("binary")) % len(buckets)).cast("int"))[term]
+
+
+def _logistic_weights(patterns: Sequence[np.ndarray], seen: np.ndarray, width: int) -> np.ndarray:
+    """Ridge regression on counted patterns, each the places of its terms. Absent terms take neither room nor time.
+
+    A weight's prior spread follows the log ratio of its term's rates inside and outside the domain (after Wang and
+    Manning, 2012). Under one ridge for all, the many everyday words would explain away the few that mark a domain.
+    """
+    places, lengths = np.concatenate(patterns, dtype=np.intp), np.array([len(pattern) for pattern in patterns])
+    starts, sizes, seen = np.cumsum(lengths) - lengths, seen.sum(axis=1), seen.T
+
+    def per_term(values: np.ndarray) -> np.ndarray:
+        return np.bincount(places, np.repeat(values, lengths), width)
+
+    inside = np.array([per_term(row) for row in seen])
+    # One more example of each term, shared out by the domains' sizes, keeps the ratios finite.
+    inside += (inside[:, :1] + 1) / (inside[:, 0] + 1).sum()
+    outside = inside.sum(axis=0) - inside
+    ratios = inside / inside[:, :1] * outside[:, :1] / np.where(outside > 0, outside, 1)
+    ridge = _RIDGE / (np.log(np.maximum(ratios, 1)) ** 2 + _LEAST_MARKING)
+    ridge[:, 0] = _RIDGE
+
+    def loss_and_slope(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        logits = np.array([np.add.reduceat(row[places], starts) for row in weights])
+        logs = logits - np.logaddexp.reduce(logits)
+        slope = np.array([per_term(row) for row in sizes * np.exp(logs) - seen]) + ridge * weights
+        return (ridge * weights**2).sum() / 2 - (seen * logs).sum(), slope
+
+    # The loss curves more sharply along common terms, so they take shorter steps.
+    return _minimise(loss_and_slope, np.zeros((len(seen), width)), 1 / (ridge + per_term(sizes) / 500)).T
+
+
+def _minimise(
+    loss_and_slope: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, scales: np.ndarray
+) -> np.ndarray:
+    """The lowest point of a strictly convex loss, by L-BFGS (Nocedal, 1980) with relative step sizes ``scales``."""
+    (loss, slope), history, size = loss_and_slope(point), deque(maxlen=_REMEMBERED_STEPS), 1.0
+    while True:
+        step, shares = -slope, []
+        for moved, turned, curvature in reversed(history):
+            shares.append((moved * step).sum() / curvature)
+            step -= shares[-1] * turned
+        step *= size * scales
+        for moved, turned, curvature in history:
+            step += (shares.pop() - (turned * step).sum() / curvature) * moved
+        while (promised := -(slope * step).sum()) > _TOLERANCE * max(loss, 1):
+            new_loss, new_slope = loss_and_slope(point + step)
+            if new_loss <= loss - 1e-4 * promised:
+                break
+            step /= 2
+        else:
+            return point
+        turned = new_slope - slope
+        history.append((step, turned, curvature := (step * turned).sum()))
+        point, loss, slope, size = point + step, new_loss, new_slope, curvature / (scales * turned**2).sum()
 
 
 def _tokens(text: Column) -> Column:

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -58,6 +60,33 @@ def test_the_classifier_judges_unlabelled_and_odd_rows(spark):
         assert doc_id not in range(200) or posterior[doc_id % 2] > 0.99
 
 
+def test_everyday_words_do_not_crowd_out_a_rare_telling_term(spark):
+    everyday = [f"word{number}" for number in range(600)]
+    examples = [("a", " ".join(everyday))] * 40 + [("b", "plain text")] * 40 + [("c", "plain señal")] * 4
+    corpus = documents(spark, [(number, text) for number, (_, text) in enumerate(examples)])
+    labels = spark.createDataFrame(list(enumerate(domain for domain, _ in examples)), "doc_id long, domain string")
+    classifier = fit_domain_classifier(corpus, labels, ["a", "b", "c"])
+    assert {*everyday, "señal"} <= set(classifier.terms)
+    posteriors = np.array([row.posterior for row in classifier.classify(corpus).orderBy("doc_id").collect()])
+    assert (posteriors[80:, 2] > 0.9).all()
+    # At the best fit, the ridge's pull on the base balances the errors of all examples.
+    assert [40, 40, 4] - posteriors.sum(axis=0) == pytest.approx(0.1 * np.array(classifier.base), abs=1e-3)
+
+
+def test_most_held_out_toxic_documents_are_recognised_in_every_language(spark, data_dir):
+    folder = str(Path(data_dir).with_name("sf0.1"))
+    corpus, labels = (recipe.read_table(spark, folder, name) for name in ("documents", "labels"))
+    labelled, judged = corpus.join(labels, "doc_id").repartition(8).localCheckpoint(), []
+    for fold in range(5):
+        classified = recipe.with_domains(labelled, labels.where(f"doc_id % 5 != {fold}"))
+        judged += tuples(classified.where(f"doc_id % 5 = {fold}"), "lang", "quality", "toxic", "posterior")
+    for language in {row[0] for row in judged}:
+        verdicts = [(good, toxic, np.argmax(posterior)) for lang, good, toxic, posterior in judged if lang == language]
+        assert np.mean([verdict == 2 for _, toxic, verdict in verdicts if toxic]) > 0.5, language
+        assert np.mean([verdict == 0 for good, toxic, verdict in verdicts if good and not toxic]) > 0.99, language
+    assert np.mean([np.argmax(posterior) == 2 for _, _, toxic, posterior in judged if toxic]) > 0.85
+
+
 def test_no_rows(spark):
     corpus, labels = documents(spark, []), spark.createDataFrame([], "doc_id long, domain string")
     classifier = fit_domain_classifier(corpus, labels, ["a", "b"])
