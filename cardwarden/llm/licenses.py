@@ -29,6 +29,10 @@ def scan_licenses(
     A passage names the template that it resembles most, if that reaches ``min_dice``. Ties go to the name that
     sorts first. A template with an empty name is wording that several licences share, and states none of them.
 
+    A notice may also lie inside a longer sentence. So each named template is compared with the windows of its own
+    length that begin at one of its bigrams, or end the text if less is left. Of two such matches that overlap, only
+    the better counts, so that a notice doesn't state its licence's relatives too.
+
     A null or empty text states no licence. A column named ``licenses`` is replaced; other columns and repeated
     rows pass through, without a shuffle.
     """
@@ -39,8 +43,13 @@ def scan_licenses(
     wordings = [(name, _template_bigrams(wording)) for name, wording in templates]
     known = F.array(
         *(
-            F.struct(F.lit(name).alias("license"), string_array(sorted(map(" ".join, bigrams))).alias("bigrams"))
-            for name, bigrams in wordings
+            F.struct(
+                F.lit(name).alias("license"),
+                string_array(sorted(map(" ".join, bigrams))).alias("bigrams"),
+                F.lit(len(_template_words(wording)) - 1).alias("span"),
+                F.lit(math.ceil(len(bigrams) * ratio)).alias("least_shared"),
+            )
+            for (name, bigrams), (_, wording) in zip(wordings, templates)
         )
     )
 
@@ -58,8 +67,7 @@ def scan_licenses(
             return F.size(bigrams).between(F.size(template.bigrams) * ratio, F.size(template.bigrams) / ratio)
 
         def compared(template: Column) -> Column:
-            shared = F.size(F.array_intersect(bigrams, template.bigrams))
-            dice = 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
+            dice = _dice(bigrams, template.bigrams)
             return F.struct((-dice).alias("order"), template.license.alias("license"), dice.alias("dice"))
 
         return F.array_min(F.transform(F.filter(known, comparable), compared))
@@ -75,9 +83,70 @@ def scan_licenses(
     passages = F.array_distinct(F.concat(F.array(text), comments, *(F.split(text, pattern) for pattern in _BREAKS)))
     hopeful = F.filter(F.transform(passages, _words), has_cue)
     matches = F.transform(F.transform(hopeful, _bigrams), best_match)
-    matches = F.sort_array(F.filter(matches, lambda match: (match.dice >= min_dice) & (match.license != "")))
-    found = F.when(let(_words(text), has_cue), let(matches, best_per_license))
-    return documents.withColumn("licenses", found.otherwise(F.array()))
+    matches = F.filter(matches, lambda match: (match.dice >= min_dice) & (match.license != ""))
+
+    def stated(words: Column) -> Column:
+        windows = let(_pairs(words), lambda pairs: _window_matches(pairs, known, templates, min_dice))
+        found = let(F.sort_array(F.concat(matches, _best_of_overlapping(windows))), best_per_license)
+        return F.when(has_cue(words), found).otherwise(F.array())
+
+    return documents.withColumn("licenses", let(_words(text), stated))
+
+
+def _window_matches(pairs: Column, known: Column, templates: Sequence[tuple[str, str]], min_dice: float) -> Column:
+    """Each window of ``pairs`` that matches a template, with the ``first`` and ``last`` place that the two share."""
+    any_known = sorted({" ".join(pair) for _, wording in templates for pair in _template_bigrams(wording)})
+
+    def of_template(template: Column, held: Column) -> Column:
+        def compared(first: Column, window: Column, start: Column) -> Column:
+            dice = _dice(F.array_distinct(window), template.bigrams)
+            last = start + F.array_max(_places(window, template.bigrams))
+            rank = F.struct((-dice).alias("order"), (-template.span).alias("longer"), template.license.alias("license"))
+            return F.when(dice >= min_dice, F.struct(first.alias("first"), rank.alias("rank"), last.alias("last")))
+
+        def window_at(first: Column) -> Column:
+            start = F.greatest(F.least(first, F.size(pairs) - template.span), F.lit(0))
+            return let(F.slice(pairs, start + 1, template.span), lambda window: compared(first, window, start))
+
+        def windows(shared: Column) -> Column:
+            return F.when(F.size(shared) >= template.least_shared, F.transform(_places(pairs, shared), window_at))
+
+        return let(F.array_intersect(template.bigrams, held), windows)
+
+    def of_all(held: Column) -> Column:
+        hopeful = F.filter(known, lambda template: (template.license != "") & (F.size(held) >= template.least_shared))
+        return F.flatten(F.array_compact(F.transform(hopeful, lambda template: of_template(template, held))))
+
+    return F.array_compact(let(F.array_intersect(pairs, string_array(any_known)), of_all))
+
+
+def _best_of_overlapping(windows: Column) -> Column:
+    """The different matches that are left when, from left to right, a window and the next overlapping one compete."""
+
+    def emitted(state: Column) -> Column:
+        return F.array_union(state.kept, F.array(state.best.rank))
+
+    def step(state: Column, window: Column) -> Column:
+        overlaps = window.first <= state.best.last
+        kept = F.when(overlaps, state.kept).otherwise(emitted(state))
+        best = F.when(overlaps & (state.best.rank <= window.rank), state.best).otherwise(window)
+        return F.struct(kept.alias("kept"), best.alias("best"))
+
+    def as_match(rank: Column) -> Column:
+        return F.struct(rank.order.alias("order"), rank.license.alias("license"), (-rank.order).alias("dice"))
+
+    rank = "struct<order: double, longer: int, license: string>"
+    nothing = F.lit(None).cast(f"struct<first: int, rank: {rank}, last: int>")
+    start = F.struct(F.array().cast(f"array<{rank}>").alias("kept"), nothing.alias("best"))
+    return F.transform(F.array_compact(F.aggregate(F.sort_array(windows), start, step, emitted)), as_match)
+
+
+def _places(pairs: Column, wanted: Column) -> Column:
+    return F.array_compact(F.transform(pairs, lambda pair, place: F.when(F.array_contains(wanted, pair), place)))
+
+
+def _dice(some: Column, others: Column) -> Column:
+    return 2 * F.size(F.array_intersect(some, others)) / (F.size(some) + F.size(others))
 
 
 def _words(text: Column) -> Column:
@@ -85,13 +154,21 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _bigrams(words: Column) -> Column:
+def _pairs(words: Column) -> Column:
     followers = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.transform(followers, lambda word, place: F.concat_ws(" ", words[place], word)))
+    return F.transform(followers, lambda word, place: F.concat_ws(" ", words[place], word))
+
+
+def _bigrams(words: Column) -> Column:
+    return F.array_distinct(_pairs(words))
+
+
+def _template_words(wording: str) -> list[str]:
+    return re.findall(r"[^\W_]+", wording.lower().replace("licence", "license"))
 
 
 def _template_bigrams(wording: str) -> set[tuple[str, str]]:
-    bigrams = set(pairwise(re.findall(r"[^\W_]+", wording.lower().replace("licence", "license"))))
+    bigrams = set(pairwise(_template_words(wording)))
     if not bigrams:
         raise ValueError(f"A licence template needs two words: {wording!r}")
     return bigrams

@@ -10,11 +10,33 @@ from cardwarden.llm.licenses import scan_licenses
 from tests.llm.corpus import documents, given, in_order, odd_rows, prose, runs_python, tuples
 
 
+def pairs_of(text):
+    return list(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
+
+
 def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
+    return set(pairs_of(text))
 
 
 KNOWN = [(name, bigrams(wording)) for name, wording in TEMPLATES]
+NAMED = [(name, wording) for name, wording in TEMPLATES if name]
+SPANS = [len(pairs_of(wording)) for _, wording in TEMPLATES]
+
+
+def in_windows(text, min_dice):
+    pairs, matches, kept = pairs_of(text), [], []
+    for (name, known), span in zip(KNOWN, SPANS):
+        places = [place for place, pair in enumerate(pairs) if pair in known]
+        for first in places:
+            window = set(pairs[: first + span][-span:])
+            if name and (dice := 2 * len(window & known) / (len(window) + len(known))) >= min_dice:
+                matches.append((first, (-dice, -span, name), max(place for place in places if place < first + span)))
+    for first, rank, last in sorted(matches):
+        if not kept or first > kept[-1][1]:
+            kept.append((rank, last))
+        elif rank < kept[-1][0]:
+            kept[-1] = (rank, last)
+    return [(order, name) for (order, _, name), _ in kept]
 
 
 def without_pruning(text, min_dice):
@@ -26,6 +48,8 @@ def without_pruning(text, min_dice):
         order, name = min((-2 * len(passage & known) / (len(passage) + len(known)), name) for name, known in KNOWN)
         if name and -order >= min_dice:
             best[name] = min(best.get(name, 0), order)
+    for order, name in in_windows(text, min_dice):
+        best[name] = min(best.get(name, 0), order)
     return [{"license": name, "dice": -order} for order, name in sorted(zip(best.values(), best))]
 
 
@@ -55,6 +79,21 @@ def test_similar_notices_are_told_apart_at_the_end_of_a_long_text(spark):
     assert tuples(result, "doc_id", "license") == [(0, ["CC-BY-4.0"]), (1, ["CC-BY-NC-4.0"]), (2, [])]
 
 
+def test_notices_inside_longer_sentences(spark):
+    # All these notices are made up for the test.
+    cases = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "This software is released under the MIT License.": ["MIT"],
+        "Copyright 2020 Acme Inc, all rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+        "Our code is released under the MIT License licensed under CC BY 4.0 are its pictures": ["CC-BY-4.0", "MIT"],
+        "The driving school is licensed under the rules of the city, and all rights of way apply.": [],
+        **{" ".join([prose(1, 300), *text.split(), prose(2, 300)]).replace(". ", " "): [name] for name, text in NAMED},
+    }
+    result = scan_licenses(documents(spark, list(enumerate(cases))))
+    expected = [(text, [{"license": name, "dice": 1.0} for name in names]) for text, names in cases.items()]
+    assert tuples(result, "text", "licenses") == in_order(expected)
+
+
 def test_licences_in_source_files(spark):
     def source_file(header, sign):
         """A made-up program under a commented header."""
