@@ -31,7 +31,8 @@ class PatternRule(NamedTuple):
 class EntropyRule(NamedTuple):
     """In a run of ``characters``, every ``window`` with ``min_bits`` of entropy per character is part of a secret.
 
-    Runs that fully match a pattern in ``allowed`` are passed over.
+    Runs that fully match a pattern in ``allowed`` are passed over. A ``fallback`` rule reports a span only if no
+    finding of an earlier rule holds all of it.
     """
 
     kind: str
@@ -39,6 +40,7 @@ class EntropyRule(NamedTuple):
     window: int
     min_bits: float
     allowed: tuple[str, ...] = ()
+    fallback: bool = False
 
     @property
     def pattern(self) -> str:
@@ -72,10 +74,17 @@ PATTERN_RULES = (
     PatternRule("access", r"AKIA[A-Z0-9]+", 20),
     PatternRule("hex", r"[0-9a-f]{24,}", 24),
 )
+# In 20 characters, names and paths with a number in them can be as varied as a key.
+_NUMBERED_WORD = r"[a-z]+[0-9]+"
+_ONE_CASE_OR_NUMBERED_NAME = r"[^A-Z]+|[^a-z]+|(?:[A-Za-z][a-z]{2,}+|[0-9_/+-]++)++"
 ENTROPY_RULES = (
     EntropyRule("entropy_hex", "0-9a-fA-F", 16, 3.0, ALLOW_LIST),
     EntropyRule("entropy_base32", "A-Z2-7", 20, 3.6, ALLOW_LIST),
     EntropyRule("entropy_base64", "A-Za-z0-9+/_-", 24, 4.0, ALLOW_LIST),
+    # 20 random characters average 3.84 bits if drawn from 36, and 4.04 if from 64. Each threshold lies three standard
+    # deviations lower.
+    EntropyRule("entropy_base36", "a-z0-9", 20, 3.3, (*ALLOW_LIST, _NUMBERED_WORD), fallback=True),
+    EntropyRule("entropy_base64", "A-Za-z0-9+/_-", 20, 3.6, (*ALLOW_LIST, _ONE_CASE_OR_NUMBERED_NAME), fallback=True),
 )
 
 _FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -96,7 +105,10 @@ def scan_secrets(
         findings: list[list[tuple[str, int, int]]] = [[] for _ in range(len(texts))]
         for rule in rules:
             for row in pc.indices_nonzero(pc.match_substring_regex(texts, rule.pattern)).to_pylist():
-                findings[row] += [(rule.kind, *span) for span in rule.spans(texts[row].as_py())]
+                spans = rule.spans(texts[row].as_py())
+                if isinstance(rule, EntropyRule) and rule.fallback:
+                    spans = _not_within(spans, [finding[1:] for finding in findings[row]])
+                findings[row] += [(rule.kind, *span) for span in spans]
         return pa.array([sorted(found, key=lambda finding: finding[1]) for found in findings], _FINDINGS)
 
     return documents.withColumn("secrets", find(F.make_valid_utf8(whole_text())))
@@ -116,4 +128,14 @@ def sliding_entropy(text: str, window: int) -> Iterator[float]:
             total += terms[counts[leaving]] - terms[counts[leaving] + 1]
 
 
+def _not_within(spans: Iterator[tuple[int, int]], others: Sequence[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Those of the ascending ``spans`` that lie inside none of the ``others``."""
+    waiting, reach = sorted(others, reverse=True), 0
+    for start, end in spans:
+        while waiting and waiting[-1][0] <= start:
+            reach = max(reach, waiting.pop()[1])
+        if end > reach:
+            yield start, end
+
+
 ship_with_tasks(__name__)

@@ -53,6 +53,21 @@ def test_only_the_varied_part_of_a_run_is_reported(spark):
     assert 90 < span.start <= 100 and 140 <= span.end < 150
 
 
+@pytest.mark.parametrize("length", [20, 22, 24, 32])
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_letters + "+/"], ids=["base36", "base64"])
+def test_bare_random_keys_are_found_whole(spark, letters, length):
+    draw = random.Random(length)
+    # Keys made up for the test.
+    rows = [(number, f"use {''.join(draw.choices(letters + string.digits, k=length))} here") for number in range(1_000)]
+    found = scan_secrets(documents(spark, rows)).where(f"exists(secrets, s -> s.start = 4 AND s.end = {4 + length})")
+    assert found.count() >= 970
+
+
+def test_names_and_paths_with_numbers_are_not_keys(spark):
+    names = ["quickbrownfoxjumps2024", "QuickBrownFox2024Jumps", "org/blog/2024/quick-fix", "MAX_BUCKET_WIDTH_1024"]
+    assert scan_secrets(documents(spark, list(enumerate(names)))).where("size(secrets) > 0").collect() == []
+
+
 def test_no_rows(spark):
     assert scan_secrets(documents(spark, [])).collect() == []
 
