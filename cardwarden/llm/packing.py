@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardwarden.llm.texts import equal_runs
+from cardwarden.llm.texts import equal_runs, whole_text
 from cardwarden.runtime import ship_with_tasks
 
 DOCUMENTS_PER_LANE = 1 << 14
+TEXT_BYTES_PER_LANE = 16 << 20
 
 _BATCH_ROWS = 512
 
@@ -52,8 +53,12 @@ class OpenBins:
 
 
 def lanes_for(documents: DataFrame) -> int:
-    """Lanes that are long enough for their last, partly filled sequences to waste next to nothing."""
-    return documents.count() // DOCUMENTS_PER_LANE + 1
+    """Lanes that are long enough for their last, partly filled sequences to waste next to nothing.
+
+    Many documents and long texts both make many pieces, so either calls for more lanes.
+    """
+    count, text_bytes = documents.agg(F.count("*"), F.sum(F.octet_length(whole_text()))).first()
+    return max(count // DOCUMENTS_PER_LANE, (text_bytes or 0) // TEXT_BYTES_PER_LANE) + 1
 
 
 def pack_pieces(pieces: DataFrame, max_tokens: int, lanes: int, open_bins: int = 1_024) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cardwarden.llm import queries, recipe, tokens
-from cardwarden.llm.packing import OpenBins, assemble_sequences, pack_pieces
+from cardwarden.llm.packing import OpenBins, assemble_sequences, lanes_for, pack_pieces
 from cardwarden.llm.tokens import Encoder, cut_into_pieces
 from tests.llm.corpus import documents, given, in_order, odd_rows, prose, tuples
 
@@ -71,6 +71,20 @@ def test_odd_rows_are_cut_packed_and_assembled(spark, tokenizer_path):
         assert sequences[sequence][4 * offset :].startswith(ids)
 
 
+def test_a_few_long_documents_are_packed_by_several_tasks(spark):
+    corpus = spark.range(40).selectExpr("id AS doc_id", "repeat('information ', 80000 + int(id) * 100) AS text")
+    packed = pack_pieces(recipe.token_pieces(corpus).drop("ids"), 4_096, lanes_for(corpus))
+    table = packed.selectExpr("*", "spark_partition_id() AS task").toArrow()
+    per_task = np.bincount(table["task"].to_numpy(), table["length"].to_numpy())
+    assert per_task.max() < per_task.sum() / 2
+    assert len(gapless_fills(table, 4_096)) <= 1.02 * per_task.sum() / 4_096
+
+
+def test_lanes_for_documents_without_text(spark):
+    assert lanes_for(documents(spark, [])) == 1
+    assert lanes_for(spark.range(40_000).selectExpr("string(NULL) AS text")) == 3
+
+
 def test_no_rows(spark):
     assert pack_pieces(recipe.token_pieces(documents(spark, [])), 4_096, lanes=1).collect() == []
 
