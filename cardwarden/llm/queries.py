@@ -13,7 +13,7 @@ from cardwarden.llm.near_copies import near_copy_groups
 from cardwarden.llm.packing import lanes_for, pack_pieces
 from cardwarden.llm.recipe import read_table
 from cardwarden.llm.repeated_passages import remove_repeated_passages
-from cardwarden.llm.secrets import PATTERN_RULES, scan_secrets
+from cardwarden.llm.secrets import ENTROPY_RULES, PATTERN_RULES, scan_secrets
 from cardwarden.llm.vector_search import quantize, top_k_search
 
 # DuckDB SQL that states two of the results.
@@ -87,8 +87,12 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those that patterns find, and the spans of all."""
+    """Each document's secrets: counts and a digest of those that patterns find, and the spans of all.
+
+    A pattern's span is its whole match, so an assignment begins at its name.
+    """
     kinds = [rule.kind for rule in PATTERN_RULES]
+    rules = [*(rule._replace(whole_match=True) for rule in PATTERN_RULES), *ENTROPY_RULES]
 
     def of_kind(*names: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*names))
@@ -96,7 +100,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     def listed(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return scan_secrets(read_table(spark, sf_dir, "documents")).select(
+    return scan_secrets(read_table(spark, sf_dir, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),

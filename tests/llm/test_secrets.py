@@ -72,13 +72,26 @@ def test_no_rows(spark):
     assert scan_secrets(documents(spark, [])).collect() == []
 
 
+def test_the_report_spans_an_assignment_from_its_name_but_measures_only_its_value(spark, tmp_path):
+    listed = {
+        "🐎 PassWord = 'hunter22' and token=short": "assign:2:22",
+        "api_key: " + "ab" * 12: "assign:0:33,hex:9:33",
+        "token=AKIA" + "A1" * 8: "assign:0:26,access:6:26",
+        None: "",
+    }
+    documents(spark, list(enumerate(listed))).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = [(spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in listed.values()]
+    assert [(row.spans, row.base_sha256) for row in result] == expected
+
+
 def test_the_given_documents(spark, data_dir):
     assignment = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", re.I | re.A)
     kinds = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     expected = []
     for doc_id, text in given(data_dir, "documents", "doc_id", "text"):
         found = [
-            [(kind, *match.span(group)) for match in re.finditer(pattern, text) if len(match[group]) >= least]
+            [(kind, *match.span()) for match in re.finditer(pattern, text) if len(match[group]) >= least]
             for kind, pattern, group, least in kinds
         ]
         listed = ",".join("%s:%d:%d" % span for span in sorted(sum(found, []), key=lambda span: span[1]))
