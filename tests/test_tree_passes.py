@@ -5,8 +5,9 @@ import uuid
 import numpy as np
 import pytest
 
-from cardwarden.models import boosting
+from cardwarden.models import boosting, validation
 from cardwarden.models.boosting import BoostingSettings, fit_boosted_together
+from cardwarden.models.trees.binned import BinnedRows
 from cardwarden.models.trees.kernels import sum_by_code, sum_by_key
 from cardwarden.operators.payments import select_features
 from cardwarden.schema import MODEL_FEATURES
@@ -56,3 +57,17 @@ def test_rows_add_up_under_each_code_and_under_the_totals(width, rows):
     keys = leaves * width + np.vstack([codes, np.full(rows, width - 1)])
     expected = sum_by_key(keys.ravel(), np.tile(g, 4), np.tile(h, 4))
     np.testing.assert_array_equal(sum_by_code(leaves, codes.astype(np.uint16), g, h, width), expected)
+
+
+def test_the_folds_of_a_grid_search_share_the_cores(spark, train, monkeypatch):
+    grid, prepare, tasks = validation.Grid((1, 2), (1, 3), (0.3,)), BinnedRows.prepare, []
+    expected = validation.grid_search(train, grid, folds=2)
+
+    def prepare_in_small_tasks(rows, signature, rows_per_task, *more):
+        data = prepare(rows, signature, 10, *more)
+        tasks.append(data.tasks)
+        return data
+
+    monkeypatch.setattr(boosting, "BinnedRows", type("SmallTasks", (), {"prepare": prepare_in_small_tasks}))
+    assert validation.grid_search(train, grid, folds=2) == expected
+    assert min(tasks) > 1 and sum(tasks) <= max(spark.sparkContext.defaultParallelism, 8) + 1
