@@ -1,6 +1,8 @@
 """What growing trees on rows that are spread over tasks costs, and that every plan grows the same trees."""
 
 import uuid
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -71,3 +73,25 @@ def test_the_folds_of_a_grid_search_share_the_cores(spark, train, monkeypatch):
     monkeypatch.setattr(boosting, "BinnedRows", type("SmallTasks", (), {"prepare": prepare_in_small_tasks}))
     assert validation.grid_search(train, grid, folds=2) == expected
     assert min(tasks) > 1 and sum(tasks) <= max(spark.sparkContext.defaultParallelism, 8) + 1
+
+
+def test_more_boosted_trees_leave_no_more_checkpoints_behind(spark, train):
+    expected = boosted_nodes(train, 18, rows_per_task=600)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.iterdir())
+    nodes = boosted_nodes(train, 18)
+    # Preparing the rows takes two: the ranked values and the blocks.
+    assert len(set(folder.iterdir()) - before) <= 2
+    assert_same_rows(nodes, expected)
+
+
+def test_the_loss_curve_walks_the_trees_once_and_interprets_no_lambda(train, monkeypatch, capsys):
+    def explained(df):
+        df.explain("formatted")
+        return df
+
+    (model,) = fit_boosted_together(train, MODEL_FEATURES, [BoostingSettings(2, 2)])
+    monkeypatch.setattr(validation, "materialize", explained)
+    validation.loss_by_step(model, train.selectExpr("*", "if(amount > 5, 'train', 'test') AS split"), 2)
+    plan = capsys.readouterr().out
+    assert plan.count(") ArrowEvalPython") == 1 and "lambdafunction" not in plan
