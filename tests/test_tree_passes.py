@@ -9,6 +9,7 @@ import pytest
 
 from cardwarden.models import boosting, validation
 from cardwarden.models.boosting import BoostingSettings, fit_boosted_together
+from cardwarden.models.signature import model_signature
 from cardwarden.models.trees.binned import BinnedRows
 from cardwarden.models.trees.kernels import sum_by_code, sum_by_key
 from cardwarden.operators.payments import select_features
@@ -95,3 +96,14 @@ def test_the_loss_curve_walks_the_trees_once_and_interprets_no_lambda(train, mon
     validation.loss_by_step(model, train.selectExpr("*", "if(amount > 5, 'train', 'test') AS split"), 2)
     plan = capsys.readouterr().out
     assert plan.count(") ArrowEvalPython") == 1 and "lambdafunction" not in plan
+
+
+@pytest.mark.parametrize(("merchants", "code_bytes"), [(100, 2), (70_000, 4)])
+def test_codes_are_as_small_as_the_vocabulary_allows(spark, merchants, code_bytes):
+    rows = spark.range(2 * merchants).selectExpr(
+        "string(id) AS trans_num", f"id >= {merchants} AS is_fraud", "if(is_fraud, 'last', string(id)) AS merchant"
+    )
+    blocks = BinnedRows.prepare(rows, model_signature(rows, ["merchant"])).blocks
+    assert blocks.selectExpr("sum(length(codes))").first()[0] == code_bytes * rows.count()
+    (model,) = fit_boosted_together(rows, ["merchant"], [BoostingSettings(2, 2)], merchants)
+    assert model.importances(spark).collect() == [("merchant_last", 1.0)]
