@@ -9,6 +9,7 @@ import pytest
 
 from cardwarden.models import boosting, validation
 from cardwarden.models.boosting import BoostingSettings, fit_boosted_together
+from cardwarden.models.forest import ForestSettings, fit_random_forest
 from cardwarden.models.signature import model_signature
 from cardwarden.models.trees.binned import BinnedRows
 from cardwarden.models.trees.kernels import sum_by_code, sum_by_key
@@ -107,3 +108,23 @@ def test_codes_are_as_small_as_the_vocabulary_allows(spark, merchants, code_byte
     assert blocks.selectExpr("sum(length(codes))").first()[0] == code_bytes * rows.count()
     (model,) = fit_boosted_together(rows, ["merchant"], [BoostingSettings(2, 2)], merchants)
     assert model.importances(spark).collect() == [("merchant_last", 1.0)]
+
+
+def test_shuffled_histograms_give_the_same_forest(train, monkeypatch):
+    monkeypatch.setattr(COLLECTED_ENTRIES, 20_000)
+    settings = ForestSettings(n_trees=2, max_depth=11)
+    held, spread = (fit_random_forest(train, MODEL_FEATURES, settings, rows) for rows in (600, 150))
+    assert_same_rows(spread.nodes, held.nodes)
+
+
+def test_the_folds_of_a_forest_are_read_from_columnar_files(train, monkeypatch):
+    files = []
+
+    def fit(rows, settings):
+        files.extend(rows.inputFiles())
+        return fit_random_forest(rows, settings=settings)
+
+    monkeypatch.setattr(validation, "fit_random_forest", fit)
+    folds = validation.cross_validate_forest(train, 2, ForestSettings(n_trees=1, max_depth=2)).collect()
+    assert sum(fold.test_rows for fold in folds) == train.count()
+    assert files and all(name.endswith(".parquet") for name in files)
