@@ -1,5 +1,6 @@
 """What growing trees on rows that are spread over tasks costs, and that every plan grows the same trees."""
 
+import re
 import uuid
 from pathlib import Path
 from urllib.parse import urlparse
@@ -7,14 +8,16 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from cardwarden.models import boosting, validation
+from cardwarden.models import boosting, forest, validation
 from cardwarden.models.boosting import BoostingSettings, fit_boosted_together
 from cardwarden.models.forest import ForestSettings, fit_random_forest
 from cardwarden.models.signature import model_signature
-from cardwarden.models.trees.binned import BinnedRows
-from cardwarden.models.trees.kernels import sum_by_code, sum_by_key
+from cardwarden.models.trees import binned, passes
+from cardwarden.models.trees.binned import BinnedRows, Coding, read_block
+from cardwarden.models.trees.kernels import add, sum_by_code, sum_by_key, uniform
 from cardwarden.operators.payments import select_features
-from cardwarden.schema import MODEL_FEATURES
+from cardwarden.runtime import shared_folder, stored
+from cardwarden.schema import KEY, MODEL_FEATURES
 from tests.support import assert_same_rows, frame
 from tests.test_models import payments
 
@@ -128,3 +131,64 @@ def test_the_folds_of_a_forest_are_read_from_columnar_files(train, monkeypatch):
     folds = validation.cross_validate_forest(train, 2, ForestSettings(n_trees=1, max_depth=2)).collect()
     assert sum(fold.test_rows for fold in folds) == train.count()
     assert files and all(name.endswith(".parquet") for name in files)
+
+
+@pytest.mark.parametrize("key", [KEY, "if(amount > 15, NULL, category)"], ids=["unique keys", "repeated and null keys"])
+def test_training_rows_are_shuffled_as_blocks_and_arrive_once(train, monkeypatch, capsys, key):
+    def unpacked(data):
+        blocks = [read_block(row, data.coding.code_type) for row in data.blocks.collect()]
+        return sorted(np.hstack([np.vstack(block) for block in blocks]).T.tolist())
+
+    rows = train.selectExpr(f"{key} AS {KEY}", *train.columns[1:])
+    signature = model_signature(rows, MODEL_FEATURES)
+    expected = unpacked(BinnedRows.prepare(rows, signature))
+    monkeypatch.setattr(binned, "materialize", lambda df: df)
+    monkeypatch.setattr(binned, "_BLOCK_ROWS", 64)
+    data = BinnedRows.prepare(rows, signature, 200)
+    data.blocks.explain("formatted")
+    assert re.findall(r"\) Exchange\nInput \[\d+\]: \[(\w+)", capsys.readouterr().out) == ["codes"]
+    assert data.tasks == 3 and len(expected) == 600 and unpacked(data) == expected
+
+
+def test_long_keys_do_not_enlarge_what_boosting_stores(train, monkeypatch, tmp_path):
+    monkeypatch.setattr(boosting, "stored", lambda df: stored(df, str(tmp_path / "rows")))
+    long_keys = train.selectExpr(f"sha2({KEY}, 512) AS {KEY}", *train.columns[1:]).coalesce(1)
+    assert boosted_nodes(long_keys, 1, rows_per_task=600).count() > 1
+    assert sum(file.stat().st_size for file in (tmp_path / "rows").iterdir()) < 600 * 32
+
+
+def test_a_forest_leaf_draws_each_indicator_once_however_many_rows_set_it(monkeypatch):
+    def counted(rows):
+        return count(codes[:, rows], labels[rows], member.start()(draws[rows]))
+
+    draw, hashed = np.random.default_rng(7), []
+    codes = (draw.integers(50, size=(2, 5_000)) + [[0], [50]]).astype(np.uint16)
+    codes[:, ::9] = 100
+    labels, draws = draw.random(5_000) < 0.3, draw.integers(1 << 62, size=5_000)
+    member = forest._Member(Coding(["city", "job"], [], [0, 50], 102), ForestSettings(), 0, 0.3)
+    count = member.counter(())
+    in_small_blocks = add([counted(slice(first, first + 20)) for first in range(0, 5_000, 20)])
+    monkeypatch.setattr(forest, "uniform", lambda keys, salt: hashed.append(len(keys)) or uniform(keys, salt))
+    np.testing.assert_array_equal(counted(slice(None)), in_small_blocks)
+    # A draw per row for the bootstrap sample, then one per code.
+    assert hashed == [5_000, 102] and len(in_small_blocks[0]) > 1
+
+
+def test_a_checkpoint_frees_blocks_from_the_executors_that_cached_them(spark):
+    def total():
+        counters = {0: (lambda codes, labels, state: (np.zeros(1, np.int64), state, np.ones(1)), 0)}
+        return add(rows.histograms(counters))[1].item()
+
+    def cached_blocks():
+        master, block_id = spark._jsc.sc().env().blockManager().master(), spark._jvm.org.apache.spark.storage.RDDBlockId
+        return sum(master.contains(block_id(rows._blocks.id(), task)) for task in range(2))
+
+    shared_folder(spark)
+    pieces = spark.sparkContext.range(2, numSlices=2).flatMap(lambda _: [(None, (None, None)), (0, np.zeros(1))])
+    rows = passes._SpreadRows(spark, pieces)
+    for step in range(1, passes._STEPS_PER_CHECKPOINT + 1):
+        rows.update({0: lambda codes, state: state + 1})
+        assert total() == 2 * step
+    assert cached_blocks() == 0
+    assert total() == 2 * step and cached_blocks() == 2
+    rows.close()
